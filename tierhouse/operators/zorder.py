@@ -1,0 +1,40 @@
+"""Clustering on several columns at once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierhouse.functions.columns import quoted
+from tierhouse.operators.ranges import CutPoints
+from tierhouse.session import in_parallel
+
+_EXTRA_BITS = 2
+_MOST_BITS = 12
+
+
+def zorder(rows: DataFrame, columns: Sequence[str], partitions: int, row_count: int, row_id: str) -> DataFrame:
+    """Arrange rows along a Z-curve, so that each partition spans a narrow range of every one of `columns`.
+
+    The curve interleaves the bits of each value's rank, not of the value, so it suits any ordered type and any
+    distribution. `row_id` names a well-spread number that differs between copies of a row. It breaks ties, so
+    that a hot value fills as many partitions as it needs instead of one.
+    """
+    needed = -(-partitions.bit_length() // len(columns))
+    bits = max(min(needed + _EXTRA_BITS, _MOST_BITS, 62 // len(columns)), 1)
+
+    def rank(name: str):
+        position = F.struct(quoted(name), F.xxhash64(quoted(row_id), F.lit(name)).alias("_tie"))
+        return CutPoints.of(rows, position, 1 << bits, row_count).range_of(position)
+
+    ranks = {f"_rank_{place}": value for place, value in enumerate(in_parallel(rows.sparkSession, rank, columns))}
+    curve = " + ".join(
+        f"shiftleft(bigint(getbit({name}, {bit})), {bit * len(ranks) + place})"
+        for bit in range(bits)
+        for place, name in enumerate(reversed(ranks))
+    )
+    placed = rows.withColumns(ranks).withColumn("_curve", F.expr(curve)).drop(*ranks)
+    order = ["_curve", *map(quoted, [*columns, row_id])]
+    return placed.repartitionByRange(partitions, *order).sortWithinPartitions("_curve").drop("_curve")
