@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tierhouse.control.journal import JournaledTable
 from tierhouse.control.runs import Run
-from tierhouse.operators.dedup import latest
+from tierhouse.control.sources import Source
 
 
 class CheckResults(JournaledTable):
@@ -37,12 +37,12 @@ class SchemaLog(JournaledTable):
         previous_type string
     """
 
-    def record(self, source_id: str, target_table: str, version: int, before: StructType, after: StructType) -> None:
+    def record(self, source: Source, version: int, before: StructType, after: StructType) -> None:
         previous = {field.name: field.dataType.simpleString() for field in before}
         records = [
             {
-                "source_id": source_id,
-                "target_table": target_table,
+                "source_id": source.source_id,
+                "target_table": source.target_table,
                 "version": version,
                 "ordinal": ordinal,
                 "column_name": field.name,
@@ -57,5 +57,8 @@ class SchemaLog(JournaledTable):
 
     def current(self) -> DataFrame:
         """Each bronze column with its present type, and the version that first had it."""
-        columns = latest(self.read(), ["target_table", "column_name"], "version", first_version=F.min("version"))
-        return columns.drop("previous_type")
+        return (
+            self.read()
+            .groupBy("target_table", "ordinal", "column_name")
+            .agg(F.max_by("data_type", "version").alias("data_type"), F.min("version").alias("first_version"))
+        )

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,8 +79,9 @@ class AuditTable(JournaledTable):
         self._log(run, "running", start_time=self.table.clock(), **place)
         return run
 
-    def complete_run(self, run: Run, rows_processed: int | None) -> None:
-        self._log(run, "success", end_time=self.table.clock(), rows_processed=rows_processed)
+    def complete_run(self, run: Run, rows_processed: int | None, started_at: datetime | None = None) -> None:
+        """Record a success. `started_at` moves the start back, for work that began before the run was recorded."""
+        self._log(run, "success", start_time=started_at, end_time=self.table.clock(), rows_processed=rows_processed)
 
     def fail_run(self, run: Run, error_message: str) -> None:
         self._log(run, "failed", end_time=self.table.clock(), error_message=error_message)

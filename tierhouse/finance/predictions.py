@@ -56,9 +56,9 @@ def suggest_accounts(lines: DataFrame, accounts: DataFrame, learn_from: Column)
 def _line_tokens() -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
     facts = F.array(
-        F.format_string("center=%s", tidy_code("cost_center")),
-        F.format_string("amount=%s/%s", F.sign("amount"), F.floor(F.log(F.abs("amount")))),
-        F.format_string("invoice=%s/%s", F.isnotnull("invoice_id"), F.sign("amount")),
+        F.concat_ws("/", F.lit("center/"), tidy_code("cost_center")),
+        F.concat_ws("/", F.lit("amount/"), F.col("amount") > 0, F.floor(F.log(F.abs("amount")))),
+        F.concat_ws("/", F.lit("invoice/"), F.isnotnull("invoice_id"), F.col("amount") > 0),
     )
     return F.concat(words, facts)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import computed_once
 from tierhouse.functions.jsontext import STRICT, is_json_object, json_value
 from tierhouse.functions.text import keyed_amount, keyed_date, keyed_flag, keyed_number, matches
 from tierhouse.operators.cleanse import cleanse
+from tierhouse.operators.dedup import latest, once_each
 
 CLAIM_READERS = {"claim_no": keyed_number, "claim_date": keyed_date, "amount": keyed_amount, "approved": keyed_flag}
 
@@ -16,21 +18,20 @@ _ORDER_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 def cleanse_claims(records: DataFrame) -> DataFrame:
     """Each claim record once, tidy and typed, with the columns whose values were rejected."""
-    cleansed = cleanse(records.dropDuplicates(["record_id"]), CLAIM_READERS)
+    cleansed = cleanse(once_each(records, "record_id"), CLAIM_READERS)
     return cleansed.withColumns({name: F.upper(name) for name in ("employee_ref", "account_code")})
 
 
-def order_lines(records: DataFrame, arrival: Column) -> DataFrame:
+def order_lines(records: DataFrame, *arrival: str) -> DataFrame:
     """One row per line of each order's last record by `arrival`, from JSON text in `raw_line`.
 
     Text that is no object with a whole-number order_id is skipped. An order without lines gives the one line 0.
     Only the id is parsed before the older records of an order are dropped.
     """
     order_id = json_value(F.from_json("raw_line", "order_id variant", STRICT)["order_id"], "bigint")
+    identified = computed_once(records, "order_id", F.when(is_json_object("raw_line"), order_id))
     orders = (
-        records.groupBy(F.when(is_json_object("raw_line"), order_id).alias("order_id"))
-        .agg(F.max_by("raw_line", arrival).alias("raw_line"))
-        .where("order_id IS NOT NULL")
+        latest(identified.where("order_id IS NOT NULL"), ["order_id"], *arrival)
         .withColumn("order", F.from_json("raw_line", "ordered_at variant, supplier variant, lines variant", STRICT))
         .withColumn("ordered_at", json_value(F.col("order.ordered_at"), "string"))
     )

@@ -12,17 +12,17 @@ from tierhouse.finance.ledger import not_void
 from tierhouse.functions.columns import none_null
 from tierhouse.functions.money import aging_bucket, total
 from tierhouse.operators.aggregates import subtotals
-from tierhouse.operators.dedup import latest
+from tierhouse.operators.dedup import latest, once_each
 from tierhouse.operators.joins import lookup
 
 
 def issued_invoices(records: DataFrame) -> DataFrame:
     """Each invoice once. Invoices are never amended, so rows with the same id are copies."""
-    return records.dropDuplicates(["invoice_id"])
+    return once_each(records, "invoice_id")
 
 
 def current_customers(changes: DataFrame) -> DataFrame:
-    return latest(changes.where("customer_id IS NOT NULL"), ["customer_id"], ["changed_at", "record_id"])
+    return latest(changes.where("customer_id IS NOT NULL"), ["customer_id"], "changed_at", "record_id")
 
 
 def open_cube(invoices: DataFrame, receipts: DataFrame, customers: DataFrame) -> DataFrame:

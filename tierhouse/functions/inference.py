@@ -30,20 +30,28 @@ def _mask(*names: str) -> int:
 
 
 def fitting_types(text: Column) -> Column:
-    """The mask of the types that can hold `text`; null for null or empty text, which fits any."""
+    """The mask of the types that can hold `text`; null for null or empty text, which fits any.
+
+    This runs on every cell of a load, so the first character and the length rule out what they can before any
+    pattern or cast is tried.
+    """
+    length = F.octet_length(text)
+    word = F.when(length.isin(4, 5) & matches(text, "(?i)true|false"), _mask("boolean"))
+    time = F.when(
+        length == 10, F.when(matches(text, _DATE) & text.try_cast("date").isNotNull(), _mask("date", "timestamp"))
+    ).when(matches(text, _TIME) & text.try_cast("timestamp_ntz").isNotNull(), _mask("timestamp"))
     whole = (
-        F.when(text.try_cast("decimal(38,0)").between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
-        .when(text.try_cast("bigint").isNotNull(), _mask("bigint", "double"))
+        F.when((length < 10) | text.try_cast("bigint").between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
+        .when((length < 19) | text.try_cast("bigint").isNotNull(), _mask("bigint", "double"))
         .otherwise(_mask("double"))
     )
-    return (
-        F.when(matches(text, _WHOLE), whole)
+    typed = (
+        F.when(F.ascii(text) > ord("9"), word)
+        .when((F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-"), time)
+        .when(matches(text, _WHOLE), whole)
         .when(matches(text, _DECIMAL), _mask("double"))
-        .when(matches(text, _DATE) & text.try_cast("date").isNotNull(), _mask("date", "timestamp"))
-        .when(matches(text, _TIME) & text.try_cast("timestamp_ntz").isNotNull(), _mask("timestamp"))
-        .when(matches(text, "(?i)true|false"), _mask("boolean"))
-        .when(text != "", _mask())
     )
+    return F.when(length > 0, F.coalesce(typed, F.lit(_mask())))
 
 
 def fits(text: Column, type_name: str) -> Column:

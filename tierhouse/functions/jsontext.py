@@ -4,29 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tierhouse.functions.columns import column
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_END = "_end_of_text"
+
 # The variant types that each Spark type accepts.
 _NUMBER = "BIGINT|DECIMAL|DOUBLE"
 _ACCEPTED = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT", "array": "ARRAY"}
 
 
-def is_json_object(text: str | Column) -> Column:
-    """Whether `text` is exactly one valid JSON object; false for null.
+def parse_object(text: str | Column, schema: StructType) -> Column:
+    """`text` as a struct of `schema`; null unless it is exactly one valid JSON object that fits.
 
     Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the first of
     two list elements, and is whole only if the parser then arrives at the second.
     """
-    listed = F.concat(F.lit("["), column(text), F.lit(',{"_end_of_text":true}]'))
-    ends = F.from_json(listed, "array<struct<_end_of_text:boolean>>", STRICT)["_end_of_text"]
-    return F.coalesce(column(text).rlike(r"\A\s*\{") & (ends == F.array(F.lit(None), F.lit(True))), F.lit(False))
+    listed = F.concat(F.lit("["), column(text), F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(listed, ArrayType(StructType([*schema]).add(_END, "boolean")), STRICT)
+    whole = F.filter(F.array(parsed), lambda pair: (F.array_size(pair) == 2) & F.get(pair, 1)[_END])
+    return F.get(F.get(whole, 0), 0)
+
+
+def is_json_object(text: str | Column) -> Column:
+    """Whether `text` is exactly one valid JSON object; false for null."""
+    return parse_object(text, StructType()).isNotNull()
 
 
 def json_value(variant: Column, data_type: str, path: str = "$") -> Column:
     """The value at `path` as `data_type`; null if it is absent, null or of another JSON type."""
-    value = F.try_variant_get(variant, path, "variant")
+    value = variant if path == "$" else F.try_variant_get(variant, path, "variant")
     accepted = _ACCEPTED.get(data_type.partition("<")[0], _NUMBER)
     return F.when(F.schema_of_variant(value).rlike(rf"\A(?:{accepted})"), F.try_variant_get(value, "$", data_type))

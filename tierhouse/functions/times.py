@@ -38,15 +38,3 @@ def month_start(value: str | Column) -> Column:
 
 def quarter_start(value: str | Column) -> Column:
     return F.trunc(column(value).cast("date"), "quarter")
-
-
-def daily_run_at(day: Column, hour: int, zone: str) -> Column:
-    """The UTC time at which a job scheduled for `hour` o'clock in `zone` runs on `day`."""
-    local = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hour))
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
-
-
-def next_run_day(time: str | Column, hour: int, zone: str) -> Column:
-    """The day of the first such daily run at or after the UTC `time`."""
-    day = F.convert_timezone(F.lit("UTC"), F.lit(zone), column(time)).cast("date")
-    return F.date_add(day, (daily_run_at(day, hour, zone) < column(time)).cast("int"))

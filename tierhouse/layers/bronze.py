@@ -5,8 +5,11 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -19,9 +22,9 @@ from tierhouse.environment import Environment
 from tierhouse.errors import LoadStopped, UnreadableSource
 from tierhouse.functions.times import as_utc, moment
 from tierhouse.layers.watermarks import event_time, later_than
-from tierhouse.session import in_parallel
+from tierhouse.session import collect_bounded, in_parallel, started
 from tierhouse.sources.reader import SourceReader
-from tierhouse.tables.versioned import Version
+from tierhouse.tables.versioned import Staged, Version
 from tierhouse.tables.writes import missing_from
 
 logger = logging.getLogger(__name__)
@@ -57,6 +60,13 @@ class WrittenLoad:
     row_count: int
 
 
+@dataclass(frozen=True)
+class _Batch:
+    staged: Staged
+    loaded_at: datetime
+    mark: datetime | None
+
+
 class BronzeLoader:
     """Loads sources into their target tables. Full and incremental loads both append.
 
@@ -86,37 +96,27 @@ class BronzeLoader:
     def run_all(
         self, fail_fast: bool = True, job_id: str | None = None, stop_after: int | None = None, workers: int = 8
     ) -> list[LoadResult]:
-        """Load every active source, and return one result for each, in source_id order.
+        """Load every active source, `workers` at a time, and return one result for each, in source_id order.
 
-        With `fail_fast`, sources run one after another and the first failure raises `LoadStopped`. Without it,
-        `workers` sources run at a time and a failure is only reported. Given the `job_id` of a job that stopped,
+        With `fail_fast`, loads take effect in that order, and the first failure raises `LoadStopped` and leaves the
+        later sources untouched. Without it, a failure is only reported. Given the `job_id` of a job that stopped,
         sources that already succeeded in it are skipped. `stop_after` ends the job after so many loads.
         """
         sources = self.env.control.active_sources()
         results = {source.source_id: LoadResult(source.source_id, "not_run") for source in sources}
         if job_id:
-            succeeded = self.env.audit.runs_of(job_id).where("status = 'success'").groupBy("source_id")
-            counts = succeeded.max("rows_processed").where(F.col("source_id").isin(list(results)))
-            results |= {source_id: LoadResult(source_id, "skipped", rows) for source_id, rows in counts.collect()}
+            succeeded = self.env.audit.runs_of(job_id).where("status = 'success' AND layer = 'bronze'")
+            for source_id, rows in collect_bounded(succeeded.groupBy("source_id").max("rows_processed"), "sources"):
+                if source_id in results:
+                    results[source_id] = LoadResult(source_id, "skipped", rows)
         job_id = job_id or uuid.uuid4().hex
         due = [source for source in sources if results[source.source_id].status == "not_run"][:stop_after]
         logger.info("Job %s loads %d of %d active sources", job_id, len(due), len(sources))
 
-        def load_in_turn(queue: list[Source]) -> None:
-            for source in queue:
-                try:
-                    results[source.source_id] = self.load(source, job_id)
-                except Exception as error:
-                    logger.error("Source %s failed: %s", source.source_id, error)
-                    results[source.source_id] = LoadResult(source.source_id, "failed", error=error)
-                    if fail_fast:
-                        message = f"Job {job_id} stopped at {source.source_id}: {error}"
-                        raise LoadStopped(message, list(results.values())) from error
-
-        queues = defaultdict(list)
-        for source in due:
-            queues[None if fail_fast else source.target_table].append(source)
-        in_parallel(self.env.spark, load_in_turn, queues.values(), workers)
+        loaded = (self._load_in_order if fail_fast else self._load_apart)(due, job_id, workers)
+        results |= {result.source_id: result for result in loaded}
+        if fail_fast and loaded and (error := loaded[-1].error):
+            raise LoadStopped(f"Job {job_id} stopped at {loaded[-1].source_id}: {error}", [*results.values()]) from error
         return list(results.values())
 
     def load(self, source: Source, job_id: str | None = None) -> LoadResult:
@@ -124,42 +124,13 @@ class BronzeLoader:
 
     def write(self, source: Source, job_id: str | None = None) -> WrittenLoad:
         """The first half of a load: start its run and publish its rows."""
-        run = self.env.audit.start_run(source.source_id, "bronze", job_id)
-        with self.env.audit.failing(run):
-            table = self.env.table(source.target_table)
-            head, mark = table.head(), source.last_loaded_at
-            if unfinished := _unfinished_load(head, source):
-                self.env.audit.fail_run(Run(unfinished["run_id"], source.source_id, "bronze"), INTERRUPTED)
-                mark = unfinished["mark"] and as_utc(unfinished["mark"])
-            if job_id and (done := _last_load(head, source)).get("job_id") == job_id:
-                return WrittenLoad(run, as_utc(done["loaded_at"]), done["mark"] and as_utc(done["mark"]), done["rows"])
-
-            loaded_at = self.env.clock()
-            rows, measures = stamp(self.reader.read(source, head.columns), source, loaded_at), {}
-            if source.is_incremental and mark:
-                rows = rows.where(later_than(_watermark_field(rows, source), mark))
-            if source.is_incremental and self.watermark == "data":
-                measures["mark"] = F.max(event_time(_watermark_field(rows, source)))
-            staged = table.stage(rows, head, measures)
-
-            mark = (staged.measured["mark"] or mark) if measures else loaded_at
-            receipt = {
-                "run_id": run.run_id,
-                "job_id": job_id,
-                "loaded_at": loaded_at,
-                "mark": mark,
-                "rows": staged.row_count,
-                "control_row": _control_state(source),
-            }
-            version = table.publish(staged, "append", head, {f"load:{source.source_id}": receipt})
-            self.env.schemas.record(source.source_id, source.target_table, version.version, head.columns, version.columns)
-            return WrittenLoad(run, loaded_at, mark, staged.row_count)
+        return self._publish(source, job_id, lambda: self._stage(source))
 
     def complete(self, load: WrittenLoad) -> LoadResult:
         """The second half: advance the watermark and audit the success."""
         with self.env.audit.failing(load.run):
             self.env.control.set_watermark(load.run.source_id, load.mark, load.loaded_at)
-        self.env.audit.complete_run(load.run, load.row_count)
+        self.env.audit.complete_run(load.run, load.row_count, started_at=load.loaded_at)
         logger.info("Source %s loaded %d rows", load.run.source_id, load.row_count)
         return LoadResult(load.run.source_id, "success", load.row_count)
 
@@ -172,11 +143,84 @@ class BronzeLoader:
             run.rows_processed = table.append(stamp(missing, source, self.env.clock()), "backfill").rows_added
         return LoadResult(source_id, "success", run.rows_processed)
 
+    def _load_in_order(self, sources: list[Source], job_id: str, workers: int) -> list[LoadResult]:
+        """Up to the first failure. Later sources are staged ahead of their turn, which no reader can see."""
+        results = []
+        with started(self.env.spark, self._stage, sources, workers) as batches:
+            for source, batch in zip(sources, batches):
+                results.append(self._attempt(source, job_id, batch.result))
+                if results[-1].error:
+                    break
+        for source, batch in zip(sources[len(results) :], batches[len(results) :]):
+            if not batch.cancelled() and not batch.exception():
+                self.env.table(source.target_table).abandon(batch.result().staged)
+        return results
+
+    def _load_apart(self, sources: list[Source], job_id: str, workers: int) -> list[LoadResult]:
+        """Each as soon as it can; only sources that share a table wait for each other."""
+        queues = defaultdict(list)
+        for source in sources:
+            queues[source.target_table].append(source)
+
+        def in_turn(queue: list[Source]) -> list[LoadResult]:
+            return [self._attempt(source, job_id, partial(self._stage, source)) for source in queue]
+
+        return list(chain(*in_parallel(self.env.spark, in_turn, queues.values(), workers)))
+
+    def _attempt(self, source: Source, job_id: str, stage: Callable[[], _Batch]) -> LoadResult:
+        try:
+            return self.complete(self._publish(source, job_id, stage))
+        except Exception as error:
+            logger.error("Source %s failed: %s", source.source_id, error)
+            return LoadResult(source.source_id, "failed", error=error)
+
+    def _stage(self, source: Source) -> _Batch:
+        """Read, stamp, filter and write a source's rows, counting them and finding the next mark in the same pass."""
+        table = self.env.table(source.target_table)
+        head, loaded_at = table.head(), self.env.clock()
+        unfinished = _unfinished_load(head, source)
+        mark = _mark_of(unfinished) if unfinished else source.last_loaded_at
+
+        rows, measures = stamp(self.reader.read(source, head.columns), source, loaded_at), {}
+        if source.is_incremental and mark:
+            rows = rows.where(later_than(_watermark_field(rows, source), mark))
+        if source.is_incremental and self.watermark == "data":
+            measures["mark"] = F.max(event_time(_watermark_field(rows, source)))
+        staged = table.stage(rows, head, measures)
+        return _Batch(staged, loaded_at, (staged.measured["mark"] or mark) if measures else loaded_at)
+
+    def _publish(self, source: Source, job_id: str | None, stage: Callable[[], _Batch]) -> WrittenLoad:
+        run = self.env.audit.start_run(source.source_id, "bronze", job_id)
+        with self.env.audit.failing(run):
+            table = self.env.table(source.target_table)
+            head = table.head()
+            if unfinished := _unfinished_load(head, source):
+                self.env.audit.fail_run(Run(unfinished["run_id"], source.source_id, "bronze"), INTERRUPTED)
+            if job_id and (done := _last_load(head, source)).get("job_id") == job_id:
+                return WrittenLoad(run, as_utc(done["loaded_at"]), _mark_of(done), done["rows"])
+
+            batch = stage()
+            receipt = {
+                "run_id": run.run_id,
+                "job_id": job_id,
+                "loaded_at": batch.loaded_at,
+                "mark": batch.mark,
+                "rows": batch.staged.row_count,
+                "control_row": _control_state(source),
+            }
+            version = table.publish(batch.staged, "append", head, {f"load:{source.source_id}": receipt})
+            self.env.schemas.record(source, version.version, head.columns, version.columns)
+            return WrittenLoad(run, batch.loaded_at, batch.mark, batch.staged.row_count)
+
 
 def _last_load(head: Version, source: Source) -> dict:
     return head.properties.get(f"load:{source.source_id}", {})
 
 
+def _mark_of(receipt: dict) -> datetime | None:
+    return receipt["mark"] and as_utc(receipt["mark"])
+
+
 def _unfinished_load(head: Version, source: Source) -> dict | None:
     """The source's last load, if the control row is still as that load found it and not as it should have left it."""
     last = _last_load(head, source)

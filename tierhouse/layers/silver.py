@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.control.sources import Source
 from tierhouse.environment import Environment
 from tierhouse.errors import QualityFailure
 from tierhouse.functions.columns import quoted
 from tierhouse.operators.cleanse import rejection_count
+from tierhouse.operators.dedup import once_each
 from tierhouse.quality.rules import Check, MinRows, NotNull, Rules, checks_of
 from tierhouse.quality.validation import FAILED_CHECKS, Lookups, Verdict, failure_count, with_failed_checks
 from tierhouse.session import in_parallel, saved_for_now
@@ -50,6 +52,34 @@ class SilverTable:
         return checks_of([*map(NotNull, self.keys), *checks_of(self.rules)])
 
 
+def bronze_lookups(env: Environment) -> Lookups:
+    """Lookups for referential rules: a table by its full name, or a bronze table by its own."""
+
+    def find(name: str) -> DataFrame | None:
+        name = name if "." in name else f"bronze.{name}"
+        return env.table(name).read() if env.has_table(name) else None
+
+    return find
+
+
+def validate_source(env: Environment, source: Source) -> Verdict:
+    """Check a source's whole bronze table against its registered rules, and record the results.
+
+    The run is audited as failed if a check fails, but only rules that cannot be applied raise an error.
+    """
+    run = env.audit.start_run(source.source_id, "silver")
+    with env.audit.failing(run):
+        table = env.table(source.target_table)
+        checked = table.version()
+        verdict = Verdict.of(table.read(checked.version), source.dq_rules, bronze_lookups(env))
+        env.checks.record(run, verdict.checks)
+    if verdict.passed:
+        env.audit.complete_run(run, checked.total_rows)
+    else:
+        env.audit.fail_run(run, verdict.complaint)
+    return verdict
+
+
 def refine(env: Environment, spec: SilverTable, records: DataFrame, properties: Mapping | None = None) -> Verdict:
     """One audited silver run over a batch of records. Repeating it changes neither table.
 
@@ -58,7 +88,7 @@ def refine(env: Environment, spec: SilverTable, records: DataFrame, properties:
     """
     with env.audit.run(spec.source_id, "silver") as run:
         judged = with_failed_checks(spec.cleanse(records) if spec.cleanse else records, spec.checks, spec.lookups)
-        broken = judged.where(F.col(FAILED_CHECKS) != "").dropDuplicates([spec.sequence])
+        broken = once_each(judged.where(F.col(FAILED_CHECKS) != ""), spec.sequence)
         counts = {check.name: failure_count(check) for check in spec.checks if not isinstance(check, MinRows)}
         run.rows_processed = records.count()
         with saved_for_now(broken, counts) as rejected:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import DateType, StructField, TimestampNTZType, Timestamp
 
 from tierhouse.functions.columns import column, quoted
 from tierhouse.functions.text import matches
-from tierhouse.functions.times import daily_run_at, moment, next_run_day
+from tierhouse.functions.times import as_utc, moment
 
 
 def event_time(field: StructField) -> Column:
@@ -50,22 +51,32 @@ class DailySchedule:
     hour: int = 6
     zone: str = "America/New_York"
 
+    @property
+    def run_times(self) -> list[datetime]:
+        """The time of each load in UTC, daylight saving observed."""
+        days = (self.first_day + timedelta(days) for days in range((self.last_day - self.first_day).days + 1))
+        return [as_utc(datetime.combine(day, time(self.hour), ZoneInfo(self.zone))) for day in days]
+
 
 def times_loaded(records: DataFrame, landed_at: str, changed_at: str, schedule: DailySchedule) -> DataFrame:
     """Add first_seen_at and times_loaded: what the schedule does to each record if the mark is the load time.
 
     The first run loads all that has landed. A later run loads what has landed and changed after the run before. The
-    runs that load a record are thus one span of days, and are counted without listing them.
+    runs that load a record are thus one span of run numbers, and are counted without listing them.
     """
-    first_day, last_day = F.lit(schedule.first_day), F.lit(schedule.last_day)
-    days = {
-        "_seen": F.greatest(next_run_day(landed_at, schedule.hour, schedule.zone), first_day),
-        "_overtaken": F.coalesce(next_run_day(changed_at, schedule.hour, schedule.zone), first_day),
-    }
-    later_runs = F.datediff(F.least("_overtaken", last_day), F.greatest("_seen", F.date_add(first_day, 1))) + 1
-    seen_at = F.when(F.col("_seen") <= last_day, daily_run_at(F.col("_seen"), schedule.hour, schedule.zone))
-    loads = (F.col("_seen") == first_day).cast("int") + F.greatest(later_runs, F.lit(0))
-    return records.withColumns(days).withColumns({"first_seen_at": seen_at, "times_loaded": loads}).drop(*days)
+    run_times = schedule.run_times
+    runs, last_run = F.split(F.lit(",".join(map(str, run_times))), ",").cast("array<timestamp_ntz>"), len(run_times) - 1
+
+    def next_run(name: str) -> Column:
+        """The number of the first run at or after a time; one past the last if there is none, and 0 for null."""
+        days = (column(name) - moment(run_times[0] - timedelta(hours=12))).cast("interval day").cast("int")
+        nearest = F.least(F.greatest(days, F.lit(0)), F.lit(last_run))
+        return F.when(F.get(runs, nearest) < column(name), nearest + 1).otherwise(nearest)
+
+    numbers = {"_seen": next_run(landed_at), "_overtaken": next_run(changed_at)}
+    loads = F.expr(f"int(_seen = 0) + greatest(least(_overtaken, {last_run}) - greatest(_seen, 1) + 1, 0)")
+    counted = records.withColumns(numbers).withColumns({"first_seen_at": F.get(runs, "_seen"), "times_loaded": loads})
+    return counted.drop(*numbers)
 
 
 def lateness_percentiles(records: DataFrame, dated: str, landed_at: str, by: Sequence[str]) -> DataFrame:

@@ -1,54 +1,69 @@
-"""Deduplication by aggregation, so that the copies of a hot key collapse before the shuffle."""
+"""Deduplication. In every operator here, the rows of a key collapse within each task before they are shuffled."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import aliased, column, none_null, quoted
+from tierhouse.functions.columns import column, none_null, quoted
 
 
-def latest(rows: DataFrame, keys: Sequence[str], by: str | Sequence[str], **measures: Column) -> DataFrame:
-    """Per key, the whole row with the greatest `by`, plus `measures` over all rows of the key.
+def latest(rows: DataFrame, keys: Sequence[str | Column], *by: str | Column) -> DataFrame:
+    """Per key, the whole row that is greatest in `by`, where null is least. Null is a key value like any other.
 
-    `by` is a column that is never null, or a list of columns in which null counts as least. Null is a key value
-    like any other.
+    Spark plans "row_number = 1" as a group limit on both sides of the shuffle, so a task sends one row per key
+    however many it has. It is about twice as fast as `max_by` on wide rows, and unread columns are still pruned.
     """
-    return _pick("max_by", rows, keys, by, measures)
+    newest_first = Window.partitionBy(*map(column, keys)).orderBy(*(column(name).desc() for name in by))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], by: str | Sequence[str], **measures: Column) -> DataFrame:
-    """Like `latest`, for the row with the least `by`."""
-    return _pick("min_by", rows, keys, by, measures)
+def once_each(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row per id, for rows that are copies if they share it."""
+    return latest(rows, [id_column], id_column)
 
 
-def _pick(
-    function: str, rows: DataFrame, keys: Sequence[str], by: str | Sequence[str], measures: dict[str, Column]
-) -> DataFrame:
-    # One aggregate per column, not one of a struct, lets Spark prune the columns that nobody reads.
-    order = quoted(by) if isinstance(by, str) else f"struct({', '.join(map(quoted, by))})"
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    picked = [F.expr(f"{function}({name}, {order}) AS {name}") for name in others] + aliased(measures)
-    return rows.groupBy(*map(quoted, keys)).agg(*picked) if picked else rows.distinct()
+def newest_records(records: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """Like `latest`, but a record with a null in its key shares that key with no other, and is kept once."""
+    return latest(records, [*keys, _alone(keys, sequence)], sequence)
 
 
-def newest_records(records: DataFrame, keys: Sequence[str], sequence: str, **measures: Column) -> DataFrame:
-    """Like `latest`, but a record with a null in its key shares that key with no other, and is kept once."""
-    alone = F.when(~none_null(keys), column(sequence))
-    newest = latest(records.withColumn("_alone", alone), [*keys, "_alone"], sequence, **measures)
-    return newest.select(*map(quoted, [*records.columns, *measures]))
+def newest_with_counts(records: DataFrame, keys: Sequence[str], sequence: str, landed_at: str) -> DataFrame:
+    """`newest_records`, each with the record_count of its key and the first_landed_at of those records."""
+    return (
+        once_each(records, sequence)
+        .groupBy(*map(quoted, keys), _alone(keys, sequence))
+        .agg(
+            F.max_by(F.struct(*map(quoted, records.columns)), quoted(sequence)).alias("_newest"),
+            F.count("*").alias("record_count"),
+            F.min(quoted(landed_at)).alias("first_landed_at"),
+        )
+        .select("_newest.*", "record_count", "first_landed_at")
+    )
 
 
 def first_deliveries(records: DataFrame, sequence: str, file: str, landed_at: str) -> DataFrame:
     """Of the rows that are equal in all but these three columns, the first, with copy_count and file_count."""
-    content = [name for name in records.columns if name not in (sequence, file, landed_at)]
-    per_file = earliest(records, [*content, file], sequence, _copies=F.count("*"))
-    first = earliest(per_file, content, sequence, copy_count=F.sum("_copies"), file_count=F.count("*"))
-    return first.select(*map(quoted, records.columns), "copy_count", "file_count")
+    content = [quoted(name) for name in records.columns if name not in (sequence, file, landed_at)]
+
+    def of_first(*names: str) -> list[Column]:
+        return [F.min_by(quoted(name), quoted(sequence)).alias(name) for name in names]
+
+    return (
+        records.groupBy(*content, quoted(file))
+        .agg(*of_first(sequence, landed_at), F.count("*").alias("_copies"))
+        .groupBy(*content)
+        .agg(*of_first(sequence, file, landed_at), F.sum("_copies").alias("copy_count"), F.count("*").alias("file_count"))
+        .select(*map(quoted, records.columns), "copy_count", "file_count")
+    )
 
 
 def newest_load(rows: DataFrame, loaded_at: str = "_ingested_at") -> DataFrame:
     """The current contents of a fully loaded source: the rows of its append-only history that came last."""
     return rows.where(column(loaded_at) == rows.select(F.max(column(loaded_at))).scalar())
+
+
+def _alone(keys: Sequence[str], sequence: str) -> Column:
+    return F.when(~none_null(keys), column(sequence))

@@ -1,4 +1,4 @@
-"""Clustering on several columns at once."""
+"""Arranging rows into the partitions that become data files."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tierhouse.operators.ranges import CutPoints
 from tierhouse.session import in_parallel
 
 _EXTRA_BITS = 2
-_MOST_BITS = 12
+_MOST_BITS = 14
 
 
 def zorder(rows: DataFrame, columns: Sequence[str], partitions: int, row_count: int, row_id: str) -> DataFrame:
@@ -25,16 +25,20 @@ def zorder(rows: DataFrame, columns: Sequence[str], partitions: int, row_count:
     needed = -(-partitions.bit_length() // len(columns))
     bits = max(min(needed + _EXTRA_BITS, _MOST_BITS, 62 // len(columns)), 1)
 
-    def rank(name: str):
-        position = F.struct(quoted(name), F.xxhash64(quoted(row_id), F.lit(name)).alias("_tie"))
-        return CutPoints.of(rows, position, 1 << bits, row_count).range_of(position)
-
-    ranks = {f"_rank_{place}": value for place, value in enumerate(in_parallel(rows.sparkSession, rank, columns))}
+    positions = [F.struct(quoted(name), F.xxhash64(quoted(row_id), F.lit(name)).alias("_tie")) for name in columns]
+    cut_points = in_parallel(rows.sparkSession, lambda value: CutPoints.of(rows, value, 1 << bits, row_count), positions)
+    ranks = [f"_rank_{place}" for place in range(len(columns))]
+    for cuts, position, name in zip(cut_points, positions, ranks):
+        rows = cuts.number(rows, position, name)
     curve = " + ".join(
         f"shiftleft(bigint(getbit({name}, {bit})), {bit * len(ranks) + place})"
         for bit in range(bits)
         for place, name in enumerate(reversed(ranks))
     )
-    placed = rows.withColumns(ranks).withColumn("_curve", F.expr(curve)).drop(*ranks)
-    order = ["_curve", *map(quoted, [*columns, row_id])]
-    return placed.repartitionByRange(partitions, *order).sortWithinPartitions("_curve").drop("_curve")
+    placed = rows.withColumn("_curve", F.expr(curve)).drop(*ranks)
+    return placed.repartitionByRange(partitions, "_curve", quoted(row_id)).sortWithinPartitions("_curve").drop("_curve")
+
+
+def grouped_for_writing(rows: DataFrame, name: str) -> DataFrame:
+    """Arrange rows for a write partitioned by a column: one task per value, but as many as a hot value needs."""
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(quoted(name), "_origin").drop("_origin")

@@ -99,8 +99,8 @@ class OrderedGroups:
             cuts = CutPoints.of(saved.rows, position, slices, saved.row_count)
             hot = [key for key, owned in Counter(cut["_key"] for cut in cuts.values).items() if owned > 1]
             if hot:
-                number = F.when(key_hash.isin(hot), cuts.range_of(position))
-                return cls(saved.rows.withColumn(_SLICE, number), keys, order, True)
+                numbered = cuts.number(saved.rows, position, _SLICE)
+                return cls(numbered.withColumn(_SLICE, F.when(key_hash.isin(hot), F.col(_SLICE))), keys, order, True)
         return cls(saved.rows, keys, order, False)
 
     @property

@@ -40,10 +40,14 @@ class CutPoints:
     def values(self) -> list[dict]:
         return json.loads(self.text)
 
-    def range_of(self, value: Column) -> Column:
-        """How many cut points are at or below `value`, by binary search."""
+    def number(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the column `name`: how many cut points are at or below `value`, or 0 for null.
+
+        The binary search is unrolled into one projection per step, which keeps it within generated code.
+        """
         cuts = F.sort_array(F.from_json(F.lit(self.text), self.data_type, _JSON_OPTIONS))
-        steps = F.lit([1 << bit for bit in reversed(range(max(len(self.values).bit_length(), 1)))])
-        return F.aggregate(
-            steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= value, at + step).otherwise(at)
-        )
+        rows, at = rows.withColumns({"_sought": value, name: F.lit(0)}), F.col(name)
+        for bit in reversed(range(len(self.values).bit_length())):
+            step = 1 << bit
+            rows = rows.withColumn(name, F.when(F.get(cuts, at + (step - 1)) <= F.col("_sought"), at + step).otherwise(at))
+        return rows.drop("_sought")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierhouse.finance.ledger import LINE_KEY
 from tierhouse.functions.times import month_start
 from tierhouse.layers.watermarks import DailySchedule, lateness_percentiles, times_loaded
-from tierhouse.operators.dedup import first_deliveries, newest_load, newest_records
+from tierhouse.operators.dedup import first_deliveries, newest_load, newest_with_counts
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import NEW_YEAR, YEAR, read_feed
 
@@ -30,11 +30,8 @@ def ledger_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def newest_ledger_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of each ledger line, with how many records the line has had and when the first landed."""
-    records = read_feed(spark, data_dir, "gl_transactions")
-    newest = newest_records(
-        records, LINE_KEY, "record_id", record_count=F.countDistinct("record_id"), first_landed_at=F.min("landed_at")
-    )
-    return newest.drop("file_name", "landed_at")
+    records = read_feed(spark, data_dir, "gl_transactions").drop("file_name")
+    return newest_with_counts(records, LINE_KEY, "record_id", "landed_at").drop("landed_at")
 
 
 @job

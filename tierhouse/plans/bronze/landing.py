@@ -68,6 +68,14 @@ def load_card_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def card_charge_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the card charges a quarter at a time; each column that a load added to the bronze table or widened."""
+    env = new_environment(spark).set_up()
+    _load(env, "card_charges", by_period(_folder(spark, data_dir, "card_charges"), quarter_start("landed_at")), "csv")
+    return env.schemas.read().select("version", "ordinal", "column_name", "previous_type", "data_type")
+
+
 @job
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the structurally broken lines of all active CSV and JSON sources, with file and line number."""

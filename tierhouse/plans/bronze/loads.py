@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tierhouse.control.sources import Source
 from tierhouse.errors import LoadStopped
+from tierhouse.finance.sources import register_standard_sources
 from tierhouse.functions.money import total
 from tierhouse.layers.bronze import STAMPS, BronzeLoader
+from tierhouse.layers.silver import validate_source
 from tierhouse.operators.joins import lookup, union_all
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import APRIL, DATA_FEEDS, DECEMBER, JULY, NEW_YEAR, OCTOBER, read_feed, split_at
 from tierhouse.plans.replay import by_period, declared_reader, landing_folder, new_environment, register_feed
 from tierhouse.session import in_parallel, small_frame
-from tierhouse.sources.delivery import EXACT_CSV, deliver
+from tierhouse.sources.delivery import EXACT_CSV, EXACT_CSV_WITH_EMPTY_TEXT, deliver
 from tierhouse.sources.reader import ARCHIVE_SCHEME, FORMATS, SourceReader
 from tierhouse.tables.upkeep import optimize
 from tierhouse.tables.versioned import VersionedTable
@@ -239,3 +241,15 @@ def onboard_source(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_loaded_at",
     )
     return sources.join(env.audit.read().select("source_id", "layer", "status", "rows_processed"), "source_id")
+
+
+@job
+def standard_sources_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up the three standard finance sources, load them, and check each against its rules; the recorded results."""
+    env = new_environment(spark).set_up()
+    register_standard_sources(env.control, landing_folder(env, ""))
+    sources = env.control.active_sources()
+    in_parallel(spark, lambda source: deliver(read_feed(spark, data_dir, source.source_id), source), sources)
+    BronzeLoader(env, declared_reader(spark, EXACT_CSV_WITH_EMPTY_TEXT)).run_all()
+    in_parallel(spark, lambda source: validate_source(env, source), sources)
+    return env.checks.read().select("source_id", "check_name", "observed", "passed")

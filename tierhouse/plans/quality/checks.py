@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 
 from tierhouse.control.sources import apply_calls, newest_registrations
 from tierhouse.finance import ledger
+from tierhouse.finance.sources import INVOICE_RULES, LEDGER_RULES
 from tierhouse.layers.silver import split_by_rules
+from tierhouse.operators.dedup import once_each
 from tierhouse.operators.joins import union_all
 from tierhouse.operators.merge import merge_hazards
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import DATA_FEEDS, JULY, read_feed, split_at
 from tierhouse.plans.replay import new_environment
-from tierhouse.quality.rules import InRange, RefersTo, with_checks
+from tierhouse.quality.rules import InRange, RefersTo, unfold_rules, with_rule_state
 from tierhouse.quality.validation import FAILED_CHECKS, orphan_counts, out_of_range, validate, validate_sources
 
-# The standing rule sets of the ledger, of each supplier invoice file, and of each supplier invoice record.
-LEDGER_RULES = """{"null_cols": ["journal_id", "account_code"], "min_rows": 500,
-                   "value_ranges": {"amount": {"min": -9999999, "max": 9999999}}}"""
-INVOICE_FILE_RULES = '{"null_cols": ["invoice_id", "vendor_id", "amount"], "min_rows": 50}'
 INVOICE_RECORD_RULES = """{"null_cols": ["invoice_id", "vendor_id", "amount"],
                            "value_ranges": {"tax_rate": {"min": 0, "max": 0.25}},
                            "referential": {"vendor_id": "vendor_master.vendor_id"}}"""
@@ -50,7 +48,7 @@ def validate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def validate_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered invoice file by itself, so that a bad delivery can be traced and sent back."""
-    results = validate(read_feed(spark, data_dir, "ap_invoices"), INVOICE_FILE_RULES, by=["file_name"])
+    results = validate(read_feed(spark, data_dir, "ap_invoices"), INVOICE_RULES, by=["file_name"])
     return results.drop("total_checks").withColumnRenamed("suite_passed", "file_passed")
 
 
@@ -65,7 +63,7 @@ def validate_active_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule sets of all registrations as one table of checks, with those that cannot be read."""
     registrations = read_feed(spark, data_dir, "control_calls").where("call_type = 'register'")
-    checks = with_checks(registrations).select("call_id", "source_id", F.inline("checks"))
+    checks = unfold_rules(registrations)
     return checks.select("call_id", "check_name", "source_id", "min_value", "max_value", "lookup")
 
 
@@ -73,7 +71,7 @@ def rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which active sources have quality rules, and the share of them that does."""
     sources = apply_calls(read_feed(spark, data_dir, "file_sources"), read_feed(spark, data_dir, "control_calls"))
-    states = with_checks(sources.where("is_active")).select("source_id", "rule_state")
+    states = with_rule_state(sources.where("is_active")).select("source_id", "rule_state")
     return states.withColumn("coverage", states.selectExpr("avg(int(rule_state = 'covered'))").scalar())
 
 
@@ -101,7 +99,7 @@ def orphaned_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def quarantine_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split supplier invoice records into a valid table and a quarantine that names every rule a record breaks."""
-    records = read_feed(spark, data_dir, "ap_invoices").dropDuplicates(["record_id"])
+    records = once_each(read_feed(spark, data_dir, "ap_invoices"), "record_id")
     lookups = {"vendor_master": read_feed(spark, data_dir, "vendor_master")}
     env = new_environment(spark).set_up()
     valid, quarantined = split_by_rules(env, "ap_invoices", records, INVOICE_RECORD_RULES, lookups)

@@ -46,12 +46,20 @@ def typed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_cleansed(env, "expense_claims", claims, CLAIM_READERS).drop("file_name", "landed_at")
 
 
+@job
+def rejected_claim_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values each column of the expense claims lost in cleansing, as the silver run recorded it."""
+    env = new_environment(spark).set_up()
+    store_cleansed(env, "expense_claims", cleanse_claims(read_feed(spark, data_dir, "expense_claims")), CLAIM_READERS)
+    return env.checks.read().select("check_name", "observed", "passed")
+
+
 @job
 def flat_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn nested JSON purchase orders into a typed table with one row per line of each order's last record."""
     records = numbered_lines(files_under(read_feed(spark, data_dir, "landing_files"), "landing/purchase_orders/"))
     table = new_environment(spark).table("silver.purchase_order_lines")
-    table.replace(order_lines(records, F.struct("landed_at", "file_path", "line_no")))
+    table.replace(order_lines(records, "landed_at", "file_path", "line_no"))
     return table.read()
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tierhouse.control.sources import newest_registrations
 from tierhouse.environment import Environment
 from tierhouse.finance.ledger import LINE_KEY, with_account_type
+from tierhouse.finance.sources import LEDGER_RULES
 from tierhouse.functions.text import tidy_code
 from tierhouse.functions.times import moment
 from tierhouse.layers.gold import RunningTotals
 from tierhouse.operators.history import Dimension
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import NEW_YEAR, YEAR, read_feed, split_at
-from tierhouse.plans.quality.checks import LEDGER_RULES
 from tierhouse.plans.replay import declared_reader, landing_folder, new_environment, register_feed
 from tierhouse.quality.rules import checks_of
 from tierhouse.session import save
@@ -51,6 +51,18 @@ def ledger_records_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return env.table(source.target_table).read().select(*records.columns, "_source_id", "_load_type")
 
 
+@job
+def watched_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load supplier invoice CSV files by which files are new: unlike a date watermark, this takes every row once."""
+    env, records = new_environment(spark).set_up(), read_feed(spark, data_dir, "ap_invoices")
+    source = register_feed(env, "ap_invoices", "csv", load_type="incremental")
+    for batch in split_at(records, *_BATCH_ENDS):
+        deliver(batch, source)
+        watch_source(env, source, declared_reader(spark))
+    bronze = env.table(source.target_table).read()
+    return bronze.select("record_id", "invoice_id", "vendor_id", "invoice_date", "amount", "landed_at", "_source_id")
+
+
 @job
 def current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a silver table of the newest record of each supplier invoice."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.finance.ledger import LINE_KEY
+from tierhouse.finance.payables import current_invoices
 from tierhouse.functions.money import total
 from tierhouse.functions.text import tidy_code
 from tierhouse.functions.times import month_start, quarter_start
@@ -17,7 +18,7 @@ from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import APRIL, DECEMBER, JULY, NEW_YEAR, NOVEMBER, OCTOBER, YEAR, read_feed, split_at
 from tierhouse.plans.replay import by_period, new_environment
 from tierhouse.tables.upkeep import clone, optimize, restore
-from tierhouse.tables.writes import upsert_newest
+from tierhouse.tables.writes import merge_into, upsert_newest
 
 
 @job
@@ -43,6 +44,19 @@ def account_totals_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def receipt_totals_as_of_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append receipts at the end of each month, then read the table as it stood when each quarter closed."""
+    table = new_environment(spark).at(datetime.min).table("bronze.ar_receipts")
+    receipts = read_feed(spark, data_dir, "ar_receipts")
+    table.create(receipts.schema)
+    for month in table.stage_each(receipts, F.add_months(month_start("landed_at"), 1).cast("timestamp_ntz")):
+        table.publish(month, "append", at=month.measured["value"])
+    closes = (APRIL, JULY, OCTOBER, NEW_YEAR)
+    states = union_all(table.read(timestamp=close).withColumn("as_of", moment(close)) for close in closes)
+    return states.groupBy("as_of", "pay_method").agg(F.count("*").alias("receipt_count"), total("amount").alias("received"))
+
+
 @job
 def vendors_restored_to_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge suppliers three times, then restore the first version, which undoes the later updates and inserts."""
@@ -84,3 +98,18 @@ def deep_cloned_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("environment", "file_name").agg(
         F.count("*").alias("row_count"), total("amount").alias("amount_total")
     )
+
+
+@job
+def merge_tried_on_shallow_clone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try December's invoice merge on a dev clone that copies no data; per status, prod as it is and dev as merged."""
+    prod = new_environment(spark)
+    tables = {env.name: env.table("silver.ap_invoices") for env in (prod, replace(prod, name="dev"))}
+    stored, batch = map(current_invoices, split_at(read_feed(spark, data_dir, "ap_invoices"), DECEMBER))
+    tables["prod"].append(stored)
+    clone(tables["prod"], tables["dev"], shallow=True)
+    merge_into(tables["dev"], batch, ["invoice_id"])
+    rows = union_all(table.read().withColumn("environment", F.lit(name)) for name, table in tables.items())
+    return rows.groupBy("environment", "status").agg(
+        F.count("*").alias("invoice_count"), total("amount").alias("amount_total")
+    )

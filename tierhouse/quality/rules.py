@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
 from tierhouse.errors import RuleError
-from tierhouse.functions.columns import column
+from tierhouse.functions.columns import column, quoted
 from tierhouse.functions.jsontext import STRICT, is_json_object
 from tierhouse.functions.text import matches
 
@@ -167,32 +167,42 @@ def _entry(check_name: str, min_value: str = "NULL", max_value: str = "NULL", lo
     )
 
 
-def with_checks(rows: DataFrame, rules_column: str = "dq_rules") -> DataFrame:
-    """Read a whole column of rule sets at once, adding `checks` and `rule_state` (covered, none or invalid).
+def unfold_rules(rows: DataFrame, rules_column: str = "dq_rules") -> DataFrame:
+    """Read a whole column of rule sets: one row per distinct check_name, with min_value, max_value and lookup.
 
-    `checks` lists check_name, min_value, max_value and lookup; unreadable rules have the one entry invalid_rules.
+    Text that is not empty and no JSON object gives the one check invalid_rules.
     """
     not_null = _entry("'null_check:' || name")
     min_rows = _entry("'min_row_count'", "minimum")
     in_range = _entry("'range_check:' || entry.key", "entry.value.min", "entry.value.max")
     refers_to = _entry("'referential:' || entry.key", lookup="entry.value")
+    unreadable = _entry("'invalid_rules'")
     listed = f"""
-        flatten(array_compact(array(
+        if(_invalid, array({unreadable}), flatten(array_compact(array(
             transform(array_compact(_rules.null_cols), name -> {not_null}),
             transform(array_compact(array(_rules.min_rows)), minimum -> {min_rows}),
             transform(map_entries(_rules.value_ranges), entry -> {in_range}),
-            transform(map_entries(_rules.referential), entry -> {refers_to}))))
+            transform(map_entries(_rules.referential), entry -> {refers_to})))))
     """
     last_of_each_name = """
-        filter(checks, (entry, place) ->
-            array_position(reverse(checks.check_name), entry.check_name) = size(checks) - place)
+        filter(_checks, (entry, place) ->
+            array_position(reverse(_checks.check_name), entry.check_name) = size(_checks) - place)
     """
+    checks = _parsed(rows, rules_column).withColumn("_checks", F.expr(listed))
+    return checks.select(*map(quoted, rows.columns), F.inline(F.expr(last_of_each_name)))
+
+
+def with_rule_state(rows: DataFrame, rules_column: str = "dq_rules") -> DataFrame:
+    """Add rule_state: covered for a rule set with a check, invalid for one that cannot be read, otherwise none."""
+    state = """
+        CASE WHEN _invalid THEN 'invalid'
+             WHEN _rules.min_rows IS NOT NULL
+               OR greatest(size(_rules.null_cols), size(_rules.value_ranges), size(_rules.referential)) > 0
+             THEN 'covered' ELSE 'none' END AS rule_state
+    """
+    return _parsed(rows, rules_column).selectExpr(*map(quoted, rows.columns), state)
+
+
+def _parsed(rows: DataFrame, rules_column: str) -> DataFrame:
     invalid = F.coalesce(column(rules_column) != "", F.lit(False)) & ~is_json_object(rules_column)
-    unreadable = F.array(F.expr(_entry("'invalid_rules'")))
-    state = "CASE WHEN _invalid THEN 'invalid' WHEN size(checks) > 0 THEN 'covered' ELSE 'none' END"
-    return (
-        rows.withColumns({"_invalid": invalid, "_rules": F.from_json(column(rules_column), _RULES_SCHEMA, STRICT)})
-        .withColumn("checks", F.when(F.col("_invalid"), unreadable).otherwise(F.expr(listed)))
-        .withColumns({"checks": F.expr(last_of_each_name), "rule_state": F.expr(state)})
-        .drop("_invalid", "_rules")
-    )
+    return rows.withColumns({"_invalid": invalid, "_rules": F.from_json(column(rules_column), _RULES_SCHEMA, STRICT)})

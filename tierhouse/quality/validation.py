@@ -98,10 +98,14 @@ class Verdict:
     def total_checks(self) -> int:
         return len(self.checks)
 
+    @property
+    def complaint(self) -> str:
+        return "; ".join(check["detail"] for check in self.checks if not check["passed"])
+
     def require(self) -> None:
         """Raise `QualityFailure` unless every check passed."""
         if not self.passed:
-            raise QualityFailure("; ".join(check["detail"] for check in self.checks if not check["passed"]))
+            raise QualityFailure(self.complaint)
 
 
 def validate_sources(sources: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -157,7 +161,7 @@ def with_failed_checks(rows: DataFrame, rules: Rules, lookups: Lookups = None) -
 
 def failure_count(check: Check) -> Column:
     """An aggregate over rows from `with_failed_checks`: how many break this check."""
-    return F.count_if(F.format_string(",%s,", FAILED_CHECKS).contains(f",{check.name},"))
+    return F.count_if(F.concat(F.lit(","), FAILED_CHECKS, F.lit(",")).contains(f",{check.name},"))
 
 
 def out_of_range(rows: DataFrame, check: InRange) -> DataFrame:

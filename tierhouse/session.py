@@ -7,7 +7,7 @@ import json
 import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -119,10 +119,22 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>")))
 
 
+@contextmanager
+def started(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
+) -> Iterator[list[Future[Result]]]:
+    """Submit independent Spark jobs side by side. After the block, those not begun are cancelled and the rest awaited."""
+    pool = ThreadPoolExecutor(workers)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side. All of them end before the first error is raised."""
-    with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    """The results of `started` jobs. All of them end before the first error is raised."""
+    with started(spark, work, items, workers) as futures:
+        wait(futures)
     return [future.result() for future in futures]

@@ -11,6 +11,7 @@ from pyspark.sql.types import AtomicType, TimestampNTZType
 
 from tierhouse.control.sources import Source
 from tierhouse.functions.columns import column
+from tierhouse.operators.layout import grouped_for_writing
 from tierhouse.sources.reader import TEXT_FORMATS
 from tierhouse.tables.versioned import VersionedTable
 
@@ -37,6 +38,5 @@ def deliver(rows: DataFrame, source: Source, named_by: str | None = None) -> Non
         options = {"sep": source.separator, "header": source.has_header, **spaces}
     writer = rows.write
     if named_by:
-        # A rebalance gives each name one writer, but spreads a name with very many rows over several.
-        writer = rows.withColumn("delivery", column(named_by)).hint("rebalance", "delivery").write.partitionBy("delivery")
+        writer = grouped_for_writing(rows.withColumn("delivery", column(named_by)), "delivery").write.partitionBy("delivery")
     writer.save(source.source_path, file_format, "append", **options)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import computed_once
 from tierhouse.functions.delimited import field_count, first_line, split_fields, split_lines
 from tierhouse.functions.inference import fitting_types, narrowest_type
 from tierhouse.functions.jsontext import is_json_object
@@ -57,8 +58,8 @@ def manifest(files: DataFrame, sources: DataFrame) -> DataFrame:
 def malformed_lines(files: DataFrame, sources: DataFrame) -> DataFrame:
     """The lines of CSV and JSON sources that are invalid_json, or have too_few_fields or too_many_fields.
 
-    A CSV line should have as many fields as its file's header or, without one, as most lines of its file. Nothing
-    is shuffled: each file is judged where it is read.
+    A CSV line should have as many fields as its file's header or, without one, as most lines of its file. That
+    is settled within the file's row, so lines are never grouped.
     """
     separator = F.col("separator")
     headerless = F.expr("file_format = 'csv' AND NOT has_header")
@@ -75,9 +76,9 @@ def malformed_lines(files: DataFrame, sources: DataFrame) -> DataFrame:
     csv_reason = F.get(F.array(F.lit("too_few_fields"), F.lit(None), F.lit("too_many_fields")), surplus + 1)
     reason = F.when(F.col("file_format") == "csv", csv_reason).when(~is_json_object("raw_line"), "invalid_json")
     return (
-        numbered_lines(judged.drop("widths"))
-        .select("source_id", "file_path", "line_no", reason.alias("reason"), "raw_line")
+        computed_once(numbered_lines(judged.drop("widths")), "reason", reason)
         .where("reason IS NOT NULL")
+        .select("source_id", "file_path", "line_no", "reason", "raw_line")
     )
 
 

@@ -18,7 +18,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from tierhouse.functions.jsontext import STRICT, is_json_object
+from tierhouse.functions.columns import computed_once
+from tierhouse.functions.jsontext import parse_object
 from tierhouse.sources.archive import SOURCE_FILE
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -30,17 +31,15 @@ def parse_json_lines(lines: DataFrame, known: StructType) -> DataFrame:
     A key whose values differ in type becomes a variant column, so each value keeps its own. A line that is not one
     valid object has nulls there and its text in `CORRUPT_RECORD`. `known` types stand in where there are no values.
     """
-    judged = lines.withColumn("_object", F.when(is_json_object("raw_line"), F.col("raw_line")))
-    (found,) = judged.select(F.schema_of_variant_agg(F.try_parse_json("_object"))).first()
+    objects = lines.where(F.col("raw_line").rlike(r"\A\s*\{"))
+    (found,) = objects.select(F.schema_of_variant_agg(F.try_parse_json("raw_line"))).first()
     as_ddl = re.sub(r"`(?:[^`]|``)*`|(OBJECT<)", lambda match: "STRUCT<" if match[1] else match[0], found)
     inferred = DataType.fromDDL(as_ddl)
+    schema = StructType() if inferred in (NullType(), StructType()) else _storable(inferred, known)
 
-    kept = [F.when(F.isnull("_object"), F.col("raw_line")).alias(CORRUPT_RECORD), SOURCE_FILE]
-    if inferred in (NullType(), StructType()):
-        return judged.select(*kept)
-    parsed = judged.withColumn("_record", F.from_json("_object", _storable(inferred, known), STRICT))
-    keys = [name for name in inferred.names if name not in (CORRUPT_RECORD, SOURCE_FILE)]
-    return parsed.select(*(F.col("_record")[name].alias(name) for name in keys), *kept)
+    parsed = computed_once(lines, "_record", parse_object("raw_line", schema))
+    values = (F.col("_record")[name].alias(name) for name in schema.names if name not in (CORRUPT_RECORD, SOURCE_FILE))
+    return parsed.select(*values, F.when(F.isnull("_record"), F.col("raw_line")).alias(CORRUPT_RECORD), SOURCE_FILE)
 
 
 def _storable(inferred: DataType, known: DataType | None) -> DataType:

@@ -13,50 +13,48 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import aliased, column, quoted
 from tierhouse.operators.joins import union_all
+from tierhouse.operators.layout import zorder
 from tierhouse.operators.ordered import OrderedGroups, sum_before
-from tierhouse.operators.zorder import zorder
 from tierhouse.session import in_parallel
-from tierhouse.tables.versioned import Staged, Version, VersionedTable
+from tierhouse.tables.versioned import DataFile, Staged, Version, VersionedTable
 
 logger = logging.getLogger(__name__)
 
-FILE_BYTES = 128 << 20
 RETAIN_HOURS = 168
 
+# By default, files grow with their table: a sixteenth of it, within these sizes. Small tables stay parallel to read.
+_SMALLEST_FILE, _LARGEST_FILE = 4 << 20, 128 << 20
+
 
 def optimize(
-    table: VersionedTable, zorder_by: Sequence[str] | None = None, file_bytes: int = FILE_BYTES, min_files: int = 1
+    table: VersionedTable, zorder_by: Sequence[str] | None = None, file_bytes: int | None = None, min_files: int = 1
 ) -> Version:
-    """Compact small files or, given `zorder_by`, cluster all rows. Either way one version with the same rows."""
-    if zorder_by:
-        return _cluster(table, zorder_by, file_bytes, min_files)
-    return _compact(table, file_bytes)
+    """Publish the same rows in a better layout, as one version.
 
-
-def _compact(table: VersionedTable, file_bytes: int) -> Version:
-    """Join the files below half the wanted size, without a shuffle. Larger files are not read."""
+    By default the files below half of `file_bytes` are joined, without a shuffle and without reading the others.
+    With `zorder_by`, all rows are clustered on those columns, into at least `min_files` files.
+    """
     head = table.version()
     files = table.files(head.parts)
+    file_bytes = file_bytes or min(max(_size(files) // 16, _SMALLEST_FILE), _LARGEST_FILE)
     small = [file for file in files if file.size < file_bytes / 2]
     large = [file for file in files if file.size >= file_bytes / 2]
     staged, base = Staged(), head
-    if len(small) > 1:
-        rows = table.read_files(small, head.columns) if large else table.read(head.version)
-        staged = table.stage(rows.coalesce(math.ceil(sum(file.size for file in small) / file_bytes)), head)
+    if zorder_by:
+        rows = table.read(head.version, _row=F.xxhash64("_metadata.file_size", "_metadata.row_index"))
+        wanted = max(math.ceil(_size(files) / file_bytes), min_files)
+        staged = table.stage(zorder(rows, zorder_by, wanted, head.total_rows, "_row").drop("_row"), head)
+        base = head.without(files, [], head.total_rows)
+    elif len(small) > 1:
+        rows = table.read_files(small, head.columns)
+        staged = table.stage(rows.coalesce(math.ceil(_size(small) / file_bytes)), head)
         base = head.without(small, large, staged.row_count)
-    details = {"files_before": len(files)}
+    details = {"files_before": len(files), "zorder_by": ",".join(zorder_by or ())}
     return table.publish(staged, "optimize", base, appends=False, rows_added=0, details=details)
 
 
-def _cluster(table: VersionedTable, columns: Sequence[str], file_bytes: int, min_files: int) -> Version:
-    head = table.version()
-    files = table.files(head.parts)
-    wanted = max(math.ceil(sum(file.size for file in files) / file_bytes), min_files)
-    rows = table.read(head.version, _row=F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    staged = table.stage(zorder(rows, columns, wanted, head.total_rows, "_row").drop("_row"), head)
-    base = head.without(files, [], head.total_rows)
-    details = {"files_before": len(files), "zorder_by": ",".join(columns)}
-    return table.publish(staged, "optimize", base, appends=False, rows_added=0, details=details)
+def _size(files: Sequence[DataFile]) -> int:
+    return sum(file.size for file in files)
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,7 @@ from tierhouse.errors import UnknownVersion
 from tierhouse.functions.columns import aliased
 from tierhouse.functions.times import as_utc, utc_now
 from tierhouse.operators.joins import union_all
+from tierhouse.operators.layout import grouped_for_writing
 from tierhouse.session import collect_bounded, write_measured
 from tierhouse.storage import NumberedFiles, storage_of
 from tierhouse.tables.schema import widen
@@ -33,6 +34,7 @@ HISTORY_SCHEMA = (
     "version bigint, committed_at timestamp_ntz, operation string, rows_added bigint, total_rows bigint,"
     " details map<string,string>"
 )
+_MOST_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -223,7 +225,9 @@ class VersionedTable:
         groups = rows.groupBy(by.alias("value")).agg(F.count("*").alias("row_count"), *aliased(measures))
         found: list[Row] = collect_bounded(groups.withColumn("_split", _folder_key(F.col("value"))), "staged groups")
         folder = self.storage.new_folder(f"{self.path}/data", "rows")
-        rows.withColumn("_split", _folder_key(by)).hint("rebalance", "_split").write.partitionBy("_split").parquet(folder)
+        keyed = rows.withColumn("_split", _folder_key(by))
+        keyed = grouped_for_writing(keyed, "_split") if len(found) > _MOST_FILES_PER_TASK else keyed
+        keyed.write.partitionBy("_split").parquet(folder)
         return [
             Staged((self._part(f"{folder}/_split={group['_split']}", rows.schema),), group.row_count, group.asDict())
             for group in sorted(found, key=lambda group: (group.value is not None, group.value))
@@ -305,4 +309,4 @@ def _parse_schema(text: str) -> StructType:
 
 def _folder_key(value: Column) -> Column:
     """A name for any value, null included, that needs no escaping in a path."""
-    return F.md5(F.to_json(F.array(value.cast("string"))))
+    return F.xxhash64(value)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tierhouse.errors import MergeConflict
 from tierhouse.functions.columns import column, none_null, quoted
-from tierhouse.operators.dedup import latest
+from tierhouse.operators.dedup import latest, once_each
 from tierhouse.operators.history import Dimension, build_history, open_versions, versions_opened_by
 from tierhouse.operators.joins import union_all, with_key_in, with_key_not_in
 from tierhouse.operators.merge import OUTCOME, merge_rows
 from tierhouse.session import saved_for_now
 from tierhouse.tables.schema import widen
-from tierhouse.tables.versioned import Staged, Version, VersionedTable
+from tierhouse.tables.versioned import DataFile, Staged, Version, VersionedTable
 
 MERGED_IN = "_merged_in"
 MERGED_AS = "_merged_as"
@@ -41,8 +41,7 @@ class _Rewrite:
         files = table.files(head.parts)
         if not files:
             return cls(table, table.read() if head.version >= 0 else batch.limit(0), 0, head)
-        small = int(table.spark.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
-        if sum(file.size for file in files) <= small:
+        if _is_small(table, files):
             return cls(table, table.read(head.version), head.total_rows, head.without(files, [], head.total_rows))
 
         located = table.read(head.version, _file=F.substring_index("_metadata.file_path", "/", -2))
@@ -117,6 +116,10 @@ def fold_into(
     """
     if not table.exists():
         return table.append(fold(batch), "merge", properties)
+    if _is_small(table, table.files()):
+        rewrite = _Rewrite.of(table, batch, keys)
+        both = [_in_types_of(table, rewrite.rows, batch), _in_types_of(table, batch)]
+        return rewrite.to(fold(union_all(both)), properties)
     with saved_for_now(_in_types_of(table, batch)) as saved:
         rewrite = _Rewrite.of(table, saved.rows, keys, match_nulls=True)
         stored = _in_types_of(table, rewrite.rows, saved.rows)
@@ -160,7 +163,7 @@ def replace_keys(
 
 def missing_from(table: VersionedTable, records: DataFrame, id_column: str) -> DataFrame:
     """Each record whose id the table lacks, once. Only the id column of the table is read."""
-    once = records.dropDuplicates([id_column])
+    once = once_each(records, id_column)
     return with_key_not_in(once, table.read(), [id_column]) if table.exists() else once
 
 
@@ -175,6 +178,11 @@ def merge_snapshot(
         return rewrite.to(open_versions(rewrite.rows, opened.rows, dimension.keys), properties)
 
 
+def _is_small(table: VersionedTable, files: Sequence[DataFile]) -> bool:
+    limit = int(table.spark.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
+    return sum(file.size for file in files) <= limit
+
+
 def _in_types_of(table: VersionedTable, rows: DataFrame, batch: DataFrame | None = None) -> DataFrame:
     """`rows` in the types that the table has once it holds `batch`, by default the rows themselves."""
     widened = widen(table.head().columns, (rows if batch is None else batch).schema)
