@@ -12,7 +12,7 @@ from tierhouse.finance.ledger import LINE_KEY
 from tierhouse.finance.payables import current_invoices
 from tierhouse.functions.money import total
 from tierhouse.functions.text import tidy_code
-from tierhouse.functions.times import month_start, quarter_start
+from tierhouse.functions.times import moment, month_start, quarter_start
 from tierhouse.operators.joins import union_all
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import APRIL, DECEMBER, JULY, NEW_YEAR, NOVEMBER, OCTOBER, YEAR, read_feed, split_at
