@@ -15,58 +15,65 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tierhouse.errors import ConcurrentWrite
+from tierhouse.errors import ConcurrentWrite, UnknownVersion
 from tierhouse.storage import NumberedFiles
+from tierhouse.tables.markers import Version
 from tierhouse.tables.versioned import VersionedTable
 
 NOTE_NUMBER = "_note"
 
+_STORED_NOTES = "stored_notes"
+
 
 class JournaledTable:
     """By default, notes are further rows. Subclasses give them another meaning through `apply`.
 
-    Each version of the table has its own journal, so storing a version retires the notes that it took in. Store
-    versions (`consolidate` and bulk changes) only while no other process is writing notes.
+    Each version records how many notes it holds, so a note that is written during a consolidation is not lost.
     """
 
     schema: str
     note_schema: str
 
-    _noting = threading.Lock()
-
     def __init__(self, table: VersionedTable):
         self.table = table
+        self._journal = NumberedFiles(table.spark, f"{table.path}/journal")
+        self._noting = threading.Lock()
 
     def create(self) -> None:
         """Create the empty table, unless it exists."""
         self.table.create(StructType.fromDDL(self.schema))
 
-    def apply(self, stored: DataFrame, notes: DataFrame) -> DataFrame:
-        return stored.unionByName(notes.drop(NOTE_NUMBER))
+    def apply(self, stored: DataFrame, notes: DataFrame | None) -> DataFrame:
+        """What readers see of the stored rows and of the notes, if any, that are not stored yet."""
+        return stored if notes is None else stored.unionByName(notes.drop(NOTE_NUMBER))
 
     def read(self) -> DataFrame:
-        version = self.table.version().version
-        return self.apply(self.table.read(version), self._notes(version))
-
-    def consolidate(self) -> None:
-        """Store the notes in the table, if there are any."""
-        if self._journal(self.table.version().version).count():
-            self.table.replace(self.read(), "consolidate")
+        version = self.table.version()
+        return self._with_notes(version, self._pending(version))
+
+    def consolidate(self, min_notes: int = 1) -> None:
+        """Store the pending notes in the table, if there are at least `min_notes`."""
+        version = self.table.version()
+        pending = self._pending(version)
+        if len(pending) >= min_notes:
+            base = version.without_rows()
+            staged = self.table.stage(self._with_notes(version, pending), base)
+            self.table.publish(staged, "consolidate", base, {_STORED_NOTES: pending.stop}, appends=False)
 
     def note(self, *records: Mapping[str, Any]) -> None:
         """Add records to the journal, all or none."""
+        if not self.table.exists():
+            raise UnknownVersion(f"There is no table at {self.table.path}; set up the environment first")
         with self._noting:
-            journal = self._journal(self.table.version().version)
             while True:
-                number = journal.count()
+                number = self._journal.count()
                 lines = (json.dumps({NOTE_NUMBER: number, **record}, default=str) for record in records)
                 with suppress(ConcurrentWrite):
-                    return journal.write(number, "\n".join(lines))
+                    return self._journal.write(number, "\n".join(lines))
 
-    def _journal(self, version: int) -> NumberedFiles:
-        return NumberedFiles(self.table.spark, f"{self.table.path}/journal/{version}")
+    def _pending(self, version: Version) -> range:
+        return range(version.properties.get(_STORED_NOTES, 0), self._journal.count())
 
-    def _notes(self, version: int) -> DataFrame:
-        journal = self._journal(version)
-        reader = self.table.spark.read.schema(f"{NOTE_NUMBER} bigint, {self.note_schema}")
-        return reader.option("mode", "FAILFAST").json([journal.folder] if journal.count() else [])
+    def _with_notes(self, version: Version, numbers: range) -> DataFrame:
+        notes = self._journal.read_all(numbers, f"{NOTE_NUMBER} bigint, {self.note_schema}") if numbers else None
+        return self.apply(self.table.read(version.version), notes)

@@ -13,7 +13,7 @@ from tierhouse.functions.times import moment, seconds_between
 from tierhouse.operators.aggregates import overlap_counts
 from tierhouse.operators.joins import lookup, union_all
 from tierhouse.operators.ordered import OrderedGroups, first_after, values_before
-from tierhouse.session import save
+from tierhouse.scratch import save
 
 SERIES = ("source_id", "layer")
 USUAL_RUN_SECONDS = 480

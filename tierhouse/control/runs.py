@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tierhouse.control.journal import NOTE_NUMBER, JournaledTable
 from tierhouse.functions.times import moment, seconds_between
 from tierhouse.operators.joins import union_all
-from tierhouse.session import save
+from tierhouse.scratch import save
 from tierhouse.tables.writes import replace_keys
 
 LAYERS = ("bronze", "silver", "gold")
@@ -67,8 +67,8 @@ class AuditTable(JournaledTable):
         notebook_path string
     """
 
-    def apply(self, stored: DataFrame, notes: DataFrame) -> DataFrame:
-        return self._with_entries(stored, notes.withColumnRenamed(NOTE_NUMBER, "log_id"))
+    def apply(self, stored: DataFrame, notes: DataFrame | None) -> DataFrame:
+        return stored if notes is None else self._with_entries(stored, notes.withColumnRenamed(NOTE_NUMBER, "log_id"))
 
     def start_run(self, source_id: str, layer: str, job_id: str | None = None) -> Run:
         """Record a run as running. `job_id` ties together the runs of one job over many sources."""

@@ -137,7 +137,9 @@ class ControlTable(JournaledTable):
         dq_rules string, is_active boolean, mark timestamp_ntz
     """
 
-    def apply(self, stored: DataFrame, notes: DataFrame) -> DataFrame:
+    def apply(self, stored: DataFrame, notes: DataFrame | None) -> DataFrame:
+        if notes is None:
+            return newest_registrations(stored)
         return apply_calls(stored, notes.withColumnRenamed(NOTE_NUMBER, "call_id"))
 
     def active(self) -> DataFrame:

@@ -15,7 +15,7 @@ from tierhouse.operators.aggregates import subtotals
 from tierhouse.operators.dedup import latest
 from tierhouse.operators.hierarchy import subtree_totals
 from tierhouse.operators.joins import lookup
-from tierhouse.session import save
+from tierhouse.scratch import save
 
 LINE_KEY = ("journal_id", "line_no")
 PAYABLES_ACCOUNT = "L2100"

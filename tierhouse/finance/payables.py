@@ -19,7 +19,7 @@ from tierhouse.operators.aggregates import subtotals
 from tierhouse.operators.components import linked_groups
 from tierhouse.operators.dedup import latest
 from tierhouse.operators.joins import lookup
-from tierhouse.session import save
+from tierhouse.scratch import save
 
 
 def current_invoices(records: DataFrame) -> DataFrame:

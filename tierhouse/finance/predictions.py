@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tierhouse.finance.ledger import LINE_KEY, not_void
 from tierhouse.functions.text import tidy_code
 from tierhouse.operators.joins import lookup
-from tierhouse.session import collect_bounded, save
+from tierhouse.scratch import save
+from tierhouse.session import collect_bounded
 
 # The account model has one weight per account and hashed token, so these two bound its size whatever the ledger's.
 _TOKEN_SLOTS = 2048

@@ -24,7 +24,7 @@ from tierhouse.functions.times import as_utc, moment
 from tierhouse.layers.watermarks import event_time, later_than
 from tierhouse.session import collect_bounded, in_parallel, started
 from tierhouse.sources.reader import SourceReader
-from tierhouse.tables.versioned import Staged, Version
+from tierhouse.tables.markers import Staged, Version
 from tierhouse.tables.writes import missing_from
 
 logger = logging.getLogger(__name__)

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.environment import Environment
-from tierhouse.functions.columns import column, none_null, quoted
+from tierhouse.functions.columns import column, quoted
 from tierhouse.functions.money import total
-from tierhouse.operators.dedup import latest
-from tierhouse.operators.joins import union_all, with_key_in
+from tierhouse.operators.joins import union_all
 from tierhouse.session import in_parallel
-from tierhouse.tables.versioned import Version, VersionedTable
+from tierhouse.tables.markers import Version
+from tierhouse.tables.versioned import VersionedTable
 from tierhouse.tables.writes import add_to_totals, upsert_newest
 
+_COUNTED = "lines_version"
+
 
 def publish(env: Environment, name: str, rows: DataFrame) -> DataFrame:
     """Replace the contents of `gold.<name>` in one audited step, and return the stored table."""
@@ -36,9 +38,9 @@ def publish_all(env: Environment, tables: Mapping[str, DataFrame]) -> dict[str,
 class RunningTotals:
     """line_count and net per group, over the current lines of a feed whose lines get corrected.
 
-    `lines` stores the newest record of each key. A batch adds its new current lines to `totals` and takes back the
-    lines that they replace, wherever those were counted, so a refresh aggregates the batch and not the history.
-    Call `update_totals` and then `update_lines` for each batch.
+    `lines` stores the newest record of each key, with the group that it counts in. After a batch has been merged
+    into it, `totals` takes back the lines of the data files that the merge replaced and adds those of the new files.
+    So a correction leaves its old group, and a refresh needs no join and never reads the files that stayed.
     """
 
     lines: VersionedTable
@@ -49,20 +51,24 @@ class RunningTotals:
     sequence: str = "record_id"
     classify: Callable[[DataFrame], DataFrame] = lambda records: records
 
-    def update_totals(self, records: DataFrame, properties: Mapping | None = None) -> Version:
-        batch = self._needed(records)
-        stored = with_key_in(self.lines.read(), batch, self.keys) if self.lines.exists() else batch.limit(0)
-        current = latest(union_all([stored, batch]), self.keys, self.sequence)
-        signed = union_all([current.withColumn("_sign", F.lit(1)), stored.withColumn("_sign", F.lit(-1))])
-        changes = signed.groupBy(*map(quoted, self.groups)).agg(
-            F.sum("_sign").alias("line_count"),
-            total(F.when(F.col("_sign") > 0, column(self.amount)).otherwise(-column(self.amount))).alias("net"),
-        )
-        changes = changes.where("line_count != 0 OR net != 0")
-        return add_to_totals(self.totals, changes, self.groups, "line_count", properties)
-
-    def update_lines(self, records: DataFrame, properties: Mapping | None = None) -> Version:
-        return upsert_newest(self.lines, self._needed(records), self.keys, self.sequence, properties)
+    def apply(self, records: DataFrame) -> Version:
+        """Take in a batch, and return the new version of the totals. Repeating a batch changes no figure."""
+        self.merge_lines(records)
+        return self.refresh()
+
+    def merge_lines(self, records: DataFrame, properties: Mapping | None = None) -> Version:
+        needed = dict.fromkeys([*self.keys, self.sequence, *self.groups, self.amount])
+        classified = self.classify(records).select(*map(quoted, needed))
+        return upsert_newest(self.lines, classified, self.keys, self.sequence, properties)
+
+    def refresh(self, properties: Mapping | None = None) -> Version:
+        """Apply to the totals, as one version, the groups that have changed since the lines were last counted."""
+        counted, current = self.totals.head().properties.get(_COUNTED), self.lines.version().version
+        properties = {**(properties or {}), _COUNTED: current}
+        if counted is None or counted not in self.lines.readable_versions():
+            return self.totals.replace(self._summed({1: self.lines.read(current)}), properties=properties)
+        signed = {1: self.lines.read_unshared(current, counted), -1: self.lines.read_unshared(counted, current)}
+        return add_to_totals(self.totals, self._summed(signed), self.groups, properties)
 
     def changes_since(self, version: int) -> DataFrame:
         """The groups whose figures differ between that version of the totals and the current one."""
@@ -76,7 +82,10 @@ class RunningTotals:
         compared = sides.groupBy(*map(quoted, self.groups)).agg(*counts, *nets)
         return compared.where("old_lines != new_lines OR old_net != new_net")
 
-    def _needed(self, records: DataFrame) -> DataFrame:
-        """Lines are stored with the group that they were counted in, so that they leave that same group."""
-        names = dict.fromkeys([*self.keys, self.sequence, *self.groups, self.amount])
-        return self.classify(records.where(none_null(self.keys))).select(*map(quoted, names))
+    def _summed(self, signed: Mapping[int, DataFrame]) -> DataFrame:
+        lines = union_all(rows.withColumn("_sign", F.lit(sign)) for sign, rows in signed.items())
+        sums = lines.groupBy(*map(quoted, self.groups)).agg(
+            F.sum("_sign").alias("line_count"),
+            total(F.when(F.col("_sign") > 0, column(self.amount)).otherwise(-column(self.amount))).alias("net"),
+        )
+        return sums.where("line_count != 0 OR net != 0")

@@ -16,7 +16,8 @@ from tierhouse.operators.cleanse import rejection_count
 from tierhouse.operators.dedup import once_each
 from tierhouse.quality.rules import Check, MinRows, NotNull, Rules, checks_of
 from tierhouse.quality.validation import FAILED_CHECKS, Lookups, Verdict, failure_count, with_failed_checks
-from tierhouse.session import in_parallel, saved_for_now
+from tierhouse.scratch import saved_for_now
+from tierhouse.session import in_parallel
 from tierhouse.tables.upkeep import restore
 from tierhouse.tables.writes import merge_into, missing_from, upsert_newest
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import column
 from tierhouse.operators.joins import lookup
-from tierhouse.session import save
-from tierhouse.storage import storage_of
+from tierhouse.scratch import save
 
 
 def linked_groups(rows: DataFrame, id_column: str, links: Sequence[Column]) -> DataFrame:
@@ -40,7 +39,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     current = save(edges.where("high > low").distinct())
     while not _only_stars(current.rows):
         previous, current = current, save(_small_star(_large_star(current.rows)))
-        storage_of(edges.sparkSession).discard(previous.folder)
+        previous.discard()
     return current.rows
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import column, quoted
 from tierhouse.operators.joins import lookup
-from tierhouse.session import Saved, save
-from tierhouse.storage import storage_of
+from tierhouse.scratch import Saved, save
 
 
 def subtree_totals(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) -> DataFrame:
@@ -31,7 +30,7 @@ def subtree_totals(nodes: DataFrame, key: str, parent: str, measures: Sequence[s
     state, reach = _save(start), 1
     while state.measured["climbing"]:
         previous, state, reach = state, _save(_double(state.rows, measures)), reach * 2
-        storage_of(nodes.sparkSession).discard(previous.folder)
+        previous.discard()
         only_cycles_left = state.measured["climbing"] == previous.measured["climbing"]
         if only_cycles_left and reach >= state.measured["climbing"]:
             totals = _close_cycles(start, state.rows, measures)

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from tierhouse.functions.columns import column, none_null, quoted
 from tierhouse.session import collect_bounded
@@ -19,7 +20,8 @@ def lookup(
 
     There is no broadcast hint: Spark broadcasts the table if its size allows, and otherwise shuffles both sides
     and splits the partitions of hot keys. It can only split a join that is fed by two shuffles of its own, which
-    a table just grouped by the same keys would not get; comparing with `<=>` makes sure that it does.
+    a table just grouped by the same keys would not get; comparing with `<=>` makes sure that it does. Where `rows`
+    too have one row per key, a plain join is better, because it reuses their partitioning.
     """
     if not match_nulls:
         table = table.where(none_null(keys))
@@ -42,6 +44,18 @@ def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], mat
     return lookup(rows, distinct_keys(others, keys), keys, "left_anti", match_nulls)
 
 
+def in_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Before a join on `key`, drop the rows whose key lies outside the range of `others`.
+
+    The bounds are put in as literals, so that a Parquet scan skips the row groups and pages beyond them.
+    """
+    data_type = others.schema[key].dataType
+    if not isinstance(data_type, (IntegralType, DecimalType, StringType, DateType, TimestampNTZType)):
+        return rows
+    bounds = others.select(*(end(column(key)).cast("string") for end in (F.min, F.max))).first()
+    return rows.where(column(key).isNull() | column(key).between(*(F.lit(end).cast(data_type) for end in bounds)))
+
+
 def prefix_join(rows: DataFrame, text: str, prefixes: DataFrame, prefix: str) -> DataFrame:
     """Pair each row, streamed or not, with every row of `prefixes` whose `prefix` its `text` starts with.
 

@@ -1,8 +1,9 @@
-"""Arranging rows into the partitions that become data files."""
+"""Arranging rows into partitions, most of which become data files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import quoted
 from tierhouse.operators.ranges import CutPoints
 from tierhouse.session import in_parallel
+from tierhouse.storage import storage_of
 
 _EXTRA_BITS = 2
 _MOST_BITS = 14
 
+# Compressed bytes that are worth a task of their own, and those from which Spark gives them one itself.
+_SMALLEST_SHARE, _SMALLEST_SPLIT = 256 << 10, 4 << 20
+
 
 def zorder(rows: DataFrame, columns: Sequence[str], partitions: int, row_count: int, row_id: str) -> DataFrame:
     """Arrange rows along a Z-curve, so that each partition spans a narrow range of every one of `columns`.
@@ -39,6 +44,21 @@ def zorder(rows: DataFrame, columns: Sequence[str], partitions: int, row_count:
     return placed.repartitionByRange(partitions, "_curve", quoted(row_id)).sortWithinPartitions("_curve").drop("_curve")
 
 
-def grouped_for_writing(rows: DataFrame, name: str) -> DataFrame:
-    """Arrange rows for a write partitioned by a column: one task per value, but as many as a hot value needs."""
-    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(quoted(name), "_origin").drop("_origin")
+def in_ranges(rows: DataFrame, *names: str) -> DataFrame:
+    """Arrange rows so that each partition holds a range of values. A hot value gets as many as it needs."""
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.repartitionByRange(*map(quoted, names), "_origin").drop("_origin")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out an input that is too small for Spark to split, before costly work on its text.
+
+    A large input is left as it is, so this never shuffles more than a few megabytes per core.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming or len(files := rows.inputFiles()) >= cores:
+        return rows
+    size = sum(storage_of(spark).size_of(unquote(file)) for file in files)
+    shares = min(size // _SMALLEST_SHARE, cores)
+    return rows.repartition(shares) if len(files) < shares and size < cores * _SMALLEST_SPLIT else rows

@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import none_null, quoted
-from tierhouse.operators.joins import distinct_keys, lookup, with_key_in, with_key_not_in
+from tierhouse.operators.joins import distinct_keys, lookup, with_key_not_in
 
 OUTCOME = "_outcome"
 
 
+def check_merge(batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str] | None) -> None:
+    """Refuse a merge without keys, or one that names columns which the batch lacks."""
+    if not keys:
+        raise ValueError("A merge needs at least one key column")
+    unknown = [name for name in (*keys, *(update_columns or ())) if name not in batch.columns]
+    if unknown:
+        raise ValueError(f"The batch has no column {', '.join(unknown)}")
+
+
 def merge_rows(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -22,14 +31,10 @@ def merge_rows(
     batch's columns. Unmatched batch rows are inserted whole. A null key never matches. The outcome is kept, updated,
     inserted, or conflict for a target row that several batch rows match.
 
-    Unlike one full outer join, these joins let Spark broadcast a small batch, so that the target is not shuffled,
-    and split the hot and null keys of a large one.
+    Unlike one full outer join, these joins let Spark broadcast a small batch, so that of the target only the keys
+    are shuffled, and split the hot and null keys of a large one.
     """
-    if not keys:
-        raise ValueError("A merge needs at least one key column")
-    unknown = [name for name in (*keys, *(update_columns or ())) if name not in batch.columns]
-    if unknown:
-        raise ValueError(f"The batch has no column {', '.join(unknown)}")
+    check_merge(batch, keys, update_columns)
     updated = [name for name in update_columns or batch.columns if name not in keys]
     target = target.unionByName(batch.limit(0), allowMissingColumns=True)
 
@@ -41,7 +46,7 @@ def merge_rows(
     values = {name: F.expr(f"if(_offers IS NULL, {quoted(name)}, _new_{place})") for place, name in enumerate(updated)}
     outcome = F.expr("CASE WHEN _offers IS NULL THEN 'kept' WHEN _offers = 1 THEN 'updated' ELSE 'conflict' END")
     existing = lookup(target, offers, keys).withColumns({**values, OUTCOME: outcome})
-    inserted = with_key_not_in(batch, with_key_in(target, batch, keys), keys).withColumn(OUTCOME, F.lit("inserted"))
+    inserted = with_key_not_in(batch, target, keys).withColumn(OUTCOME, F.lit("inserted"))
     return existing.select(*map(quoted, target.columns), OUTCOME).unionByName(inserted, allowMissingColumns=True)
 
 
@@ -58,4 +63,5 @@ def merge_hazards(target: DataFrame, batch: DataFrame, keys: Sequence[str], sequ
     suspects = counted.where((F.col("batch_rows") > 1) | ~none_null(keys))
     stored = distinct_keys(target, keys).withColumn("_stored", F.lit(True))
     effect = F.when(~none_null(keys), "never_matches").when(F.col("_stored"), "merge_fails")
-    return lookup(suspects, stored, keys).withColumn("effect", effect.otherwise("inserts_duplicates")).drop("_stored")
+    judged = suspects.join(stored, list(keys), "left").withColumn("effect", effect.otherwise("inserts_duplicates"))
+    return judged.drop("_stored")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import aliased, column
 from tierhouse.operators.joins import lookup
 from tierhouse.operators.ranges import CutPoints
-from tierhouse.session import save
+from tierhouse.scratch import save
 
 SLICE_ROWS_SETTING = "spark.tierhouse.minSliceRows"
 _DEFAULT_SLICE_ROWS = 20_000

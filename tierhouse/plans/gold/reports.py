@@ -60,8 +60,7 @@ def refreshed_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         classify=lambda records: records.withColumns(groups),
     )
     for batch in split_at(read_feed(spark, data_dir, "gl_transactions"), DECEMBER):
-        totals.update_totals(batch)
-        totals.update_lines(batch)
+        totals.apply(batch)
     return totals.changes_since(0)
 
 

@@ -10,7 +10,7 @@ from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import OCTOBER, read_feed, split_at
 from tierhouse.plans.replay import new_environment
 from tierhouse.quality.profiling import check_learned_ranges, column_profile, distinct_estimates, learn_ranges
-from tierhouse.session import save
+from tierhouse.scratch import save
 
 
 @job

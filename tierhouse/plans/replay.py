@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tierhouse.control.sources import Source
 from tierhouse.environment import Environment
 from tierhouse.plans.feeds import DATA_FEEDS, split_at
-from tierhouse.session import collect_bounded, scratch_folder
+from tierhouse.scratch import scratch_folder
+from tierhouse.session import collect_bounded
 from tierhouse.sources.delivery import EXACT_CSV
 from tierhouse.sources.reader import SourceReader
 

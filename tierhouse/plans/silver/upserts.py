@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierhouse.finance.ledger import LINE_KEY
 from tierhouse.finance.payables import current_vendors
 from tierhouse.operators.dedup import newest_records
+from tierhouse.operators.layout import in_ranges
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import DECEMBER, JULY, NOVEMBER, OCTOBER, read_feed, split_at
 from tierhouse.plans.replay import new_environment
@@ -44,7 +45,7 @@ def upsert_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         for number, records in enumerate(months)
     )
     table = new_environment(spark).table("silver.gl_transactions")
-    table.append(stored)
+    table.append(in_ranges(stored, *LINE_KEY))
     for batch in batches:
         merge_into(table, batch, LINE_KEY)
     return table.read().drop("file_name", "landed_at")

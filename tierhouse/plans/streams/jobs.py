@@ -20,7 +20,7 @@ from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import NEW_YEAR, YEAR, read_feed, split_at
 from tierhouse.plans.replay import declared_reader, landing_folder, new_environment, register_feed
 from tierhouse.quality.rules import checks_of
-from tierhouse.session import save
+from tierhouse.scratch import save
 from tierhouse.sources.archive import SOURCE_FILE
 from tierhouse.sources.delivery import deliver
 from tierhouse.streaming import followers

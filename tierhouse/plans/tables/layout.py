@@ -15,7 +15,6 @@ from tierhouse.plans.feeds import YEAR, read_feed
 from tierhouse.plans.replay import new_environment
 from tierhouse.session import in_parallel
 from tierhouse.tables.upkeep import optimize, retention_report, skipping_report, vacuum
-from tierhouse.tables.versioned import Staged
 
 LEDGER_FILTERS = ("posting_date", "account_code")
 CLUSTERED_FILES = 32
@@ -27,8 +26,7 @@ POOR_SKIPPING = 0.6
 def compacted_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a ledger stored as one small file per delivery into few large ones; its rows, unchanged."""
     table = new_environment(spark).table("bronze.gl_transactions")
-    deliveries = table.stage_each(read_feed(spark, data_dir, "gl_transactions"), F.col("file_name"))
-    table.publish(sum(deliveries, Staged()), "append")
+    table.publish(table.stage(read_feed(spark, data_dir, "gl_transactions"), files_by=F.col("file_name")), "append")
     optimize(table)
     return table.read()
 
@@ -47,9 +45,9 @@ def clustered_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and bytes that a date or account filter must read, with the ledger as appended and as clustered."""
     table = new_environment(spark).table("bronze.gl_transactions")
-    months = table.stage_each(read_feed(spark, data_dir, "gl_transactions"), month_start("landed_at"))
+    months = table.stage(read_feed(spark, data_dir, "gl_transactions"), files_by=month_start("landed_at"))
     layouts = {
-        "appended": table.publish(sum(months, Staged()), "append").version,
+        "appended": table.publish(months, "append").version,
         "clustered": optimize(table, LEDGER_FILTERS, min_files=CLUSTERED_FILES).version,
     }
 
@@ -65,7 +63,7 @@ def vendor_table_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a table with each supplier snapshot, then clean up on 5 December; which versions have expired."""
     table = new_environment(spark).at(datetime(YEAR, 12, 5)).table("bronze.vendor_master")
     for snapshot in table.stage_each(read_feed(spark, data_dir, "vendor_master"), F.col("landed_at")):
-        table.publish(snapshot, "replace", table.head().emptied(), appends=False, at=snapshot.measured["value"])
+        table.publish(snapshot, "replace", table.head().emptied(), appends=False, at=snapshot.measured["period"])
     vacuum(table)
     return retention_report(table)
 
@@ -79,6 +77,7 @@ def routine_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
         table = env.table(f"bronze.{name}")
         for quarter in table.stage_each(read_feed(spark, data_dir, name), quarter_start("landed_at")):
             table.publish(quarter, "append")
+        files_before = len(table.files())
         compacted = optimize(table)
         vacuum(table)
         return table.read().select(
@@ -87,7 +86,7 @@ def routine_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(len(table.readable_versions())).cast("bigint").alias("readable_versions"),
             F.count("*").alias("row_count"),
             total("amount").alias("amount_total"),
-            F.lit(compacted.details["files_before"]).cast("bigint").alias("files_before"),
+            F.lit(files_before).cast("bigint").alias("files_before"),
             F.lit(len(table.files())).cast("bigint").alias("files_after"),
         )
 

@@ -51,7 +51,7 @@ def receipt_totals_as_of_times(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = read_feed(spark, data_dir, "ar_receipts")
     table.create(receipts.schema)
     for month in table.stage_each(receipts, F.add_months(month_start("landed_at"), 1).cast("timestamp_ntz")):
-        table.publish(month, "append", at=month.measured["value"])
+        table.publish(month, "append", at=month.measured["period"])
     closes = (APRIL, JULY, OCTOBER, NEW_YEAR)
     states = union_all(table.read(timestamp=close).withColumn("as_of", moment(close)) for close in closes)
     return states.groupBy("as_of", "pay_method").agg(F.count("*").alias("receipt_count"), total("amount").alias("received"))

@@ -1,24 +1,18 @@
-"""Session set-up, shared scratch space, and the few ways in which jobs run Spark actions."""
+"""Session set-up, and the few ways in which jobs run Spark actions and handle their small results."""
 
 from __future__ import annotations
 
-import atexit
 import json
-import shutil
-import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cache
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.errors import TierhouseError, TooManyRows
-from tierhouse.storage import storage_of
+from tierhouse.errors import TooManyRows
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -40,71 +34,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under `spark.checkpoint.dir`, which every executor reaches and outlives none."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise TierhouseError("Set spark.checkpoint.dir to a folder that all executors share")
-        shared = _single_machine_folder()
-    return storage_of(spark).new_folder(shared, label)
-
-
-@cache
-def _single_machine_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="tierhouse-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
-def write_measured(
-    rows: DataFrame, folder: str, measures: Mapping[str, Column] | None = None, omit: Sequence[str] = ()
-) -> dict[str, Any]:
-    """Write `rows` to a new Parquet folder, computing `row_count` and `measures` in the same pass.
-
-    Columns named in `omit` can be measured but are not written.
-    """
-    observation = Observation()
-    named = {"row_count": F.expr("count(1)"), **(measures or {})}
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in named.items()))
-    observed.drop(*omit).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return observation.get
-
-
-@dataclass(frozen=True)
-class Saved:
-    """An intermediate result in the shared scratch folder."""
-
-    rows: DataFrame
-    folder: str
-    measured: dict[str, Any]
-
-    @property
-    def row_count(self) -> int:
-        return self.measured["row_count"]
-
-
-def save(rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Saved:
-    """Compute `rows` once and cut their lineage.
-
-    Unlike a cache, the copy survives the loss of executors, and Spark plans later joins by its true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    measured = write_measured(rows, folder, measures)
-    return Saved(spark.read.schema(rows.schema).parquet(folder), folder, measured)
-
-
-@contextmanager
-def saved_for_now(rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Iterator[Saved]:
-    """Like `save`, for a copy that nothing reads after the block."""
-    saved = save(rows, measures)
-    try:
-        yield saved
-    finally:
-        storage_of(rows.sparkSession).discard(saved.folder)
-
-
 def collect_bounded(rows: DataFrame, what: str, bound: int = METADATA_ROWS) -> list[Row]:
     """Collect metadata, such as one row per source or header. More than `bound` rows is an error, never a cut."""
     found = rows.limit(bound + 1).collect()
@@ -123,7 +52,7 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
 def started(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> Iterator[list[Future[Result]]]:
-    """Submit independent Spark jobs side by side. After the block, those not begun are cancelled and the rest awaited."""
+    """Submit independent Spark jobs side by side. Leaving the block cancels those not begun and awaits the rest."""
     pool = ThreadPoolExecutor(workers)
     try:
         yield [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

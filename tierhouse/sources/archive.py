@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.delimited import or_comma, split_lines
 from tierhouse.operators.joins import prefix_join
+from tierhouse.operators.layout import spread
 
 SOURCE_FILE = "_source_file"
 
@@ -38,15 +39,9 @@ def numbered_lines(files: DataFrame, skip_header: Column | bool = False) -> Data
     header_place = F.when(F.lit(skip_header), F.length(F.replace(blank_start, F.lit("\r")))).otherwise(-1)
     kept = [name for name in files.columns if name != "file_text"]
     return (
-        _spread(files)
+        spread(files)
         .withColumn("_header_place", header_place)
         .select(*kept, "_header_place", F.posexplode(split_lines("file_text")).alias("_place", "raw_line"))
         .where("raw_line != '' AND _place > _header_place")
         .selectExpr(*kept, "_place + 1 AS line_no", "raw_line")
     )
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Text packs so tightly that an archive of few data files would leave most cores idle while it is parsed."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.isStreaming or len(files.inputFiles()) >= cores else files.repartition(cores)

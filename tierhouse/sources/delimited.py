@@ -19,7 +19,8 @@ from tierhouse.functions.columns import column, quoted
 from tierhouse.functions.delimited import field_count, first_line, split_fields
 from tierhouse.functions.inference import BITS, SPARK_TYPES, fits, fitting_types, read_as
 from tierhouse.operators.joins import lookup
-from tierhouse.session import collect_bounded, save
+from tierhouse.scratch import save
+from tierhouse.session import collect_bounded
 from tierhouse.sources.archive import SOURCE_FILE, numbered_lines
 
 RESCUED = "_rescued"

@@ -11,10 +11,12 @@ from pyspark.sql.types import AtomicType, TimestampNTZType
 
 from tierhouse.control.sources import Source
 from tierhouse.functions.columns import column
-from tierhouse.operators.layout import grouped_for_writing
+from tierhouse.operators.layout import in_ranges, spread
 from tierhouse.sources.reader import TEXT_FORMATS
 from tierhouse.tables.versioned import VersionedTable
 
+DELIVERY = "delivery"
+
 # Reader options under which delivered CSV comes back exactly, line breaks within values included.
 EXACT_CSV = {"multiLine": "true", "lineSep": "\n"}
 # The same, also telling empty text (delivered as "") from null (delivered as nothing).
@@ -22,11 +24,15 @@ EXACT_CSV_WITH_EMPTY_TEXT = {**EXACT_CSV, "nullValue": "\x00null"}
 
 
 def deliver(rows: DataFrame, source: Source, named_by: str | None = None) -> None:
-    """Add `rows` to the files at the source's path. With `named_by`, each file's path holds its rows' value of it."""
+    """Add `rows` to the files at the source's path; with `named_by`, in a folder `delivery=<that column's value>`."""
     file_format = source.file_format.lower()
     if file_format == "delta":
         VersionedTable(rows.sparkSession, source.source_path).append(rows)
         return
+    if named_by:
+        rows = in_ranges(rows.withColumn(DELIVERY, column(named_by)), DELIVERY)
+    elif file_format in TEXT_FORMATS:
+        rows = spread(rows)
     if file_format in TEXT_FORMATS:
         times = (field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType))
         rows = rows.withColumns({name: column(name).cast("string") for name in times})
@@ -36,7 +42,4 @@ def deliver(rows: DataFrame, source: Source, named_by: str | None = None) -> Non
         rows = rows.withColumns({name: F.to_json(column(name)) for name in nested})
         spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         options = {"sep": source.separator, "header": source.has_header, **spaces}
-    writer = rows.write
-    if named_by:
-        writer = grouped_for_writing(rows.withColumn("delivery", column(named_by)), "delivery").write.partitionBy("delivery")
-    writer.save(source.source_path, file_format, "append", **options)
+    rows.write.save(source.source_path, file_format, "append", DELIVERY if named_by else None, **options)

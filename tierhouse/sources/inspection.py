@@ -14,7 +14,7 @@ from tierhouse.functions.inference import fitting_types, narrowest_type
 from tierhouse.functions.jsontext import is_json_object
 from tierhouse.operators.joins import lookup, prefix_join
 from tierhouse.operators.ordered import OrderedGroups, last_before
-from tierhouse.session import save
+from tierhouse.scratch import save
 from tierhouse.sources.archive import claimed_files, numbered_lines
 
 

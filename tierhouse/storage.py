@@ -5,19 +5,15 @@ from __future__ import annotations
 import threading
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import cache
-from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse.errors import ConcurrentWrite
 
 
-class Entry(NamedTuple):
-    name: str
-    size: int
-
-
 class Storage:
     """The few file operations that bookkeeping needs. Rows are always read and written by Spark."""
 
@@ -27,26 +23,27 @@ class Storage:
         self._own_folders: set[str] = set()
         self._publishing = threading.Lock()
 
-    def _locate(self, path: str):
-        location = self._path(path)
-        return location.getFileSystem(self._settings), location
-
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def entries(self, folder: str) -> list[Entry]:
-        """The files and folders in `folder`, less the hidden ones that Spark skips too."""
-        return sorted(Entry(name, status.getLen()) for name, status in self._list(folder) if name[0] not in "._")
+    def size_of(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
 
-    def partitions(self, folder: str, column: str) -> list[str]:
-        """The values of the `column=value` folders in `folder`."""
-        return [name.removeprefix(f"{column}=") for name, _ in self._list(folder) if name.startswith(f"{column}=")]
+    def folders_in(self, folder: str) -> list[str]:
+        return sorted(name for name, status in self._list(folder) if status.isDirectory())
 
-    def _list(self, folder: str) -> list[tuple]:
-        system, location = self._locate(folder)
-        statuses = system.listStatus(location) if system.exists(location) else []
-        return [(status.getPath().getName(), status) for status in statuses]
+    def files_below(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The relative path and size of each file at any depth, less the hidden ones that Spark skips too."""
+        for name, status in self._list(folder):
+            if name[0] in "._":
+                continue
+            if status.isDirectory():
+                yield from ((f"{name}/{path}", size) for path, size in self.files_below(f"{folder}/{name}"))
+            else:
+                yield name, status.getLen()
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
@@ -89,6 +86,15 @@ class Storage:
         system, location = self._locate(path)
         return system.delete(location, True)
 
+    def _locate(self, path: str) -> tuple:
+        location = self._path(path)
+        return location.getFileSystem(self._settings), location
+
+    def _list(self, folder: str) -> list[tuple]:
+        system, location = self._locate(folder)
+        statuses = system.listStatus(location) if system.exists(location) else []
+        return [(status.getPath().getName(), status) for status in statuses]
+
 
 @cache
 def storage_of(spark: SparkSession) -> Storage:
@@ -96,16 +102,16 @@ def storage_of(spark: SparkSession) -> Storage:
 
 
 class NumberedFiles:
-    """A folder of immutable JSON files, numbered from 0 without gaps."""
+    """Immutable JSON files, numbered from 0 without gaps. They lie a hundred to a folder, to keep listings short."""
+
+    _PER_FOLDER = 100
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
+        self._spark = spark
+        self._folder = folder
         self._storage = storage_of(spark)
         self._known = 0
 
-    def path(self, number: int) -> str:
-        return f"{self.folder}/{self._name(number)}"
-
     def count(self) -> int:
         """The number of files, found by a few probes however many there are."""
         low, reach = self._known, 1
@@ -116,15 +122,20 @@ class NumberedFiles:
         return found
 
     def read(self, number: int) -> str:
-        return self._storage.read_text(self.path(number))
+        return self._storage.read_text("/".join(self._place(number)))
+
+    def read_all(self, numbers: range, schema: str) -> DataFrame:
+        """The JSON lines of one or more consecutive files."""
+        folders = sorted({self._place(number)[0] for number in numbers})
+        wanted = F.col("_metadata.file_name").between(self._place(numbers[0])[1], self._place(numbers[-1])[1])
+        return self._spark.read.json(folders, schema, mode="FAILFAST").where(wanted)
 
     def write(self, number: int, text: str) -> None:
         """Take exactly this number; `ConcurrentWrite` tells that it was taken already."""
-        self._storage.publish_text(self.folder, self._name(number), text)
+        self._storage.publish_text(*self._place(number), text)
 
     def _missing(self, number: int) -> bool:
-        return not self._storage.exists(self.path(number))
+        return not self._storage.exists("/".join(self._place(number)))
 
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:012d}.json"
+    def _place(self, number: int) -> tuple[str, str]:
+        return f"{self._folder}/{number // self._PER_FOLDER}", f"{number:012d}.json"

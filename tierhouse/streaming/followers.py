@@ -35,7 +35,9 @@ def keep_newest(table: VersionedTable, keys: Sequence[str], sequence: str) -> Fo
 
 
 def keep_totals(totals: RunningTotals) -> list[Follower]:
-    return [Follower(totals.totals, totals.update_totals), Follower(totals.lines, totals.update_lines)]
+    """Hold the current lines of a feed, and their totals."""
+    refresh = Follower(totals.totals, lambda _, progress: totals.refresh(progress))
+    return [Follower(totals.lines, totals.merge_lines), refresh]
 
 
 def keep_history(records: VersionedTable, history: VersionedTable, dimension: Dimension) -> list[Follower]:

@@ -71,7 +71,8 @@ class Intake:
         writer.start(self._rows, "parquet", checkpointLocation=f"{self.folder}/progress").awaitTermination()
 
     def batches(self) -> list[int]:
-        return sorted(map(int, storage_of(self.arrivals.sparkSession).partitions(self._rows, _BATCH)))
+        folders = storage_of(self.arrivals.sparkSession).folders_in(self._rows)
+        return sorted(int(name.partition("=")[2]) for name in folders if name.startswith(f"{_BATCH}="))
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of one batch, or of all. Files of a batch that the stream did not commit are not read."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     AtomicType,
@@ -65,6 +66,16 @@ def widen(stored: DataType, incoming: DataType, path: str = "") -> DataType:
     raise SchemaConflict(f"Column {path} is stored as {stored.simpleString()} but arrives as {incoming.simpleString()}")
 
 
+def storable(schema: StructType) -> StructType:
+    """`schema` as a table keeps it: every column may be null, and one that has no type yet is text."""
+    return widen(schema, schema)
+
+
+def in_types(rows: DataFrame, schema: StructType) -> DataFrame:
+    """`rows` in a `schema` that is as wide as theirs or wider. Columns and nested fields that they lack are null."""
+    return rows if rows.schema.simpleString() == schema.simpleString() else rows.to(schema)
+
+
 def _digits(number: IntegralType | DecimalType) -> tuple[int, int]:
     """Digits before and after the point."""
     if isinstance(number, DecimalType):

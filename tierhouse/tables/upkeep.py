@@ -16,7 +16,8 @@ from tierhouse.operators.joins import union_all
 from tierhouse.operators.layout import zorder
 from tierhouse.operators.ordered import OrderedGroups, sum_before
 from tierhouse.session import in_parallel
-from tierhouse.tables.versioned import DataFile, Staged, Version, VersionedTable
+from tierhouse.tables.markers import Staged, Version
+from tierhouse.tables.versioned import VersionedTable, file_size
 
 logger = logging.getLogger(__name__)
 
@@ -35,26 +36,30 @@ def optimize(
     With `zorder_by`, all rows are clustered on those columns, into at least `min_files` files.
     """
     head = table.version()
-    files = table.files(head.parts)
-    file_bytes = file_bytes or min(max(_size(files) // 16, _SMALLEST_FILE), _LARGEST_FILE)
-    small = [file for file in files if file.size < file_bytes / 2]
-    large = [file for file in files if file.size >= file_bytes / 2]
-    staged, base = Staged(), head
+    file_bytes = file_bytes or min(max(head.size // 16, _SMALLEST_FILE), _LARGEST_FILE)
     if zorder_by:
-        rows = table.read(head.version, _row=F.xxhash64("_metadata.file_size", "_metadata.row_index"))
-        wanted = max(math.ceil(_size(files) / file_bytes), min_files)
-        staged = table.stage(zorder(rows, zorder_by, wanted, head.total_rows, "_row").drop("_row"), head)
-        base = head.without(files, [], head.total_rows)
-    elif len(small) > 1:
-        rows = table.read_files(small, head.columns)
-        staged = table.stage(rows.coalesce(math.ceil(_size(small) / file_bytes)), head)
-        base = head.without(small, large, staged.row_count)
-    details = {"files_before": len(files), "zorder_by": ",".join(zorder_by or ())}
+        staged, base = _cluster(table, head, zorder_by, max(math.ceil(head.size / file_bytes), min_files))
+    else:
+        staged, base = _compact(table, head, file_bytes)
+    details = {"rows_rewritten": staged.row_count, "zorder_by": ",".join(zorder_by or ())}
     return table.publish(staged, "optimize", base, appends=False, rows_added=0, details=details)
 
 
-def _size(files: Sequence[DataFile]) -> int:
-    return sum(file.size for file in files)
+def _cluster(table: VersionedTable, head: Version, columns: Sequence[str], files: int) -> tuple[Staged, Version]:
+    unknown = [name for name in columns if name not in head.columns.names]
+    if unknown:
+        raise ValueError(f"The table has no column {', '.join(unknown)}")
+    rows = table.read(head.version, _row=F.xxhash64(file_size(), "_metadata.row_index"))
+    return table.stage(zorder(rows, columns, files, head.total_rows, "_row").drop("_row"), head), head.without_rows()
+
+
+def _compact(table: VersionedTable, head: Version, file_bytes: int) -> tuple[Staged, Version]:
+    small = [file for file in table.files(head.parts) if file.size < file_bytes // 2]
+    if len(small) < 2:
+        return Staged(), head
+    rows = table.read(head.version, _size=file_size()).where(F.col("_size") < file_bytes // 2).drop("_size")
+    staged = table.stage(rows.coalesce(math.ceil(sum(file.size for file in small) / file_bytes)), head)
+    return staged, head.without(small, staged.row_count)
 
 
 @dataclass(frozen=True)
@@ -87,9 +92,9 @@ def vacuum(table: VersionedTable, retain_hours: float = RETAIN_HOURS, now: datet
     kept = parts_of(range(oldest_kept, readable.stop))
     old = parts_of(expired) - kept
     shared = {part.folder for part in kept} & {part.folder for part in old}
-    needed = {file.path for file in table.files(part for part in kept if part.folder in shared)}
-    files = {file.path for file in table.files(part for part in old if part.folder in shared)} - needed
-    released = sorted(files | {table.folder_of(part) for part in old if part.folder not in shared})
+    needed = {file.name for file in table.files(part for part in kept if part.folder in shared)}
+    files = {file.name for file in table.files(part for part in old if part.folder in shared)} - needed
+    released = sorted(map(table.data_path, files | {part.folder for part in old if part.folder not in shared}))
     table.expire_before(oldest_kept, released)
     return Vacuumed(expired, released, [path for path in released if table.storage.discard(path)])
 
@@ -158,9 +163,7 @@ def skipping_report(table: VersionedTable, columns: Sequence[str], version: int
     `bytes_read_share` near 1 says that the layout is of no help to filters on the column.
     """
     chosen = table.version(version)
-    files = table.files(chosen.parts)
-    total_bytes = sum(file.size for file in files)
-    rows = table.read(chosen.version, _file=F.col("_metadata.file_path"), _bytes=F.col("_metadata.file_size"))
+    rows = table.read(chosen.version, _file=F.col("_metadata.file_path"), _bytes=file_size())
 
     def measure(name: str) -> DataFrame:
         # Along the sorted values, each file opens just before its least value and closes just after its greatest.
@@ -182,8 +185,8 @@ def skipping_report(table: VersionedTable, columns: Sequence[str], version: int
     measured = union_all(in_parallel(table.spark, measure, columns))
     return measured.select(
         "column_name",
-        F.lit(len(files)).cast("bigint").alias("file_count"),
-        F.lit(total_bytes).cast("bigint").alias("total_bytes"),
+        F.lit(len(table.files(chosen.parts))).cast("bigint").alias("file_count"),
+        F.lit(chosen.size).cast("bigint").alias("total_bytes"),
         *map(quoted, measured.columns[1:]),
-        F.try_divide("mean_bytes_read", F.lit(total_bytes)).alias("bytes_read_share"),
+        F.try_divide("mean_bytes_read", F.lit(chosen.size)).alias("bytes_read_share"),
     )

@@ -1,7 +1,8 @@
 """A table as Parquet folders plus one small JSON marker per version.
 
-    <table>/data/<unique name>/*.parquet     written once by a Spark job and never changed
-    <table>/versions/<number>.json           the folders that make up that version
+    <table>/data/<unique name>/     written once by a Spark job and never changed
+    <table>/versions/               per version, the folders that make it up
+    <table>/expiries/               per clean-up, the oldest version kept and the paths released
 
 Data is written first and the marker last, so a job that dies leaves nothing that readers see. A table has one
 writer at a time; of two that start from the same version, the slower fails with `ConcurrentWrite`.
@@ -13,11 +14,9 @@ import json
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,91 +24,33 @@ from tierhouse.errors import UnknownVersion
 from tierhouse.functions.columns import aliased
 from tierhouse.functions.times import as_utc, utc_now
 from tierhouse.operators.joins import union_all
-from tierhouse.operators.layout import grouped_for_writing
-from tierhouse.session import collect_bounded, write_measured
+from tierhouse.operators.layout import in_ranges
+from tierhouse.scratch import write_measured
+from tierhouse.session import collect_bounded
 from tierhouse.storage import NumberedFiles, storage_of
-from tierhouse.tables.schema import widen
+from tierhouse.tables.markers import DataFile, Part, Staged, Version, parse_schema
+from tierhouse.tables.schema import in_types, storable, widen
 
 HISTORY_SCHEMA = (
     "version bigint, committed_at timestamp_ntz, operation string, rows_added bigint, total_rows bigint,"
     " details map<string,string>"
 )
-_MOST_FILES_PER_TASK = 16
+_SPLIT = "tierhouse_split"
 
 
-@dataclass(frozen=True)
-class Part:
-    """A folder of data files, less those that later versions rewrote. `schema` is its schema as JSON.
+def file_name() -> Column:
+    """For `VersionedTable.read`: the name of the `DataFile` that holds each row. Filters on it skip whole files."""
+    return F.substring_index("_metadata.file_path", "/data/", -1)
 
-    The folder is relative to the table or, in a shallow clone, to the table `borrowed_from`.
-    """
 
-    folder: str
-    schema: str
-    dropped: tuple[str, ...] = ()
-    borrowed_from: str | None = None
-
-
-@dataclass(frozen=True)
-class DataFile:
-    part: Part
-    name: str
-    path: str
-    size: int
-
-
-@dataclass(frozen=True)
-class Staged:
-    """Rows that are written but not yet part of any version."""
-
-    parts: tuple[Part, ...] = ()
-    row_count: int = 0
-    measured: Mapping[str, Any] = field(default_factory=dict)
-
-    def __add__(self, other: Staged) -> Staged:
-        return Staged(self.parts + other.parts, self.row_count + other.row_count)
-
-
-@dataclass(frozen=True)
-class Version:
-    """A marker. `properties`, such as how far an input has been read, pass on to later versions; `details` do not."""
-
-    version: int = -1
-    committed_at: datetime = datetime.min
-    operation: str = ""
-    rows_added: int = 0
-    total_rows: int = 0
-    schema: str = StructType().json()
-    parts: tuple[Part, ...] = ()
-    appended_parts: int = 0
-    properties: Mapping[str, Any] = field(default_factory=dict)
-    details: Mapping[str, Any] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, text: str) -> Version:
-        values = json.loads(text)
-        parts = tuple(Part(**{**part, "dropped": tuple(part["dropped"])}) for part in values["parts"])
-        return cls(**{**values, "committed_at": as_utc(values["committed_at"]), "parts": parts})
-
-    @property
-    def columns(self) -> StructType:
-        return _parse_schema(self.schema)
-
-    def emptied(self) -> Version:
-        """The same table without rows or columns, as the base of a version that replaces them."""
-        return replace(self, total_rows=0, parts=(), schema=Version.schema)
-
-    def without(self, files: Iterable[DataFile], remaining: Iterable[DataFile], row_count: int) -> Version:
-        """The same table less some files that hold `row_count` rows, as the base of a version that rewrites them."""
-        names = defaultdict(list)
-        for file in files:
-            names[file.part].append(file.name)
-        needed = dict.fromkeys(file.part for file in remaining)
-        parts = tuple(replace(part, dropped=(*part.dropped, *names[part])) for part in needed)
-        return replace(self, total_rows=self.total_rows - row_count, parts=parts)
+def file_size() -> Column:
+    """Like `file_name`, for the size of that file."""
+    return F.col("_metadata.file_size")
 
 
 class VersionedTable:
+    """Every change adds a version, and earlier ones stay readable until `upkeep.vacuum` expires them."""
+
     def __init__(self, spark: SparkSession, path: str, clock: Callable[[], datetime] = utc_now):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -153,41 +94,50 @@ class VersionedTable:
 
     def history(self, limit: int | None = 10) -> DataFrame:
         """The newest versions, newest first and expired ones included; all of them if `limit` is None."""
-        numbers = range(self.version().version, -1, -1)[:limit]
-        markers = self.spark.read.schema(HISTORY_SCHEMA).json([self._versions.path(number) for number in numbers])
-        return markers.orderBy(F.desc("version")).limit(len(numbers))
+        if limit is not None and limit < 1:
+            raise ValueError("The limit must be at least 1")
+        numbers = range(self.version().version + 1)[-(limit or 0) :]
+        return self._versions.read_all(numbers, HISTORY_SCHEMA).orderBy(F.desc("version")).limit(len(numbers))
 
     def read(self, version: int | None = None, timestamp: datetime | str | None = None, **extra: Column) -> DataFrame:
         """The rows of a version. `extra` columns may use Spark's `_metadata` about the file that holds each row."""
         chosen = self.version(version, timestamp)
-        return self._read_parts(chosen.parts, chosen.columns, extra)
+        return self._scan(chosen.parts, chosen.columns, **extra)
 
     def read_appended(self, after: int, upto: int) -> DataFrame:
         """The rows that appends added after one version and up to another; compactions add none."""
         markers = (self.version(number) for number in range(after + 1, upto + 1))
-        parts = [part for marker in markers for part in marker.parts[len(marker.parts) - marker.appended_parts :]]
-        return self._read_parts(parts, self.version(upto).columns, {})
-
-    def read_files(self, files: Iterable[DataFile], schema: StructType) -> DataFrame:
-        return self._scan([(file.part.schema, file.path) for file in files], schema, {})
+        return self._scan([marker.parts[-1] for marker in markers if marker.appended], self.version(upto).columns)
+
+    def read_unshared(self, version: int, other: int) -> DataFrame:
+        """The rows of the data files that `version` has and the version `other` lacks."""
+        chosen = self.version(version)
+        dropped_there = {part.folder: set(part.dropped) for part in self.version(other).parts}
+        rows = self._scan([part for part in chosen.parts if part.folder not in dropped_there], chosen.columns)
+        lacking = {part: dropped_there.get(part.folder, set()) - set(part.dropped) for part in chosen.parts}
+        if names := sorted(set().union(*lacking.values())):
+            located = self._scan([part for part in chosen.parts if lacking[part]], chosen.columns, _file=file_name())
+            rows = rows.unionByName(located.where(F.col("_file").isin(names)).drop("_file"))
+        return rows
 
     def files(self, parts: Iterable[Part] | None = None) -> list[DataFile]:
-        """The data files of these parts, or of the current version."""
-        return [
-            DataFile(part, name, f"{self.folder_of(part)}/{name}", size)
-            for part in (self.head().parts if parts is None else parts)
-            for dropped in [set(part.dropped)]
-            for name, size in self.storage.entries(self.folder_of(part))
-            if name not in dropped
-        ]
-
-    def folder_of(self, part: Part) -> str:
-        return f"{part.borrowed_from or self.path}/{part.folder}"
+        """The data files of these parts, or of the current version. Only upkeep needs to list them."""
+        found = []
+        for part in self.head().parts if parts is None else parts:
+            dropped = set(part.dropped)
+            listed = self.storage.files_below(self.data_path(part.folder, part.borrowed_from))
+            files = (DataFile(f"{part.folder}/{path}", size) for path, size in listed)
+            found += sorted(file for file in files if file.name not in dropped)
+        return found
+
+    def data_path(self, name: str, owner: str | None = None) -> str:
+        """The path of a part's folder or of a data file, in this table or in the table at `owner`."""
+        return f"{owner or self.path}/data/{name}"
 
     def create(self, schema: StructType) -> None:
         """Publish an empty first version, unless the table exists."""
         if not self.exists():
-            self.publish(Staged(), "create", Version(schema=widen(schema, schema).json()))
+            self.publish(Staged(), "create", Version(schema=storable(schema).json()))
 
     def append(self, rows: DataFrame, operation: str = "append", properties: Mapping | None = None) -> Version:
         """Add rows as a new version. New columns and wider types change the table's schema; see `widen`."""
@@ -205,32 +155,34 @@ class VersionedTable:
         base: Version | None = None,
         measures: Mapping[str, Column] | None = None,
         omit: Sequence[str] = (),
+        files_by: Column | None = None,
     ) -> Staged:
         """Write rows for a later `publish` on top of `base`, measuring them in the same pass.
 
-        Types that do not fit the table are refused before anything is written.
+        Types that do not fit the table are refused before anything is written. With `files_by`, rows that differ in
+        that value go to different files.
         """
-        stored = rows.drop(*omit).schema
+        stored = StructType([field for field in rows.schema if field.name not in omit])
         widen((base or self.head()).columns, stored)
-        folder = self.storage.new_folder(f"{self.path}/data", "rows")
-        measured = write_measured(rows.to(widen(rows.schema, rows.schema)), folder, measures, omit)
-        return Staged((self._part(folder, stored),), measured["row_count"], measured)
+        rows, folder, partition_by = _in_storable_types(rows), self._new_folder(), None
+        if files_by is not None:
+            rows, partition_by = in_ranges(rows.withColumn(_SPLIT, _folder_key(files_by)), _SPLIT), _SPLIT
+        measured = write_measured(rows, folder, measures, omit, partition_by)
+        return Staged(self._part(folder, stored), measured["row_count"], measured)
 
-    def stage_each(self, rows: DataFrame, by: Column, **measures: Column) -> list[Staged]:
-        """Stage the rows of each value of `by` separately, in its order, with one write for all of them.
+    def stage_each(self, rows: DataFrame, period: Column, **measures: Column) -> list[Staged]:
+        """Stage the rows of each `period` separately, oldest first, with one write for all of them.
 
-        This loads a backlog of periods or deliveries without reading it once for each. `measured` has the `value`.
+        This loads a backlog without reading it once for each version. `measured` also has the `period`.
         """
         widen(self.head().columns, rows.schema)
-        groups = rows.groupBy(by.alias("value")).agg(F.count("*").alias("row_count"), *aliased(measures))
-        found: list[Row] = collect_bounded(groups.withColumn("_split", _folder_key(F.col("value"))), "staged groups")
-        folder = self.storage.new_folder(f"{self.path}/data", "rows")
-        keyed = rows.withColumn("_split", _folder_key(by))
-        keyed = grouped_for_writing(keyed, "_split") if len(found) > _MOST_FILES_PER_TASK else keyed
-        keyed.write.partitionBy("_split").parquet(folder)
+        periods = rows.groupBy(period.alias("period")).agg(F.count("*").alias("row_count"), *aliased(measures))
+        found = collect_bounded(periods.withColumn(_SPLIT, _folder_key(F.col("period"))), "periods")
+        folder = self._new_folder()
+        _in_storable_types(rows).withColumn(_SPLIT, _folder_key(period)).write.parquet(folder, partitionBy=_SPLIT)
         return [
-            Staged((self._part(f"{folder}/_split={group['_split']}", rows.schema),), group.row_count, group.asDict())
-            for group in sorted(found, key=lambda group: (group.value is not None, group.value))
+            Staged(self._part(f"{folder}/{_SPLIT}={each[_SPLIT]}", rows.schema), each.row_count, each.asDict())
+            for each in sorted(found, key=lambda each: (each.period is not None, each.period))
         ]
 
     def publish(
@@ -250,29 +202,24 @@ class VersionedTable:
         `appends` says that the staged rows are new ones, not rewritten ones. Commit times never go back.
         """
         base = base or self.head()
-        schema = base.columns
-        for written in dict.fromkeys(part.schema for part in staged.parts):
-            schema = widen(schema, _parse_schema(written))
-        added = staged.parts if staged.row_count else ()
         marker = Version(
             version=base.version + 1,
             committed_at=max(at or self.clock(), base.committed_at),
             operation=operation,
             rows_added=staged.row_count if rows_added is None else rows_added,
             total_rows=base.total_rows + staged.row_count,
-            schema=schema.json(),
-            parts=base.parts + added,
-            appended_parts=len(added) if appends else 0,
+            schema=widen(base.columns, parse_schema(staged.part.schema)).json() if staged.part else base.schema,
+            parts=(*base.parts, staged.part) if staged.row_count else base.parts,
+            appended=appends and staged.row_count > 0,
             properties={**base.properties, **(properties or {})},
             details=details or {},
         )
-        self._versions.write(marker.version, json.dumps(asdict(marker), default=str))
+        self._versions.write(marker.version, marker.to_json())
         return marker
 
     def abandon(self, staged: Staged) -> None:
         """Remove staged rows that will not be published."""
-        for part in staged.parts:
-            self.storage.discard(self.folder_of(part))
+        self.storage.discard(self.data_path(staged.part.folder))
 
     def expire_before(self, oldest_kept: int, released: Sequence[str]) -> None:
         """Record that older versions can no longer be read, and which paths no version needs any more."""
@@ -282,29 +229,32 @@ class VersionedTable:
     def _marker(self, number: int) -> Version:
         return Version.from_json(self._versions.read(number))
 
+    def _new_folder(self) -> str:
+        return self.storage.new_folder(self.data_path(""), "rows")
+
     def _part(self, folder: str, schema: StructType) -> Part:
-        return Part(folder.removeprefix(f"{self.path}/"), widen(schema, schema).json())
-
-    def _read_parts(self, parts: Sequence[Part], schema: StructType, extra: Mapping[str, Column]) -> DataFrame:
-        folders = [(part.schema, self.folder_of(part)) for part in parts if not part.dropped]
-        files = [(file.part.schema, file.path) for file in self.files(part for part in parts if part.dropped)]
-        return self._scan(folders + files, schema, extra)
-
-    def _scan(self, located: Iterable[tuple[str, str]], schema: StructType, extra: Mapping[str, Column]) -> DataFrame:
-        """One scan for each schema that data was written in, converted to the table's schema."""
-        paths = defaultdict(list)
-        for written, path in located:
-            paths[written].append(path)
+        return Part(folder.removeprefix(self.data_path("")), storable(schema).json(), self.storage.size_of(folder))
+
+    def _scan(self, parts: Iterable[Part], schema: StructType, /, **extra: Column) -> DataFrame:
+        """One scan for each schema that the parts were written in, converted to `schema`."""
+        alike = defaultdict(list)
+        for part in parts:
+            alike[part.schema, bool(part.dropped)].append(part)
         scans = []
-        for written, group in (paths or {schema.json(): []}).items():
-            scan = self.spark.read.schema(_parse_schema(written)).parquet(*group).select("*", *aliased(extra))
-            wanted = StructType([*schema, *(scan.schema[name] for name in extra)])
-            scans.append(scan if written == schema.json() else scan.to(wanted))
+        for (written, has_dropped), group in (alike or {(schema.json(), False): []}).items():
+            folders = [self.data_path(part.folder, part.borrowed_from) for part in group]
+            scan = self.spark.read.schema(parse_schema(written)).parquet(*folders, recursiveFileLookup=True)
+            if has_dropped:
+                scan = scan.where(~file_name().isin([name for part in group for name in part.dropped]))
+            scan = scan.select("*", *aliased(extra)) if extra else scan
+            if written != schema.json():
+                scan = in_types(scan, StructType([*schema, *(scan.schema[name] for name in extra)]))
+            scans.append(scan)
         return union_all(scans)
 
 
-def _parse_schema(text: str) -> StructType:
-    return StructType.fromJson(json.loads(text))
+def _in_storable_types(rows: DataFrame) -> DataFrame:
+    return in_types(rows, storable(rows.schema))
 
 
 def _folder_key(value: Column) -> Column:

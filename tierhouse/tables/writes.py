@@ -1,4 +1,8 @@
-"""Changing stored rows by key. Each call publishes one version and rewrites only the files that hold its keys."""
+"""Changing stored rows by key. Each call publishes one version.
+
+A small batch rewrites only the files of a large table that hold its keys, and writes their rows back by key range.
+So old keys settle in files that later batches leave alone, and a merge does not get dearer as history grows.
+"""
 
 from __future__ import annotations
 
@@ -7,61 +11,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tierhouse.errors import MergeConflict
-from tierhouse.functions.columns import column, none_null, quoted
+from tierhouse.functions.columns import all_of, column, none_null, quoted
 from tierhouse.operators.dedup import latest, once_each
 from tierhouse.operators.history import Dimension, build_history, open_versions, versions_opened_by
-from tierhouse.operators.joins import union_all, with_key_in, with_key_not_in
-from tierhouse.operators.merge import OUTCOME, merge_rows
-from tierhouse.session import saved_for_now
-from tierhouse.tables.schema import widen
-from tierhouse.tables.versioned import DataFile, Staged, Version, VersionedTable
+from tierhouse.operators.joins import distinct_keys, in_range_of, union_all, with_key_in, with_key_not_in
+from tierhouse.operators.layout import in_ranges
+from tierhouse.operators.merge import OUTCOME, check_merge, merge_rows
+from tierhouse.scratch import saved_for_now
+from tierhouse.tables.markers import DataFile, Staged, Version
+from tierhouse.tables.schema import in_types, widen
+from tierhouse.tables.versioned import VersionedTable, file_name, file_size
 
 MERGED_IN = "_merged_in"
 MERGED_AS = "_merged_as"
 
-# Up to this size, rewriting a whole table costs less than searching it, and keeps its files few.
+# Rewriting a whole table costs less than searching it if it is no larger than this, or than a few batches.
 SMALL_TABLE_SETTING = "spark.tierhouse.smallTableBytes"
 _DEFAULT_SMALL_TABLE_BYTES = 32 << 20
-
-
-@dataclass(frozen=True)
-class _Rewrite:
-    """The files of a table that a change touches: their `rows`, and the table without them."""
-
-    table: VersionedTable
-    rows: DataFrame
-    row_count: int
-    rest: Version
-
-    @classmethod
-    def of(cls, table: VersionedTable, batch: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> _Rewrite:
-        head = table.head()
-        files = table.files(head.parts)
-        if not files:
-            return cls(table, table.read() if head.version >= 0 else batch.limit(0), 0, head)
-        if _is_small(table, files):
-            return cls(table, table.read(head.version), head.total_rows, head.without(files, [], head.total_rows))
-
-        located = table.read(head.version, _file=F.substring_index("_metadata.file_path", "/", -2))
-        hits = with_key_in(located, batch, keys, match_nulls).select("_file").distinct()
-        names = {name for (name,) in hits.collect()}  # At most the files just listed.
-        touched, others = [], []
-        for file in files:
-            (touched if "/".join(file.path.split("/")[-2:]) in names else others).append(file)
-        rows = table.read_files(touched, head.columns)
-        row_count = rows.count() if others else head.total_rows
-        return cls(table, rows, row_count, head.without(touched, others, row_count))
-
-    def publish(self, staged: Staged, properties: Mapping | None, details: Mapping | None = None) -> Version:
-        added = max(staged.row_count - self.row_count, 0)
-        return self.table.publish(
-            staged, "merge", self.rest, properties, appends=False, rows_added=added, details=details
-        )
-
-    def to(self, rows: DataFrame, properties: Mapping | None) -> Version:
-        return self.publish(self.table.stage(rows, self.rest), properties)
+FEW_BATCHES_SETTING = "spark.tierhouse.smallTableBatches"
+_DEFAULT_FEW_BATCHES = 4
 
 
 def merge_into(
@@ -78,18 +49,14 @@ def merge_into(
     If several batch rows match one stored row, `MergeConflict` is raised and the table stays as it was. With
     `track`, changed rows record the version in `MERGED_IN` and updated or inserted in `MERGED_AS`.
     """
-    if not keys:
-        raise ValueError("A merge needs at least one key column")
+    check_merge(batch, keys, update_columns)
     with saved_for_now(_in_types_of(table, batch)) as saved:
-        rewrite = _Rewrite.of(table, saved.rows, keys)
-        merged = merge_rows(rewrite.rows, saved.rows, keys, update_columns)
+        rewrite = _Rewrite.for_batch(table, saved.rows, keys)
+        merged = merge_rows(_in_types_of(table, rewrite.rows, batch), saved.rows, keys, update_columns)
         if track:
-            marks = {MERGED_IN: F.lit(rewrite.rest.version + 1).cast("bigint"), MERGED_AS: F.col(OUTCOME)}
-            for name, mark in marks.items():
-                earlier = F.col(name) if name in merged.columns else None
-                merged = merged.withColumn(name, F.when(F.col(OUTCOME) != "kept", mark).otherwise(earlier))
+            merged = _with_merge_marks(merged, rewrite.rest.version + 1)
         counts = {name: F.count_if(F.col(OUTCOME) == name) for name in ("updated", "inserted", "conflict")}
-        staged = table.stage(merged, rewrite.rest, counts, omit=[OUTCOME])
+        staged = table.stage(rewrite.arranged(merged), rewrite.rest, counts, omit=[OUTCOME])
     if staged.measured["conflict"]:
         table.abandon(staged)
         raise MergeConflict(f"{staged.measured['conflict']} rows of {table.path} are matched by several batch rows")
@@ -110,25 +77,21 @@ def fold_into(
     fold: Callable[[DataFrame], DataFrame],
     properties: Mapping | None = None,
 ) -> Version:
-    """Combine a batch with the stored rows of the same keys, null being a key value like any other.
+    """Combine a batch with a table that has one row per key, null being a key value like any other.
 
-    `fold` reduces rows to at most one per key, and leaves a key's only stored row as it is.
+    `fold` reduces rows to at most one per key. Folding some of the rows beforehand must not change its result.
     """
     if not table.exists():
         return table.append(fold(batch), "merge", properties)
-    if _is_small(table, table.files()):
-        rewrite = _Rewrite.of(table, batch, keys)
-        both = [_in_types_of(table, rewrite.rows, batch), _in_types_of(table, batch)]
-        return rewrite.to(fold(union_all(both)), properties)
-    with saved_for_now(_in_types_of(table, batch)) as saved:
-        rewrite = _Rewrite.of(table, saved.rows, keys, match_nulls=True)
-        stored = _in_types_of(table, rewrite.rows, saved.rows)
-        if rewrite.row_count <= 4 * saved.row_count:
-            return rewrite.to(fold(union_all([stored, saved.rows])), properties)
-        # Most stored rows have nothing to do with so small a batch, and pass by the shuffle.
-        contested = with_key_in(stored, saved.rows, keys, match_nulls=True)
-        untouched = with_key_not_in(stored, saved.rows, keys, match_nulls=True)
-        return rewrite.to(union_all([untouched, fold(union_all([contested, saved.rows]))]), properties)
+    batch = _in_types_of(table, batch)
+    if not _worth_searching(table, batch):
+        rewrite = _Rewrite.of_all(table, batch)
+        return rewrite.store(fold(union_all([_in_types_of(table, rewrite.rows, batch), batch])), properties)
+    with saved_for_now(fold(batch)) as folded:
+        rewrite = _Rewrite.of_files_with(table, folded.rows, keys, match_nulls=True)
+        # No key has more than two rows by now, so the one shuffle by range can also serve the fold.
+        both = union_all([_in_types_of(table, rewrite.rows, batch), folded.rows])
+        return rewrite.store(fold(both.repartitionByRange(*map(quoted, keys))), properties)
 
 
 def upsert_newest(
@@ -140,13 +103,14 @@ def upsert_newest(
 
 
 def add_to_totals(
-    table: VersionedTable, changes: DataFrame, keys: Sequence[str], count: str, properties: Mapping | None = None
+    table: VersionedTable, changes: DataFrame, keys: Sequence[str], properties: Mapping | None = None
 ) -> Version:
-    """Add the other columns of `changes` to the stored totals, and remove groups whose `count` falls to 0."""
+    """Add the other columns of `changes` to the stored totals, and remove the groups whose totals are all 0."""
+    totals = [field for field in changes.schema if field.name not in keys]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(quoted(f.name)).cast(f.dataType).alias(f.name) for f in rows.schema if f.name not in keys]
-        return rows.groupBy(*map(quoted, keys)).agg(*sums).where(column(count) != 0)
+        sums = (F.sum(column(field.name)).cast(field.dataType).alias(field.name) for field in totals)
+        return rows.groupBy(*map(quoted, keys)).agg(*sums).where(~all_of(column(field.name) == 0 for field in totals))
 
     return fold_into(table, changes, keys, add_up, properties)
 
@@ -157,14 +121,18 @@ def replace_keys(
     """Remove the stored rows whose key occurs in `scope` and add `rows`, in one version."""
     if not table.exists():
         return table.append(rows, "merge", properties)
-    rewrite = _Rewrite.of(table, scope, keys)
-    return rewrite.to(union_all([with_key_not_in(rewrite.rows, scope, keys), rows]), properties)
+    rewrite = _Rewrite.for_batch(table, scope, keys)
+    return rewrite.store(rewrite.arranged(union_all([with_key_not_in(rewrite.rows, scope, keys), rows])), properties)
 
 
 def missing_from(table: VersionedTable, records: DataFrame, id_column: str) -> DataFrame:
-    """Each record whose id the table lacks, once. Only the id column of the table is read."""
-    once = once_each(records, id_column)
-    return with_key_not_in(once, table.read(), [id_column]) if table.exists() else once
+    """Each record whose id the table lacks, once. Of the table only ids are read, and only those in their range."""
+    records = _in_types_of(table, records)
+    if not table.head().total_rows:
+        return once_each(records, id_column)
+    stored = table.read() if _is_small(table) else in_range_of(table.read(), records, id_column)
+    missing = once_each(records, id_column).join(distinct_keys(stored, [id_column]), id_column, "left_anti")
+    return missing.select(*map(quoted, records.columns))
 
 
 def merge_snapshot(
@@ -174,18 +142,75 @@ def merge_snapshot(
     if not table.exists():
         return table.append(build_history(snapshot, dimension).drop("version_no"), "merge", properties)
     with saved_for_now(versions_opened_by(snapshot, table.read(), dimension)) as opened:
-        rewrite = _Rewrite.of(table, opened.rows, dimension.keys)
-        return rewrite.to(open_versions(rewrite.rows, opened.rows, dimension.keys), properties)
+        rewrite = _Rewrite.for_batch(table, opened.rows, dimension.keys)
+        return rewrite.store(rewrite.arranged(open_versions(rewrite.rows, opened.rows, dimension.keys)), properties)
+
+
+@dataclass(frozen=True)
+class _Rewrite:
+    """The stored `rows` that a change has to write again, and the `rest` of the table, which stays as it is."""
+
+    table: VersionedTable
+    rows: DataFrame
+    row_count: int
+    rest: Version
+    order: Sequence[str] = ()
+
+    @classmethod
+    def for_batch(cls, table: VersionedTable, batch: DataFrame, keys: Sequence[str]) -> _Rewrite:
+        return cls.of_files_with(table, batch, keys) if _worth_searching(table, batch) else cls.of_all(table, batch)
+
+    @classmethod
+    def of_all(cls, table: VersionedTable, batch: DataFrame) -> _Rewrite:
+        head = table.head()
+        rows = table.read(head.version) if head.version >= 0 else batch.limit(0)
+        return cls(table, rows, head.total_rows, head.without_rows())
+
+    @classmethod
+    def of_files_with(
+        cls, table: VersionedTable, batch: DataFrame, keys: Sequence[str], match_nulls: bool = False
+    ) -> _Rewrite:
+        """Find the files that hold a key of the batch, reading only key columns and only in the batch's range."""
+        head = table.head()
+        located = table.read(head.version, _file=file_name(), _size=file_size())
+        hits = with_key_in(in_range_of(located, batch, keys[0]), batch, keys, match_nulls)
+        touched = [DataFile(*file) for file in hits.select("_file", "_size").distinct().collect()]
+        rows = located.where(F.col("_file").isin([file.name for file in touched])).drop("_file", "_size")
+        row_count = rows.count()
+        return cls(table, rows, row_count, head.without(touched, row_count), keys)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        return in_ranges(rows, *self.order) if self.order else rows
+
+    def store(self, rows: DataFrame, properties: Mapping | None) -> Version:
+        return self.publish(self.table.stage(rows, self.rest), properties)
+
+    def publish(self, staged: Staged, properties: Mapping | None, details: Mapping | None = None) -> Version:
+        added = max(staged.row_count - self.row_count, 0)
+        details = {"rows_rewritten": self.row_count, **(details or {})}
+        return self.table.publish(
+            staged, "merge", self.rest, properties, appends=False, rows_added=added, details=details
+        )
+
+
+def _is_small(table: VersionedTable) -> bool:
+    return table.head().size <= int(table.spark.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
+
+
+def _worth_searching(table: VersionedTable, batch: DataFrame) -> bool:
+    few = int(table.spark.conf.get(FEW_BATCHES_SETTING, str(_DEFAULT_FEW_BATCHES)))
+    return not _is_small(table) and table.head().total_rows > few * batch.count()
 
 
-def _is_small(table: VersionedTable, files: Sequence[DataFile]) -> bool:
-    limit = int(table.spark.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
-    return sum(file.size for file in files) <= limit
+def _with_merge_marks(merged: DataFrame, version: int) -> DataFrame:
+    marks = {MERGED_IN: F.lit(version).cast("bigint"), MERGED_AS: F.col(OUTCOME)}
+    earlier = {name: F.col(name) for name in marks if name in merged.columns}
+    changed = F.col(OUTCOME) != "kept"
+    return merged.withColumns({name: F.when(changed, marks[name]).otherwise(earlier.get(name)) for name in marks})
 
 
 def _in_types_of(table: VersionedTable, rows: DataFrame, batch: DataFrame | None = None) -> DataFrame:
     """`rows` in the types that the table has once it holds `batch`, by default the rows themselves."""
     widened = widen(table.head().columns, (rows if batch is None else batch).schema)
     types = {field.name.lower(): field.dataType for field in widened}
-    changed = (f for f in rows.schema if f.dataType.simpleString() != types[f.name.lower()].simpleString())
-    return rows.withColumns({field.name: column(field.name).cast(types[field.name.lower()]) for field in changed})
+    return in_types(rows, StructType([StructField(name, types[name.lower()]) for name in rows.columns]))
