@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import pytest
 
+from tests.support import Landing
 from tierhouse import Environment, VersionedTable, build_session
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.extraJavaOptions": QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -32,3 +36,8 @@ def env(spark, tmp_path) -> Environment:
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
     return VersionedTable(spark, str(tmp_path / "a table"))
+
+
+@pytest.fixture
+def landing(tmp_path) -> Landing:
+    return Landing(tmp_path / "landing")

@@ -7,10 +7,13 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,11 +35,43 @@ def feeds_in_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@dataclass(frozen=True)
+class Landing:
+    """A landing zone with one folder per source."""
+
+    folder: Path
+
+    def put(self, path: str, *lines: str) -> None:
+        file = self.folder / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+    def config(self, source_id: str, file_format: str = "csv", watermark_column: str | None = None, **more) -> dict:
+        """The registration of the source in the folder of that name."""
+        return {
+            "source_id": source_id,
+            "source_path": str(self.folder / source_id),
+            "file_format": file_format,
+            "target_table": f"bronze.{source_id}",
+            "load_type": "incremental" if watermark_column else "full",
+            "watermark_column": watermark_column,
+            **more,
+        }
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A small DataFrame that needs no Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(2)
+
+
+def write_feeds(folder: Path, **feeds: list[dict]) -> str:
+    """A folder of feeds made from records, in which a missing value is null."""
+    for name, records in feeds.items():
+        schema = to_arrow_schema(StructType.fromDDL(FEEDS[name]))
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
@@ -49,11 +84,15 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Equal in column names, column types and rows."""
-    expected = feeds_in_duckdb(data_dir).execute(sql)
+    expected = feeds_in_duckdb(data_dir).cursor().execute(sql)
     types = [(name, str(data_type).lower()) for name, data_type, *_ in expected.description]
-    rows = expected.fetchall()
     assert result.dtypes == [(name, _DUCKDB_TYPES.get(data_type, data_type)) for name, data_type in types]
-    assert_rows(result, rows)
+    assert_rows(result, expected.fetchall())
+
+
+def values_of(rows: DataFrame, name: str) -> list:
+    """One column in ascending order, nulls first."""
+    return sorted((value for (value,) in rows.select(name).collect()), key=lambda value: (value is not None, value))
 
 
 @contextmanager

@@ -5,18 +5,19 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tests.support import assert_matches_sql, data_folder, settings
-from tierhouse.operators.ordered import SLICE_ROWS_SETTING
+from tests.support import assert_matches_sql, data_folder
 from tierhouse.plans.catalog import all_jobs, expected_sql
 from tierhouse.plans.feeds import FEEDS
-from tierhouse.tables.writes import SMALL_TABLE_SETTING
+from tierhouse.session import started
+from tierhouse.settings import MIN_SLICE_ROWS, SMALL_TABLE_BATCHES, SMALL_TABLE_BYTES
 
 STATED = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
 # What only large data would reach: sliced windows, merges file by file, and joins without broadcasts.
 AS_IF_LARGE = {
-    SLICE_ROWS_SETTING: 4,
-    SMALL_TABLE_SETTING: 0,
+    MIN_SLICE_ROWS.key: 4,
+    SMALL_TABLE_BYTES.key: 0,
+    SMALL_TABLE_BATCHES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
@@ -52,18 +53,31 @@ def hostile_feeds(tmp_path_factory) -> str:
                     value = f"if(hash({identity} || '{name}') % 12 = 0, NULL, {value})"
                 columns.append(f"{value}::{data_type} AS {name}")
             copies = 1 if feed in ("ar_receipts", "control_calls") else f"1 + (hash({identity}) % 5 = 0)::INT"
-            rows = f"(SELECT t.* FROM (SELECT {', '.join(columns)} FROM {rows}) t, range({copies}) ORDER BY hash(t, range))"
+            spoilt = f"(SELECT {', '.join(columns)} FROM {rows})"
+            rows = f"(SELECT t.* FROM {spoilt} t, range({copies}) ORDER BY hash(t, range))"
         connection.execute(f"COPY (FROM {rows}) TO '{folder}/{feed}.parquet'")
     return str(folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, name):
-    job, folder = STATED[name], data_folder("sf0.01")
-    assert_matches_sql(job(spark, folder), expected_sql(job), folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, hostile_feeds):
+    """The selected comparisons, running a few at a time, since one small job leaves most cores idle."""
+    strained = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        strained.conf.set(key, value)
+    setups = {"recorded": (spark, data_folder("sf0.01")), "hostile": (strained, hostile_feeds)}
+
+    def compare(case: tuple[str, str]) -> None:
+        job, (session, folder) = STATED[case[0]], setups[case[1]]
+        assert_matches_sql(job(session, folder), expected_sql(job), folder)
+
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(params["name"], params["feeds"]) for params in selected]
+    with started(spark, compare, cases, workers=6) as futures:
+        yield dict(zip(cases, futures))
 
 
+@pytest.mark.parametrize("feeds", ["recorded", "hostile"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_hostile_feeds(spark, hostile_feeds, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(STATED[name](spark, hostile_feeds), expected_sql(STATED[name]), hostile_feeds)
+def test_job_matches_its_sql(comparisons, name, feeds):
+    comparisons[name, feeds].result()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +20,16 @@ from tierhouse.errors import LoadStopped, TierhouseError
 from tierhouse.finance.sources import register_standard_sources
 from tierhouse.finance.workflow import PAYABLES_WORKFLOW
 from tierhouse.layers.bronze import BronzeLoader, LoadResult
+from tierhouse.layers.gold import publish
 from tierhouse.layers.silver import SilverTable, bronze_lookups, refine_new_rows, validate_source
 from tierhouse.plans.catalog import all_jobs
-from tierhouse.session import build_session
+from tierhouse.scratch import clear_scratch
+from tierhouse.session import build_session, in_parallel
 from tierhouse.sources.reader import SourceReader
 from tierhouse.streaming.watcher import watch_source
 from tierhouse.tables import upkeep
-from tierhouse.tables.versioned import Version
+from tierhouse.tables.markers import Version
+from tierhouse.tables.reports import changed_rows
 
 Arguments = argparse.Namespace
 Command = Callable[[Environment, Arguments], bool | None]
@@ -56,9 +61,15 @@ def _command(*options: tuple) -> Callable[[Command], Command]:
 
 
 _SOURCE, _TABLE = _option("source_id"), _option("table", help="such as bronze.ap_invoices")
+_RETENTION = _option("--retain-hours", type=float, default=upkeep.RETAIN_HOURS)
+_READING = (
+    _option("--schemas", type=Path, metavar="FILE", help='JSON of declared schemas: {"source_id": "id bigint, ..."}'),
+    _option("--infer-once", action="store_true", help="let CSV columns keep the type of their first load"),
+    _option("--archive", help="Parquet table that holds the files of archive: paths"),
+)
 _LOADING = (
+    *_READING,
     _option("--watermark", choices=["load_time", "data"], default="load_time"),
-    _option("--archive", help="Parquet table that holds the files of archive: paths"),
     _option("--job-id", help="name the job, or resume the stopped job of this name"),
 )
 
@@ -103,16 +114,16 @@ def load(env: Environment, args: Arguments) -> bool:
     return _report(loader.run_all(fail_fast=not args.keep_going, job_id=args.job_id))
 
 
-@_command(_SOURCE, _option("--id-column", help="drop records whose value of this column is already in bronze"))
+@_command(_SOURCE, _option("--id-column", help="drop records whose value here is already in bronze"), *_READING)
 def watch(env: Environment, args: Arguments) -> bool:
     """Load only the files of a source that no earlier watch has seen."""
-    return _report([watch_source(env, env.control.source(args.source_id), id_column=args.id_column)])
+    return _report([watch_source(env, env.control.source(args.source_id), _reader(env, args), args.id_column)])
 
 
-@_command(_SOURCE, _option("id_column"))
+@_command(_SOURCE, _option("id_column"), *_READING)
 def backfill(env: Environment, args: Arguments) -> bool:
     """Append the records of a source that its watermark skipped."""
-    return _report([BronzeLoader(env).backfill(args.source_id, args.id_column)])
+    return _report([BronzeLoader(env, _reader(env, args)).backfill(args.source_id, args.id_column)])
 
 
 @_command(_SOURCE)
@@ -144,18 +155,40 @@ def report(env: Environment, args: Arguments) -> None:
     _show(_REPORTS[args.name](env.audit.read(), env.clock()), args)
 
 
-@_command(_option("--stale-hours", type=float, default=24))
+@_command(_option("--stale-hours", type=float, default=24), _RETENTION)
 def housekeeping(env: Environment, args: Arguments) -> None:
-    """Fail the runs that crashes left running, and consolidate the bookkeeping. Run it while no loads do."""
+    """Fail the runs that crashes left running, then compact and clean up every table. Run it while no loads do."""
     print(env.audit.close_stale_runs(timedelta(hours=args.stale_hours)).count(), "stale runs closed")
-    for table in env.bookkeeping:
-        table.consolidate()
+    env.consolidate()
+    in_parallel(env.spark, lambda name: upkeep.maintain(env.table(name), args.retain_hours), env.table_names())
 
 
 @_command(_TABLE, _option("--version", type=int), _option("--timestamp"))
 def show(env: Environment, args: Arguments) -> None:
     """Show a table, now or as it was."""
-    _show(env.table(args.table).read(args.version, args.timestamp), args)
+    earlier = args.version is not None or args.timestamp
+    _show(env.table(args.table).read(args.version, args.timestamp) if earlier else env.read(args.table), args)
+
+
+@_command(_option("query", help="such as 'SELECT count(*) FROM {bronze.ap_invoices}'"), _option("--publish-as"))
+def sql(env: Environment, args: Arguments) -> None:
+    """Run Spark SQL over the tables, and show the result or publish it as a gold table."""
+    result = env.sql(args.query)
+    _show(publish(env, args.publish_as, result) if args.publish_as else result, args)
+
+
+@_command()
+def tables(env: Environment, args: Arguments) -> None:
+    """List the tables, each with its version, rows, files and bytes."""
+    for name in env.table_names():
+        head = env.table(name).head()
+        print(name, head.version, head.total_rows, head.file_count, head.size, sep="\t")
+
+
+@_command(_TABLE, _option("since", type=int), _option("until", type=int))
+def diff(env: Environment, args: Arguments) -> None:
+    """Show the rows by which two versions of a table differ."""
+    _show(changed_rows(env.table(args.table), args.since, args.until), args)
 
 
 @_command(_TABLE, _option("--limit", type=int, default=10))
@@ -170,7 +203,7 @@ def optimize(env: Environment, args: Arguments) -> None:
     _published(upkeep.optimize(env.table(args.table), args.zorder_by))
 
 
-@_command(_TABLE, _option("--retain-hours", type=float, default=upkeep.RETAIN_HOURS))
+@_command(_TABLE, _RETENTION)
 def vacuum(env: Environment, args: Arguments) -> None:
     """Expire a table's old versions, and print the paths that may now be deleted."""
     result = upkeep.vacuum(env.table(args.table), args.retain_hours)
@@ -225,18 +258,26 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        return int(args.run(Environment(spark or build_session(), args.root, args.env), args) is False)
+        return int(args.run(Environment(spark, args.root, args.env), args) is False)
     except (TierhouseError, ValueError) as error:
         if isinstance(error, LoadStopped):
             _report(error.results)
         print(f"error: {error}", file=sys.stderr)
         return 1
+    finally:
+        clear_scratch(spark)
 
 
 def _loader(env: Environment, args: Arguments) -> BronzeLoader:
+    return BronzeLoader(env, _reader(env, args), args.watermark)
+
+
+def _reader(env: Environment, args: Arguments) -> SourceReader:
     archive = env.spark.read.parquet(args.archive) if args.archive else None
-    return BronzeLoader(env, SourceReader(env.spark, archive), args.watermark)
+    schemas = json.loads(args.schemas.read_text("utf-8")) if args.schemas else {}
+    return SourceReader(env.spark, archive, schemas, infer_once=args.infer_once)
 
 
 def _report(results: Sequence[LoadResult]) -> bool:

@@ -58,7 +58,7 @@ class JournaledTable:
         if len(pending) >= min_notes:
             base = version.without_rows()
             staged = self.table.stage(self._with_notes(version, pending), base)
-            self.table.publish(staged, "consolidate", base, {_STORED_NOTES: pending.stop}, appends=False)
+            self.table.publish(staged, "consolidate", base, {_STORED_NOTES: pending.stop}, keeps_rows=False)
 
     def note(self, *records: Mapping[str, Any]) -> None:
         """Add records to the journal, all or none."""

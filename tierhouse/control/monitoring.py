@@ -60,9 +60,9 @@ def recoveries(lost: DataFrame, runs: DataFrame) -> DataFrame:
 def failure_streaks(runs: DataFrame) -> DataFrame:
     """One row per outage. The failed runs of an outage are those that the same success follows."""
     ended = runs.where("start_time IS NOT NULL AND status IN ('success', 'failed')")
-    ordered = OrderedGroups.of(ended.select(*SERIES, "start_time", "run_id", "status"), SERIES, ["start_time", "run_id"])
     return (
-        ordered.scan(recovery=first_after(F.expr("if(status = 'success', struct(start_time, run_id), NULL)")))
+        OrderedGroups.of(ended.select(*SERIES, "start_time", "run_id", "status"), SERIES, ["start_time", "run_id"])
+        .scan(recovery=first_after(F.expr("if(status = 'success', struct(start_time, run_id), NULL)")))
         .rows.where("status = 'failed'")
         .groupBy(*SERIES, "recovery")
         .agg(
@@ -184,5 +184,5 @@ def alerts(runs: DataFrame, slow_seconds: int = USUAL_RUN_SECONDS) -> DataFrame:
         .when(seconds.isNull() | (seconds < 0), "bad_times")
         .when(seconds > slow_seconds, "slow")
     )
-    judged = runs.select("run_id", *SERIES, "start_time", seconds.cast("double").alias("duration_seconds"), alert.alias("alert"))
-    return judged.where("alert IS NOT NULL")
+    judged = runs.withColumns({"duration_seconds": seconds.cast("double"), "alert": alert}).where("alert IS NOT NULL")
+    return judged.select("run_id", *SERIES, "start_time", "duration_seconds", "alert")

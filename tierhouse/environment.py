@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.control.journal import JournaledTable
 from tierhouse.control.records import CheckResults, SchemaLog
 from tierhouse.control.runs import AuditTable
 from tierhouse.control.sources import ControlTable
+from tierhouse.errors import ConcurrentWrite
 from tierhouse.functions.times import utc_now
+from tierhouse.storage import storage_of
 from tierhouse.tables.versioned import VersionedTable
 
 _NAME = re.compile(r"[^\W_][\w-]*")
+_TABLE_OR_BRACE = re.compile(rf"\{{({_NAME.pattern}(?:\.{_NAME.pattern})+)\}}|[{{}}]")
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,28 @@ class Environment:
     def has_table(self, name: str) -> bool:
         return all(map(_NAME.fullmatch, name.split("."))) and self.table(name).exists()
 
+    def table_names(self) -> list[str]:
+        """Every `schema.name` that has been published here."""
+        storage, folder = storage_of(self.spark), f"{self.root.rstrip('/')}/{self.name}"
+        schemas = storage.folders_in(folder)
+        names = (f"{schema}.{name}" for schema in schemas for name in storage.folders_in(f"{folder}/{schema}"))
+        return [name for name in names if self.has_table(name)]
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table; those of a bookkeeping table come with their latest changes."""
+        table = self.table(name)
+        return next((kept for kept in self.bookkeeping if kept.table.path == table.path), table).read()
+
+    def sql(self, query: str) -> DataFrame:
+        """Spark SQL in which `{schema.name}` stands for the current rows of that table."""
+        names: dict[str, str] = {}
+
+        def placeholder(found: re.Match) -> str:
+            return "{" + names.setdefault(found[1], f"table_{len(names)}") + "}" if found[1] else found[0] * 2
+
+        template = _TABLE_OR_BRACE.sub(placeholder, query)
+        return self.spark.sql(template if names else query, **{key: self.read(name) for name, key in names.items()})
+
     @cached_property
     def control(self) -> ControlTable:
         return ControlTable(self.table("config.file_sources"))
@@ -64,6 +90,12 @@ class Environment:
             table.create()
         return self
 
+    def consolidate(self, min_notes: int = 1) -> None:
+        """Store the journals that have at least `min_notes`, unless another job is just doing so."""
+        for table in self.bookkeeping:
+            with suppress(ConcurrentWrite):
+                table.consolidate(min_notes)
+
     def at(self, time: datetime) -> Environment:
         """The same tables with the clock stopped at `time`, to run a job as of its scheduled time."""
         return replace(self, clock=lambda: time)

@@ -93,7 +93,7 @@ def duplicate_invoices(invoices: DataFrame) -> DataFrame:
     """Invoices that repeat an earlier one in vendor, number and amount. Each is tied to the first only."""
     bill = ["vendor_id", "clean_number", "amount"]
     entries = invoices.where(not_void()).withColumn("clean_number", letters_and_digits("invoice_number"))
-    entries = entries.where(none_null(bill)).selectExpr("invoice_id", *bill, "invoice_date", "status <=> 'paid' AS paid")
+    entries = entries.selectExpr("invoice_id", *bill, "invoice_date", "status <=> 'paid' AS paid").dropna(subset=bill)
     first = "min(struct(invoice_date IS NULL AS undated, invoice_date, invoice_id, paid)) AS original"
     originals = entries.groupBy(*bill).agg(F.expr(first), F.expr("count(1) AS entries")).where("entries > 1")
     return (

@@ -11,10 +11,25 @@ from tierhouse.layers.silver import SilverTable
 from tierhouse.layers.workflow import Workflow
 from tierhouse.quality.rules import InRange, NotNull
 
-LINES = SilverTable("gl_transactions", LINE_KEY, [NotNull("account_code"), InRange("amount", -AMOUNT_LIMIT, AMOUNT_LIMIT)])
+LINES = SilverTable(
+    "gl_transactions", LINE_KEY, [NotNull("account_code"), InRange("amount", -AMOUNT_LIMIT, AMOUNT_LIMIT)]
+)
 INVOICES = SilverTable("ap_invoices", ["invoice_id"], [NotNull("vendor_id"), NotNull("amount")])
 VENDORS = SilverTable("vendor_master", ["vendor_id"], [NotNull("vendor_name")])
 
+PAYMENT_PRACTICE = """
+    WITH paid AS (
+        SELECT vendor_id, trunc(paid_date, 'month') AS month_start, count(*) AS invoices, sum(amount) AS amount,
+               count_if(paid_date > due_date) AS late, max(datediff(paid_date, invoice_date)) AS days
+        FROM {silver.ap_invoices}
+        WHERE status = 'paid'
+        GROUP BY ALL)
+    SELECT category, month_start, sum(invoices) AS paid_invoices, sum(late) AS paid_late,
+           CAST(sum(amount) AS decimal(38,2)) AS paid_amount, max(days) AS max_days_to_pay
+    FROM paid LEFT JOIN {silver.vendor_master} USING (vendor_id)
+    GROUP BY ALL
+"""
+
 
 def _monthly_payables(env: Environment) -> DataFrame:
     return monthly_payables(*(env.table(spec.name).read() for spec in (INVOICES, VENDORS, LINES)))

@@ -11,6 +11,8 @@ from tierhouse.functions.columns import column
 
 MICROSECOND_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+_EPOCH = "1970-01-01"
+
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -27,6 +29,16 @@ def moment(value: datetime | str) -> Column:
     return F.lit(as_utc(value).isoformat()).cast("timestamp_ntz")
 
 
+def without_zone(instant: Column) -> Column:
+    """A timestamp as the timestamp_ntz of its UTC time. A cast would go by the session's zone."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), moment(_EPOCH))
+
+
+def as_instant(time: str | Column) -> Column:
+    """The reverse of `without_zone`, for streaming watermarks, which need a timestamp."""
+    return F.timestamp_seconds(seconds_between(moment(_EPOCH), time))
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Exact seconds from `start` to `end`, as a decimal with microseconds."""
     return (column(end) - column(start)).cast("decimal(20,6)")

@@ -14,16 +14,16 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tierhouse.control.runs import Run
 from tierhouse.control.sources import Source
 from tierhouse.environment import Environment
 from tierhouse.errors import LoadStopped, UnreadableSource
+from tierhouse.functions.columns import none_null
 from tierhouse.functions.times import as_utc, moment
-from tierhouse.layers.watermarks import event_time, later_than
 from tierhouse.session import collect_bounded, in_parallel, started
 from tierhouse.sources.reader import SourceReader
+from tierhouse.sources.watermark import event_time
 from tierhouse.tables.markers import Staged, Version
 from tierhouse.tables.writes import missing_from
 
@@ -32,12 +32,14 @@ logger = logging.getLogger(__name__)
 STAMPS = ("_source_file", "_ingested_at", "_source_id", "_load_type")
 INTERRUPTED = "interrupted after its rows were written"
 
+# Below this many, reading a journal costs less than storing it.
+_NOTES_WORTH_STORING = 500
+
 
 def stamp(rows: DataFrame, source: Source, loaded_at: datetime) -> DataFrame:
     """Complete the provenance of rows that carry their _source_file."""
-    return rows.withColumns(
-        {"_ingested_at": moment(loaded_at), "_source_id": F.lit(source.source_id), "_load_type": F.lit(source.load_type)}
-    )
+    origin = {"_source_id": F.lit(source.source_id), "_load_type": F.lit(source.load_type)}
+    return rows.withColumns({"_ingested_at": moment(loaded_at), **origin})
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,7 @@ class BronzeLoader:
         later sources untouched. Without it, a failure is only reported. Given the `job_id` of a job that stopped,
         sources that already succeeded in it are skipped. `stop_after` ends the job after so many loads.
         """
+        self.env.consolidate(_NOTES_WORTH_STORING)
         sources = self.env.control.active_sources()
         results = {source.source_id: LoadResult(source.source_id, "not_run") for source in sources}
         if job_id:
@@ -116,7 +119,8 @@ class BronzeLoader:
         loaded = (self._load_in_order if fail_fast else self._load_apart)(due, job_id, workers)
         results |= {result.source_id: result for result in loaded}
         if fail_fast and loaded and (error := loaded[-1].error):
-            raise LoadStopped(f"Job {job_id} stopped at {loaded[-1].source_id}: {error}", [*results.values()]) from error
+            message = f"Job {job_id} stopped at {loaded[-1].source_id}: {error}"
+            raise LoadStopped(message, list(results.values())) from error
         return list(results.values())
 
     def load(self, source: Source, job_id: str | None = None) -> LoadResult:
@@ -139,7 +143,8 @@ class BronzeLoader:
         source = self.env.control.source(source_id)
         with self.env.audit.run(source_id, "bronze") as run:
             table = self.env.table(source.target_table)
-            missing = missing_from(table, self.reader.read(source, table.head().columns), id_column)
+            identified = self.reader.read(source, table.head().columns).where(none_null([id_column]))
+            missing = missing_from(table, identified, id_column)
             run.rows_processed = table.append(stamp(missing, source, self.env.clock()), "backfill").rows_added
         return LoadResult(source_id, "success", run.rows_processed)
 
@@ -181,13 +186,11 @@ class BronzeLoader:
         unfinished = _unfinished_load(head, source)
         mark = _mark_of(unfinished) if unfinished else source.last_loaded_at
 
-        rows, measures = stamp(self.reader.read(source, head.columns), source, loaded_at), {}
-        if source.is_incremental and mark:
-            rows = rows.where(later_than(_watermark_field(rows, source), mark))
-        if source.is_incremental and self.watermark == "data":
-            measures["mark"] = F.max(event_time(_watermark_field(rows, source)))
-        staged = table.stage(rows, head, measures)
-        return _Batch(staged, loaded_at, (staged.measured["mark"] or mark) if measures else loaded_at)
+        rows = self.reader.read(source, head.columns, after=mark if source.is_incremental else None)
+        from_data = source.is_incremental and self.watermark == "data"
+        measures = {"mark": F.max(event_time(rows, source))} if from_data else {}
+        staged = table.stage(stamp(rows, source, loaded_at), head, measures)
+        return _Batch(staged, loaded_at, (staged.measured["mark"] or mark) if from_data else loaded_at)
 
     def _publish(self, source: Source, job_id: str | None, stage: Callable[[], _Batch]) -> WrittenLoad:
         run = self.env.audit.start_run(source.source_id, "bronze", job_id)
@@ -230,10 +233,3 @@ def _unfinished_load(head: Version, source: Source) -> dict | None:
 
 def _control_state(source: Source) -> list[str]:
     return [str(source.last_loaded_at), str(source.updated_at)]
-
-
-def _watermark_field(rows: DataFrame, source: Source) -> StructField:
-    for field in rows.schema:
-        if field.name.lower() == source.watermark_column.lower():
-            return field
-    raise UnreadableSource(f"Source {source.source_id} lacks its watermark column {source.watermark_column}")

@@ -13,12 +13,12 @@ from tierhouse.environment import Environment
 from tierhouse.errors import QualityFailure
 from tierhouse.functions.columns import quoted
 from tierhouse.operators.cleanse import rejection_count
-from tierhouse.operators.dedup import once_each
+from tierhouse.operators.dedup import without_repeats
 from tierhouse.quality.rules import Check, MinRows, NotNull, Rules, checks_of
 from tierhouse.quality.validation import FAILED_CHECKS, Lookups, Verdict, failure_count, with_failed_checks
 from tierhouse.scratch import saved_for_now
 from tierhouse.session import in_parallel
-from tierhouse.tables.upkeep import restore
+from tierhouse.tables.upkeep import OPTIMIZE, restore
 from tierhouse.tables.writes import merge_into, missing_from, upsert_newest
 
 Step = Callable[[DataFrame], DataFrame]
@@ -89,7 +89,7 @@ def refine(env: Environment, spec: SilverTable, records: DataFrame, properties:
     """
     with env.audit.run(spec.source_id, "silver") as run:
         judged = with_failed_checks(spec.cleanse(records) if spec.cleanse else records, spec.checks, spec.lookups)
-        broken = once_each(judged.where(F.col(FAILED_CHECKS) != ""), spec.sequence)
+        broken = without_repeats(judged.where(F.col(FAILED_CHECKS) != ""), spec.sequence)
         counts = {check.name: failure_count(check) for check in spec.checks if not isinstance(check, MinRows)}
         run.rows_processed = records.count()
         with saved_for_now(broken, counts) as rejected:
@@ -108,15 +108,17 @@ def refine(env: Environment, spec: SilverTable, records: DataFrame, properties:
 
 
 def refine_new_rows(env: Environment, spec: SilverTable, bronze_table: str) -> Verdict | None:
-    """`refine` what was appended to a bronze table since the last such run; None if there is nothing.
+    """`refine` what was appended to a bronze table since the last such run; None if there was no load.
 
-    How far bronze has been read is published with the silver rows, so a run that dies is simply run again.
+    How far bronze has been read is published with the silver rows, so a run that dies is simply run again. If
+    bronze was restored or replaced meanwhile, or the versions in between have expired, all its rows are taken.
     """
     bronze, progress = env.table(bronze_table), f"read:{bronze_table}"
     done, available = env.table(spec.name).head().properties.get(progress, -1), bronze.version().version
-    if done == available:
+    only_grew = done >= 0 and bronze.only_grew(done, available)
+    if only_grew and all(bronze.version(number).operation == OPTIMIZE for number in range(done + 1, available + 1)):
         return None
-    records = bronze.read_appended(done, available) if done >= 0 else bronze.read(available)
+    records = bronze.read_appended(done, available) if only_grew else bronze.read(available)
     return refine(env, spec, records, {progress: available})
 
 
@@ -129,7 +131,7 @@ def store_cleansed(env: Environment, source_id: str, rows: DataFrame, typed: Ite
     with env.audit.run(source_id, "silver") as run:
         base = table.head().emptied()
         staged = table.stage(rows, base, counts)
-        run.rows_processed = table.publish(staged, "replace", base, appends=False).total_rows
+        run.rows_processed = table.publish(staged, "replace", base, keeps_rows=False).total_rows
         results = (
             {"check_name": f"rejected:{name}", "observed": n, "passed": n == 0, "detail": f"{n} rejected in '{name}'"}
             for name, n in staged.measured.items()
@@ -147,7 +149,10 @@ def split_by_rules(
     Returns the contents of both tables.
     """
     valid, quarantine = env.table(f"silver.{source_id}"), env.table(f"quarantine.{source_id}")
-    with env.audit.run(source_id, "silver") as run, saved_for_now(with_failed_checks(records, rules, lookups)) as judged:
+    with (
+        env.audit.run(source_id, "silver") as run,
+        saved_for_now(with_failed_checks(records, rules, lookups)) as judged,
+    ):
         passed = judged.rows.where(F.col(FAILED_CHECKS) == "").select(*map(quoted, records.columns))
         shares = {valid: passed, quarantine: judged.rows.where(F.col(FAILED_CHECKS) != "")}
         in_parallel(env.spark, lambda table: table.append(shares[table]), shares)

@@ -1,4 +1,4 @@
-"""Watermarks of incremental loads, and reports on what they miss."""
+"""Reports on how late records arrive, and on which of them a load-time watermark loses or repeats."""
 
 from __future__ import annotations
 
@@ -9,39 +9,11 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, TimestampNTZType, TimestampType
 
 from tierhouse.functions.columns import column, quoted
-from tierhouse.functions.text import matches
 from tierhouse.functions.times import as_utc, moment
 
 
-def event_time(field: StructField) -> Column:
-    """A watermark column as a UTC time. A date is its midnight, and text that is no ISO date or time is null."""
-    value = column(field.name)
-    if isinstance(field.dataType, (DateType, TimestampNTZType)):
-        return value.cast("timestamp_ntz")
-    if isinstance(field.dataType, TimestampType):
-        return _in_utc(value)
-    text = value.cast("string")
-    return F.when(
-        matches(text, r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9:.]+)?"), text.try_cast("timestamp_ntz")
-    ).when(matches(text, r"[0-9-]{10}[ T][0-9:.]+(?:Z|[+-][0-9:]+)"), _in_utc(text.try_cast("timestamp")))
-
-
-def later_than(field: StructField, mark: datetime) -> Column:
-    """Whether `event_time` is strictly after `mark`, compared in the column's own type so that scans can skip."""
-    if isinstance(field.dataType, DateType):
-        return column(field.name) > F.lit(mark.date())
-    if isinstance(field.dataType, TimestampType):
-        return column(field.name) > F.lit(f"{mark.isoformat()}Z").cast("timestamp")
-    return event_time(field) > moment(mark)
-
-
-def _in_utc(instant: Column) -> Column:
-    return F.timestamp_add("microsecond", F.unix_micros(instant), moment("1970-01-01"))
-
-
 @dataclass(frozen=True)
 class DailySchedule:
     """A load each day from `first_day` through `last_day`, at `hour` o'clock in `zone`."""

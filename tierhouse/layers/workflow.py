@@ -17,10 +17,10 @@ from tierhouse.session import in_parallel
 
 @dataclass(frozen=True)
 class Workflow:
-    """`silver` describes the refined tables; `gold` builds each report from the environment's silver tables."""
+    """`silver` describes the refined tables. `gold` builds each report from them: by a function, or by SQL text."""
 
     silver: Sequence[SilverTable]
-    gold: Mapping[str, Callable[[Environment], DataFrame]]
+    gold: Mapping[str, Callable[[Environment], DataFrame] | str]
 
     def run(self, loader: BronzeLoader, job_id: str | None = None) -> dict[str, DataFrame]:
         """Load all active sources, refine what is new, and publish the reports, which are returned.
@@ -38,4 +38,5 @@ class Workflow:
             refine_new_rows(env, spec, env.control.source(spec.source_id).target_table)
 
         in_parallel(env.spark, refine, self.silver)
-        return publish_all(env, {name: build(env) for name, build in self.gold.items()})
+        reports = {name: env.sql(build) if isinstance(build, str) else build(env) for name, build in self.gold.items()}
+        return publish_all(env, reports)

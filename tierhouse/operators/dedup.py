@@ -21,10 +21,16 @@ def latest(rows: DataFrame, keys: Sequence[str | Column], *by: str | Column) ->
 
 
 def once_each(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row per id, for rows that are copies if they share it."""
+    """One row per id, for rows that all have one and are copies if they share it."""
     return latest(rows, [id_column], id_column)
 
 
+def without_repeats(rows: DataFrame, id_column: str) -> DataFrame:
+    """`once_each` where the id may be null, as in a corrupt line. Such rows cannot be told to repeat, and all stay."""
+    unidentified = column(id_column).isNull()
+    return once_each(rows.where(~unidentified), id_column).unionByName(rows.where(unidentified))
+
+
 def newest_records(records: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Like `latest`, but a record with a null in its key shares that key with no other, and is kept once."""
     return latest(records, [*keys, _alone(keys, sequence)], sequence)
@@ -55,7 +61,11 @@ def first_deliveries(records: DataFrame, sequence: str, file: str, landed_at: st
         records.groupBy(*content, quoted(file))
         .agg(*of_first(sequence, landed_at), F.count("*").alias("_copies"))
         .groupBy(*content)
-        .agg(*of_first(sequence, file, landed_at), F.sum("_copies").alias("copy_count"), F.count("*").alias("file_count"))
+        .agg(
+            *of_first(sequence, file, landed_at),
+            F.sum("_copies").alias("copy_count"),
+            F.count("*").alias("file_count"),
+        )
         .select(*map(quoted, records.columns), "copy_count", "file_count")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import quoted
 from tierhouse.operators.ranges import CutPoints
-from tierhouse.session import in_parallel
+from tierhouse.session import in_parallel, shuffle_partitions
 from tierhouse.storage import storage_of
 
 _EXTRA_BITS = 2
@@ -31,7 +32,8 @@ def zorder(rows: DataFrame, columns: Sequence[str], partitions: int, row_count:
     bits = max(min(needed + _EXTRA_BITS, _MOST_BITS, 62 // len(columns)), 1)
 
     positions = [F.struct(quoted(name), F.xxhash64(quoted(row_id), F.lit(name)).alias("_tie")) for name in columns]
-    cut_points = in_parallel(rows.sparkSession, lambda value: CutPoints.of(rows, value, 1 << bits, row_count), positions)
+    cut = partial(CutPoints.of, rows, ranges=1 << bits, row_count=row_count)
+    cut_points = in_parallel(rows.sparkSession, cut, positions)
     ranks = [f"_rank_{place}" for place in range(len(columns))]
     for cuts, position, name in zip(cut_points, positions, ranks):
         rows = cuts.number(rows, position, name)
@@ -46,8 +48,13 @@ def zorder(rows: DataFrame, columns: Sequence[str], partitions: int, row_count:
 
 def in_ranges(rows: DataFrame, *names: str) -> DataFrame:
     """Arrange rows so that each partition holds a range of values. A hot value gets as many as it needs."""
-    with_origin = rows.withColumn("_origin", F.spark_partition_id())
-    return with_origin.repartitionByRange(*map(quoted, names), "_origin").drop("_origin")
+    return _with_origin(rows).repartitionByRange(*map(quoted, names), "_origin").drop("_origin")
+
+
+def for_folders(rows: DataFrame, name: str) -> DataFrame:
+    """`in_ranges` for a write into one folder per value. Small partitions stay apart: each file takes time."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    return _with_origin(rows).repartitionByRange(partitions, quoted(name), "_origin").drop("_origin")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -59,6 +66,10 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if rows.isStreaming or len(files := rows.inputFiles()) >= cores:
         return rows
-    size = sum(storage_of(spark).size_of(unquote(file)) for file in files)
+    size = sum(storage_of(spark).usage(unquote(file))[1] for file in files)
     shares = min(size // _SMALLEST_SHARE, cores)
     return rows.repartition(shares) if len(files) < shares and size < cores * _SMALLEST_SPLIT else rows
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_origin", F.spark_partition_id())

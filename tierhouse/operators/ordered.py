@@ -18,9 +18,9 @@ from tierhouse.functions.columns import aliased, column
 from tierhouse.operators.joins import lookup
 from tierhouse.operators.ranges import CutPoints
 from tierhouse.scratch import save
+from tierhouse.session import shuffle_partitions
+from tierhouse.settings import MIN_SLICE_ROWS
 
-SLICE_ROWS_SETTING = "spark.tierhouse.minSliceRows"
-_DEFAULT_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
 _SLICE = "_slice"
 
@@ -87,12 +87,8 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Compute `rows` once, and slice every key that would fill about half a shuffle partition or more."""
-        settings = rows.sparkSession.conf
-        saved = save(rows)
-        slices = min(
-            saved.row_count // int(settings.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS))),
-            _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
-        )
+        spark, saved = rows.sparkSession, save(rows)
+        slices = min(saved.row_count // MIN_SLICE_ROWS.of(spark), _SLICES_PER_PARTITION * shuffle_partitions(spark))
         if slices > 2:
             key_hash = F.xxhash64(F.lit(0), *map(column, keys))
             position = F.struct(key_hash.alias("_key"), *map(column, order))

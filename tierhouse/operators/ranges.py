@@ -49,5 +49,6 @@ class CutPoints:
         rows, at = rows.withColumns({"_sought": value, name: F.lit(0)}), F.col(name)
         for bit in reversed(range(len(self.values).bit_length())):
             step = 1 << bit
-            rows = rows.withColumn(name, F.when(F.get(cuts, at + (step - 1)) <= F.col("_sought"), at + step).otherwise(at))
+            passed = F.get(cuts, at + (step - 1)) <= F.col("_sought")
+            rows = rows.withColumn(name, F.when(passed, at + step).otherwise(at))
         return rows.drop("_sought")

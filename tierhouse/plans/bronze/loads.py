@@ -12,6 +12,7 @@ from tierhouse.control.sources import Source
 from tierhouse.errors import LoadStopped
 from tierhouse.finance.sources import register_standard_sources
 from tierhouse.functions.money import total
+from tierhouse.functions.times import month_start
 from tierhouse.layers.bronze import STAMPS, BronzeLoader
 from tierhouse.layers.silver import validate_source
 from tierhouse.operators.joins import lookup, union_all
@@ -19,7 +20,7 @@ from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import APRIL, DATA_FEEDS, DECEMBER, JULY, NEW_YEAR, OCTOBER, read_feed, split_at
 from tierhouse.plans.replay import by_period, declared_reader, landing_folder, new_environment, register_feed
 from tierhouse.session import in_parallel, small_frame
-from tierhouse.sources.delivery import EXACT_CSV, EXACT_CSV_WITH_EMPTY_TEXT, deliver
+from tierhouse.sources.delivery import DELIVERY, EXACT_CSV, EXACT_CSV_WITH_EMPTY_TEXT, deliver
 from tierhouse.sources.reader import ARCHIVE_SCHEME, FORMATS, SourceReader
 from tierhouse.tables.upkeep import optimize
 from tierhouse.tables.versioned import VersionedTable
@@ -124,6 +125,23 @@ def data_watermark_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, runs, schema)
 
 
+@job
+def monthly_folder_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load expense claims twice from one folder per month, opening only new folders; per month, when it was loaded."""
+    env = new_environment(spark).set_up()
+    source = register_feed(env, "expense_claims", "csv", DELIVERY)
+    reader = SourceReader(spark, csv_options=EXACT_CSV, infer_once=True)
+    for run_at, arrived in zip((JULY, NEW_YEAR), split_at(read_feed(spark, data_dir, "expense_claims"), JULY)):
+        if not arrived.isEmpty():
+            deliver(arrived, source, named_by=month_start("landed_at"))
+            BronzeLoader(env.at(run_at), reader, watermark="data").run_source(source.source_id)
+    return (
+        env.read(source.target_table)
+        .groupBy(F.col(DELIVERY).alias("month_start"), F.col("_ingested_at").alias("loaded_at"))
+        .agg(F.count("*").alias("row_count"), F.countDistinct("record_id").alias("record_count"))
+    )
+
+
 def _landed_by(rows: DataFrame, run_times: list[datetime]) -> list[DataFrame]:
     """The rows that each run is the first to see: those landed at or before its time."""
     return split_at(rows, *(run_at + timedelta.resolution for run_at in run_times))

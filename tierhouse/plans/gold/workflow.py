@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.control.sources import Source
 from tierhouse.environment import Environment
-from tierhouse.finance.workflow import PAYABLES_WORKFLOW
+from tierhouse.finance.workflow import INVOICES, PAYABLES_WORKFLOW, PAYMENT_PRACTICE, VENDORS
 from tierhouse.layers.bronze import BronzeLoader
+from tierhouse.layers.workflow import Workflow
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import JULY, read_feed, split_at
 from tierhouse.plans.replay import declared_reader, new_environment, register_feed
@@ -32,6 +33,16 @@ def payables_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold["monthly_payables"]
 
 
+@job
+def payment_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A workflow whose gold table is written in SQL: per supplier category and month, how promptly bills were paid."""
+    env, tables = new_environment(spark).set_up(), [INVOICES, VENDORS]
+    sources = [register_feed(env, table.source_id, "parquet") for table in tables]
+    in_parallel(spark, lambda source: deliver(read_feed(spark, data_dir, source.source_id), source), sources)
+    workflow = Workflow(tables, {"payment_practice": PAYMENT_PRACTICE})
+    return workflow.run(BronzeLoader(env, declared_reader(spark)))["payment_practice"]
+
+
 def _run(env: Environment, job_id: str, deliveries: dict[Source, DataFrame]) -> dict[str, DataFrame]:
     """Each run's files land in a folder of their own, all of which the run takes."""
     reader = declared_reader(env.spark, EXACT_CSV_WITH_EMPTY_TEXT)

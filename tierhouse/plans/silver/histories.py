@@ -17,8 +17,9 @@ from tierhouse.tables.writes import merge_snapshot
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type 2 history of each customer's segment, credit limit and country, from the change feed."""
     changes = read_feed(spark, data_dir, "customer_feed").withColumn("country", F.col("address.country"))
+    customers = Dimension(["customer_id"], "changed_at", ["segment", "credit_limit", "country"])
     table = new_environment(spark).table("silver.customer_history")
-    table.replace(build_history(changes, Dimension(["customer_id"], "changed_at", ["segment", "credit_limit", "country"])))
+    table.replace(build_history(changes, customers))
     return table.read()
 
 
@@ -38,7 +39,8 @@ def vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes between consecutive full loads of the supplier list."""
     compared = ["vendor_name", "tax_ref", "bank_ref", "country", "category", "terms_days"]
-    return snapshot_changes(read_feed(spark, data_dir, "vendor_master"), Dimension(["vendor_id"], "landed_at", compared))
+    vendors = Dimension(["vendor_id"], "landed_at", compared)
+    return snapshot_changes(read_feed(spark, data_dir, "vendor_master"), vendors)
 
 
 @job

@@ -21,10 +21,11 @@ from tierhouse.plans.feeds import NEW_YEAR, YEAR, read_feed, split_at
 from tierhouse.plans.replay import declared_reader, landing_folder, new_environment, register_feed
 from tierhouse.quality.rules import checks_of
 from tierhouse.scratch import save
-from tierhouse.sources.archive import SOURCE_FILE
 from tierhouse.sources.delivery import deliver
+from tierhouse.sources.files import SOURCE_FILE
 from tierhouse.streaming import followers
 from tierhouse.streaming.intake import Follower, Intake, arriving_files
+from tierhouse.streaming.volumes import closed_days
 from tierhouse.streaming.watcher import raw_records, watch_source
 
 _BATCH_ENDS = (datetime(YEAR, 5, 1), datetime(YEAR, 9, 1))
@@ -37,6 +38,7 @@ def watched_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = save(newest_registrations(read_feed(spark, data_dir, "file_sources")).where("is_active")).rows
     batches = split_at(read_feed(spark, data_dir, "landing_files"), *_BATCH_ENDS)
     bronze = _stream(env, "landing_files", batches, [], lambda files: raw_records(files, sources, env.clock()))
+    bronze.run()  # No file is new, so this adds nothing.
     return bronze.read().drop("_ingested_at")
 
 
@@ -110,11 +112,20 @@ def daily_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         ["posting_date", "entity_code", "account_type"],
         classify=lambda lines: with_account_type(lines.withColumn("account_code", tidy_code("account_code")), accounts),
     )
-    records = read_feed(spark, data_dir, "gl_transactions").drop("cost_center", "invoice_id", "description", "file_name")
-    _stream(env, "gl_transactions", split_at(records, *_BATCH_ENDS), followers.keep_totals(totals))
+    records = read_feed(spark, data_dir, "gl_transactions")
+    counted = records.drop("cost_center", "invoice_id", "description", "file_name")
+    _stream(env, "gl_transactions", split_at(counted, *_BATCH_ENDS), followers.keep_totals(totals))
     return totals.totals.read()
 
 
+@job
+def daily_invoice_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the supplier invoice records that arrive each day for each company; one final row per closed day."""
+    records = read_feed(spark, data_dir, "ap_invoices").select("entity_code", "landed_at")
+    env, batches = new_environment(spark), split_at(records, *_BATCH_ENDS)
+    return _stream(env, "ap_invoices", batches, [], lambda rows: closed_days(rows, ["entity_code"])).read()
+
+
 @job
 def run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair run starts with their ends as they arrive, and keep alerts on failed, slow and unfinished runs."""

@@ -14,7 +14,8 @@ from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import YEAR, read_feed
 from tierhouse.plans.replay import new_environment
 from tierhouse.session import in_parallel
-from tierhouse.tables.upkeep import optimize, retention_report, skipping_report, vacuum
+from tierhouse.tables.reports import retention_report, skipping_report
+from tierhouse.tables.upkeep import maintain, optimize, vacuum
 
 LEDGER_FILTERS = ("posting_date", "account_code")
 CLUSTERED_FILES = 32
@@ -63,7 +64,7 @@ def vendor_table_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a table with each supplier snapshot, then clean up on 5 December; which versions have expired."""
     table = new_environment(spark).at(datetime(YEAR, 12, 5)).table("bronze.vendor_master")
     for snapshot in table.stage_each(read_feed(spark, data_dir, "vendor_master"), F.col("landed_at")):
-        table.publish(snapshot, "replace", table.head().emptied(), appends=False, at=snapshot.measured["period"])
+        table.publish(snapshot, "replace", table.head().emptied(), keeps_rows=False, at=snapshot.measured["period"])
     vacuum(table)
     return retention_report(table)
 
@@ -73,13 +74,12 @@ def routine_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact and clean up three bronze tables that were appended quarter by quarter; the state of each afterwards."""
     env = new_environment(spark)
 
-    def maintain(name: str) -> DataFrame:
+    def state_after_upkeep(name: str) -> DataFrame:
         table = env.table(f"bronze.{name}")
         for quarter in table.stage_each(read_feed(spark, data_dir, name), quarter_start("landed_at")):
             table.publish(quarter, "append")
-        files_before = len(table.files())
-        compacted = optimize(table)
-        vacuum(table)
+        files_before = table.version().file_count
+        compacted = maintain(table)
         return table.read().select(
             F.lit(name).alias("table_name"),
             F.lit(compacted.version).cast("bigint").alias("latest_version"),
@@ -87,7 +87,7 @@ def routine_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             total("amount").alias("amount_total"),
             F.lit(files_before).cast("bigint").alias("files_before"),
-            F.lit(len(table.files())).cast("bigint").alias("files_after"),
+            F.lit(compacted.file_count).cast("bigint").alias("files_after"),
         )
 
-    return union_all(in_parallel(spark, maintain, ["gl_transactions", "ap_invoices", "ar_invoices"]))
+    return union_all(in_parallel(spark, state_after_upkeep, ["gl_transactions", "ap_invoices", "ar_invoices"]))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.finance.ledger import LINE_KEY
-from tierhouse.finance.payables import current_invoices
+from tierhouse.finance.payables import current_invoices, current_vendors
 from tierhouse.functions.money import total
 from tierhouse.functions.text import tidy_code
 from tierhouse.functions.times import moment, month_start, quarter_start
@@ -17,6 +17,7 @@ from tierhouse.operators.joins import union_all
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import APRIL, DECEMBER, JULY, NEW_YEAR, NOVEMBER, OCTOBER, YEAR, read_feed, split_at
 from tierhouse.plans.replay import by_period, new_environment
+from tierhouse.tables.reports import changed_rows
 from tierhouse.tables.upkeep import clone, optimize, restore
 from tierhouse.tables.writes import merge_into, upsert_newest
 
@@ -38,7 +39,9 @@ def account_totals_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_environment(spark).table("silver.gl_transactions")
     for quarter in by_period(read_feed(spark, data_dir, "gl_transactions"), quarter_start("landed_at")):
         upsert_newest(table, quarter, LINE_KEY, "record_id")
-    versions = union_all(table.read(n).withColumn("version", F.lit(n).cast("bigint")) for n in table.readable_versions())
+    versions = union_all(
+        table.read(number).withColumn("version", F.lit(number).cast("bigint")) for number in table.readable_versions()
+    )
     return versions.groupBy("version", tidy_code("account_code").alias("account_code")).agg(
         F.count("*").alias("line_count"), total("amount").alias("net")
     )
@@ -54,7 +57,21 @@ def receipt_totals_as_of_times(spark: SparkSession, data_dir: str) -> DataFrame:
         table.publish(month, "append", at=month.measured["period"])
     closes = (APRIL, JULY, OCTOBER, NEW_YEAR)
     states = union_all(table.read(timestamp=close).withColumn("as_of", moment(close)) for close in closes)
-    return states.groupBy("as_of", "pay_method").agg(F.count("*").alias("receipt_count"), total("amount").alias("received"))
+    return states.groupBy("as_of", "pay_method").agg(
+        F.count("*").alias("receipt_count"), total("amount").alias("received")
+    )
+
+
+@job
+def vendor_rows_changed_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the last quarter's supplier lists; the rows that this removed and added, which a rollback would undo."""
+    table = new_environment(spark).table("silver.vendor_master")
+    stored, batch = (
+        current_vendors(records).drop("record_id", "file_name", "landed_at")
+        for records in split_at(read_feed(spark, data_dir, "vendor_master"), OCTOBER)
+    )
+    before = table.append(stored)
+    return changed_rows(table, before.version, merge_into(table, batch, ["vendor_id"]).version)
 
 
 @job

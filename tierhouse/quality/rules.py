@@ -3,7 +3,8 @@
     {"null_cols": ["id"], "min_rows": 100, "value_ranges": {"amount": {"min": 0, "max": 5000}},
      "referential": {"vendor_id": "vendor_master.vendor_id"}}
 
-Every key is optional, a missing bound is open, and unknown keys are ignored.
+Every key is optional, a missing bound is open, and unknown keys are ignored. A name with dots, such as
+address.country, may be that of a nested field.
 """
 
 from __future__ import annotations

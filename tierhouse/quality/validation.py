@@ -8,13 +8,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from tierhouse.errors import QualityFailure, RuleError
 from tierhouse.functions.columns import aliased, all_of, column, names_where, quoted
 from tierhouse.operators.joins import lookup, union_all
 from tierhouse.quality.rules import Check, InRange, MinRows, NotNull, RefersTo, Rules, checks_of
-from tierhouse.session import small_frame
+from tierhouse.session import collect_bounded, small_frame
 
 FAILED_CHECKS = "failed_checks"
 
@@ -31,7 +31,8 @@ def validate(rows: DataFrame, rules: Rules, lookups: Lookups = None, by: Sequenc
     All null, count and range checks share one pass over the rows. A referential check reads only its own column, and
     looks each distinct value up once. `RuleError` is raised at once for rules that cannot be applied.
     """
-    checks = _applicable(rules, rows)
+    checks = checks_of(rules)
+    rows = _with_checked_columns(rows, checks)
     groups = list(map(quoted, by))
     counts = {f"_count_{place}": check for place, check in enumerate(checks)}
     in_one_pass = {name: observed(check, rows) for name, check in counts.items() if not isinstance(check, RefersTo)}
@@ -115,7 +116,8 @@ def validate_sources(sources: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     row no_rules, and one whose rules cannot be applied gets rule_error and does not hold up the others.
     """
     results, unchecked = [], []
-    for source_id, rules in sources.where(F.col("source_id").isin(list(tables))).select("source_id", "dq_rules").collect():
+    registered = sources.where(F.col("source_id").isin(list(tables))).select("source_id", "dq_rules")
+    for source_id, rules in collect_bounded(registered, "sources"):
         try:
             if checks_of(rules):
                 checked = validate(tables[source_id], rules, tables).withColumnRenamed("suite_passed", "source_passed")
@@ -147,15 +149,16 @@ def orphan_counts(rows: DataFrame, check: RefersTo, lookups: Lookups, by: Sequen
 
 def with_failed_checks(rows: DataFrame, rules: Rules, lookups: Lookups = None) -> DataFrame:
     """Add `FAILED_CHECKS`: the checks that a row breaks, in the rules' order; empty text for a valid row."""
-    judged, broken = rows, {}
-    for place, check in enumerate(_applicable(rules, rows)):
+    checks = checks_of(rules)
+    judged, broken = _with_checked_columns(rows, checks), {}
+    for place, check in enumerate(checks):
         if isinstance(check, RefersTo):
-            value, known = _comparable(rows, check, lookups)
+            value, known = _comparable(judged, check, lookups)
             found = f"_known_{place}"
             judged = lookup(judged.withColumn("_value", value), known.withColumn(found, F.lit(True)), ["_value"])
             broken[check.name] = value.isNotNull() & F.isnull(found)
         elif not isinstance(check, MinRows):
-            broken[check.name] = _breaks(check, rows)
+            broken[check.name] = _breaks(check, judged)
     return judged.select(*map(quoted, rows.columns), names_where(broken).alias(FAILED_CHECKS))
 
 
@@ -166,7 +169,8 @@ def failure_count(check: Check) -> Column:
 
 def out_of_range(rows: DataFrame, check: InRange) -> DataFrame:
     """The rows that fail a range check, with column_name, violation and checked_value (null for NaN)."""
-    data_type = rows.schema[_applicable([check], rows)[0].column].dataType
+    rows = _with_checked_columns(rows, [check])
+    data_type = rows.schema[check.column].dataType
     return rows.withColumns(
         {
             "column_name": F.lit(check.column),
@@ -176,12 +180,24 @@ def out_of_range(rows: DataFrame, check: InRange) -> DataFrame:
     ).where("violation IS NOT NULL")
 
 
-def _applicable(rules: Rules, rows: DataFrame) -> list[Check]:
-    checks, names = checks_of(rules), rows.columns
-    unknown = [check.column for check in checks if not isinstance(check, MinRows) and check.column not in names]
+def _with_checked_columns(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add a column for each nested field that a check names, such as address.country, and refuse unknown names."""
+    present = set(rows.columns)
+    named = (check.column for check in checks if not isinstance(check, MinRows))
+    paths = {name: name.split(".") for name in named if name not in present}
+    unknown = [name for name, steps in paths.items() if not _has_field(rows.schema, steps)]
     if unknown:
-        raise RuleError(f"The rules name unknown columns: {', '.join(dict.fromkeys(unknown))}")
-    return checks
+        raise RuleError(f"The rules name unknown columns: {', '.join(unknown)}")
+    fields = {name: F.col(".".join(map(quoted, steps))) for name, steps in paths.items()}
+    return rows.withColumns(fields) if fields else rows
+
+
+def _has_field(data_type: DataType, steps: list[str]) -> bool:
+    for step in steps:
+        if not isinstance(data_type, StructType) or step not in data_type.names:
+            return False
+        data_type = data_type[step].dataType
+    return True
 
 
 def _breaks(check: NotNull | InRange, rows: DataFrame) -> Column:

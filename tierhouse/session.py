@@ -34,10 +34,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution joins small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def collect_if_few(rows: DataFrame, bound: int) -> list[Row] | None:
+    """All the rows if there are at most `bound`, and otherwise None, so that the caller takes another way."""
+    found = rows.limit(bound + 1).collect()
+    return found if len(found) <= bound else None
+
+
 def collect_bounded(rows: DataFrame, what: str, bound: int = METADATA_ROWS) -> list[Row]:
     """Collect metadata, such as one row per source or header. More than `bound` rows is an error, never a cut."""
-    found = rows.limit(bound + 1).collect()
-    if len(found) > bound:
+    found = collect_if_few(rows, bound)
+    if found is None:
         raise TooManyRows(f"More than {bound} {what}")
     return found
 

@@ -13,8 +13,6 @@ from tierhouse.functions.delimited import or_comma, split_lines
 from tierhouse.operators.joins import prefix_join
 from tierhouse.operators.layout import spread
 
-SOURCE_FILE = "_source_file"
-
 
 def files_under(files: DataFrame, path: str) -> DataFrame:
     return files.where(F.col("file_path").startswith(path))

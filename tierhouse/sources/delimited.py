@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,8 @@ from tierhouse.functions.inference import BITS, SPARK_TYPES, fits, fitting_types
 from tierhouse.operators.joins import lookup
 from tierhouse.scratch import save
 from tierhouse.session import collect_bounded
-from tierhouse.sources.archive import SOURCE_FILE, numbered_lines
+from tierhouse.sources.archive import numbered_lines
+from tierhouse.sources.files import OPENS_FILE, SOURCE_FILE, file_path, folder_columns
 
 RESCUED = "_rescued"
 
@@ -36,6 +37,8 @@ _WIDEST = {
     "timestamp_ntz": "timestamp",
     "boolean": "boolean",
 }
+# The type that it is read as when it is not inferred again. Whole numbers stay whole, with room to grow.
+_SETTLED = {**_WIDEST, "int": "bigint", "bigint": "bigint"}
 
 
 def archived_fields(files: DataFrame, separator: str, has_header: bool) -> DataFrame:
@@ -47,11 +50,11 @@ def archived_fields(files: DataFrame, separator: str, has_header: bool) -> DataF
     return _by_name(records, layouts, "nullif(get(_fields, {}), '')")
 
 
-def stored_fields(lines: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
-    """The same for the files at `path`, whose `lines` are given. Spark parses them, splitting large ones."""
+def stored_fields(lines: DataFrame, paths: list[str], options: Mapping[str, str]) -> DataFrame:
+    """The same for the files at `paths`, whose `lines` are given. Spark parses them, splitting large ones."""
     headers = None
     if options["header"] == "true":
-        opening = lines.where("_block_start = 0 AND trim(raw_line) != ''")
+        opening = lines.where(f"{OPENS_FILE} AND trim(raw_line) != ''")
         opening = opening.withColumn("_order", F.monotonically_increasing_id())
         headers = save(opening.groupBy(SOURCE_FILE).agg(F.min_by("raw_line", "_order").alias("_header"))).rows
         layouts = _layouts(headers, options["sep"])
@@ -59,45 +62,51 @@ def stored_fields(lines: DataFrame, path: str, options: Mapping[str, str]) -> Da
         layouts = _positions(lines, options["sep"])
     width = max(map(len, layouts.values()), default=1)
     reader = lines.sparkSession.read.schema(", ".join(f"_field_{place} string" for place in range(width)))
-    records = reader.options(**options).csv(path).withColumn(SOURCE_FILE, file_path())
-    return _by_name(lookup(records, headers, [SOURCE_FILE]) if len(layouts) > 1 else records, layouts, "_field_{}")
+    records = reader.options(**options).csv(paths).withColumn(SOURCE_FILE, file_path())
+    if len(layouts) > 1:
+        records = lookup(records, headers, [SOURCE_FILE])
+    return _by_name(records, layouts, "_field_{}", folder_columns(lines))
 
 
-def file_path() -> Column:
-    """The path of the file that a scanned row comes from, as a URI."""
-    return F.col("_metadata.file_path")
+def with_inferred_types(text: DataFrame, known: StructType, infer_once: bool = False) -> DataFrame:
+    """Give each text column the narrowest type that fits all its values, in one pass over them; void if it has none.
 
-
-def with_inferred_types(text: DataFrame, known: StructType) -> DataFrame:
-    """Give each text column the narrowest type that fits all its values, in one pass over them.
-
-    A column that is `known` from earlier loads as a number, time or flag stays one as long as at least half its
-    values fit. The others become null and are kept as text in `RESCUED`. If fewer fit, the column takes the type that
-    it now has, which the table will refuse.
+    A column that is `known` from earlier loads as text stays text. One known as a number, time or flag stays one as
+    long as at least half its values fit; the others become null and are kept as text in `RESCUED`. If fewer fit, the
+    column takes the type that it now has, which the table will refuse. With `infer_once`, known columns are not
+    examined: all values that do not fit are rescued.
     """
-    names = [name for name in text.columns if name != SOURCE_FILE]
-    if not names:
-        return text
-    values = text.select(F.posexplode(F.array(*map(quoted, names))).alias("place", "value")).dropna()
-    counts = values.groupBy("place", fitting_types(F.col("value")).alias("mask")).count()
-    masks = defaultdict(Counter)
-    for place, mask, count in counts.collect():  # At most one row per column and type.
-        if mask is not None:
-            masks[names[place]][mask] = count
-
-    stored = {field.name.lower(): field.dataType.simpleString() for field in known}
-    typed, rescued = {}, {}
-    for name in names:
-        widest = _WIDEST.get(stored.get(name.lower()), "string")
-        fitting = Counter({mask: count for mask, count in masks[name].items() if mask & BITS[widest]})
-        if not masks[name]:
-            typed[name] = F.lit(None).cast(stored.get(name.lower(), "string"))
-        elif masks[name].total() / 2 <= fitting.total() < masks[name].total():
-            typed[name] = read_as(column(name), _narrowest(fitting))
-            rescued[name] = F.when(~fits(column(name), widest), column(name)).alias(name)
+    types = {field.name.lower(): field.dataType.simpleString() for field in known}
+    stored = {name: types.get(name.lower()) for name, kind in text.dtypes if kind == "string" and name != SOURCE_FILE}
+    settled = {name: _SETTLED[kind] for name, kind in stored.items() if infer_once and kind in _SETTLED}
+    masks = _count_masks(text, [name for name, kind in stored.items() if kind != "string" and name not in settled])
+
+    typed = {}
+    for name, found in masks.items():
+        widest = BITS[_WIDEST.get(stored[name], "string")]
+        fitting = Counter({mask: count for mask, count in found.items() if mask & widest})
+        if not found:
+            typed[name] = F.lit(None).cast(stored[name] or "void")
+        elif found.total() / 2 <= fitting.total() < found.total():
+            settled[name] = _narrowest(fitting)
         else:
-            typed[name] = column(name).try_cast(SPARK_TYPES[_narrowest(masks[name])])
-    return text.withColumns({**typed, RESCUED: F.to_json(F.struct(*rescued.values()))} if rescued else typed)
+            typed[name] = column(name).try_cast(SPARK_TYPES[_narrowest(found)])
+    if settled:
+        typed |= {name: read_as(column(name), kind) for name, kind in settled.items()}
+        misfits = (F.when(~fits(column(name), kind), column(name)).alias(name) for name, kind in settled.items())
+        typed[RESCUED] = F.nullif(F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"}), F.lit("{}"))
+    return text.withColumns(typed)
+
+
+def _count_masks(text: DataFrame, names: list[str]) -> dict[str, Counter]:
+    """Per column, how many values have each mask of fitting types."""
+    masks = {name: Counter() for name in names}
+    if names:
+        values = text.select(F.posexplode(F.array(*map(quoted, names))).alias("place", "value")).where("value != ''")
+        counts = values.groupBy("place", fitting_types(F.col("value"))).count()
+        for place, mask, count in counts.collect():  # At most one row per column and type.
+            masks[names[place]][mask] = count
+    return masks
 
 
 def _narrowest(masks: Counter) -> str:
@@ -127,7 +136,10 @@ def _positions(lines: DataFrame, separator: str) -> dict[str, list[str]]:
     return {"": [f"_c{place}" for place in range(width or 0)]}
 
 
-def _by_name(records: DataFrame, layouts: Mapping[str, list[str]], field_at: str) -> DataFrame:
+def _by_name(
+    records: DataFrame, layouts: Mapping[str, list[str]], field_at: str, folders: Sequence[str] = ()
+) -> DataFrame:
+    """A column for each name of any layout. As in Spark, one that the `folders` give too takes their value."""
     spelling, places = {}, defaultdict(lambda: defaultdict(list))
     for header, names in layouts.items():
         for place, name in enumerate(names):
@@ -137,5 +149,6 @@ def _by_name(records: DataFrame, layouts: Mapping[str, list[str]], field_at: str
         value = F.expr(field_at.format(place))
         return value if len(headers) == len(layouts) else F.when(F.col("_header").isin(headers), value)
 
-    columns = (F.coalesce(*(field(*found) for found in at.items())).alias(name) for name, at in places.items())
-    return records.select(*columns, SOURCE_FILE)
+    own = {name: at for name, at in places.items() if name.lower() not in map(str.lower, folders)}
+    columns = (F.coalesce(*(field(*found) for found in at.items())).alias(name) for name, at in own.items())
+    return records.select(*columns, *map(quoted, folders), SOURCE_FILE)

@@ -5,13 +5,13 @@ This re-sends recorded data, for instance to fill the landing zone of a new envi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, TimestampNTZType
 
 from tierhouse.control.sources import Source
 from tierhouse.functions.columns import column
-from tierhouse.operators.layout import in_ranges, spread
+from tierhouse.operators.layout import for_folders, spread
 from tierhouse.sources.reader import TEXT_FORMATS
 from tierhouse.tables.versioned import VersionedTable
 
@@ -23,14 +23,14 @@ EXACT_CSV = {"multiLine": "true", "lineSep": "\n"}
 EXACT_CSV_WITH_EMPTY_TEXT = {**EXACT_CSV, "nullValue": "\x00null"}
 
 
-def deliver(rows: DataFrame, source: Source, named_by: str | None = None) -> None:
+def deliver(rows: DataFrame, source: Source, named_by: str | Column | None = None) -> None:
     """Add `rows` to the files at the source's path; with `named_by`, in a folder `delivery=<that column's value>`."""
     file_format = source.file_format.lower()
     if file_format == "delta":
         VersionedTable(rows.sparkSession, source.source_path).append(rows)
         return
-    if named_by:
-        rows = in_ranges(rows.withColumn(DELIVERY, column(named_by)), DELIVERY)
+    if named_by is not None:
+        rows = for_folders(rows.withColumn(DELIVERY, column(named_by)), DELIVERY)
     elif file_format in TEXT_FORMATS:
         rows = spread(rows)
     if file_format in TEXT_FORMATS:
@@ -42,4 +42,4 @@ def deliver(rows: DataFrame, source: Source, named_by: str | None = None) -> Non
         rows = rows.withColumns({name: F.to_json(column(name)) for name in nested})
         spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         options = {"sep": source.separator, "header": source.has_header, **spaces}
-    rows.write.save(source.source_path, file_format, "append", DELIVERY if named_by else None, **options)
+    rows.write.save(source.source_path, file_format, "append", None if named_by is None else DELIVERY, **options)

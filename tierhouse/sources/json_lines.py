@@ -18,9 +18,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from tierhouse.functions.columns import computed_once
+from tierhouse.functions.columns import computed_once, quoted
 from tierhouse.functions.jsontext import parse_object
-from tierhouse.sources.archive import SOURCE_FILE
+from tierhouse.sources.files import SOURCE_FILE, folder_columns
 
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -38,8 +38,10 @@ def parse_json_lines(lines: DataFrame, known: StructType) -> DataFrame:
     schema = StructType() if inferred in (NullType(), StructType()) else _storable(inferred, known)
 
     parsed = computed_once(lines, "_record", parse_object("raw_line", schema))
-    values = (F.col("_record")[name].alias(name) for name in schema.names if name not in (CORRUPT_RECORD, SOURCE_FILE))
-    return parsed.select(*values, F.when(F.isnull("_record"), F.col("raw_line")).alias(CORRUPT_RECORD), SOURCE_FILE)
+    carried = [*folder_columns(lines), SOURCE_FILE]
+    values = (F.col("_record")[name].alias(name) for name in schema.names if name not in (CORRUPT_RECORD, *carried))
+    corrupt = F.when(F.isnull("_record"), F.col("raw_line")).alias(CORRUPT_RECORD)
+    return parsed.select(*values, corrupt, *map(quoted, carried))
 
 
 def _storable(inferred: DataType, known: DataType | None) -> DataType:
@@ -49,8 +51,10 @@ def _storable(inferred: DataType, known: DataType | None) -> DataType:
         case StructType() if inferred.fields:
             types = {f.name.lower(): f.dataType for f in known} if isinstance(known, StructType) else {}
             return StructType([StructField(f.name, _storable(f.dataType, types.get(f.name.lower()))) for f in inferred])
-        case StructType() | NullType():
-            return known or StringType()
+        case StructType():
+            return known if isinstance(known, StructType) else StringType()
+        case NullType():
+            return known or inferred
         case ArrayType():
             return ArrayType(_storable(inferred.elementType, getattr(known, "elementType", None)))
         case DecimalType() if inferred.scale or inferred.precision <= 20:

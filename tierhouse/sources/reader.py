@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,12 @@ from pyspark.sql.types import StructType
 
 from tierhouse.control.sources import Source
 from tierhouse.errors import UnreadableSource
-from tierhouse.sources.archive import SOURCE_FILE, files_under, numbered_lines
-from tierhouse.sources.delimited import archived_fields, file_path, stored_fields, with_inferred_types
+from tierhouse.sources.archive import files_under, numbered_lines
+from tierhouse.sources.delimited import archived_fields, stored_fields, with_inferred_types
+from tierhouse.sources.files import SOURCE_FILE, as_pattern, file_path, folder_columns, stored_lines
 from tierhouse.sources.json_lines import CORRUPT_RECORD, parse_json_lines
+from tierhouse.sources.watermark import later_than
+from tierhouse.storage import storage_of
 from tierhouse.tables.versioned import VersionedTable
 
 ARCHIVE_SCHEME = "archive:"
@@ -32,7 +36,11 @@ class SourceReader:
 
     Text sources have their schema inferred on each load, unless `schemas` declares one for their id. That saves all
     passes but one and keeps types such as decimals; a CSV file whose header differs from it then fails the load.
-    `csv_options` are further options of Spark's CSV reader, such as multiLine.
+    With `infer_once`, CSV columns keep the type that their first load gave them, which saves the inference pass of
+    later loads. `csv_options` are further options of Spark's CSV reader, such as multiLine.
+
+    Folders named like `day=2025-01-31` give a column. If it is the watermark column, older folders are not opened.
+    `only_files`, values of `SOURCE_FILE`, narrows a folder down to those files.
     """
 
     spark: SparkSession
@@ -40,33 +48,58 @@ class SourceReader:
     schemas: Mapping[str, str] = field(default_factory=dict)
     csv_options: Mapping[str, str] = field(default_factory=dict)
     locate: Callable[[Source], str] | None = None
+    infer_once: bool = False
+    only_files: Sequence[str] = ()
 
     def located(self, source: Source) -> Source:
         return replace(source, source_path=self.locate(source)) if self.locate else source
 
-    def read(self, source: Source, known: StructType | None = None) -> DataFrame:
-        """`known` is the schema of the table being loaded, which guides inference."""
+    def read(self, source: Source, known: StructType | None = None, after: datetime | None = None) -> DataFrame:
+        """The source's records; with `after`, those whose watermark column is strictly later.
+
+        `known` is the schema of the table being loaded, which guides inference.
+        """
         source, file_format, known = self.located(source), source.file_format.lower(), known or StructType()
         if file_format not in FORMATS:
             raise UnreadableSource(f"Unknown file format '{source.file_format}'")
-        if source.source_path.startswith(ARCHIVE_SCHEME):
-            return self._archived(source, file_format, known)
-        if file_format == "delta":
-            return self._versioned(source)
         try:
-            return self._stored(source, file_format, known)
+            if source.source_path.startswith(ARCHIVE_SCHEME):
+                rows = self._archived(source, file_format, known)
+            elif file_format == "delta":
+                rows = self._versioned(source)
+            elif file_format in TEXT_FORMATS and not self.declared_schema(source):
+                rows = self._inferred(source, file_format, known, after)
+            else:
+                rows = self._typed(source, file_format)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise _no_files(source) from error
             raise
+        return later_than(rows, source, after) if after else rows
+
+    def declared_schema(self, source: Source) -> str | None:
+        """The source's schema, if it has one. That of a text source has a column for the lines that do not fit it."""
+        declared = self.schemas.get(source.source_id)
+        is_text = source.file_format.lower() in TEXT_FORMATS
+        return f"{declared}, {CORRUPT_RECORD} string" if declared and is_text else declared
 
     def options_of(self, source: Source) -> dict[str, str]:
-        """The options of Spark's reader for this source."""
-        file_format = source.file_format.lower()
-        options = {"recursiveFileLookup": "true"} if file_format in TEXT_FORMATS else {"mergeSchema": "true"}
-        if file_format == "csv":
-            options |= {"sep": source.separator, "header": str(source.has_header).lower(), **self.csv_options}
-        return options
+        """The options of Spark's reader for a source that is already `located`."""
+        if source.file_format.lower() != "csv":
+            return {**self._listing(source), "mergeSchema": "true"}
+        dialect = {"sep": source.separator, "header": str(source.has_header).lower()}
+        return {**self._listing(source), **dialect, **self.csv_options}
+
+    def _paths(self, source: Source) -> list[str]:
+        return list(map(as_pattern, self.only_files)) or [source.source_path]
+
+    def _listing(self, source: Source) -> dict[str, str]:
+        """Folders are read as partitions only if all are named like one, since Spark would skip any other file."""
+        storage, folder = storage_of(self.spark), source.source_path.rstrip("/")
+        partitions = storage.count_matching(f"{folder}/[^._]*=*")
+        if not partitions or partitions < storage.count_matching(f"{folder}/[^._]*"):
+            return {"recursiveFileLookup": "true"}
+        return {"basePath": folder} if self.only_files else {}
 
     def _archived(self, source: Source, file_format: str, known: StructType) -> DataFrame:
         if self.archive is None:
@@ -75,8 +108,9 @@ class SourceReader:
         if file_format not in TEXT_FORMATS or files.isEmpty():
             raise _no_files(source)
         if file_format == "csv":
-            return with_inferred_types(archived_fields(files, source.separator, source.has_header), known)
-        return parse_json_lines(numbered_lines(files).withColumnRenamed("file_path", SOURCE_FILE), known)
+            text = archived_fields(files, source.separator, source.has_header)
+            return with_inferred_types(text, known, self.infer_once)
+        return parse_json_lines(numbered_lines(files).select("raw_line", F.col("file_path").alias(SOURCE_FILE)), known)
 
     def _versioned(self, source: Source) -> DataFrame:
         table = VersionedTable(self.spark, source.source_path)
@@ -87,23 +121,22 @@ class SourceReader:
             return self.spark.read.format("delta").load(table.path).withColumn(SOURCE_FILE, file_path())
         raise _no_files(source)
 
-    def _stored(self, source: Source, file_format: str, known: StructType) -> DataFrame:
-        options, declared = self.options_of(source), self.schemas.get(source.source_id)
-        if declared or file_format not in TEXT_FORMATS:
-            if declared and file_format in TEXT_FORMATS:
-                declared += f", {CORRUPT_RECORD} string"
-            rows = self.spark.read.load(source.source_path, file_format, declared, enforceSchema="false", **options)
-            return _with_files(rows, source).withColumn(SOURCE_FILE, file_path())
-
-        lines = _with_files(self.spark.read.text(source.source_path, recursiveFileLookup=True), source).select(
-            file_path().alias(SOURCE_FILE),
-            F.col("_metadata.file_block_start").alias("_block_start"),
-            F.col("value").alias("raw_line"),
-        )
-        lines = lines.where("raw_line != ''")
-        if file_format == "csv":
-            return with_inferred_types(stored_fields(lines, source.source_path, options), known)
-        return parse_json_lines(lines, known)
+    def _typed(self, source: Source, file_format: str) -> DataFrame:
+        options = {**self.options_of(source), "enforceSchema": "false"}
+        rows = self.spark.read.load(self._paths(source), file_format, self.declared_schema(source), **options)
+        return _with_files(rows, source).withColumn(SOURCE_FILE, file_path())
+
+    def _inferred(self, source: Source, file_format: str, known: StructType, after: datetime | None) -> DataFrame:
+        lines = _with_files(stored_lines(self.spark, self._paths(source), self._listing(source)), source)
+        prunes = after and source.watermark_column.lower() in map(str.lower, folder_columns(lines))
+
+        def in_new_folders(rows: DataFrame) -> DataFrame:
+            return later_than(rows, source, after) if prunes else rows
+
+        if file_format == "json":
+            return parse_json_lines(in_new_folders(lines), known)
+        text = stored_fields(in_new_folders(lines), self._paths(source), self.options_of(source))
+        return with_inferred_types(in_new_folders(text), known, self.infer_once)
 
 
 def _with_files(rows: DataFrame, source: Source) -> DataFrame:

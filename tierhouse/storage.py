@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,32 +21,35 @@ class Storage:
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._on_disk_by_default = self._settings.get("fs.defaultFS").startswith("file:")
         self._own_folders: set[str] = set()
         self._publishing = threading.Lock()
 
     def exists(self, path: str) -> bool:
+        if file := self._on_disk(path):
+            return file.exists()
         system, location = self._locate(path)
         return system.exists(location)
 
-    def size_of(self, path: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or below `path`, and their bytes."""
         system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
+        summary = system.getContentSummary(location)
+        return summary.getFileCount(), summary.getLength()
+
+    def count_matching(self, pattern: str) -> int:
+        """The number of files and folders that a glob pattern matches."""
+        system, location = self._locate(pattern)
+        return len(system.globStatus(location) or ())
 
     def folders_in(self, folder: str) -> list[str]:
-        return sorted(name for name, status in self._list(folder) if status.isDirectory())
-
-    def files_below(self, folder: str) -> Iterator[tuple[str, int]]:
-        """The relative path and size of each file at any depth, less the hidden ones that Spark skips too."""
-        for name, status in self._list(folder):
-            if name[0] in "._":
-                continue
-            if status.isDirectory():
-                yield from ((f"{name}/{path}", size) for path, size in self.files_below(f"{folder}/{name}"))
-            else:
-                yield name, status.getLen()
+        system, location = self._locate(folder)
+        entries = system.listStatus(location) if system.exists(location) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self, path: str) -> str:
+        if file := self._on_disk(path):
+            return file.read_text("utf-8")
         system, location = self._locate(path)
         stream = system.open(location)
         try:
@@ -55,18 +59,9 @@ class Storage:
 
     def publish_text(self, folder: str, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all, and never replace an existing one."""
-        system, draft = self._locate(f"{folder}/.{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        final = self._path(f"{folder}/{name}")
-        with self._publishing:
-            published = not system.exists(final) and system.rename(draft, final)
-        if not published:
-            system.delete(draft, False)
-            raise ConcurrentWrite(f"{folder}/{name} was written by someone else")
+        draft, final = f"{folder}/.{uuid.uuid4().hex}", f"{folder}/{name}"
+        if not (self._linked(draft, final, text) or self._renamed(draft, final, text)):
+            raise ConcurrentWrite(f"{final} was written by someone else")
 
     def new_folder(self, parent: str, label: str) -> str:
         """A path under `parent` that nothing has used, so that no write ever has to overwrite."""
@@ -86,15 +81,41 @@ class Storage:
         system, location = self._locate(path)
         return system.delete(location, True)
 
+    def _linked(self, draft: str, final: str, text: str) -> bool:
+        """Try a hard link on a mounted disk: there a rename would overwrite, but a link fails if the name is taken."""
+        if not (file := self._on_disk(draft)):
+            return False
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text, "utf-8")
+        try:
+            self._on_disk(final).hardlink_to(file)
+        except OSError:
+            return False
+        finally:
+            file.unlink()
+        return True
+
+    def _renamed(self, draft: str, final: str, text: str) -> bool:
+        system, location = self._locate(draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        with self._publishing:
+            renamed = not self.exists(final) and system.rename(location, self._path(final))
+        if not renamed:
+            system.delete(location, False)
+        return renamed
+
+    def _on_disk(self, path: str) -> Path | None:
+        plain = re.sub(r"\Afile:(//)?", "", path)
+        return Path(plain) if plain.startswith("/") and (plain != path or self._on_disk_by_default) else None
+
     def _locate(self, path: str) -> tuple:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
-    def _list(self, folder: str) -> list[tuple]:
-        system, location = self._locate(folder)
-        statuses = system.listStatus(location) if system.exists(location) else []
-        return [(status.getPath().getName(), status) for status in statuses]
-
 
 @cache
 def storage_of(spark: SparkSession) -> Storage:

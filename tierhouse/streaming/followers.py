@@ -26,7 +26,11 @@ def append_all(table: VersionedTable) -> Follower:
 
 def append_new(table: VersionedTable, id_column: str) -> Follower:
     """Append each record once, however far apart its repeats arrive."""
-    return Follower(table, lambda rows, progress: table.append(missing_from(table, rows, id_column), properties=progress))
+
+    def append(rows: DataFrame, progress: Mapping) -> None:
+        table.append(missing_from(table, rows, id_column), properties=progress)
+
+    return Follower(table, append)
 
 
 def keep_newest(table: VersionedTable, keys: Sequence[str], sequence: str) -> Follower:

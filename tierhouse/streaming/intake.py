@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.sources.archive import SOURCE_FILE
-from tierhouse.sources.delimited import file_path
+from tierhouse.sources.files import SOURCE_FILE, file_path
 from tierhouse.storage import storage_of
 from tierhouse.tables.versioned import VersionedTable
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from pathlib import PurePosixPath
 from typing import Any, NamedTuple
@@ -20,25 +20,33 @@ class DataFile(NamedTuple):
 
     name: str
     size: int
+    row_count: int
 
 
 @dataclass(frozen=True)
 class Part:
-    """A folder that one job wrote, less the `dropped` files that later versions rewrote.
+    """A folder that one job wrote, less the `replaced` files that later versions wrote anew.
 
     It lies in the table's data folder or, in a shallow clone, in that of the table `borrowed_from`. `schema` is the
-    JSON of the schema that it was written in, and `size` the bytes of the files that are not dropped.
+    JSON of the schema that it was written in. The counts and the `size` in bytes leave out the replaced files.
     """
 
     folder: str
     schema: str
+    row_count: int
+    file_count: int
     size: int
-    dropped: tuple[str, ...] = ()
+    replaced: tuple[str, ...] = ()
     borrowed_from: str | None = None
 
     def without(self, files: list[DataFile]) -> Part:
-        size = self.size - sum(file.size for file in files)
-        return replace(self, size=size, dropped=(*self.dropped, *(file.name for file in files)))
+        return replace(
+            self,
+            row_count=self.row_count - sum(file.row_count for file in files),
+            file_count=self.file_count - len(files),
+            size=self.size - sum(file.size for file in files),
+            replaced=(*self.replaced, *(file.name for file in files)),
+        )
 
 
 @dataclass(frozen=True)
@@ -46,15 +54,18 @@ class Staged:
     """Rows that are written but not yet part of any version."""
 
     part: Part | None = None
-    row_count: int = 0
     measured: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def row_count(self) -> int:
+        return self.part.row_count if self.part else 0
+
 
 @dataclass(frozen=True)
 class Version:
     """`properties`, such as how far an input has been read, pass on to later versions; `details` do not.
 
-    `appended` says that the last of the `parts` came with this version and holds new rows, not rewritten ones.
+    `keeps_rows` says that all rows of the version before are still there. Any `rows_added` are then the last part.
     """
 
     version: int = -1
@@ -64,18 +75,23 @@ class Version:
     total_rows: int = 0
     schema: str = StructType().json()
     parts: tuple[Part, ...] = ()
-    appended: bool = False
+    keeps_rows: bool = False
     properties: Mapping[str, Any] = field(default_factory=dict)
     details: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Version:
         values = json.loads(text)
-        parts = tuple(Part(**{**part, "dropped": tuple(part["dropped"])}) for part in values["parts"])
+        parts = tuple(
+            Part(**{**part, "schema": part["schema"] or values["schema"], "replaced": tuple(part["replaced"])})
+            for part in values["parts"]
+        )
         return cls(**{**values, "committed_at": as_utc(values["committed_at"]), "parts": parts})
 
     def to_json(self) -> str:
-        return json.dumps(asdict(self), default=str)
+        """Most parts have the schema of their table, which is then not repeated."""
+        parts = [{**vars(part), "schema": None if part.schema == self.schema else part.schema} for part in self.parts]
+        return json.dumps({**vars(self), "parts": parts}, default=str)
 
     @property
     def columns(self) -> StructType:
@@ -85,6 +101,10 @@ class Version:
     def size(self) -> int:
         return sum(part.size for part in self.parts)
 
+    @property
+    def file_count(self) -> int:
+        return sum(part.file_count for part in self.parts)
+
     def without_rows(self) -> Version:
         """The base of a version that rewrites all rows."""
         return replace(self, total_rows=0, parts=())
@@ -93,14 +113,15 @@ class Version:
         """The base of a version that replaces rows and columns alike."""
         return replace(self.without_rows(), schema=Version.schema)
 
-    def without(self, files: Iterable[DataFile], row_count: int) -> Version:
-        """The base of a version that rewrites some files, which hold `row_count` rows."""
+    def without(self, files: Iterable[DataFile]) -> Version:
+        """The base of a version that rewrites some files."""
         below = defaultdict(list)
         for file in files:
             for folder in PurePosixPath(file.name).parents:
                 below[str(folder)].append(file)
-        parts = (part.without(below[part.folder]) for part in self.parts)
-        return replace(self, total_rows=self.total_rows - row_count, parts=tuple(part for part in parts if part.size))
+        thinned = (part.without(below[part.folder]) for part in self.parts)
+        parts = tuple(part for part in thinned if part.row_count)
+        return replace(self, total_rows=sum(part.row_count for part in parts), parts=parts)
 
 
 def parse_schema(text: str) -> StructType:

@@ -32,7 +32,8 @@ _DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
 def widen(stored: DataType, incoming: DataType, path: str = "") -> DataType:
     """Add new columns, also nested ones, and widen numbers and dates; text columns take any scalar.
 
-    Names match regardless of case, as they do in Spark. Any other difference is a `SchemaConflict`.
+    A column that has had no value yet is void, and takes the first type that arrives. Names match regardless of case,
+    as they do in Spark. Any other difference is a `SchemaConflict`.
     """
     match stored, incoming:
         case StructType(), StructType():
@@ -45,8 +46,8 @@ def widen(stored: DataType, incoming: DataType, path: str = "") -> DataType:
             return ArrayType(widen(stored.elementType, incoming.elementType, path))
         case MapType(), MapType() if stored.keyType == incoming.keyType:
             return MapType(stored.keyType, widen(stored.valueType, incoming.valueType, path))
-        case NullType(), NullType():
-            return StringType()
+        case NullType(), _ if incoming != stored:
+            return widen(incoming, incoming, path)
         case _ if stored == incoming or isinstance(incoming, NullType):
             return stored
         case IntegralType(), IntegralType():
@@ -67,7 +68,7 @@ def widen(stored: DataType, incoming: DataType, path: str = "") -> DataType:
 
 
 def storable(schema: StructType) -> StructType:
-    """`schema` as a table keeps it: every column may be null, and one that has no type yet is text."""
+    """`schema` as a table keeps it: every column and nested field may be null."""
     return widen(schema, schema)
 
 

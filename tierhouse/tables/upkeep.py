@@ -8,19 +8,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import aliased, column, quoted
-from tierhouse.operators.joins import union_all
 from tierhouse.operators.layout import zorder
-from tierhouse.operators.ordered import OrderedGroups, sum_before
-from tierhouse.session import in_parallel
 from tierhouse.tables.markers import Staged, Version
-from tierhouse.tables.versioned import VersionedTable, file_size
+from tierhouse.tables.rewrite import Rewrite
+from tierhouse.tables.versioned import FILE_SIZE, VersionedTable
 
 logger = logging.getLogger(__name__)
 
+OPTIMIZE = "optimize"
 RETAIN_HOURS = 168
 
 # By default, files grow with their table: a sixteenth of it, within these sizes. Small tables stay parallel to read.
@@ -42,24 +39,22 @@ def optimize(
     else:
         staged, base = _compact(table, head, file_bytes)
     details = {"rows_rewritten": staged.row_count, "zorder_by": ",".join(zorder_by or ())}
-    return table.publish(staged, "optimize", base, appends=False, rows_added=0, details=details)
+    return table.publish(staged, OPTIMIZE, base, rows_added=0, details=details)
 
 
 def _cluster(table: VersionedTable, head: Version, columns: Sequence[str], files: int) -> tuple[Staged, Version]:
     unknown = [name for name in columns if name not in head.columns.names]
     if unknown:
         raise ValueError(f"The table has no column {', '.join(unknown)}")
-    rows = table.read(head.version, _row=F.xxhash64(file_size(), "_metadata.row_index"))
+    rows = table.read(head.version, _row=F.xxhash64("_metadata.file_size", "_metadata.row_index"))
     return table.stage(zorder(rows, columns, files, head.total_rows, "_row").drop("_row"), head), head.without_rows()
 
 
 def _compact(table: VersionedTable, head: Version, file_bytes: int) -> tuple[Staged, Version]:
-    small = [file for file in table.files(head.parts) if file.size < file_bytes // 2]
-    if len(small) < 2:
+    small = Rewrite.of_files(table, head, table.read_located(head.version).where(F.col(FILE_SIZE) < file_bytes // 2))
+    if small.file_count < 2:
         return Staged(), head
-    rows = table.read(head.version, _size=file_size()).where(F.col("_size") < file_bytes // 2).drop("_size")
-    staged = table.stage(rows.coalesce(math.ceil(sum(file.size for file in small) / file_bytes)), head)
-    return staged, head.without(small, staged.row_count)
+    return table.stage(small.rows.coalesce(math.ceil(small.size / file_bytes)), head), small.rest
 
 
 @dataclass(frozen=True)
@@ -86,42 +81,26 @@ def vacuum(table: VersionedTable, retain_hours: float = RETAIN_HOURS, now: datet
     if not expired:
         return Vacuumed(expired, [], [])
 
-    def parts_of(numbers: range) -> set:
-        return {part for number in numbers for part in table.version(number).parts if not part.borrowed_from}
-
-    kept = parts_of(range(oldest_kept, readable.stop))
-    old = parts_of(expired) - kept
-    shared = {part.folder for part in kept} & {part.folder for part in old}
-    needed = {file.name for file in table.files(part for part in kept if part.folder in shared)}
-    files = {file.name for file in table.files(part for part in old if part.folder in shared)} - needed
-    released = sorted(map(table.data_path, files | {part.folder for part in old if part.folder not in shared}))
+    old, kept = _unread_files(table, expired), _unread_files(table, range(oldest_kept, readable.stop))
+    names = (kept[folder] - old[folder] if folder in kept else {folder} for folder in old)
+    released = sorted(map(table.data_path, set().union(*names)))
     table.expire_before(oldest_kept, released)
     return Vacuumed(expired, released, [path for path in released if table.storage.discard(path)])
 
 
-def retention_report(table: VersionedTable) -> DataFrame:
-    """Every version ever written: committed_at, superseded_at, row_count, and whether it has expired."""
-    history = table.history(limit=None)
-    successors = history.selectExpr("version - 1 AS version", "committed_at AS superseded_at")
-    return history.join(successors, "version", "left").select(
-        "version",
-        "committed_at",
-        "superseded_at",
-        F.col("total_rows").alias("row_count"),
-        (F.col("version") < table.readable_versions().start).alias("expired"),
-    )
+def _unread_files(table: VersionedTable, versions: range) -> dict[str, set[str]]:
+    """Each of the table's own folders that these versions read, with the files in it that none of them reads."""
+    unread = {}
+    for part in (part for number in versions for part in table.version(number).parts if not part.borrowed_from):
+        unread[part.folder] = unread.get(part.folder, set(part.replaced)).intersection(part.replaced)
+    return unread
 
 
-def measure_versions(table: VersionedTable, **measures: Column) -> DataFrame:
-    """Aggregates over the rows of each readable version, to find the one in which something went wrong."""
-    return union_all(
-        table.read(number).select(
-            F.lit(number).cast("bigint").alias("version"),
-            F.lit(table.version(number).operation).alias("operation"),
-            *aliased(measures),
-        )
-        for number in table.readable_versions()
-    )
+def maintain(table: VersionedTable, retain_hours: float = RETAIN_HOURS) -> Version:
+    """Routine upkeep: compact the table, then expire its old versions. Returns the compacted version."""
+    compacted = optimize(table)
+    vacuum(table, retain_hours)
+    return compacted
 
 
 def restore(table: VersionedTable, version: int | None = None, timestamp: datetime | str | None = None) -> Version:
@@ -140,7 +119,9 @@ def clone(source: VersionedTable, target: VersionedTable, shallow: bool = False)
     """
     if source.path == target.path:
         raise ValueError("A table cannot be cloned onto itself")
-    original, details = source.version(), {"source": source.path, "shallow": shallow}
+    # How far the source has read its inputs says nothing about the inputs of the clone.
+    original = replace(source.version(), properties={})
+    details = {"source": source.path, "source_version": original.version, "shallow": shallow}
     if shallow:
         parts = tuple(replace(part, borrowed_from=part.borrowed_from or source.path) for part in original.parts)
         return _succeed(target, target.head(), replace(original, parts=parts), Staged(), "clone", details)
@@ -153,40 +134,4 @@ def _succeed(
 ) -> Version:
     """Follow `head` with other contents."""
     base = replace(contents, version=head.version, committed_at=head.committed_at)
-    return table.publish(staged, operation, base, appends=False, details=details)
-
-
-def skipping_report(table: VersionedTable, columns: Sequence[str], version: int | None = None) -> DataFrame:
-    """Per column, what an equality filter on it must read, given each file's least and greatest value.
-
-    The mean is over all non-null rows, as if each were looked up once; `max_files_read` is the worst case.
-    `bytes_read_share` near 1 says that the layout is of no help to filters on the column.
-    """
-    chosen = table.version(version)
-    rows = table.read(chosen.version, _file=F.col("_metadata.file_path"), _bytes=file_size())
-
-    def measure(name: str) -> DataFrame:
-        # Along the sorted values, each file opens just before its least value and closes just after its greatest.
-        cells = rows.where(column(name).isNotNull()).groupBy("_file", "_bytes", column(name).alias("value")).count()
-        spans = cells.groupBy("_file", "_bytes").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        edges = spans.selectExpr(
-            "_file", "stack(2, low, 0, 1, _bytes, high, 2, -1, -_bytes) AS (value, turn, files, bytes)"
-        )
-        probes = cells.groupBy("value").agg(F.lit(1).alias("turn"), F.sum("count").alias("weight"))
-        swept = OrderedGroups.of(union_all([edges, probes]), [], ["value", "turn", "_file"])
-        swept = swept.scan(open_files=sum_before("files"), open_bytes=sum_before("bytes"))
-        return swept.rows.where("turn = 1").select(
-            F.lit(name).alias("column_name"),
-            F.expr("try_divide(sum(double(open_files) * weight), sum(weight)) AS mean_files_read"),
-            F.expr("max(open_files) AS max_files_read"),
-            F.expr("try_divide(sum(double(open_bytes) * weight), sum(weight)) AS mean_bytes_read"),
-        )
-
-    measured = union_all(in_parallel(table.spark, measure, columns))
-    return measured.select(
-        "column_name",
-        F.lit(len(table.files(chosen.parts))).cast("bigint").alias("file_count"),
-        F.lit(chosen.size).cast("bigint").alias("total_bytes"),
-        *map(quoted, measured.columns[1:]),
-        F.try_divide("mean_bytes_read", F.lit(chosen.size)).alias("bytes_read_share"),
-    )
+    return table.publish(staged, operation, base, keeps_rows=False, details=details)

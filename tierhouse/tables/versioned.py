@@ -24,7 +24,7 @@ from tierhouse.errors import UnknownVersion
 from tierhouse.functions.columns import aliased
 from tierhouse.functions.times import as_utc, utc_now
 from tierhouse.operators.joins import union_all
-from tierhouse.operators.layout import in_ranges
+from tierhouse.operators.layout import for_folders
 from tierhouse.scratch import write_measured
 from tierhouse.session import collect_bounded
 from tierhouse.storage import NumberedFiles, storage_of
@@ -35,17 +35,15 @@ HISTORY_SCHEMA = (
     "version bigint, committed_at timestamp_ntz, operation string, rows_added bigint, total_rows bigint,"
     " details map<string,string>"
 )
-_SPLIT = "tierhouse_split"
-
+FILE_NAME, FILE_SIZE = "_file_name", "_file_size"
 
-def file_name() -> Column:
-    """For `VersionedTable.read`: the name of the `DataFile` that holds each row. Filters on it skip whole files."""
-    return F.substring_index("_metadata.file_path", "/data/", -1)
+_NAME_OF_FILE = "substring_index(_metadata.file_path, '/data/', -1)"
+_SPLIT = "tierhouse_split"
 
 
-def file_size() -> Column:
-    """Like `file_name`, for the size of that file."""
-    return F.col("_metadata.file_size")
+def in_files(names: Iterable[str], name_of_file: str = FILE_NAME) -> Column:
+    """Whether a row of `read_located` lies in one of these files. Spark then opens no others."""
+    return F.expr(f"{name_of_file} IN ({', '.join(map(repr, ['', *names]))})")
 
 
 class VersionedTable:
@@ -104,32 +102,33 @@ class VersionedTable:
         chosen = self.version(version, timestamp)
         return self._scan(chosen.parts, chosen.columns, **extra)
 
+    def read_located(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, each with the `FILE_NAME` and `FILE_SIZE` of the data file that holds it."""
+        return self.read(version, **{FILE_NAME: F.expr(_NAME_OF_FILE), FILE_SIZE: F.col("_metadata.file_size")})
+
+    def only_grew(self, after: int, upto: int) -> bool:
+        """Whether `read_appended` gives all that happened in between: nothing was changed, removed or expired."""
+        readable, numbers = self.readable_versions(), range(after + 1, upto + 1)
+        return after <= upto and all(number in readable and self._marker(number).keeps_rows for number in numbers)
+
     def read_appended(self, after: int, upto: int) -> DataFrame:
         """The rows that appends added after one version and up to another; compactions add none."""
         markers = (self.version(number) for number in range(after + 1, upto + 1))
-        return self._scan([marker.parts[-1] for marker in markers if marker.appended], self.version(upto).columns)
+        parts = [marker.parts[-1] for marker in markers if marker.keeps_rows and marker.rows_added]
+        return self._scan(parts, self.version(upto).columns)
 
     def read_unshared(self, version: int, other: int) -> DataFrame:
         """The rows of the data files that `version` has and the version `other` lacks."""
         chosen = self.version(version)
-        dropped_there = {part.folder: set(part.dropped) for part in self.version(other).parts}
-        rows = self._scan([part for part in chosen.parts if part.folder not in dropped_there], chosen.columns)
-        lacking = {part: dropped_there.get(part.folder, set()) - set(part.dropped) for part in chosen.parts}
+        replaced_there = {part.folder: set(part.replaced) for part in self.version(other).parts}
+        rows = self._scan([part for part in chosen.parts if part.folder not in replaced_there], chosen.columns)
+        lacking = {part: replaced_there.get(part.folder, set()) - set(part.replaced) for part in chosen.parts}
         if names := sorted(set().union(*lacking.values())):
-            located = self._scan([part for part in chosen.parts if lacking[part]], chosen.columns, _file=file_name())
-            rows = rows.unionByName(located.where(F.col("_file").isin(names)).drop("_file"))
+            thinned = [part for part in chosen.parts if lacking[part]]
+            marked = self._scan(thinned, chosen.columns, _unshared=in_files(names, _NAME_OF_FILE))
+            rows = rows.unionByName(marked.where("_unshared").drop("_unshared"))
         return rows
 
-    def files(self, parts: Iterable[Part] | None = None) -> list[DataFile]:
-        """The data files of these parts, or of the current version. Only upkeep needs to list them."""
-        found = []
-        for part in self.head().parts if parts is None else parts:
-            dropped = set(part.dropped)
-            listed = self.storage.files_below(self.data_path(part.folder, part.borrowed_from))
-            files = (DataFile(f"{part.folder}/{path}", size) for path, size in listed)
-            found += sorted(file for file in files if file.name not in dropped)
-        return found
-
     def data_path(self, name: str, owner: str | None = None) -> str:
         """The path of a part's folder or of a data file, in this table or in the table at `owner`."""
         return f"{owner or self.path}/data/{name}"
@@ -147,7 +146,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, operation: str = "replace", properties: Mapping | None = None) -> Version:
         """Make `rows`, with their schema, the whole contents of a new version."""
         base = self.head().emptied()
-        return self.publish(self.stage(rows, base), operation, base, properties, appends=False)
+        return self.publish(self.stage(rows, base), operation, base, properties, keeps_rows=False)
 
     def stage(
         self,
@@ -164,11 +163,11 @@ class VersionedTable:
         """
         stored = StructType([field for field in rows.schema if field.name not in omit])
         widen((base or self.head()).columns, stored)
-        rows, folder, partition_by = _in_storable_types(rows), self._new_folder(), None
+        folder, partition_by = self._new_folder(), None
         if files_by is not None:
-            rows, partition_by = in_ranges(rows.withColumn(_SPLIT, _folder_key(files_by)), _SPLIT), _SPLIT
+            rows, partition_by = for_folders(rows.withColumn(_SPLIT, _folder_key(files_by)), _SPLIT), _SPLIT
         measured = write_measured(rows, folder, measures, omit, partition_by)
-        return Staged(self._part(folder, stored), measured["row_count"], measured)
+        return self._staged(folder, stored, measured)
 
     def stage_each(self, rows: DataFrame, period: Column, **measures: Column) -> list[Staged]:
         """Stage the rows of each `period` separately, oldest first, with one write for all of them.
@@ -179,9 +178,9 @@ class VersionedTable:
         periods = rows.groupBy(period.alias("period")).agg(F.count("*").alias("row_count"), *aliased(measures))
         found = collect_bounded(periods.withColumn(_SPLIT, _folder_key(F.col("period"))), "periods")
         folder = self._new_folder()
-        _in_storable_types(rows).withColumn(_SPLIT, _folder_key(period)).write.parquet(folder, partitionBy=_SPLIT)
+        rows.withColumn(_SPLIT, _folder_key(period)).write.parquet(folder, partitionBy=_SPLIT)
         return [
-            Staged(self._part(f"{folder}/{_SPLIT}={each[_SPLIT]}", rows.schema), each.row_count, each.asDict())
+            self._staged(f"{folder}/{_SPLIT}={each[_SPLIT]}", rows.schema, each.asDict())
             for each in sorted(found, key=lambda each: (each.period is not None, each.period))
         ]
 
@@ -192,14 +191,15 @@ class VersionedTable:
         base: Version | None = None,
         properties: Mapping | None = None,
         *,
-        appends: bool = True,
+        keeps_rows: bool = True,
         rows_added: int | None = None,
         details: Mapping | None = None,
         at: datetime | None = None,
     ) -> Version:
         """Make `base`, by default the current version, plus the staged rows the next version, in one step.
 
-        `appends` says that the staged rows are new ones, not rewritten ones. Commit times never go back.
+        `keeps_rows` says that no row of the version before is changed or removed, and `rows_added` how many of the
+        staged rows are new, if not all. Commit times never go back.
         """
         base = base or self.head()
         marker = Version(
@@ -210,7 +210,7 @@ class VersionedTable:
             total_rows=base.total_rows + staged.row_count,
             schema=widen(base.columns, parse_schema(staged.part.schema)).json() if staged.part else base.schema,
             parts=(*base.parts, staged.part) if staged.row_count else base.parts,
-            appended=appends and staged.row_count > 0,
+            keeps_rows=keeps_rows,
             properties={**base.properties, **(properties or {})},
             details=details or {},
         )
@@ -232,20 +232,21 @@ class VersionedTable:
     def _new_folder(self) -> str:
         return self.storage.new_folder(self.data_path(""), "rows")
 
-    def _part(self, folder: str, schema: StructType) -> Part:
-        return Part(folder.removeprefix(self.data_path("")), storable(schema).json(), self.storage.size_of(folder))
+    def _staged(self, folder: str, schema: StructType, measured: Mapping) -> Staged:
+        name = folder.removeprefix(self.data_path(""))
+        return Staged(Part(name, storable(schema).json(), measured["row_count"], *self.storage.usage(folder)), measured)
 
     def _scan(self, parts: Iterable[Part], schema: StructType, /, **extra: Column) -> DataFrame:
         """One scan for each schema that the parts were written in, converted to `schema`."""
         alike = defaultdict(list)
         for part in parts:
-            alike[part.schema, bool(part.dropped)].append(part)
+            alike[part.schema, bool(part.replaced)].append(part)
         scans = []
-        for (written, has_dropped), group in (alike or {(schema.json(), False): []}).items():
+        for (written, thinned), group in (alike or {(schema.json(), False): []}).items():
             folders = [self.data_path(part.folder, part.borrowed_from) for part in group]
             scan = self.spark.read.schema(parse_schema(written)).parquet(*folders, recursiveFileLookup=True)
-            if has_dropped:
-                scan = scan.where(~file_name().isin([name for part in group for name in part.dropped]))
+            if thinned:
+                scan = scan.where(~in_files((name for part in group for name in part.replaced), _NAME_OF_FILE))
             scan = scan.select("*", *aliased(extra)) if extra else scan
             if written != schema.json():
                 scan = in_types(scan, StructType([*schema, *(scan.schema[name] for name in extra)]))
@@ -253,10 +254,6 @@ class VersionedTable:
         return union_all(scans)
 
 
-def _in_storable_types(rows: DataFrame) -> DataFrame:
-    return in_types(rows, storable(rows.schema))
-
-
 def _folder_key(value: Column) -> Column:
     """A name for any value, null included, that needs no escaping in a path."""
     return F.xxhash64(value)

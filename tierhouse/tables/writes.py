@@ -7,7 +7,6 @@ So old keys settle in files that later batches leave alone, and a merge does not
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +16,17 @@ from tierhouse.errors import MergeConflict
 from tierhouse.functions.columns import all_of, column, none_null, quoted
 from tierhouse.operators.dedup import latest, once_each
 from tierhouse.operators.history import Dimension, build_history, open_versions, versions_opened_by
-from tierhouse.operators.joins import distinct_keys, in_range_of, union_all, with_key_in, with_key_not_in
-from tierhouse.operators.layout import in_ranges
+from tierhouse.operators.joins import distinct_keys, in_range_of, union_all, with_key_not_in
 from tierhouse.operators.merge import OUTCOME, check_merge, merge_rows
 from tierhouse.scratch import saved_for_now
-from tierhouse.tables.markers import DataFile, Staged, Version
+from tierhouse.tables.markers import Version
+from tierhouse.tables.rewrite import Rewrite, is_small, worth_searching
 from tierhouse.tables.schema import in_types, widen
-from tierhouse.tables.versioned import VersionedTable, file_name, file_size
+from tierhouse.tables.versioned import VersionedTable
 
 MERGED_IN = "_merged_in"
 MERGED_AS = "_merged_as"
 
-# Rewriting a whole table costs less than searching it if it is no larger than this, or than a few batches.
-SMALL_TABLE_SETTING = "spark.tierhouse.smallTableBytes"
-_DEFAULT_SMALL_TABLE_BYTES = 32 << 20
-FEW_BATCHES_SETTING = "spark.tierhouse.smallTableBatches"
-_DEFAULT_FEW_BATCHES = 4
-
 
 def merge_into(
     table: VersionedTable,
@@ -44,14 +37,14 @@ def merge_into(
     track: bool = False,
     properties: Mapping | None = None,
 ) -> Version:
-    """Upsert `batch` as `merge_rows` describes; no or empty `update_columns` means all columns.
+    """Upsert `batch` into an existing table, as `merge_rows` describes. No or empty `update_columns` means all.
 
     If several batch rows match one stored row, `MergeConflict` is raised and the table stays as it was. With
     `track`, changed rows record the version in `MERGED_IN` and updated or inserted in `MERGED_AS`.
     """
     check_merge(batch, keys, update_columns)
     with saved_for_now(_in_types_of(table, batch)) as saved:
-        rewrite = _Rewrite.for_batch(table, saved.rows, keys)
+        rewrite = Rewrite.for_batch(table, saved.rows, keys)
         merged = merge_rows(_in_types_of(table, rewrite.rows, batch), saved.rows, keys, update_columns)
         if track:
             merged = _with_merge_marks(merged, rewrite.rest.version + 1)
@@ -84,11 +77,11 @@ def fold_into(
     if not table.exists():
         return table.append(fold(batch), "merge", properties)
     batch = _in_types_of(table, batch)
-    if not _worth_searching(table, batch):
-        rewrite = _Rewrite.of_all(table, batch)
+    if not worth_searching(table, batch):
+        rewrite = Rewrite.of_all(table)
         return rewrite.store(fold(union_all([_in_types_of(table, rewrite.rows, batch), batch])), properties)
     with saved_for_now(fold(batch)) as folded:
-        rewrite = _Rewrite.of_files_with(table, folded.rows, keys, match_nulls=True)
+        rewrite = Rewrite.of_keys(table, folded.rows, keys, match_nulls=True)
         # No key has more than two rows by now, so the one shuffle by range can also serve the fold.
         both = union_all([_in_types_of(table, rewrite.rows, batch), folded.rows])
         return rewrite.store(fold(both.repartitionByRange(*map(quoted, keys))), properties)
@@ -121,18 +114,21 @@ def replace_keys(
     """Remove the stored rows whose key occurs in `scope` and add `rows`, in one version."""
     if not table.exists():
         return table.append(rows, "merge", properties)
-    rewrite = _Rewrite.for_batch(table, scope, keys)
+    rewrite = Rewrite.for_batch(table, scope, keys)
     return rewrite.store(rewrite.arranged(union_all([with_key_not_in(rewrite.rows, scope, keys), rows])), properties)
 
 
 def missing_from(table: VersionedTable, records: DataFrame, id_column: str) -> DataFrame:
-    """Each record whose id the table lacks, once. Of the table only ids are read, and only those in their range."""
-    records = _in_types_of(table, records)
-    if not table.head().total_rows:
-        return once_each(records, id_column)
-    stored = table.read() if _is_small(table) else in_range_of(table.read(), records, id_column)
-    missing = once_each(records, id_column).join(distinct_keys(stored, [id_column]), id_column, "left_anti")
-    return missing.select(*map(quoted, records.columns))
+    """Each record whose id the table lacks, once, and all that have no id.
+
+    Of the table only ids are read, and only those in the range of the records.
+    """
+    records, unidentified = _in_types_of(table, records), column(id_column).isNull()
+    missing = once_each(records.where(~unidentified), id_column)
+    if table.head().total_rows:
+        stored = table.read() if is_small(table) else in_range_of(table.read(), records, id_column)
+        missing = missing.join(distinct_keys(stored, [id_column]), id_column, "left_anti")
+    return records.where(unidentified).unionByName(missing)
 
 
 def merge_snapshot(
@@ -142,66 +138,10 @@ def merge_snapshot(
     if not table.exists():
         return table.append(build_history(snapshot, dimension).drop("version_no"), "merge", properties)
     with saved_for_now(versions_opened_by(snapshot, table.read(), dimension)) as opened:
-        rewrite = _Rewrite.for_batch(table, opened.rows, dimension.keys)
+        rewrite = Rewrite.for_batch(table, opened.rows, dimension.keys)
         return rewrite.store(rewrite.arranged(open_versions(rewrite.rows, opened.rows, dimension.keys)), properties)
 
 
-@dataclass(frozen=True)
-class _Rewrite:
-    """The stored `rows` that a change has to write again, and the `rest` of the table, which stays as it is."""
-
-    table: VersionedTable
-    rows: DataFrame
-    row_count: int
-    rest: Version
-    order: Sequence[str] = ()
-
-    @classmethod
-    def for_batch(cls, table: VersionedTable, batch: DataFrame, keys: Sequence[str]) -> _Rewrite:
-        return cls.of_files_with(table, batch, keys) if _worth_searching(table, batch) else cls.of_all(table, batch)
-
-    @classmethod
-    def of_all(cls, table: VersionedTable, batch: DataFrame) -> _Rewrite:
-        head = table.head()
-        rows = table.read(head.version) if head.version >= 0 else batch.limit(0)
-        return cls(table, rows, head.total_rows, head.without_rows())
-
-    @classmethod
-    def of_files_with(
-        cls, table: VersionedTable, batch: DataFrame, keys: Sequence[str], match_nulls: bool = False
-    ) -> _Rewrite:
-        """Find the files that hold a key of the batch, reading only key columns and only in the batch's range."""
-        head = table.head()
-        located = table.read(head.version, _file=file_name(), _size=file_size())
-        hits = with_key_in(in_range_of(located, batch, keys[0]), batch, keys, match_nulls)
-        touched = [DataFile(*file) for file in hits.select("_file", "_size").distinct().collect()]
-        rows = located.where(F.col("_file").isin([file.name for file in touched])).drop("_file", "_size")
-        row_count = rows.count()
-        return cls(table, rows, row_count, head.without(touched, row_count), keys)
-
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        return in_ranges(rows, *self.order) if self.order else rows
-
-    def store(self, rows: DataFrame, properties: Mapping | None) -> Version:
-        return self.publish(self.table.stage(rows, self.rest), properties)
-
-    def publish(self, staged: Staged, properties: Mapping | None, details: Mapping | None = None) -> Version:
-        added = max(staged.row_count - self.row_count, 0)
-        details = {"rows_rewritten": self.row_count, **(details or {})}
-        return self.table.publish(
-            staged, "merge", self.rest, properties, appends=False, rows_added=added, details=details
-        )
-
-
-def _is_small(table: VersionedTable) -> bool:
-    return table.head().size <= int(table.spark.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
-
-
-def _worth_searching(table: VersionedTable, batch: DataFrame) -> bool:
-    few = int(table.spark.conf.get(FEW_BATCHES_SETTING, str(_DEFAULT_FEW_BATCHES)))
-    return not _is_small(table) and table.head().total_rows > few * batch.count()
-
-
 def _with_merge_marks(merged: DataFrame, version: int) -> DataFrame:
     marks = {MERGED_IN: F.lit(version).cast("bigint"), MERGED_AS: F.col(OUTCOME)}
     earlier = {name: F.col(name) for name in marks if name in merged.columns}
