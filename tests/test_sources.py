@@ -45,6 +45,12 @@ def test_csv_columns_get_the_narrowest_type_that_fits(read_files):
     assert [data_type for _, data_type in rows.dtypes] == types
 
 
+def test_times_and_nan_as_programs_write_them_keep_their_values(spark, read_files):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        rows = read_files("at,rate\n2025-01-02T10:00:00.000Z,NaN\n2025-01-02 10:00:00.5,1")
+        assert_rows(rows, [(MARK, float("nan")), (MARK.replace(microsecond=500_000), 1.0)])
+
+
 def test_fields_follow_the_header_of_their_own_file(read_files):
     rows = read_files("id,name\r\n1,a\r\n\r\n2,b\r", "\nname,note,id\nc,new,3", "id,name", "")
     assert_rows(rows.select("id", "name", "note"), [(1, "a", None), (2, "b", None), (3, "c", "new")])

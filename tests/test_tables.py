@@ -151,6 +151,20 @@ def test_compaction_takes_all_files_if_the_small_ones_are_too_many_to_name(spark
     assert values_of(table.read(), "id") == list(range(12))
 
 
+@pytest.mark.parametrize("layout", ["clustered", "merged by key"])
+def test_compaction_keeps_the_layout_of_a_table(spark, table, layout):
+    rows = spark.range(8000, numPartitions=16).selectExpr("xxhash64(id) AS id", "xxhash64(id, 1) AS other")
+    table.append(rows)
+    if layout == "clustered":
+        optimize(table, ["id", "other"], min_files=16)
+    else:
+        with settings(spark, {SMALL_TABLE_BYTES.key: 0}):
+            merge_into(table, rows.limit(1), ["id"])
+    assert optimize(table, file_bytes=table.version().size // 4 + 1).file_count == 4
+    assert skipping_report(table, ["id"]).first().mean_files_read < {"clustered": 3, "merged by key": 1.01}[layout]
+    assert_rows(table.read(), rows)
+
+
 def test_a_version_expires_once_it_was_superseded_longer_ago_than_the_retention(spark, table):
     for day in (0, 1, 5):
         on_day(table, day).replace(ids(spark, day))

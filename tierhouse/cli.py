@@ -11,6 +11,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.control import monitoring
@@ -261,7 +262,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     try:
         return int(args.run(Environment(spark, args.root, args.env), args) is False)
-    except (TierhouseError, ValueError) as error:
+    except (TierhouseError, AnalysisException, ValueError) as error:
         if isinstance(error, LoadStopped):
             _report(error.results)
         print(f"error: {error}", file=sys.stderr)

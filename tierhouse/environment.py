@@ -42,12 +42,16 @@ class Environment:
     def has_table(self, name: str) -> bool:
         return all(map(_NAME.fullmatch, name.split("."))) and self.table(name).exists()
 
-    def table_names(self) -> list[str]:
-        """Every `schema.name` that has been published here."""
-        storage, folder = storage_of(self.spark), f"{self.root.rstrip('/')}/{self.name}"
-        schemas = storage.folders_in(folder)
-        names = (f"{schema}.{name}" for schema in schemas for name in storage.folders_in(f"{folder}/{schema}"))
-        return [name for name in names if self.has_table(name)]
+    def table_names(self, within: str = "") -> list[str]:
+        """The names of all tables that have been published here, or of those `within` one schema."""
+        steps, found = within.split(".") if within else [], []
+        for folder in storage_of(self.spark).folders_in("/".join([self.root.rstrip("/"), self.name, *steps])):
+            name = ".".join([*steps, folder])
+            if self.has_table(name):
+                found.append(name)
+            elif len(steps) < 2 and _NAME.fullmatch(folder):
+                found += self.table_names(name)
+        return found
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any table; those of a bookkeeping table come with their latest changes."""

@@ -22,24 +22,28 @@ BITS = {name: 1 << place for place, name in enumerate(SPARK_TYPES)}
 _WHOLE = "[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = rf"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?"
+_PLAIN_TIME = f"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+_ISO_TIME = rf"{_DATE}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?Z?"
 
 
 def _mask(*names: str) -> int:
     return sum(BITS[name] for name in (*names, "string"))
 
 
-def fitting_types(text: Column) -> Column:
+def fitting_types(text: Column, plain_only: bool = False) -> Column:
     """The mask of the types that can hold `text`; null for null or empty text, which fits any.
 
+    Unless `plain_only`, what programs write counts too: NaN as a double, and UTC times in ISO form or with fractions.
     This runs on every cell of a load, so the first character and the length rule out what they can before any
     pattern or cast is tried.
     """
     length = F.octet_length(text)
     word = F.when(length.isin(4, 5) & matches(text, "(?i)true|false"), _mask("boolean"))
-    time = F.when(
-        length == 10, F.when(matches(text, _DATE) & text.try_cast("date").isNotNull(), _mask("date", "timestamp"))
-    ).when(matches(text, _TIME) & text.try_cast("timestamp_ntz").isNotNull(), _mask("timestamp"))
+    if not plain_only:
+        word = word.when(text == "NaN", _mask("double"))
+    is_date = matches(text, _DATE) & text.try_cast("date").isNotNull()
+    is_time = matches(text, _PLAIN_TIME if plain_only else _ISO_TIME) & text.try_cast("timestamp_ntz").isNotNull()
+    time = F.when(length == 10, F.when(is_date, _mask("date", "timestamp"))).when(is_time, _mask("timestamp"))
     whole = (
         F.when((length < 10) | text.try_cast("bigint").between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
         .when((length < 19) | text.try_cast("bigint").isNotNull(), _mask("bigint", "double"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import quoted
 from tierhouse.operators.ranges import CutPoints
 from tierhouse.session import in_parallel, shuffle_partitions
-from tierhouse.storage import storage_of
+from tierhouse.storage import input_file_count, storage_of
 
 _EXTRA_BITS = 2
 _MOST_BITS = 14
@@ -64,11 +64,11 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming or len(files := rows.inputFiles()) >= cores:
+    if rows.isStreaming or (files := input_file_count(rows)) >= cores:
         return rows
-    size = sum(storage_of(spark).usage(unquote(file))[1] for file in files)
+    size = sum(storage_of(spark).usage(unquote(file))[1] for file in rows.inputFiles())
     shares = min(size // _SMALLEST_SHARE, cores)
-    return rows.repartition(shares) if len(files) < shares and size < cores * _SMALLEST_SPLIT else rows
+    return rows.repartition(shares) if files < shares and size < cores * _SMALLEST_SPLIT else rows
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

@@ -12,16 +12,17 @@ from tierhouse.control.sources import Source
 from tierhouse.errors import LoadStopped
 from tierhouse.finance.sources import register_standard_sources
 from tierhouse.functions.money import total
-from tierhouse.functions.times import month_start
+from tierhouse.functions.times import as_instant, month_start
 from tierhouse.layers.bronze import STAMPS, BronzeLoader
 from tierhouse.layers.silver import validate_source
 from tierhouse.operators.joins import lookup, union_all
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import APRIL, DATA_FEEDS, DECEMBER, JULY, NEW_YEAR, OCTOBER, read_feed, split_at
-from tierhouse.plans.replay import by_period, declared_reader, landing_folder, new_environment, register_feed
+from tierhouse.plans.replay import declared_reader, landing_folder, new_environment, register_feed
 from tierhouse.session import in_parallel, small_frame
 from tierhouse.sources.delivery import DELIVERY, EXACT_CSV, EXACT_CSV_WITH_EMPTY_TEXT, deliver
 from tierhouse.sources.reader import ARCHIVE_SCHEME, FORMATS, SourceReader
+from tierhouse.storage import storage_of
 from tierhouse.tables.upkeep import optimize
 from tierhouse.tables.versioned import VersionedTable
 
@@ -153,15 +154,12 @@ def full_vendor_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     env = new_environment(spark).set_up()
     register_feed(env, "vendor_master", "parquet")
     source, records = env.control.source("vendor_master"), read_feed(spark, data_dir, "vendor_master")
-    snapshots = {
-        replace(source, source_path=f"{source.source_path}/{number}"): rows
-        for number, rows in enumerate(by_period(records, F.col("landed_at")))
-    }
-    in_parallel(spark, lambda delivery: deliver(snapshots[delivery], delivery), snapshots)
+    deliver(records, source, named_by=F.unix_micros(as_instant("landed_at")))
+    snapshots = sorted(storage_of(spark).folders_in(source.source_path), key=lambda name: int(name.partition("=")[2]))
 
     loader, loads = BronzeLoader(env), []
-    for number, delivery in enumerate(snapshots, 1):
-        load = loader.write(replace(source, source_path=delivery.source_path))
+    for number, folder in enumerate(snapshots, 1):
+        load = loader.write(replace(source, source_path=f"{source.source_path}/{folder}"))
         loader.complete(load)
         source = replace(source, last_loaded_at=load.mark, updated_at=load.loaded_at)
         loads.append({"load_no": number, "_ingested_at": load.loaded_at})

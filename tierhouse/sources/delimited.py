@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import operator
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tierhouse.functions.columns import column, quoted
 from tierhouse.functions.delimited import field_count, first_line, split_fields
@@ -27,6 +27,8 @@ from tierhouse.sources.files import OPENS_FILE, SOURCE_FILE, file_path, folder_c
 RESCUED = "_rescued"
 
 _MOST_HEADERS = 1_000
+# Names that mean something else in the schema of a scan.
+_SPARK_COLUMNS = ("_metadata", "_corrupt_record")
 
 # For each stored type, the widest inferable type that the column can still grow to.
 _WIDEST = {
@@ -56,16 +58,22 @@ def stored_fields(lines: DataFrame, paths: list[str], options: Mapping[str, str]
     if options["header"] == "true":
         opening = lines.where(f"{OPENS_FILE} AND trim(raw_line) != ''")
         opening = opening.withColumn("_order", F.monotonically_increasing_id())
-        headers = save(opening.groupBy(SOURCE_FILE).agg(F.min_by("raw_line", "_order").alias("_header"))).rows
+        headers = opening.groupBy(SOURCE_FILE).agg(F.min_by("raw_line", "_order").alias("_header"))
         layouts = _layouts(headers, options["sep"])
     else:
         layouts = _positions(lines, options["sep"])
-    width = max(map(len, layouts.values()), default=1)
-    reader = lines.sparkSession.read.schema(", ".join(f"_field_{place} string" for place in range(width)))
-    records = reader.options(**options).csv(paths).withColumn(SOURCE_FILE, file_path())
+
+    def scan(names: Iterable[str]) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in names])
+        return lines.sparkSession.read.load(paths, "csv", schema, **options).withColumn(SOURCE_FILE, file_path())
+
+    widest, folders = max(layouts.values(), key=len, default=[]), folder_columns(lines)
+    if len(layouts) == 1 and widest and not {*map(str.lower, widest)} & {*map(str.lower, folders), *_SPARK_COLUMNS}:
+        return scan(widest)
+    records = scan(f"_field_{place}" for place in range(len(widest) or 1))
     if len(layouts) > 1:
-        records = lookup(records, headers, [SOURCE_FILE])
-    return _by_name(records, layouts, "_field_{}", folder_columns(lines))
+        records = lookup(records, save(headers).rows, [SOURCE_FILE])
+    return _by_name(records, layouts, "_field_{}", folders)
 
 
 def with_inferred_types(text: DataFrame, known: StructType, infer_once: bool = False) -> DataFrame:

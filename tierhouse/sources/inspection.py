@@ -96,7 +96,7 @@ def inferred_columns(files: DataFrame, sources: DataFrame) -> DataFrame:
     )
     name = F.expr("if(has_header, get(names, place), concat('_c', place)) AS column_name")
     seen = values.groupBy("source_id", "landed_at", "file_path", "place", name)
-    seen = seen.agg(F.bit_and(fitting_types(F.col("value"))).alias("mask"))
+    seen = seen.agg(F.bit_and(fitting_types(F.col("value"), plain_only=True)).alias("mask"))
     named = headed.select("source_id", "landed_at", "file_path", F.posexplode("names").alias("place", "column_name"))
     return (
         seen.unionByName(named, allowMissingColumns=True)

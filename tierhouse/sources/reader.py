@@ -18,7 +18,7 @@ from tierhouse.sources.delimited import archived_fields, stored_fields, with_inf
 from tierhouse.sources.files import SOURCE_FILE, as_pattern, file_path, folder_columns, stored_lines
 from tierhouse.sources.json_lines import CORRUPT_RECORD, parse_json_lines
 from tierhouse.sources.watermark import later_than
-from tierhouse.storage import storage_of
+from tierhouse.storage import input_file_count, storage_of
 from tierhouse.tables.versioned import VersionedTable
 
 ARCHIVE_SCHEME = "archive:"
@@ -140,7 +140,7 @@ class SourceReader:
 
 
 def _with_files(rows: DataFrame, source: Source) -> DataFrame:
-    if not rows.inputFiles():
+    if not input_file_count(rows):
         raise _no_files(source)
     return rows
 

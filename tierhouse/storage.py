@@ -122,6 +122,11 @@ def storage_of(spark: SparkSession) -> Storage:
     return Storage(spark)
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """Like `len(rows.inputFiles())`, without fetching each of perhaps millions of names from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 class NumberedFiles:
     """Immutable JSON files, numbered from 0 without gaps. They lie a hundred to a folder, to keep listings short."""
 

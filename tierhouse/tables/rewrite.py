@@ -12,7 +12,10 @@ from tierhouse.operators.layout import in_ranges
 from tierhouse.session import collect_if_few
 from tierhouse.settings import MAX_NAMED_FILES, SMALL_TABLE_BATCHES, SMALL_TABLE_BYTES
 from tierhouse.tables.markers import DataFile, Staged, Version
-from tierhouse.tables.versioned import FILE_NAME, FILE_SIZE, VersionedTable, in_files
+from tierhouse.tables.versioned import FILE_NAME, FILE_SIZE, LOCATION, VersionedTable, in_files
+
+# The table property that names the keys by whose ranges merges arrange its files.
+RANGED_BY = "ranged_by"
 
 
 def is_small(table: VersionedTable) -> bool:
@@ -26,21 +29,21 @@ def worth_searching(table: VersionedTable, batch: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """Of the version `head`, the `rows` that a change writes again, and the `rest`, which stays as it is.
+    """Of the version `head`, the `located` rows that a change writes again, and the `rest`, which stays as it is.
 
     With an `order`, the new files each hold a range of those columns.
     """
 
     table: VersionedTable
     head: Version
-    rows: DataFrame
+    located: DataFrame
     rest: Version
     order: Sequence[str] = ()
 
     @classmethod
     def of_all(cls, table: VersionedTable) -> Rewrite:
         head = table.version()
-        return cls(table, head, table.read(head.version), head.without_rows())
+        return cls(table, head, table.read_located(head.version), head.without_rows())
 
     @classmethod
     def of_files(cls, table: VersionedTable, head: Version, located: DataFrame) -> Rewrite:
@@ -48,7 +51,7 @@ class Rewrite:
         files = collect_if_few(located.groupBy(FILE_NAME, FILE_SIZE).count(), _names_left(table, head))
         if files is None:
             return cls.of_all(table)
-        return cls(table, head, located.drop(FILE_NAME, FILE_SIZE), head.without(map(DataFile._make, files)))
+        return cls(table, head, located, head.without(map(DataFile._make, files)))
 
     @classmethod
     def of_keys(
@@ -68,6 +71,10 @@ class Rewrite:
         """The cheaper of `of_keys` and `of_all`."""
         return cls.of_keys(table, batch, keys) if worth_searching(table, batch) else cls.of_all(table)
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.located.drop(*LOCATION)
+
     @property
     def row_count(self) -> int:
         return self.head.total_rows - self.rest.total_rows
@@ -90,6 +97,8 @@ class Rewrite:
     def publish(self, staged: Staged, properties: Mapping | None, details: Mapping | None = None) -> Version:
         added = max(staged.row_count - self.row_count, 0)
         details = {"rows_rewritten": self.row_count, **(details or {})}
+        if self.order:
+            properties = {RANGED_BY: list(self.order), **(properties or {})}
         return self.table.publish(
             staged, "merge", self.rest, properties, keeps_rows=False, rows_added=added, details=details
         )

@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import quoted
 from tierhouse.operators.layout import zorder
 from tierhouse.tables.markers import Staged, Version
-from tierhouse.tables.rewrite import Rewrite
-from tierhouse.tables.versioned import FILE_SIZE, VersionedTable
+from tierhouse.tables.rewrite import RANGED_BY, Rewrite
+from tierhouse.tables.versioned import FILE_ROW, FILE_SIZE, LOCATION, VersionedTable
 
 logger = logging.getLogger(__name__)
 
 OPTIMIZE = "optimize"
 RETAIN_HOURS = 168
 
+_CLUSTERED_BY = "clustered_by"
+
 # By default, files grow with their table: a sixteenth of it, within these sizes. Small tables stay parallel to read.
 _SMALLEST_FILE, _LARGEST_FILE = 4 << 20, 128 << 20
 
@@ -29,32 +33,37 @@ def optimize(
 ) -> Version:
     """Publish the same rows in a better layout, as one version.
 
-    By default the files below half of `file_bytes` are joined, without a shuffle and without reading the others.
-    With `zorder_by`, all rows are clustered on those columns, into at least `min_files` files.
+    With `zorder_by`, all rows are clustered on those columns, into at least `min_files` files. Without it, the files
+    below half of `file_bytes` are joined and the others are not read. That takes no shuffle, unless the table has
+    been clustered or arranged by key before: the joined rows are then arranged in the same way.
     """
     head = table.version()
     file_bytes = file_bytes or min(max(head.size // 16, _SMALLEST_FILE), _LARGEST_FILE)
+    if unknown := [name for name in zorder_by or () if name not in head.columns.names]:
+        raise ValueError(f"The table has no column {', '.join(unknown)}")
     if zorder_by:
-        staged, base = _cluster(table, head, zorder_by, max(math.ceil(head.size / file_bytes), min_files))
+        chosen, layout = Rewrite.of_all(table), {_CLUSTERED_BY: list(zorder_by)}
     else:
-        staged, base = _compact(table, head, file_bytes)
-    details = {"rows_rewritten": staged.row_count, "zorder_by": ",".join(zorder_by or ())}
-    return table.publish(staged, OPTIMIZE, base, rows_added=0, details=details)
-
-
-def _cluster(table: VersionedTable, head: Version, columns: Sequence[str], files: int) -> tuple[Staged, Version]:
-    unknown = [name for name in columns if name not in head.columns.names]
-    if unknown:
-        raise ValueError(f"The table has no column {', '.join(unknown)}")
-    rows = table.read(head.version, _row=F.xxhash64("_metadata.file_size", "_metadata.row_index"))
-    return table.stage(zorder(rows, columns, files, head.total_rows, "_row").drop("_row"), head), head.without_rows()
-
-
-def _compact(table: VersionedTable, head: Version, file_bytes: int) -> tuple[Staged, Version]:
-    small = Rewrite.of_files(table, head, table.read_located(head.version).where(F.col(FILE_SIZE) < file_bytes // 2))
-    if small.file_count < 2:
-        return Staged(), head
-    return table.stage(small.rows.coalesce(math.ceil(small.size / file_bytes)), head), small.rest
+        small = table.read_located(head.version).where(F.col(FILE_SIZE) < file_bytes // 2)
+        chosen, layout = Rewrite.of_files(table, head, small), head.properties
+        if chosen.file_count < 2:
+            return table.publish(Staged(), OPTIMIZE, head, details={"rows_rewritten": 0})
+    staged = table.stage(_in_layout(chosen, layout, max(math.ceil(chosen.size / file_bytes), min_files)), head)
+    details = {"rows_rewritten": staged.row_count, "zorder_by": ",".join(layout.get(_CLUSTERED_BY, ()))}
+    return table.publish(staged, OPTIMIZE, chosen.rest, layout, rows_added=0, details=details)
+
+
+def _in_layout(chosen: Rewrite, layout: Mapping, files: int) -> DataFrame:
+    clustered_by, ranged_by = (
+        [name for name in layout.get(kind, ()) if name in chosen.head.columns.names]
+        for kind in (_CLUSTERED_BY, RANGED_BY)
+    )
+    rows = chosen.located.withColumn("_row", F.xxhash64(FILE_SIZE, FILE_ROW)).drop(*LOCATION)
+    if clustered_by:
+        return zorder(rows, clustered_by, files, chosen.row_count, "_row").drop("_row")
+    if ranged_by:
+        return rows.repartitionByRange(files, *map(quoted, ranged_by), "_row").drop("_row")
+    return chosen.rows.coalesce(files)
 
 
 @dataclass(frozen=True)

@@ -28,14 +28,14 @@ from tierhouse.operators.layout import for_folders
 from tierhouse.scratch import write_measured
 from tierhouse.session import collect_bounded
 from tierhouse.storage import NumberedFiles, storage_of
-from tierhouse.tables.markers import DataFile, Part, Staged, Version, parse_schema
+from tierhouse.tables.markers import Part, Staged, Version, parse_schema
 from tierhouse.tables.schema import in_types, storable, widen
 
 HISTORY_SCHEMA = (
     "version bigint, committed_at timestamp_ntz, operation string, rows_added bigint, total_rows bigint,"
     " details map<string,string>"
 )
-FILE_NAME, FILE_SIZE = "_file_name", "_file_size"
+FILE_NAME, FILE_SIZE, FILE_ROW = LOCATION = ("_file_name", "_file_size", "_file_row")
 
 _NAME_OF_FILE = "substring_index(_metadata.file_path, '/data/', -1)"
 _SPLIT = "tierhouse_split"
@@ -103,8 +103,9 @@ class VersionedTable:
         return self._scan(chosen.parts, chosen.columns, **extra)
 
     def read_located(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, each with the `FILE_NAME` and `FILE_SIZE` of the data file that holds it."""
-        return self.read(version, **{FILE_NAME: F.expr(_NAME_OF_FILE), FILE_SIZE: F.col("_metadata.file_size")})
+        """The rows of a version, each with its `LOCATION`: the name and size of its data file, and its place there."""
+        values = (_NAME_OF_FILE, "_metadata.file_size", "_metadata.row_index")
+        return self.read(version, **dict(zip(LOCATION, map(F.expr, values))))
 
     def only_grew(self, after: int, upto: int) -> bool:
         """Whether `read_appended` gives all that happened in between: nothing was changed, removed or expired."""
