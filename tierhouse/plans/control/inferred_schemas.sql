@@ -1,7 +1,7 @@
 WITH cells AS (
     SELECT source_id, file_path, landed_at, place, if(has_header, names[place], '_c' || (place - 1)) AS column_name,
            if(has_header AND is_first, NULL, nullif(fields[place], '')) AS v
-    FROM (SELECT *, generate_subscripts(fields, 1) AS place FROM csv_lines)
+    FROM (SELECT *, generate_subscripts(names, 1) AS place FROM csv_lines)
     WHERE NOT has_header OR list_position(names, names[place]) = place)
 SELECT source_id, column_name,
        CASE WHEN count(v) = 0 THEN 'string'

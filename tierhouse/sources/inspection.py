@@ -83,26 +83,26 @@ def malformed_lines(files: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def inferred_columns(files: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each column of each CSV source: the narrowest type that fits all its values, and where it first appeared."""
+    """Each column of each CSV source: the narrowest type that fits all its values, and where it first appeared.
+
+    A file has the columns of its first line, header or not. The surplus fields of longer lines are ignored.
+    """
     headed = _with_headers(files, sources.where("file_format = 'csv'"))
+    fields = split_fields(F.col("raw_line"), F.col("separator")).alias("value")
     records = numbered_lines(headed, F.col("has_header"))
-    values = records.select(
-        "source_id",
-        "landed_at",
-        "file_path",
-        "has_header",
-        "names",
-        F.posexplode(split_fields(F.col("raw_line"), F.col("separator"))).alias("place", "value"),
+    values = records.select("source_id", F.inline(F.arrays_zip(F.col("names").alias("column_name"), fields)))
+    seen = values.groupBy("source_id", "column_name").agg(
+        F.bit_and(fitting_types(F.col("value"), plain_only=True)).alias("mask")
     )
-    name = F.expr("if(has_header, get(names, place), concat('_c', place)) AS column_name")
-    seen = values.groupBy("source_id", "landed_at", "file_path", "place", name)
-    seen = seen.agg(F.bit_and(fitting_types(F.col("value"), plain_only=True)).alias("mask"))
     named = headed.select("source_id", "landed_at", "file_path", F.posexplode("names").alias("place", "column_name"))
     return (
         seen.unionByName(named, allowMissingColumns=True)
         .where("column_name IS NOT NULL")
         .groupBy("source_id", "column_name")
-        .agg(F.expr("bit_and(mask) AS mask"), F.expr("min(struct(landed_at, file_path, place)) AS debut"))
+        .agg(
+            F.expr("bit_and(mask) AS mask"),
+            F.expr("min(struct(landed_at, file_path, place)) FILTER (WHERE place IS NOT NULL) AS debut"),
+        )
         .select(
             "source_id",
             "column_name",
@@ -143,7 +143,10 @@ def _records() -> Column:
 
 
 def _with_headers(files: DataFrame, sources: DataFrame) -> DataFrame:
-    """Claimed files with the `names` in their header; a repeated name counts only at its first position."""
-    fields = F.when(F.col("has_header"), split_fields(first_line("file_text"), F.col("separator")))
-    once = "transform(names, (name, place) -> if(array_position(names, name) = place + 1, name, NULL))"
+    """Claimed files with the `names` of their columns; a repeated name counts only at its first position."""
+    fields = split_fields(first_line("file_text"), F.col("separator"))
+    once = """
+        transform(names, (name, place) ->
+            CASE WHEN NOT has_header THEN '_c' || place WHEN array_position(names, name) = place + 1 THEN name END)
+    """
     return claimed_files(files, sources).withColumn("names", fields).withColumn("names", F.expr(once))
