@@ -132,6 +132,15 @@ def test_cleaning_up_a_shallow_clone_spares_the_files_of_its_source(spark, env,
     assert values_of(table.read(), "id") == [1]
 
 
+def test_a_table_cloned_back_from_its_shallow_clone_keeps_its_own_files(spark, env, table):
+    table.append(ids(spark, 1))
+    copy = env.table("bronze.copy")
+    clone(table, copy, shallow=True)
+    clone(copy, table, shallow=True)
+    assert vacuum(table, retain_hours=0).released == []
+    assert values_of(table.read(), "id") == [1]
+
+
 def test_compaction_joins_small_files_and_leaves_large_ones(spark, table):
     table.append(spark.range(20_000, numPartitions=1))
     large = file_names(table)
@@ -203,6 +212,14 @@ def test_files_of_another_run_are_released_but_never_deleted(spark, table):
     assert cleaned.deleted == [] and Path(cleaned.released[0]).exists()
 
 
+def test_rows_that_were_never_published_are_released_after_the_retention(spark, table):
+    table.append(ids(spark, 1))
+    left_behind = table.data_path(table.stage(ids(spark, 2)).part.folder)
+    assert vacuum(table).released == []
+    assert vacuum(table, now=table.clock() + timedelta(8)).released == [left_behind]
+    assert values_of(table.read(), "id") == [1]
+
+
 def test_changed_rows_count_copies_and_skip_what_stayed(spark, table):
     table.append(ids(spark, 1, 2, 2, None))
     table.replace(ids(spark, 1, 3, None, None, None))

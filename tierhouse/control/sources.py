@@ -7,7 +7,7 @@ from dataclasses import dataclass, fields
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.control.journal import NOTE_NUMBER, JournaledTable
@@ -114,7 +114,8 @@ def apply_calls(registrations: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def _newest(condition: str, *order: str):
+def _newest(condition: str, *order: str) -> Column:
+    """An aggregate: of the control rows that meet `condition`, the greatest in `order`, as the struct newest."""
     others = [name for name in COLUMNS[1:] if name not in order]
     return F.expr(f"max(if({condition}, struct({', '.join([*order, *others])}), NULL)) AS newest")
 

@@ -15,6 +15,8 @@ from tierhouse.operators.joins import lookup
 from tierhouse.scratch import save
 from tierhouse.session import collect_bounded
 
+_LINE_FEATURES = ("description", "cost_center", "amount", "invoice_id")
+
 # The account model has one weight per account and hashed token, so these two bound its size whatever the ledger's.
 _TOKEN_SLOTS = 2048
 _MOST_ACCOUNTS = 20_000
@@ -27,8 +29,9 @@ _CUSTOMER_EVIDENCE = 4
 def suggest_accounts(lines: DataFrame, accounts: DataFrame, learn_from: Column) -> DataFrame:
     """Learn from the validly coded lines that meet `learn_from`, and suggest an account for each other line.
 
-    The model is naive Bayes over the words of the description, the cost center, the sign and size of the amount, and
-    whether an invoice is posted. It never sees a line's own code. needs_repair tells that the code is not valid.
+    The model is naive Bayes over the description's words and pairs of words, the cost center, the sign and size of
+    the amount, and whether an invoice is posted. It never sees a line's own code. needs_repair tells that the code is
+    not valid.
     """
     valid = accounts.select("account_code", F.lit(True).alias("valid"))
     described = lookup(lines, valid, ["account_code"]).select(
@@ -36,17 +39,17 @@ def suggest_accounts(lines: DataFrame, accounts: DataFrame, learn_from: Column)
         "account_code",
         F.isnull("valid").alias("needs_repair"),
         (F.isnotnull("valid") & learn_from).alias("trains"),
-        _line_tokens().alias("tokens"),
+        *_LINE_FEATURES,
     )
     hashing = HashingTF(numFeatures=_TOKEN_SLOTS, binary=True, inputCol="tokens", outputCol="features")
-    featured = hashing.transform(save(described).rows)
+    featured = hashing.transform(save(described).rows.withColumn("tokens", _line_tokens()))
     training, others = featured.where("trains"), featured.where("NOT trains")
 
     found = collect_bounded(training.select("account_code").distinct(), "accounts to learn", _MOST_ACCOUNTS)
     codes = sorted(code for (code,) in found)
     if len(codes) > 1:
         labelled = StringIndexerModel.from_labels(codes, "account_code", "label").transform(training)
-        model = NaiveBayes(smoothing=0.3, rawPredictionCol="", probabilityCol="").fit(labelled)
+        model = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="").fit(labelled)
         naming = IndexToString(inputCol="prediction", outputCol="suggested_code", labels=codes)
         suggested = naming.transform(model.transform(others))
     else:
@@ -56,12 +59,13 @@ def suggest_accounts(lines: DataFrame, accounts: DataFrame, learn_from: Column)
 
 def _line_tokens() -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?:^| )(?=(\S+ \S+))"), 1)
     facts = F.array(
         F.concat_ws("/", F.lit("center/"), tidy_code("cost_center")),
         F.concat_ws("/", F.lit("amount/"), F.col("amount") > 0, F.floor(F.log(F.abs("amount")))),
         F.concat_ws("/", F.lit("invoice/"), F.isnotnull("invoice_id"), F.col("amount") > 0),
     )
-    return F.concat(words, facts)
+    return F.concat(words, pairs, facts)
 
 
 def with_paid_late(invoices: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import chain
@@ -15,16 +15,16 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.control.runs import Run
 from tierhouse.control.sources import Source
 from tierhouse.environment import Environment
 from tierhouse.errors import LoadStopped
 from tierhouse.functions.columns import none_null
-from tierhouse.functions.times import as_utc, moment
+from tierhouse.functions.times import moment
+from tierhouse.layers.receipts import Receipt
 from tierhouse.session import collect_bounded, in_parallel, started
 from tierhouse.sources.reader import SourceReader
 from tierhouse.sources.watermark import event_time
-from tierhouse.tables.markers import Staged, Version
+from tierhouse.tables.markers import Staged
 from tierhouse.tables.writes import missing_from
 
 logger = logging.getLogger(__name__)
@@ -52,16 +52,6 @@ class LoadResult:
     error: Exception | None = None
 
 
-@dataclass(frozen=True)
-class WrittenLoad:
-    """A load whose rows are in bronze, but whose watermark and audit entry are still to be completed."""
-
-    run: Run
-    loaded_at: datetime
-    mark: datetime | None
-    row_count: int
-
-
 @dataclass(frozen=True)
 class _Batch:
     staged: Staged
@@ -126,17 +116,17 @@ class BronzeLoader:
     def load(self, source: Source, job_id: str | None = None) -> LoadResult:
         return self.complete(self.write(source, job_id))
 
-    def write(self, source: Source, job_id: str | None = None) -> WrittenLoad:
+    def write(self, source: Source, job_id: str | None = None) -> Receipt:
         """The first half of a load: start its run and publish its rows."""
         return self._publish(source, job_id, lambda: self._stage(source))
 
-    def complete(self, load: WrittenLoad) -> LoadResult:
+    def complete(self, load: Receipt) -> LoadResult:
         """The second half: advance the watermark and audit the success."""
         with self.env.audit.failing(load.run):
-            self.env.control.set_watermark(load.run.source_id, load.mark, load.loaded_at)
+            self.env.control.set_watermark(load.source_id, load.mark, load.loaded_at)
         self.env.audit.complete_run(load.run, load.row_count, started_at=load.loaded_at)
-        logger.info("Source %s loaded %d rows", load.run.source_id, load.row_count)
-        return LoadResult(load.run.source_id, "success", load.row_count)
+        logger.info("Source %s loaded %d rows", load.source_id, load.row_count)
+        return LoadResult(load.source_id, "success", load.row_count)
 
     def backfill(self, source_id: str, id_column: str) -> LoadResult:
         """Append, once each, the source's records whose id is missing from bronze. The watermark stays as it is."""
@@ -183,8 +173,8 @@ class BronzeLoader:
         """Read, stamp, filter and write a source's rows, counting them and finding the next mark in the same pass."""
         table = self.env.table(source.target_table)
         head, loaded_at = table.head(), self.env.clock()
-        unfinished = _unfinished_load(head, source)
-        mark = _mark_of(unfinished) if unfinished else source.last_loaded_at
+        last = Receipt.last_of(source, head)
+        mark = last.mark if last and last.is_unfinished(source) else source.last_loaded_at
 
         rows = self.reader.read(source, head.columns, after=mark if source.is_incremental else None)
         from_data = source.is_incremental and self.watermark == "data"
@@ -192,44 +182,28 @@ class BronzeLoader:
         staged = table.stage(stamp(rows, source, loaded_at), head, measures)
         return _Batch(staged, loaded_at, (staged.measured["mark"] or mark) if from_data else loaded_at)
 
-    def _publish(self, source: Source, job_id: str | None, stage: Callable[[], _Batch]) -> WrittenLoad:
+    def _publish(self, source: Source, job_id: str | None, stage: Callable[[], _Batch]) -> Receipt:
         run = self.env.audit.start_run(source.source_id, "bronze", job_id)
         with self.env.audit.failing(run):
             table = self.env.table(source.target_table)
             head = table.head()
-            if unfinished := _unfinished_load(head, source):
-                self.env.audit.fail_run(Run(unfinished["run_id"], source.source_id, "bronze"), INTERRUPTED)
-            if job_id and (done := _last_load(head, source)).get("job_id") == job_id:
-                return WrittenLoad(run, as_utc(done["loaded_at"]), _mark_of(done), done["rows"])
+            last = Receipt.last_of(source, head)
+            if last and last.is_unfinished(source):
+                self.env.audit.fail_run(last.run, INTERRUPTED)
+            if last and job_id and last.job_id == job_id:
+                return replace(last, run_id=run.run_id)  # This job wrote the rows before it stopped.
 
             batch = stage()
-            receipt = {
-                "run_id": run.run_id,
-                "job_id": job_id,
-                "loaded_at": batch.loaded_at,
-                "mark": batch.mark,
-                "rows": batch.staged.row_count,
-                "control_row": _control_state(source),
-            }
-            version = table.publish(batch.staged, "append", head, {f"load:{source.source_id}": receipt})
+            receipt = Receipt(
+                source_id=source.source_id,
+                run_id=run.run_id,
+                job_id=job_id,
+                row_count=batch.staged.row_count,
+                loaded_at=batch.loaded_at,
+                mark=batch.mark,
+                found_mark=source.last_loaded_at,
+                found_updated_at=source.updated_at,
+            )
+            version = table.publish(batch.staged, "append", head, receipt.as_properties())
             self.env.schemas.record(source, version.version, head.columns, version.columns)
-            return WrittenLoad(run, batch.loaded_at, batch.mark, batch.staged.row_count)
-
-
-def _last_load(head: Version, source: Source) -> dict:
-    return head.properties.get(f"load:{source.source_id}", {})
-
-
-def _mark_of(receipt: dict) -> datetime | None:
-    return receipt["mark"] and as_utc(receipt["mark"])
-
-
-def _unfinished_load(head: Version, source: Source) -> dict | None:
-    """The source's last load, if the control row is still as that load found it and not as it should have left it."""
-    last = _last_load(head, source)
-    untouched = last.get("control_row") == _control_state(source)
-    return last if untouched and (str(last["mark"]), last["loaded_at"]) != tuple(_control_state(source)) else None
-
-
-def _control_state(source: Source) -> list[str]:
-    return [str(source.last_loaded_at), str(source.updated_at)]
+            return receipt

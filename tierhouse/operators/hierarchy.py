@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import column, quoted
@@ -69,5 +69,5 @@ def _close_cycles(start: DataFrame, state: DataFrame, measures: Sequence[str]) -
     return lookup(state, on_cycle, ["_node"], "left_anti").select(*map(quoted, on_cycle.columns)).union(on_cycle)
 
 
-def _sums(measures: Sequence[str]) -> list:
+def _sums(measures: Sequence[str]) -> list[Column]:
     return [F.sum(quoted(name)).alias(name) for name in measures]

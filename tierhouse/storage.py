@@ -6,6 +6,7 @@ import re
 import threading
 import uuid
 from bisect import bisect_left
+from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
 
@@ -37,6 +38,11 @@ class Storage:
         summary = system.getContentSummary(location)
         return summary.getFileCount(), summary.getLength()
 
+    def changed_at(self, path: str) -> datetime:
+        """When a file or folder was last modified, in UTC."""
+        system, location = self._locate(path)
+        return datetime(1970, 1, 1) + timedelta(milliseconds=system.getFileStatus(location).getModificationTime())
+
     def count_matching(self, pattern: str) -> int:
         """The number of files and folders that a glob pattern matches."""
         system, location = self._locate(pattern)

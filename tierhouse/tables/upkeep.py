@@ -68,7 +68,7 @@ def _in_layout(chosen: Rewrite, layout: Mapping, files: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vacuumed:
-    """The versions that a clean-up expired, the paths that only they needed, and which of those are gone."""
+    """The versions that a clean-up expired, the paths that are no longer needed, and which of those are gone."""
 
     expired: range
     released: list[str]
@@ -78,8 +78,9 @@ class Vacuumed:
 def vacuum(table: VersionedTable, retain_hours: float = RETAIN_HOURS, now: datetime | None = None) -> Vacuumed:
     """Expire the versions superseded more than `retain_hours` ago. The current version never expires.
 
-    The paths that only expired versions need are recorded under `<table>/expiries`. Those that this process wrote
-    itself are deleted; the others are left to the storage's own life-cycle job, which can work from that record.
+    The paths that no remaining version needs, also those that crashed jobs left, are recorded under
+    `<table>/expiries`. Those that this process wrote itself are deleted; the others are left to the storage's own
+    clean-up job, which can work from that record.
     """
     if retain_hours < 0:
         raise ValueError("The retention cannot be negative")
@@ -87,21 +88,28 @@ def vacuum(table: VersionedTable, retain_hours: float = RETAIN_HOURS, now: datet
     cutoff = (now or table.clock()) - timedelta(hours=retain_hours)
     oldest_kept = max(table.number_at(cutoff - timedelta.resolution), readable.start)
     expired = range(readable.start, oldest_kept)
-    if not expired:
-        return Vacuumed(expired, [], [])
 
     old, kept = _unread_files(table, expired), _unread_files(table, range(oldest_kept, readable.stop))
     names = (kept[folder] - old[folder] if folder in kept else {folder} for folder in old)
-    released = sorted(map(table.data_path, set().union(*names)))
-    table.expire_before(oldest_kept, released)
+    released = sorted(map(table.data_path, _stray_folders(table, {*old, *kept}, cutoff).union(*names)))
+    if expired or released:
+        table.expire_before(oldest_kept, released)
     return Vacuumed(expired, released, [path for path in released if table.storage.discard(path)])
 
 
+def _stray_folders(table: VersionedTable, known: set[str], before: datetime) -> set[str]:
+    """Data folders of no known version. Recent ones are left out, since a running job may yet publish them."""
+    others = set(table.storage.folders_in(table.data_path(""))) - {folder.partition("/")[0] for folder in known}
+    return {folder for folder in others if table.storage.changed_at(table.data_path(folder)) < before}
+
+
 def _unread_files(table: VersionedTable, versions: range) -> dict[str, set[str]]:
     """Each of the table's own folders that these versions read, with the files in it that none of them reads."""
     unread = {}
-    for part in (part for number in versions for part in table.version(number).parts if not part.borrowed_from):
-        unread[part.folder] = unread.get(part.folder, set(part.replaced)).intersection(part.replaced)
+    for number in versions:
+        for part in table.version(number).parts:
+            if part.borrowed_from in (None, table.path):
+                unread[part.folder] = unread.get(part.folder, set(part.replaced)).intersection(part.replaced)
     return unread
 
 
