@@ -52,15 +52,17 @@ def test_each_value_has_its_narrowest_type(spark):
     examples = {
         "int": ["2147483647", "-2147483648", "+0"],
         "bigint": ["2147483648", "-9223372036854775808"],
-        "double": ["9223372036854775808", "-.5", "1E-3", "NaN"],
+        "decimal": ["9223372036854775808"],
+        "double": ["-.5", "1E-3", "NaN"],
         "date": ["2024-02-29"],
         "timestamp": ["2025-01-01 23:59:59", "2025-01-01T23:59:59.500Z"],
         "boolean": ["False"],
-        "string": [None, "", " 1", "1d", "-", "2025-02-29", "2025-01-01 25:00:00", "truer"],
+        "string": [None, "", " 1", "1d", "-", "2025-02-29", "2025-01-01 25:00:00", "truer", "9" * 39],
     }
     expected = {value: name for name, values in examples.items() for value in values}
     assert_gives(spark, lambda value: narrowest_type(fitting_types(value)), expected)
     expected |= dict.fromkeys(["NaN", "2025-01-01T23:59:59.500Z"], "string")
+    expected |= dict.fromkeys(["9223372036854775808", "9" * 39], "double")
     assert_gives(spark, lambda value: narrowest_type(fitting_types(value, plain_only=True)), expected)
 
 

@@ -90,6 +90,8 @@ def test_no_rows_break_only_the_minimum(spark, lookups):
         '{"null_cols": "id"}',
         '{"null_cols": ["currency"]}',
         '{"null_cols": ["address.zip"]}',
+        '{"value_ranges": {"day": {"max": "soon"}}}',
+        '{"value_ranges": {"rate": {"max": "high"}}}',
         '{"referential": {"id": "nowhere.id"}}',
         '{"referential": {"id": "ref.countries.id"}}',
     ],

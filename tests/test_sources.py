@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -51,6 +52,23 @@ def test_times_and_nan_as_programs_write_them_keep_their_values(spark, read_file
         assert_rows(rows, [(MARK, float("nan")), (MARK.replace(microsecond=500_000), 1.0)])
 
 
+def test_long_numbers_keep_their_digits_and_a_tab_may_be_spelt_out(read_files):
+    assert_rows(read_files(f"card\tn\n{10**25 + 1}\t1", delimiter=r"\t"), [(10**25 + 1, 1)])
+
+
+def test_compressed_files_and_byte_order_marks_are_read(spark, landing):
+    landing.put("feed/a.csv", "\ufeffid,name", "1,a")
+    (landing.folder / "feed/b.csv.gz").write_bytes(gzip.compress(b"name,id\nb,2\n"))
+    assert_rows(SourceReader(spark).read(Source(**landing.config("feed"))).drop("_source_file"), [(1, "a"), (2, "b")])
+
+
+def test_a_table_that_has_provenance_can_itself_be_a_source(spark, landing, table):
+    table.append(frame(spark, "id int, _source_file string", [(1, "earlier")]))
+    table.append(frame(spark, "id bigint", [(2,)]))
+    rows = SourceReader(spark).read(Source(**landing.config("feed", "delta", source_path=table.path)))
+    assert_rows(rows.selectExpr("id", "endswith(_source_file, '.parquet')"), [(1, True), (2, True)])
+
+
 def test_fields_follow_the_header_of_their_own_file(read_files):
     rows = read_files("id,name\r\n1,a\r\n\r\n2,b\r", "\nname,note,id\nc,new,3", "id,name", "")
     assert_rows(rows.select("id", "name", "note"), [(1, "a", None), (2, "b", None), (3, "c", "new")])

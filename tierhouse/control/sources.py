@@ -40,7 +40,8 @@ class Source:
 
     @property
     def separator(self) -> str:
-        return self.delimiter or ","
+        """The delimiter itself. As for Spark's reader, a backslash and a t stand for a tab."""
+        return (self.delimiter or ",").replace(r"\t", "\t")
 
     @property
     def has_header(self) -> bool:

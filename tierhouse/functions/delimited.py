@@ -21,8 +21,9 @@ def first_line(text: str | Column) -> Column:
     return F.nullif(found, F.lit(""))
 
 
-def or_comma(delimiter: str | Column) -> Column:
-    return F.coalesce(F.nullif(column(delimiter), F.lit("")), F.lit(","))
+def separator_of(delimiter: str | Column) -> Column:
+    """What a control row's delimiter stands for: a comma if it is not given, and a tab for a backslash and a t."""
+    return F.coalesce(F.replace(F.nullif(column(delimiter), F.lit("")), F.lit(r"\t"), F.lit("\t")), F.lit(","))
 
 
 def field_count(line: Column, delimiter: Column) -> Column:

@@ -11,6 +11,7 @@ from tierhouse.functions.text import matches
 SPARK_TYPES = {
     "int": "int",
     "bigint": "bigint",
+    "decimal": "decimal(38,0)",
     "double": "double",
     "date": "date",
     "timestamp": "timestamp_ntz",
@@ -19,6 +20,8 @@ SPARK_TYPES = {
 }
 BITS = {name: 1 << place for place, name in enumerate(SPARK_TYPES)}
 
+_NUMBERS = ("int", "bigint", "decimal", "double")
+
 _WHOLE = "[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -33,7 +36,9 @@ def _mask(*names: str) -> int:
 def fitting_types(text: Column, plain_only: bool = False) -> Column:
     """The mask of the types that can hold `text`; null for null or empty text, which fits any.
 
-    Unless `plain_only`, what programs write counts too: NaN as a double, and UTC times in ISO form or with fractions.
+    Unless `plain_only`, NaN is a double, a time may have fractions and the ISO form in UTC, and a whole number beyond
+    64 bits is a decimal, so that it keeps its digits.
+
     This runs on every cell of a load, so the first character and the length rule out what they can before any
     pattern or cast is tried.
     """
@@ -45,9 +50,9 @@ def fitting_types(text: Column, plain_only: bool = False) -> Column:
     is_time = matches(text, _PLAIN_TIME if plain_only else _ISO_TIME) & text.try_cast("timestamp_ntz").isNotNull()
     time = F.when(length == 10, F.when(is_date, _mask("date", "timestamp"))).when(is_time, _mask("timestamp"))
     whole = (
-        F.when((length < 10) | text.try_cast("bigint").between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
-        .when((length < 19) | text.try_cast("bigint").isNotNull(), _mask("bigint", "double"))
-        .otherwise(_mask("double"))
+        F.when((length < 10) | text.try_cast("bigint").between(-(2**31), 2**31 - 1), _mask(*_NUMBERS))
+        .when((length < 19) | text.try_cast("bigint").isNotNull(), _mask(*_NUMBERS[1:]))
+        .otherwise(_mask("double") if plain_only else F.when(length <= 38, _mask(*_NUMBERS[2:])))
     )
     typed = (
         F.when(F.ascii(text) > ord("9"), word)

@@ -11,18 +11,30 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    NullType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tierhouse.errors import RuleError
 from tierhouse.functions.columns import column, quoted
 from tierhouse.functions.jsontext import STRICT, is_json_object
 from tierhouse.functions.text import matches
+from tierhouse.functions.times import as_instant, moment
 
 Bound = int | Decimal | str | None
 
@@ -149,12 +161,26 @@ def _literal(bound: Bound, data_type: DataType) -> Column:
     if bound is None:
         return F.lit(None)
     if isinstance(bound, str):
-        return F.lit(bound).cast("double" if isinstance(data_type, NumericType) else data_type)
+        return _text_literal(bound, data_type)
     digits = f"{Decimal(bound):f}"
     exact = isinstance(data_type, (IntegralType, DecimalType)) and len(digits) <= 20
     return F.expr(f"{digits}BD") if exact else F.lit(float(bound))
 
 
+def _text_literal(bound: str, data_type: DataType) -> Column:
+    """Read here and not by Spark, so that a faulty bound is refused before any rows are."""
+    with suppress(ValueError):
+        if isinstance(data_type, (StringType, NullType)):
+            return F.lit(bound)
+        if isinstance(data_type, NumericType):
+            return F.lit(float(bound))
+        if isinstance(data_type, (DateType, TimestampNTZType)):
+            return moment(bound)
+        if isinstance(data_type, TimestampType):
+            return as_instant(moment(bound))
+    raise RuleError(f"'{bound}' is no bound for a column of type {data_type.simpleString()}")
+
+
 _RULES_SCHEMA = """
     null_cols array<string>, min_rows double, value_ranges map<string,struct<min:double,max:double>>,
     referential map<string,string>

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.delimited import or_comma, split_lines
+from tierhouse.functions.delimited import separator_of, split_lines
 from tierhouse.operators.joins import prefix_join
 from tierhouse.operators.layout import spread
 
@@ -25,7 +25,7 @@ def claimed_files(files: DataFrame, sources: DataFrame) -> DataFrame:
         "source_path",
         "file_format",
         "load_type",
-        or_comma("delimiter").alias("separator"),
+        separator_of("delimiter").alias("separator"),
         F.expr("file_format = 'csv' AND coalesce(header, true) AS has_header"),
     )
     return prefix_join(files, "file_path", described, "source_path")

@@ -34,13 +34,14 @@ _SPARK_COLUMNS = ("_metadata", "_corrupt_record")
 _WIDEST = {
     "int": "double",
     "bigint": "double",
+    "decimal(38,0)": "double",
     "double": "double",
     "date": "timestamp",
     "timestamp_ntz": "timestamp",
     "boolean": "boolean",
 }
 # The type that it is read as when it is not inferred again. Whole numbers stay whole, with room to grow.
-_SETTLED = {**_WIDEST, "int": "bigint", "bigint": "bigint"}
+_SETTLED = {**_WIDEST, "int": "bigint", "bigint": "bigint", "decimal(38,0)": "decimal"}
 
 
 def archived_fields(files: DataFrame, separator: str, has_header: bool) -> DataFrame:

@@ -248,9 +248,10 @@ class VersionedTable:
             scan = self.spark.read.schema(parse_schema(written)).parquet(*folders, recursiveFileLookup=True)
             if thinned:
                 scan = scan.where(~in_files((name for part in group for name in part.replaced), _NAME_OF_FILE))
-            scan = scan.select("*", *aliased(extra)) if extra else scan
+            scan = scan.withColumns(extra) if extra else scan
             if written != schema.json():
-                scan = in_types(scan, StructType([*schema, *(scan.schema[name] for name in extra)]))
+                fields = {field.name: field for field in schema} | {name: scan.schema[name] for name in extra}
+                scan = in_types(scan, StructType(list(fields.values())))
             scans.append(scan)
         return union_all(scans)
 
