@@ -11,11 +11,16 @@ from tests.support import assert_rows, frame, settings
 from tierhouse import merge_into
 from tierhouse.errors import MergeConflict, UnknownVersion
 from tierhouse.operators.history import Dimension, build_history
-from tierhouse.settings import MAX_NAMED_FILES, SMALL_TABLE_BATCHES, SMALL_TABLE_BYTES
+from tierhouse.settings import MAX_NAMED_FILES, MIN_SLICE_ROWS, SMALL_TABLE_BATCHES, SMALL_TABLE_BYTES
 from tierhouse.tables.writes import add_to_totals, last_merge_outcomes, merge_snapshot, missing_from, upsert_newest
 
 FILE_BY_FILE = {SMALL_TABLE_BYTES.key: 0, SMALL_TABLE_BATCHES.key: 0}
-METHODS = {"whole table": {}, "by file": FILE_BY_FILE, "too many files": {**FILE_BY_FILE, MAX_NAMED_FILES.key: 0}}
+METHODS = {
+    "whole table": {},
+    "by file": FILE_BY_FILE,
+    "hot key": {**FILE_BY_FILE, MIN_SLICE_ROWS.key: 1},
+    "too many files": {**FILE_BY_FILE, MAX_NAMED_FILES.key: 0},
+}
 SCHEMA = "id int, name string, score int"
 
 
@@ -29,10 +34,10 @@ def each_method(request, spark):
 def test_merges_on_two_key_columns_equal_a_loop_over_the_rows(spark, table):
     chance, schema = random.Random(1), "id int, line string, value int"
     keys = [(number, line) for number in (None, *range(15)) for line in (None, "", "a")]
-    expected = [(*key, 0) for key in chance.choices(keys, k=40)]
+    expected = [(*key, 0) for key in chance.choices(keys, k=40)] + [(99, "hot", 0)] * 20
     table.append(frame(spark, schema, expected).repartition(4))
     for value in (None, 2):
-        batch = [(*key, value) for key in chance.sample(keys, 8)] + [(None, "a", value)]
+        batch = [(*key, value) for key in chance.sample(keys, 8)] + [(None, "a", value), (99, "hot", value)]
         offers = {row[:2]: row for row in batch if None not in row[:2]}
         matched = offers.keys() & {row[:2] for row in expected}
         expected = [offers.get(row[:2], row) for row in expected] + [row for row in batch if row[:2] not in matched]
@@ -40,6 +45,7 @@ def test_merges_on_two_key_columns_equal_a_loop_over_the_rows(spark, table):
     assert_rows(table.read(), expected)
 
 
+@pytest.mark.usefixtures("each_method")
 @pytest.mark.parametrize(("columns", "updated"), [(["score"], (1, "old", None)), ([], (1, "new", None))])
 def test_update_columns_limit_updates_but_not_inserts(spark, table, columns, updated):
     table.append(frame(spark, SCHEMA, [(1, "old", 1), (2, "old", 2)]))
@@ -48,6 +54,7 @@ def test_update_columns_limit_updates_but_not_inserts(spark, table, columns, upd
     assert (version.details["updated"], version.details["inserted"]) == (1, 1)
 
 
+@pytest.mark.usefixtures("each_method")
 def test_repeated_batch_keys_are_inserted_if_new_and_refused_if_stored(spark, table):
     table.append(frame(spark, SCHEMA, [(1, "a", 1)]))
     twice = frame(spark, SCHEMA, [(2, "b", 2)] * 2)
@@ -68,6 +75,7 @@ def test_a_merge_needs_a_table_and_keys_that_the_batch_has(spark, table):
             merge_into(table, batch, keys, columns)
 
 
+@pytest.mark.usefixtures("each_method")
 def test_a_batch_may_add_widen_and_leave_out_columns(spark, table):
     table.append(frame(spark, SCHEMA, [(1, "a", 1), (2, "b", 2)]))
     merge_into(table, frame(spark, "id bigint, score double, `x.y` int", [(1, 0.5, 7), (2**40, 1.5, 8)]), ["id"])

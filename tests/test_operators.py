@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, settings
 from tierhouse.layers.watermarks import DailySchedule, times_loaded
-from tierhouse.operators.aggregates import exact_percentiles, overlap_counts, subtotals
+from tierhouse.operators.aggregates import exact_percentiles, overlap_counts, subtotals, with_distinct_count
 from tierhouse.operators.components import linked_groups
 from tierhouse.operators.dedup import first_deliveries, newest_records
 from tierhouse.operators.hierarchy import subtree_totals
 from tierhouse.operators.history import Dimension, as_of_lookup, snapshot_changes
 from tierhouse.operators.joins import lookup, prefix_join
 from tierhouse.operators.ordered import OrderedGroups, first_after, last_before, sum_before, values_before
+from tierhouse.operators.skew import hot_keys
 from tierhouse.settings import MIN_SLICE_ROWS
 
 KEYS = ["hot"] * 6 + [None] * 3 + ["a", "b"]
@@ -62,6 +63,15 @@ def test_exact_percentiles(spark, chance):
     assert_rows(found, expected)
 
 
+def test_distinct_counts(spark, sliced, chance):
+    rows = [(chance.choice([*KEYS, str(number // 9)]), chance.randrange(5), number) for number in range(200)]
+    counted = frame(spark, "key string, file int, n int", rows)
+    assert (hot_keys(counted, ["key"]) is not None) == sliced
+    groups = {key: [row for row in rows if row[0] == key] for key, *_ in rows}
+    expected = [(key, sum(row[2] for row in group), len({row[1] for row in group})) for key, group in groups.items()]
+    assert_rows(with_distinct_count(counted, ["key"], "file", total=F.sum("n")), expected)
+
+
 @pytest.mark.usefixtures("sliced")
 def test_overlap_counts(spark, chance):
     times = [None, *range(12)]

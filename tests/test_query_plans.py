@@ -14,7 +14,7 @@ from tierhouse.control.sources import Source
 from tierhouse.operators.dedup import latest
 from tierhouse.operators.joins import lookup
 from tierhouse.operators.layout import in_ranges
-from tierhouse.operators.merge import merge_rows
+from tierhouse.operators.merge import merge_in_ranges, merge_rows
 from tierhouse.operators.ordered import OrderedGroups, sum_before
 from tierhouse.plans.quality.checks import validate_ledger
 from tierhouse.settings import MIN_SLICE_ROWS
@@ -69,6 +69,16 @@ def test_a_merge_splits_the_null_keys_of_both_sides(skewed):
     assert executed_plan(merge_rows(rows, rows.withColumn("id", -F.col("id")), ["key"])).count("skew=true") == 2
 
 
+def test_a_merge_in_ranges_shuffles_once_and_spreads_null_keys(skewed):
+    rows = skewed.withColumn("key", F.nullifzero("key"))
+    merged = merge_in_ranges(rows, rows.where("id % 100 < 2"), ["key"])
+    assert executed_plan(merged).count("Exchange") == 1 and largest_share(merged) < 0.3
+
+
+def test_a_merge_in_ranges_shares_a_hot_key_among_tasks(skewed):
+    assert largest_share(merge_in_ranges(skewed, skewed.where("id < 2"), ["key"])) < 0.3
+
+
 def test_an_ordered_window_shares_a_hot_key_among_tasks(skewed):
     ordered = OrderedGroups.of(skewed, ["key"], ["id"])
     assert largest_share(ordered.scan(before=sum_before("value")).rows.where("before IS NULL OR before != 1")) < 0.3

@@ -228,6 +228,22 @@ def test_changed_rows_count_copies_and_skip_what_stayed(spark, table):
     assert set(changed_rows(table, 1, 2).inputFiles()).isdisjoint(table.read(1).inputFiles())
 
 
+def test_clustering_into_more_files_than_tasks_still_narrows_both_columns(spark, table):
+    rows = spark.range(6400).selectExpr("id % 80 AS day", "string(id DIV 80) AS code")
+    table.append(rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert 64 <= optimize(table, ["day", "code"], min_files=64).file_count <= 68
+    assert max(values_of(skipping_report(table, ["day", "code"]), "mean_files_read")) < 20
+    assert_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize("numbers", [(), (None,), (1, 1)])
+def test_a_table_of_next_to_no_rows_can_be_clustered(spark, table, numbers):
+    table.append(ids(spark, *numbers))
+    optimize(table, ["id"])
+    assert values_of(table.read(), "id") == list(numbers)
+
+
 def test_clustering_refuses_an_unknown_column(spark, table):
     table.append(ids(spark, 1))
     with pytest.raises(ValueError, match="no column day"):

@@ -1,14 +1,15 @@
-"""Subtotals, exact quantiles and interval overlaps."""
+"""Subtotals, distinct counts, exact quantiles and interval overlaps."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import aliased, column, quoted
 from tierhouse.operators.ordered import OrderedGroups, sum_after, sum_before
+from tierhouse.operators.skew import hot_keys
 
 
 def subtotals(rows: DataFrame, grains: Mapping[str, Sequence[str]], **measures: Column) -> DataFrame:
@@ -33,6 +34,33 @@ def subtotals(rows: DataFrame, grains: Mapping[str, Sequence[str]], **measures:
     )
 
 
+def with_distinct_count(rows: DataFrame, keys: Sequence[str], counted: str, **measures: Column) -> DataFrame:
+    """Per key, the `measures` and the `distinct_count` of the non-null column `counted`.
+
+    Spark's own distinct count shuffles all rows twice. That spreads a hot key, and so hot keys get it. The others, of
+    which most have a row or two, get a window, which shuffles once and takes half the time.
+    """
+    hot, names = hot_keys(rows, keys), list(map(quoted, keys))
+    in_order = Window.partitionBy("_digest", *names).orderBy(quoted(counted))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    usual = (
+        (rows if hot is None else rows.where(~hot))
+        .withColumn("_digest", F.xxhash64(*names))  # Sorting is quickest if the first column tells keys apart.
+        .select(
+            *names,
+            *(measure.over(whole).alias(name) for name, measure in measures.items()),
+            F.dense_rank().over(in_order).cast("bigint").alias("distinct_count"),
+            (F.row_number().over(in_order) == F.count("*").over(whole)).alias("_last"),
+        )
+        .where("_last")
+        .drop("_last")
+    )
+    if hot is None:
+        return usual
+    distinct_count = F.countDistinct(quoted(counted)).alias("distinct_count")
+    return usual.unionByName(rows.where(hot).groupBy(*names).agg(*aliased(measures), distinct_count))
+
+
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """Per key, `value_count` and for each percent P the non-null value at position ceil(P * n / 100).
 

@@ -1,4 +1,4 @@
-"""Deduplication. In every operator here, the rows of a key collapse within each task before they are shuffled."""
+"""Deduplication. No operator here sends all the rows of a hot key to one task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import column, none_null, quoted
+from tierhouse.operators.aggregates import with_distinct_count
 
 
 def latest(rows: DataFrame, keys: Sequence[str | Column], *by: str | Column) -> DataFrame:
@@ -38,36 +39,28 @@ def newest_records(records: DataFrame, keys: Sequence[str], sequence: str) -> Da
 
 def newest_with_counts(records: DataFrame, keys: Sequence[str], sequence: str, landed_at: str) -> DataFrame:
     """`newest_records`, each with the record_count of its key and the first_landed_at of those records."""
-    return (
-        once_each(records, sequence)
-        .groupBy(*map(quoted, keys), _alone(keys, sequence))
-        .agg(
-            F.max_by(F.struct(*map(quoted, records.columns)), quoted(sequence)).alias("_newest"),
-            F.count("*").alias("record_count"),
-            F.min(quoted(landed_at)).alias("first_landed_at"),
-        )
-        .select("_newest.*", "record_count", "first_landed_at")
+    counted = with_distinct_count(
+        records.withColumn("_alone", _alone(keys, sequence)),
+        [*keys, "_alone"],
+        sequence,
+        _newest=F.max_by(F.struct(*map(quoted, records.columns)), quoted(sequence)),
+        first_landed_at=F.min(quoted(landed_at)),
     )
+    return counted.selectExpr("_newest.*", "distinct_count AS record_count", "first_landed_at")
 
 
 def first_deliveries(records: DataFrame, sequence: str, file: str, landed_at: str) -> DataFrame:
     """Of the rows that are equal in all but these three columns, the first, with copy_count and file_count."""
-    content = [quoted(name) for name in records.columns if name not in (sequence, file, landed_at)]
-
-    def of_first(*names: str) -> list[Column]:
-        return [F.min_by(quoted(name), quoted(sequence)).alias(name) for name in names]
-
-    return (
-        records.groupBy(*content, quoted(file))
-        .agg(*of_first(sequence, landed_at), F.count("*").alias("_copies"))
-        .groupBy(*content)
-        .agg(
-            *of_first(sequence, file, landed_at),
-            F.sum("_copies").alias("copy_count"),
-            F.count("*").alias("file_count"),
-        )
-        .select(*map(quoted, records.columns), "copy_count", "file_count")
+    delivery = (sequence, file, landed_at)
+    counted = with_distinct_count(
+        records,
+        [name for name in records.columns if name not in delivery],
+        file,
+        _first=F.min_by(F.struct(*map(quoted, delivery)), quoted(sequence)),
+        copy_count=F.count("*"),
     )
+    unpacked = counted.select("*", "_first.*")
+    return unpacked.selectExpr(*map(quoted, records.columns), "copy_count", "distinct_count AS file_count")
 
 
 def newest_load(rows: DataFrame, loaded_at: str = "_ingested_at") -> DataFrame:

@@ -8,53 +8,77 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from tierhouse.functions.columns import quoted
-from tierhouse.operators.ranges import CutPoints
+from tierhouse.operators.ranges import CutPoints, sample_for
+from tierhouse.scratch import saved_for_now
 from tierhouse.session import in_parallel, shuffle_partitions
 from tierhouse.storage import input_file_count, storage_of
 
 _EXTRA_BITS = 2
 _MOST_BITS = 14
+_PLAIN_TYPES = (NumericType, StringType, DateType, TimestampType, TimestampNTZType)
 
 # Compressed bytes that are worth a task of their own, and those from which Spark gives them one itself.
 _SMALLEST_SHARE, _SMALLEST_SPLIT = 256 << 10, 4 << 20
 
 
-def zorder(rows: DataFrame, columns: Sequence[str], partitions: int, row_count: int, row_id: str) -> DataFrame:
-    """Arrange rows along a Z-curve, so that each partition spans a narrow range of every one of `columns`.
+def zorder(
+    rows: DataFrame, columns: Sequence[str], pieces: int, partitions: int, row_count: int, row_id: str
+) -> DataFrame:
+    """Sort rows along a Z-curve, so that each of `pieces` stretches spans a narrow range of every one of `columns`.
 
     The curve interleaves the bits of each value's rank, not of the value, so it suits any ordered type and any
-    distribution. `row_id` names a well-spread number that differs between copies of a row. It breaks ties, so
-    that a hot value fills as many partitions as it needs instead of one.
+    distribution. `row_id` names a well-spread number that differs between copies of a row. It breaks ties, so that a
+    hot value fills as many of the `partitions` as it needs. One sample of these columns gives all cut points, so the
+    other columns are read only once.
     """
-    needed = -(-partitions.bit_length() // len(columns))
+    needed = -(-pieces.bit_length() // len(columns))
     bits = max(min(needed + _EXTRA_BITS, _MOST_BITS, 62 // len(columns)), 1)
-
-    positions = [F.struct(quoted(name), F.xxhash64(quoted(row_id), F.lit(name)).alias("_tie")) for name in columns]
-    cut = partial(CutPoints.of, rows, ranges=1 << bits, row_count=row_count)
-    cut_points = in_parallel(rows.sparkSession, cut, positions)
-    ranks = [f"_rank_{place}" for place in range(len(columns))]
-    for cuts, position, name in zip(cut_points, positions, ranks):
-        rows = cuts.number(rows, position, name)
+    positions = {
+        f"_rank_{place}": F.struct(quoted(name), F.xxhash64(quoted(row_id), F.lit(name)).alias("_tie"))
+        for place, name in enumerate(columns)
+    }
     curve = " + ".join(
-        f"shiftleft(bigint(getbit({name}, {bit})), {bit * len(ranks) + place})"
+        f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(columns) + place})"
         for bit in range(bits)
-        for place, name in enumerate(reversed(ranks))
+        for place, rank in enumerate(reversed(positions))
     )
-    placed = rows.withColumn("_curve", F.expr(curve)).drop(*ranks)
-    return placed.repartitionByRange(partitions, "_curve", quoted(row_id)).sortWithinPartitions("_curve").drop("_curve")
+    along = F.struct("_curve", quoted(row_id))
+
+    def with_curve(some: DataFrame) -> DataFrame:
+        for cuts, (rank, position) in zip(rank_cuts, positions.items()):
+            some = cuts.number(some, position, rank)
+        return some.withColumn("_curve", F.expr(curve)).drop(*positions)
+
+    narrow = rows.select(*map(quoted, [*columns, row_id]))
+    with saved_for_now(sample_for(narrow, max(1 << bits, partitions), row_count)) as sample:
+        cut = partial(CutPoints.of, sample.rows, ranges=1 << bits, row_count=sample.row_count)
+        rank_cuts = in_parallel(rows.sparkSession, cut, positions.values())
+        partition_cuts = CutPoints.of(with_curve(sample.rows), along, partitions, sample.row_count)
+    placed = partition_cuts.number(with_curve(rows), along, "_partition")
+    return placed.repartitionById(partitions, "_partition").sortWithinPartitions("_curve").drop("_curve", "_partition")
 
 
 def in_ranges(rows: DataFrame, *names: str) -> DataFrame:
-    """Arrange rows so that each partition holds a range of values. A hot value gets as many as it needs."""
-    return _with_origin(rows).repartitionByRange(*map(quoted, names), "_origin").drop("_origin")
+    """Arrange rows so that each partition holds a range of values. A hot value gets as many as it needs.
+
+    Its rows are told apart by their input partition and their contents, which a repeated task finds unchanged.
+    """
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES))
+    tied = rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), *map(quoted, plain)))
+    return tied.repartitionByRange(*map(quoted, names), "_tie").drop("_tie")
 
 
 def for_folders(rows: DataFrame, name: str) -> DataFrame:
-    """`in_ranges` for a write into one folder per value. Small partitions stay apart: each file takes time."""
+    """Arrange scanned rows for a write into one folder per value. Most values get one file, and a hot one several.
+
+    Small partitions are not joined, since each file takes its time however small it is.
+    """
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
     partitions = shuffle_partitions(rows.sparkSession)
-    return _with_origin(rows).repartitionByRange(partitions, quoted(name), "_origin").drop("_origin")
+    return with_origin.repartitionByRange(partitions, quoted(name), "_origin").drop("_origin")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -69,7 +93,3 @@ def spread(rows: DataFrame) -> DataFrame:
     size = sum(storage_of(spark).usage(unquote(file))[1] for file in rows.inputFiles())
     shares = min(size // _SMALLEST_SHARE, cores)
     return rows.repartition(shares) if files < shares and size < cores * _SMALLEST_SPLIT else rows
-
-
-def _with_origin(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_origin", F.spark_partition_id())

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import none_null, quoted
-from tierhouse.operators.joins import distinct_keys, lookup, with_key_not_in
+from tierhouse.operators.joins import distinct_keys, lookup, union_all, with_key_not_in
+from tierhouse.operators.layout import in_ranges
+from tierhouse.operators.skew import hot_keys
 
 OUTCOME = "_outcome"
 
@@ -34,8 +36,7 @@ def merge_rows(
     Unlike one full outer join, these joins let Spark broadcast a small batch, so that of the target only the keys
     are shuffled, and split the hot and null keys of a large one.
     """
-    check_merge(batch, keys, update_columns)
-    updated = [name for name in update_columns or batch.columns if name not in keys]
+    updated = _updated(batch, keys, update_columns)
     target = target.unionByName(batch.limit(0), allowMissingColumns=True)
 
     offers = batch.where(none_null(keys)).groupBy(*map(quoted, keys))
@@ -50,6 +51,39 @@ def merge_rows(
     return existing.select(*map(quoted, target.columns), OUTCOME).unionByName(inserted, allowMissingColumns=True)
 
 
+def merge_in_ranges(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of `merge_rows`, arranged so that each partition holds a range of keys.
+
+    The shuffle that arranges both sides also brings each key's rows together, so no join is needed. Only if a key
+    is hot do the joins run first, to split it.
+    """
+    updated = _updated(batch, keys, update_columns)
+    both = union_all([target.withColumn("_new", F.lit(False)), batch.withColumn("_new", F.lit(True))])
+    if hot_keys(both.where(none_null(keys)), keys) is not None:
+        return in_ranges(merge_rows(target, batch, keys, update_columns), *keys)
+
+    # Rows with a null key meet only those of their own side and input partition, so they neither match nor pile up.
+    apart = F.when(~none_null(keys), F.struct("_new", F.spark_partition_id()))
+    group = [*map(quoted, keys), "_apart"]
+    of_key = {
+        "_offers": F.count_if("_new"),
+        "_unmatched": F.bool_and("_new"),
+        "_offer": F.first(F.when(F.col("_new"), F.struct(*map(quoted, updated))), ignorenulls=True),
+    }
+    values = {name: F.expr(f"if(_new OR _offers = 0, {quoted(name)}, _offer.{quoted(name)})") for name in updated}
+    outcome = F.expr("if(_new, 'inserted', CASE _offers WHEN 0 THEN 'kept' WHEN 1 THEN 'updated' ELSE 'conflict' END)")
+    return (
+        both.withColumn("_apart", apart)
+        .repartitionByRange(*group)
+        .withColumns({name: value.over(Window.partitionBy(*group)) for name, value in of_key.items()})
+        .where("NOT _new OR _unmatched")
+        .withColumns({**values, OUTCOME: outcome})
+        .drop("_new", "_apart", *of_key)
+    )
+
+
 def merge_hazards(target: DataFrame, batch: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """The keys of `batch` that an upsert would stumble over, with their `effect`.
 
@@ -65,3 +99,8 @@ def merge_hazards(target: DataFrame, batch: DataFrame, keys: Sequence[str], sequ
     effect = F.when(~none_null(keys), "never_matches").when(F.col("_stored"), "merge_fails")
     judged = suspects.join(stored, list(keys), "left").withColumn("effect", effect.otherwise("inserts_duplicates"))
     return judged.drop("_stored")
+
+
+def _updated(batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str] | None) -> list[str]:
+    check_merge(batch, keys, update_columns)
+    return [name for name in update_columns or batch.columns if name not in keys]

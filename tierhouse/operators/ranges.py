@@ -15,6 +15,11 @@ _SAMPLES_PER_RANGE = 64
 _JSON_OPTIONS = {"timestampNTZFormat": MICROSECOND_FORMAT}
 
 
+def sample_for(rows: DataFrame, ranges: int, row_count: int) -> DataFrame:
+    """Enough of about `row_count` rows to cut them into `ranges`. Its size depends on the ranges alone."""
+    return rows.sample(min(ranges * _SAMPLES_PER_RANGE / max(row_count, 1), 1.0), seed=0)
+
+
 @dataclass(frozen=True)
 class CutPoints:
     """Ascending values, fixed as a literal so that every task and every retry cuts at the same places.
@@ -28,10 +33,9 @@ class CutPoints:
     @classmethod
     def of(cls, rows: DataFrame, value: Column, ranges: int, row_count: int) -> CutPoints:
         """Cut the struct `value` of about `row_count` rows into about `ranges` ranges."""
-        sample_size = min(ranges * _SAMPLES_PER_RANGE, max(row_count, 1))
-        sample = rows.select(value.alias("value")).sample(sample_size / max(row_count, 1), seed=0)
+        sample = sample_for(rows.select(value.alias("value")), ranges, row_count)
         ordered = sample.agg(F.sort_array(F.collect_list("value")).alias("sample"))
-        places = F.sequence(F.lit(1), F.lit(max(ranges - 1, 1)))
+        places = F.sequence(F.lit(1), F.lit(ranges))  # The last lies beyond the sample, and gives no cut.
         cuts = F.transform(places, lambda place: F.get("sample", (place / ranges * F.size("sample")).cast("int")))
         text = ordered.select(F.to_json(F.array_compact(cuts), _JSON_OPTIONS)).first()[0]
         return cls(text, ArrayType(sample.schema["value"].dataType))

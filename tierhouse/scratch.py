@@ -53,6 +53,7 @@ def write_measured(
     measures: Mapping[str, Column] | None = None,
     omit: Sequence[str] = (),
     partition_by: str | None = None,
+    rows_per_file: int | None = None,
 ) -> dict[str, Any]:
     """Write `rows` to a new Parquet folder, computing `row_count` and `measures` in the same pass.
 
@@ -62,6 +63,8 @@ def write_measured(
     observation = Observation()
     observed = rows.observe(observation, F.expr("count(1) AS row_count"), *aliased(measures or {}))
     writer = (observed.drop(*omit) if omit else observed).write
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder, partitionBy=partition_by)
     return observation.get
 

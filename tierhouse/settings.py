@@ -16,7 +16,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# An ordered window cuts a hot key into slices of no fewer rows than this.
+# No key with fewer rows than this counts as hot, and an ordered window cuts no slices of fewer.
 MIN_SLICE_ROWS = Setting("spark.tierhouse.minSliceRows", 20_000)
 
 # Rewriting a whole table costs less than searching it if it has at most these bytes, or the rows of so many batches.

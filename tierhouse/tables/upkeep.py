@@ -7,12 +7,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import quoted
 from tierhouse.operators.layout import zorder
+from tierhouse.session import shuffle_partitions
 from tierhouse.tables.markers import Staged, Version
 from tierhouse.tables.rewrite import RANGED_BY, Rewrite
 from tierhouse.tables.versioned import FILE_ROW, FILE_SIZE, LOCATION, VersionedTable
@@ -26,6 +27,8 @@ _CLUSTERED_BY = "clustered_by"
 
 # By default, files grow with their table: a sixteenth of it, within these sizes. Small tables stay parallel to read.
 _SMALLEST_FILE, _LARGEST_FILE = 4 << 20, 128 << 20
+# Clustering has at most this many tasks per shuffle partition of the session. Beyond that, each writes several files.
+_TASKS_PER_PARTITION = 4
 
 
 def optimize(
@@ -48,22 +51,25 @@ def optimize(
         chosen, layout = Rewrite.of_files(table, head, small), head.properties
         if chosen.file_count < 2:
             return table.publish(Staged(), OPTIMIZE, head, details={"rows_rewritten": 0})
-    staged = table.stage(_in_layout(chosen, layout, max(math.ceil(chosen.size / file_bytes), min_files)), head)
+    staged = _stage_in_layout(chosen, layout, max(math.ceil(chosen.size / file_bytes), min_files))
     details = {"rows_rewritten": staged.row_count, "zorder_by": ",".join(layout.get(_CLUSTERED_BY, ()))}
     return table.publish(staged, OPTIMIZE, chosen.rest, layout, rows_added=0, details=details)
 
 
-def _in_layout(chosen: Rewrite, layout: Mapping, files: int) -> DataFrame:
+def _stage_in_layout(chosen: Rewrite, layout: Mapping, files: int) -> Staged:
+    stage = partial(chosen.table.stage, base=chosen.head)
     clustered_by, ranged_by = (
         [name for name in layout.get(kind, ()) if name in chosen.head.columns.names]
         for kind in (_CLUSTERED_BY, RANGED_BY)
     )
     rows = chosen.located.withColumn("_row", F.xxhash64(FILE_SIZE, FILE_ROW)).drop(*LOCATION)
     if clustered_by:
-        return zorder(rows, clustered_by, files, chosen.row_count, "_row").drop("_row")
+        tasks = min(files, _TASKS_PER_PARTITION * shuffle_partitions(chosen.table.spark))
+        clustered = zorder(rows, clustered_by, files, tasks, chosen.row_count, "_row").drop("_row")
+        return stage(clustered, rows_per_file=math.ceil(chosen.row_count / files) if tasks < files else None)
     if ranged_by:
-        return rows.repartitionByRange(files, *map(quoted, ranged_by), "_row").drop("_row")
-    return chosen.rows.coalesce(files)
+        return stage(rows.repartitionByRange(files, *map(quoted, ranged_by), "_row").drop("_row"))
+    return stage(chosen.rows.coalesce(files))
 
 
 @dataclass(frozen=True)

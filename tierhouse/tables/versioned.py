@@ -156,18 +156,19 @@ class VersionedTable:
         measures: Mapping[str, Column] | None = None,
         omit: Sequence[str] = (),
         files_by: Column | None = None,
+        rows_per_file: int | None = None,
     ) -> Staged:
         """Write rows for a later `publish` on top of `base`, measuring them in the same pass.
 
         Types that do not fit the table are refused before anything is written. With `files_by`, rows that differ in
-        that value go to different files.
+        that value go to different files. No file gets more than `rows_per_file`.
         """
         stored = StructType([field for field in rows.schema if field.name not in omit])
         widen((base or self.head()).columns, stored)
         folder, partition_by = self._new_folder(), None
         if files_by is not None:
             rows, partition_by = for_folders(rows.withColumn(_SPLIT, _folder_key(files_by)), _SPLIT), _SPLIT
-        measured = write_measured(rows, folder, measures, omit, partition_by)
+        measured = write_measured(rows, folder, measures, omit, partition_by, rows_per_file)
         return self._staged(folder, stored, measured)
 
     def stage_each(self, rows: DataFrame, period: Column, **measures: Column) -> list[Staged]:

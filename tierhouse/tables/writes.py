@@ -17,7 +17,7 @@ from tierhouse.functions.columns import all_of, column, none_null, quoted
 from tierhouse.operators.dedup import latest, once_each
 from tierhouse.operators.history import Dimension, build_history, open_versions, versions_opened_by
 from tierhouse.operators.joins import distinct_keys, in_range_of, union_all, with_key_not_in
-from tierhouse.operators.merge import OUTCOME, check_merge, merge_rows
+from tierhouse.operators.merge import OUTCOME, check_merge, merge_in_ranges, merge_rows
 from tierhouse.scratch import saved_for_now
 from tierhouse.tables.markers import Version
 from tierhouse.tables.rewrite import Rewrite, is_small, worth_searching
@@ -45,11 +45,12 @@ def merge_into(
     check_merge(batch, keys, update_columns)
     with saved_for_now(_in_types_of(table, batch)) as saved:
         rewrite = Rewrite.for_batch(table, saved.rows, keys)
-        merged = merge_rows(_in_types_of(table, rewrite.rows, batch), saved.rows, keys, update_columns)
+        merge = merge_in_ranges if rewrite.order else merge_rows
+        merged = merge(_in_types_of(table, rewrite.rows, batch), saved.rows, keys, update_columns)
         if track:
             merged = _with_merge_marks(merged, rewrite.rest.version + 1)
         counts = {name: F.count_if(F.col(OUTCOME) == name) for name in ("updated", "inserted", "conflict")}
-        staged = table.stage(rewrite.arranged(merged), rewrite.rest, counts, omit=[OUTCOME])
+        staged = table.stage(merged, rewrite.rest, counts, omit=[OUTCOME])
     if staged.measured["conflict"]:
         table.abandon(staged)
         raise MergeConflict(f"{staged.measured['conflict']} rows of {table.path} are matched by several batch rows")
