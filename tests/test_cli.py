@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import shlex
 
 import pytest
 
-from tests.support import data_folder, values_of
+from tests.support import assert_matches_sql, data_folder, values_of
 from tierhouse import Environment
 from tierhouse.cli import main
+from tierhouse.plans.catalog import expected_sql
+from tierhouse.plans.feeds import DATA_FEEDS, read_feed
+from tierhouse.plans.gold.workflow import payables_workflow
+from tierhouse.sources.delivery import deliver
 
 
 @pytest.fixture
@@ -45,12 +50,40 @@ def test_a_source_goes_from_registration_to_a_gold_table(spark, tmp_path, landin
     assert "sales\t" not in run("load")
 
 
+def test_the_finance_workflow_runs_on_the_standard_sources(spark, tmp_path, landing, run):
+    run(f"setup --finance-landing {landing.folder}")
+    env, feeds = Environment(spark, str(tmp_path / "lake")), data_folder("sf0.001")
+    for source in env.control.active_sources():
+        deliver(read_feed(spark, feeds, source.source_id), source)
+    (tmp_path / "schemas.json").write_text(json.dumps(DATA_FEEDS))
+    run(f"workflow --schemas {tmp_path}/schemas.json --csv-option multiLine true --csv-option nullValue '<null>'")
+    assert_matches_sql(env.read("gold.monthly_payables"), expected_sql(payables_workflow), feeds)
+    assert "vendor_master\tpassed\tmin_row_count" in run("validate", status=1)
+    assert "version 1: optimize" in run("optimize silver.gl_transactions --zorder-by posting_date account_code")
+    run("vacuum silver.gl_transactions --retain-hours 0")
+    assert "not 0" in run("show silver.gl_transactions --version 0", status=1)
+
+
+def test_late_rows_come_in_by_backfill_by_a_rewound_mark_or_by_watching(landing, run):
+    landing.put("sales/1.csv", "id,day", "1,2025-01-01", "2,2025-02-01")
+    run("setup")
+    for name in ("dated", "watched"):
+        run(f"register {name} {landing.folder}/sales csv bronze.{name} incremental --watermark-column day")
+    run("mark dated 2025-01-15")
+    assert "success\t1" in run("load dated")
+    assert "success\t1" in run("backfill dated id")
+    run("mark dated")
+    assert "success\t2" in run("load dated")
+    assert "success\t2" in run("watch watched") and "success\t0" in run("watch watched")
+
+
 def test_failures_give_a_message_and_status_1(landing, run):
     assert "no table" in run("sources", status=1)
     run(f"setup --finance-landing {landing.folder}")
     assert "not in the control table" in run("load nothing", status=1)
     assert "gl_transactions\tnot_run" in run("load", status=1)
     assert run("load --keep-going", status=1).count("\tfailed\t") == 3
+    assert run("validate", status=1).count("FAILED\terror") == 3
 
 
 def test_a_ready_job_is_listed_and_runs(run):

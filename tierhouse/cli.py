@@ -15,11 +15,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.control import monitoring
-from tierhouse.control.sources import OPTIONAL_FIELDS, REQUIRED_FIELDS
+from tierhouse.control.sources import OPTIONAL_FIELDS, REQUIRED_FIELDS, Source
 from tierhouse.environment import Environment
 from tierhouse.errors import LoadStopped, TierhouseError
 from tierhouse.finance.sources import register_standard_sources
 from tierhouse.finance.workflow import PAYABLES_WORKFLOW
+from tierhouse.functions.times import as_utc
 from tierhouse.layers.bronze import BronzeLoader, LoadResult
 from tierhouse.layers.gold import publish
 from tierhouse.layers.silver import SilverTable, bronze_lookups, refine_new_rows, validate_source
@@ -61,11 +62,13 @@ def _command(*options: tuple) -> Callable[[Command], Command]:
     return listed
 
 
-_SOURCE, _TABLE = _option("source_id"), _option("table", help="such as bronze.ap_invoices")
+_SOURCE, _SOURCES = _option("source_id"), _option("source_ids", nargs="*")
+_TABLE = _option("table", help="such as bronze.ap_invoices")
 _RETENTION = _option("--retain-hours", type=float, default=upkeep.RETAIN_HOURS)
 _READING = (
     _option("--schemas", type=Path, metavar="FILE", help='JSON of declared schemas: {"source_id": "id bigint, ..."}'),
     _option("--infer-once", action="store_true", help="let CSV columns keep the type of their first load"),
+    _option("--csv-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for Spark's reader"),
     _option("--archive", help="Parquet table that holds the files of archive: paths"),
 )
 _LOADING = (
@@ -100,13 +103,19 @@ def deactivate(env: Environment, args: Arguments) -> None:
     env.control.deactivate(env.control.source(args.source_id).source_id)
 
 
+@_command(_SOURCE, _option("time", nargs="?", type=as_utc, help="without it, the next load takes all rows"))
+def mark(env: Environment, args: Arguments) -> None:
+    """Set or clear a source's watermark, for instance after its bronze table was restored."""
+    env.control.set_watermark(env.control.source(args.source_id).source_id, args.time)
+
+
 @_command()
 def sources(env: Environment, args: Arguments) -> None:
     """Show the control table."""
     _show(env.control.read().orderBy("source_id"), args)
 
 
-@_command(_option("source_ids", nargs="*"), _option("--keep-going", action="store_true"), *_LOADING)
+@_command(_SOURCES, _option("--keep-going", action="store_true"), *_LOADING)
 def load(env: Environment, args: Arguments) -> bool:
     """Load the named sources, or all active ones, into bronze."""
     loader = _loader(env, args)
@@ -127,13 +136,23 @@ def backfill(env: Environment, args: Arguments) -> bool:
     return _report([BronzeLoader(env, _reader(env, args)).backfill(args.source_id, args.id_column)])
 
 
-@_command(_SOURCE)
+@_command(_SOURCES)
 def validate(env: Environment, args: Arguments) -> bool:
-    """Check a source's bronze table against its registered rules."""
-    verdict = validate_source(env, env.control.source(args.source_id))
-    for check in verdict.checks:
-        print("passed" if check["passed"] else "FAILED", check["check_name"], check["detail"], sep="\t")
-    return verdict.passed
+    """Check the bronze tables of the named sources, or of all active ones, against their registered rules."""
+    chosen = list(map(env.control.source, args.source_ids)) or env.control.active_sources()
+
+    def results_of(source: Source) -> list[dict]:
+        try:
+            return validate_source(env, source).checks
+        except TierhouseError as error:
+            return [{"check_name": "error", "passed": False, "detail": error}]
+
+    results = in_parallel(env.spark, results_of, chosen)
+    for source, checks in zip(chosen, results):
+        for check in checks:
+            outcome = "passed" if check["passed"] else "FAILED"
+            print(source.source_id, outcome, check["check_name"], check["detail"], sep="\t")
+    return all(check["passed"] for checks in results for check in checks)
 
 
 @_command(_SOURCE, _option("keys", nargs="+"), _option("--sequence", default="record_id"))
@@ -278,7 +297,7 @@ def _loader(env: Environment, args: Arguments) -> BronzeLoader:
 def _reader(env: Environment, args: Arguments) -> SourceReader:
     archive = env.spark.read.parquet(args.archive) if args.archive else None
     schemas = json.loads(args.schemas.read_text("utf-8")) if args.schemas else {}
-    return SourceReader(env.spark, archive, schemas, infer_once=args.infer_once)
+    return SourceReader(env.spark, archive, schemas, dict(args.csv_option), infer_once=args.infer_once)
 
 
 def _report(results: Sequence[LoadResult]) -> bool:
