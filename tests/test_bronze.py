@@ -139,3 +139,11 @@ def test_json_values_that_were_null_or_empty_so_far_take_their_type_later(env, l
         landing.put("orders/all.json", line)
         BronzeLoader(env).run_source("orders")
     assert_rows(env.read("bronze.orders").select("to", "lines", "by"), [(None, [], (None,)), ((1,), [2], (3,))])
+
+
+def test_a_json_object_that_was_empty_so_far_may_get_keys(env, landing):
+    env.control.register(**landing.config("orders", "json"))
+    for line in ('{"to": {}}', '{"to": {"a": 1}}'):
+        landing.put("orders/all.json", line)
+        BronzeLoader(env).run_source("orders")
+    assert_rows(env.read("bronze.orders").selectExpr("to_json(`to`)"), [("{}",), ('{"a":1}',)])

@@ -17,7 +17,8 @@ from tierhouse.operators.layout import in_ranges
 from tierhouse.operators.merge import merge_in_ranges, merge_rows
 from tierhouse.operators.ordered import OrderedGroups, sum_before
 from tierhouse.plans.quality.checks import validate_ledger
-from tierhouse.settings import MIN_SLICE_ROWS
+from tierhouse.settings import MIN_SLICE_ROWS, SMALL_TABLE_BYTES
+from tierhouse.tables.writes import missing_from
 
 ROWS = 24_000
 # Spark's limits, scaled down so that these rows count as large.
@@ -55,6 +56,13 @@ def test_the_watermark_reaches_the_parquet_scan(spark, landing):
     assert "GreaterThan(invoice_date,2025-07-01)" in executed_plan(rows)
 
 
+def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_its_ids(spark, table):
+    table.append(spark.range(ROWS))
+    with settings(spark, {SMALL_TABLE_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": 2000}):
+        plan = executed_plan(missing_from(table, spark.range(5, 2 * ROWS, ROWS), "id"))
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan)
+
+
 def test_a_hot_key_collapses_before_the_shuffle_of_a_deduplication(skewed):
     below_shuffle = executed_plan(latest(skewed, ["key"], "id")).split("Exchange")[-1]
     assert re.search("WindowGroupLimit.*Partial", below_shuffle)

@@ -125,6 +125,18 @@ def test_a_json_key_of_mixed_types_keeps_each_value_in_its_own(read_files):
     assert_rows(typed, [(1, None, None), (None, "2", None), (None, None, 3)])
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        '{"ID": 2, "other": 3}',
+        pytest.param('{"ID": 2}', marks=pytest.mark.xfail(strict=True, reason="Spark's inference hides one spelling")),
+    ],
+)
+def test_json_keys_that_differ_only_in_case_are_refused_and_not_lost(read_files, line):
+    with pytest.raises(UnreadableSource, match="differ only in case"):
+        read_files('{"id": 1}', line, file_format="json")
+
+
 def test_declared_types_null_only_the_values_that_do_not_fit(read_files):
     rows = as_declared(read_files("id,day\n1,2025-01-01\n2.5,2025-1"), "id bigint, day date, absent boolean")
     assert_rows(rows, [(1, date(2025, 1, 1), None), (None, None, None)])

@@ -228,6 +228,12 @@ def test_changed_rows_count_copies_and_skip_what_stayed(spark, table):
     assert set(changed_rows(table, 1, 2).inputFiles()).isdisjoint(table.read(1).inputFiles())
 
 
+def test_changed_rows_compare_maps_and_variants_as_text(spark, table):
+    for number in (1, 2):
+        table.replace(spark.sql(f"SELECT map('a', 1) AS tags, parse_json('{number}') AS value"))
+    assert_rows(changed_rows(table, 0, 1), [('{"a":1}', "1", "removed", 1), ('{"a":1}', "2", "added", 1)])
+
+
 def test_clustering_into_more_files_than_tasks_still_narrows_both_columns(spark, table):
     rows = spark.range(6400).selectExpr("id % 80 AS day", "string(id DIV 80) AS code")
     table.append(rows)

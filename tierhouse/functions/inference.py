@@ -28,6 +28,18 @@ _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PLAIN_TIME = f"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 _ISO_TIME = rf"{_DATE}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?Z?"
 
+# How the values of each type are written.
+_SPELLINGS = {
+    "int": _WHOLE,
+    "bigint": _WHOLE,
+    "decimal": _WHOLE,
+    "double": f"{_DECIMAL}|NaN",
+    "date": _DATE,
+    "timestamp": f"{_DATE}|{_ISO_TIME}",
+    "boolean": "(?i)true|false",
+    "string": "(?s).+",
+}
+
 
 def _mask(*names: str) -> int:
     return sum(BITS[name] for name in (*names, "string"))
@@ -43,7 +55,7 @@ def fitting_types(text: Column, plain_only: bool = False) -> Column:
     pattern or cast is tried.
     """
     length = F.octet_length(text)
-    word = F.when(length.isin(4, 5) & matches(text, "(?i)true|false"), _mask("boolean"))
+    word = F.when(length.isin(4, 5) & matches(text, _SPELLINGS["boolean"]), _mask("boolean"))
     if not plain_only:
         word = word.when(text == "NaN", _mask("double"))
     is_date = matches(text, _DATE) & text.try_cast("date").isNotNull()
@@ -63,10 +75,6 @@ def fitting_types(text: Column, plain_only: bool = False) -> Column:
     return F.when(length > 0, F.coalesce(typed, F.lit(_mask())))
 
 
-def fits(text: Column, type_name: str) -> Column:
-    return fitting_types(text).bitwiseAND(BITS[type_name]) != 0
-
-
 def narrowest_type(mask: Column) -> Column:
     """The name of the first type in `mask`; string for a column without values."""
     return F.coalesce(*(F.when(mask.bitwiseAND(bit) != 0, name) for name, bit in BITS.items()), F.lit("string"))
@@ -74,4 +82,4 @@ def narrowest_type(mask: Column) -> Column:
 
 def read_as(text: Column, type_name: str) -> Column:
     """`text` as that type, or null if it does not fit. Stricter than a cast, which reads 2025-1 as a date."""
-    return F.when(fits(text, type_name), text.try_cast(SPARK_TYPES[type_name]))
+    return F.when(matches(text, _SPELLINGS[type_name]), text.try_cast(SPARK_TYPES[type_name]))

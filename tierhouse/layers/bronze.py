@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tierhouse.control.sources import Source
 from tierhouse.environment import Environment
 from tierhouse.errors import LoadStopped
-from tierhouse.functions.columns import none_null
 from tierhouse.functions.times import moment
 from tierhouse.layers.receipts import Receipt
 from tierhouse.session import collect_bounded, in_parallel, started
@@ -133,8 +132,7 @@ class BronzeLoader:
         source = self.env.control.source(source_id)
         with self.env.audit.run(source_id, "bronze") as run:
             table = self.env.table(source.target_table)
-            identified = self.reader.read(source, table.head().columns).where(none_null([id_column]))
-            missing = missing_from(table, identified, id_column)
+            missing = missing_from(table, self.reader.read(source, table.head().columns), id_column, without_id=False)
             run.rows_processed = table.append(stamp(missing, source, self.env.clock()), "backfill").rows_added
         return LoadResult(source_id, "success", run.rows_processed)
 

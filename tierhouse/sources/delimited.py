@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tierhouse.functions.columns import column, quoted
 from tierhouse.functions.delimited import field_count, first_line, split_fields
-from tierhouse.functions.inference import BITS, SPARK_TYPES, fits, fitting_types, read_as
+from tierhouse.functions.inference import BITS, SPARK_TYPES, fitting_types, read_as
 from tierhouse.operators.joins import lookup
 from tierhouse.scratch import save
 from tierhouse.session import collect_bounded
@@ -100,11 +100,16 @@ def with_inferred_types(text: DataFrame, known: StructType, infer_once: bool = F
             settled[name] = _narrowest(fitting)
         else:
             typed[name] = column(name).try_cast(SPARK_TYPES[_narrowest(found)])
-    if settled:
-        typed |= {name: read_as(column(name), kind) for name, kind in settled.items()}
-        misfits = (F.when(~fits(column(name), kind), column(name)).alias(name) for name, kind in settled.items())
-        typed[RESCUED] = F.nullif(F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"}), F.lit("{}"))
-    return text.withColumns(typed)
+    rows = text.withColumns(typed)
+    return _with_rescue(rows, settled) if settled else rows
+
+
+def _with_rescue(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Read text columns as these types, and keep the values that do not fit as JSON in `RESCUED`."""
+    read = {name: read_as(column(name), kind) for name, kind in types.items()}
+    misfits = (F.when(value.isNull() & (column(name) != ""), column(name)).alias(name) for name, value in read.items())
+    rescued = F.nullif(F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"}), F.lit("{}"))
+    return rows.withColumns({**read, RESCUED: rescued})
 
 
 def _count_masks(text: DataFrame, names: list[str]) -> dict[str, Counter]:

@@ -12,12 +12,12 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     NullType,
-    StringType,
     StructField,
     StructType,
     VariantType,
 )
 
+from tierhouse.errors import UnreadableSource
 from tierhouse.functions.columns import computed_once, quoted
 from tierhouse.functions.jsontext import parse_object
 from tierhouse.sources.files import SOURCE_FILE, folder_columns
@@ -45,14 +45,17 @@ def parse_json_lines(lines: DataFrame, known: StructType) -> DataFrame:
 
 
 def _storable(inferred: DataType, known: DataType | None) -> DataType:
+    """The type to parse with, in which what is `known` stands in for nulls and empty objects."""
     match inferred:
         case _ if isinstance(known, VariantType):
             return known
+        case StructType() if len({name.lower() for name in inferred.names}) < len(inferred):
+            raise UnreadableSource(f"No table can hold keys that differ only in case: {', '.join(inferred.names)}")
         case StructType() if inferred.fields:
             types = {f.name.lower(): f.dataType for f in known} if isinstance(known, StructType) else {}
             return StructType([StructField(f.name, _storable(f.dataType, types.get(f.name.lower()))) for f in inferred])
         case StructType():
-            return known if isinstance(known, StructType) else StringType()
+            return known if isinstance(known, StructType) else VariantType()
         case NullType():
             return known or inferred
         case ArrayType():

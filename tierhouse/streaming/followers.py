@@ -67,13 +67,13 @@ def keep_verdicts(
 ) -> Follower:
     """Hold, per group, what each named check has observed so far, and whether all of them have `passed`."""
 
-    def judge(counts: DataFrame) -> DataFrame:
+    def summed_up(counts: DataFrame) -> DataFrame:
         sums = counts.groupBy(*map(quoted, groups)).agg(*(F.sum(column(name)).alias(name) for name in checks))
         return sums.withColumn("passed", all_of(passes(check, column(name)) for name, check in checks.items()))
 
     def add(rows: DataFrame, progress: Mapping) -> None:
         counts = rows.groupBy(*aliased(groups)).agg(*(observed(check, rows).alias(n) for n, check in checks.items()))
-        fold_into(table, counts, list(groups), judge, progress)
+        fold_into(table, counts, list(groups), summed_up, progress)
 
     return Follower(table, add)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,12 @@ def changed_rows(table: VersionedTable, since: int, until: int) -> DataFrame:
     """The rows by which two versions differ, with `change` (added or removed) and in how many `copies`.
 
     An update is the old row removed and the new one added. The files that both versions share are not read.
+    Maps and variants, which Spark cannot compare, are compared and given as JSON text.
     """
     new, old = table.read_unshared(until, since), table.read_unshared(since, until)
     signed = union_all([new.withColumn("_sign", F.lit(1)), old.withColumn("_sign", F.lit(-1))])
+    opaque = [name for name, data_type in signed.dtypes if re.search(r"\b(variant\b(?!:)|map<)", data_type)]
+    signed = signed.withColumns({name: F.to_json(column(name)) for name in opaque})
     values = list(map(quoted, signed.drop("_sign").columns))
     gains = signed.groupBy(*values).agg(F.sum("_sign").alias("_gain")).where("_gain != 0")
     return gains.selectExpr(*values, "if(_gain > 0, 'added', 'removed') AS change", "abs(_gain) AS copies")

@@ -18,13 +18,10 @@ from tierhouse.tables.versioned import FILE_NAME, FILE_SIZE, LOCATION, Versioned
 RANGED_BY = "ranged_by"
 
 
-def is_small(table: VersionedTable) -> bool:
-    return table.head().size <= SMALL_TABLE_BYTES.of(table.spark)
-
-
 def worth_searching(table: VersionedTable, batch: DataFrame) -> bool:
     """Whether the table is so much larger than the batch that most of its files may stay as they are."""
-    return not is_small(table) and table.head().total_rows > SMALL_TABLE_BATCHES.of(table.spark) * batch.count()
+    head, spark = table.head(), table.spark
+    return head.size > SMALL_TABLE_BYTES.of(spark) and head.total_rows > SMALL_TABLE_BATCHES.of(spark) * batch.count()
 
 
 @dataclass(frozen=True)

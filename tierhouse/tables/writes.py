@@ -16,11 +16,11 @@ from tierhouse.errors import MergeConflict
 from tierhouse.functions.columns import all_of, column, none_null, quoted
 from tierhouse.operators.dedup import latest, once_each
 from tierhouse.operators.history import Dimension, build_history, open_versions, versions_opened_by
-from tierhouse.operators.joins import distinct_keys, in_range_of, union_all, with_key_not_in
+from tierhouse.operators.joins import in_range_of, union_all, with_key_in, with_key_not_in
 from tierhouse.operators.merge import OUTCOME, check_merge, merge_in_ranges, merge_rows
 from tierhouse.scratch import saved_for_now
 from tierhouse.tables.markers import Version
-from tierhouse.tables.rewrite import Rewrite, is_small, worth_searching
+from tierhouse.tables.rewrite import Rewrite, worth_searching
 from tierhouse.tables.schema import in_types, widen
 from tierhouse.tables.versioned import VersionedTable
 
@@ -119,17 +119,20 @@ def replace_keys(
     return rewrite.store(rewrite.arranged(union_all([with_key_not_in(rewrite.rows, scope, keys), rows])), properties)
 
 
-def missing_from(table: VersionedTable, records: DataFrame, id_column: str) -> DataFrame:
-    """Each record whose id the table lacks, once, and all that have no id.
+def missing_from(table: VersionedTable, records: DataFrame, id_column: str, without_id: bool = True) -> DataFrame:
+    """Each record whose id the table lacks, once, and unless `without_id` is false all that have no id.
 
-    Of the table only ids are read, and only those in the range of the records.
+    Of the table only ids are read. If it is much larger than the records, only those in their range are, and only
+    the ids that the records have go on to be shuffled.
     """
     records, unidentified = _in_types_of(table, records), column(id_column).isNull()
     missing = once_each(records.where(~unidentified), id_column)
     if table.head().total_rows:
-        stored = table.read() if is_small(table) else in_range_of(table.read(), records, id_column)
-        missing = missing.join(distinct_keys(stored, [id_column]), id_column, "left_anti")
-    return records.where(unidentified).unionByName(missing)
+        stored = table.read().select(quoted(id_column))
+        if worth_searching(table, records):
+            stored = with_key_in(in_range_of(stored, records, id_column), records, [id_column])
+        missing = missing.join(stored.distinct(), id_column, "left_anti").select(*map(quoted, records.columns))
+    return missing.union(records.where(unidentified)) if without_id else missing
 
 
 def merge_snapshot(
