@@ -32,6 +32,11 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """`path` with its scheme and host, as other libraries need it to find the same place as Spark."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def usage(self, path: str) -> tuple[int, int]:
         """The number of files at or below `path`, and their bytes."""
         system, location = self._locate(path)
