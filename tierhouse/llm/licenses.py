@@ -27,7 +27,6 @@ EQUIVALENT_SPELLINGS = {
     "cancelled": "canceled",
     "catalogue": "catalog",
     "centre": "center",
-    "copyright owner": "copyright holder",
     "favour": "favor",
     "fulfill": "fulfil",
     "https": "http",
@@ -36,6 +35,7 @@ EQUIVALENT_SPELLINGS = {
     "licenc": "licens",
     "offence": "offense",
     "organis": "organiz",
+    "owner": "holder",
     "practise": "practice",
     "programme": "program",
     "recognis": "recogniz",
@@ -58,7 +58,7 @@ def canonical_lines(value: Column) -> Column:
     result = F.regexp_replace(F.lower(value), f"(?m){_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "")
     result = F.regexp_replace(F.replace(result, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
-        result = F.replace(result, F.lit(variant.replace(" ", "")), F.lit(spelling.replace(" ", "")))
+        result = F.replace(result, F.lit(variant), F.lit(spelling))
     return result
 
 
