@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_rows, values_of
-from tierhouse import BronzeLoader
+from tierhouse import BronzeLoader, VersionedTable
 from tierhouse.errors import LoadStopped, SchemaConflict, UnknownSource, UnreadableSource
 from tierhouse.layers.bronze import INTERRUPTED
+from tierhouse.operators.cleanse import as_declared
 from tierhouse.operators.dedup import newest_load
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 1, 10, 6), datetime(2025, 1, 20, 6)
@@ -69,7 +71,7 @@ def test_full_loads_append_and_record_how_the_schema_grew(env, landing):
 
 
 @pytest.mark.parametrize(
-    ("lines", "error"), [(["id,day", "x,2025-02-01"], SchemaConflict), (["id", "7"], UnreadableSource)]
+    ("lines", "error"), [(["id,day", "2025-03-01,2025-02-01"], SchemaConflict), (["id", "7"], UnreadableSource)]
 )
 def test_a_failed_load_writes_nothing_and_keeps_the_mark(env, landing, orders, lines, error):
     BronzeLoader(env.at(FIRST_RUN)).run_source("orders")
@@ -91,8 +93,8 @@ def test_a_load_that_died_before_moving_its_mark_is_not_loaded_again(env, landin
     landing.put("orders/2.csv", "id,day", "3,2025-01-15")
     assert BronzeLoader(env.at(SECOND_RUN)).run_source("orders").row_count == 1
     assert values_of(orders.read(), "id") == [1, 2, 3]
-    failed = env.audit.read().where("status != 'success'").select("run_id", "error_message")
-    assert_rows(failed, [(died.run.run_id, INTERRUPTED)])
+    failed = env.audit.read().where("status != 'success'").select("run_id", "error_message", "rows_processed")
+    assert_rows(failed, [(died.run.run_id, INTERRUPTED, 2)])
 
 
 def test_clearing_the_mark_loads_everything_again(env, orders):
@@ -107,6 +109,7 @@ def test_the_first_failure_stops_the_job_and_leaves_later_sources_untouched(env)
         BronzeLoader(env).run_all()
     assert outcomes(stopped.value.results) == [("a", "success", 2), ("b", "failed", None), ("c", "not_run", None)]
     assert [name for name in env.table_names() if name.startswith("bronze.")] == ["bronze.a"]
+    assert not Path(env.table("bronze.c").path).exists()
     assert_rows(env.audit.read().select("source_id", "status"), [("a", "success"), ("b", "failed")])
     assert values_of(env.control.read().where("last_loaded_at IS NOT NULL"), "source_id") == ["a"]
 
@@ -147,3 +150,42 @@ def test_a_json_object_that_was_empty_so_far_may_get_keys(env, landing):
         landing.put("orders/all.json", line)
         BronzeLoader(env).run_source("orders")
     assert_rows(env.read("bronze.orders").selectExpr("to_json(`to`)"), [("{}",), ('{"a":1}',)])
+
+
+@pytest.mark.parametrize("fail_fast", [True, False])
+def test_a_source_is_audited_before_it_writes_and_sees_the_source_before_it(env, landing, monkeypatch, fail_fast):
+    def stage_if_running(table, *arguments, **options):
+        assert "bronze" not in table.path or values_of(env.audit.read(), "status")[0] == "running"
+        return stage(table, *arguments, **options)
+
+    stage = VersionedTable.stage
+    monkeypatch.setattr(VersionedTable, "stage", stage_if_running)
+    for name, code in (("east", "A1"), ("west", "7.10")):
+        landing.put(f"{name}/1.csv", "code", code)
+        env.control.register(**landing.config(name, target_table="bronze.sales"))
+    BronzeLoader(env).run_all(fail_fast)
+    assert values_of(env.read("bronze.sales"), "code") == ["7.10", "A1"]
+
+
+@pytest.mark.parametrize("loads", [[[0, 1, 2]], [[0], [1], [2]], [[2], [1], [0]]])
+def test_values_survive_however_their_files_are_split_into_loads(env, landing, loads):
+    lines = [f"{2**53 + 1},2,7", "1.5,n/a,T1", "3,0.10,007"]
+    env.control.register(**landing.config("charges"))
+    for load in loads:
+        landing.put("charges/all.csv", "batch_ref,fee,terminal", *(lines[number] for number in load))
+        BronzeLoader(env).run_source("charges")
+    declared = as_declared(env.read("bronze.charges"), "batch_ref bigint, fee double, terminal string")
+    assert_rows(declared, [(2**53 + 1, 2.0, "7"), (None, None, "T1"), (3, 0.1, "007")])
+    assert env.checks.read().where("check_name = 'rescued'").isEmpty() == (len(loads) == 1)
+
+
+@pytest.mark.parametrize("watermark", ["load_time", "data"])
+def test_files_that_land_in_the_current_month_after_a_load_are_taken_once(env, landing, watermark):
+    env.control.register(**landing.config("claims", watermark_column="month"))
+    counts = []
+    for day, files in ((10, ["01-01/1"]), (20, ["01-01/2"]), (25, []), (40, ["01-01/3", "02-01/4"]), (45, [])):
+        for file in files:
+            landing.put(f"claims/month=2025-{file}.csv", "id", file[-1])
+        loader = BronzeLoader(env.at(datetime(2025, 1, 1) + timedelta(day)), watermark=watermark)
+        counts.append(loader.run_source("claims").row_count)
+    assert counts == [1, 1, 0, 2, 0] and values_of(env.read("bronze.claims"), "id") == [1, 2, 3, 4]

@@ -8,9 +8,11 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.support import assert_rows, frame, values_of
+from tierhouse import Environment, clone, restore
 from tierhouse.control.sources import COLUMNS, REQUIRED_FIELDS
 from tierhouse.errors import IncompleteRegistration, UnknownVersion
-from tierhouse.session import in_parallel
+from tierhouse.plans.feeds import FEEDS
+from tierhouse.session import in_parallel, small_frame
 
 NOW = datetime(2025, 3, 1, 6)
 
@@ -105,3 +107,43 @@ def test_sql_reads_tables_by_name_and_leaves_other_braces_alone(spark, env, land
     query = "SELECT code, '{}' FROM {silver.codes} JOIN {config.file_sources} ON code = source_id AND code RLIKE 'a{2}'"
     assert_rows(env.sql(query), [("aa", "{}")])
     assert_rows(env.sql("SELECT '{x}'"), [("{x}",)])
+
+
+def test_views_follow_the_commits_of_their_own_environment(spark, env, landing):
+    viewed, other = replace(env, name="viewed").set_up(), replace(env, name="other").set_up()
+    viewed.register_views()
+    for each in (viewed, viewed, other):
+        each.table("bronze.codes").append(frame(spark, "code string", [(each.name,)]))
+        each.control.register(**landing.config(each.name))
+    assert values_of(spark.table("viewed_bronze_codes"), "code") == ["viewed", "viewed"]
+    assert_rows(spark.sql("SELECT source_id FROM viewed_config_file_sources"), [("viewed",)])
+
+
+def test_a_bulk_registration_stores_the_complete_calls(spark, env, landing):
+    calls = [{"call_type": "register", "called_at": NOW, **landing.config(name)} for name in "ab"]
+    calls[1]["load_type"] = None
+    env.control.register_all(small_frame(spark, calls, FEEDS["control_calls"]))
+    assert_rows(env.control.read().select("source_id", "is_active", "created_at"), [("a", True, NOW)])
+
+
+def test_a_clone_of_control_or_audit_has_their_latest_changes_and_none_of_its_own(env, landing):
+    dev = replace(env, name="dev").set_up()
+    for each in (env, dev):
+        each.control.register(**landing.config(each.name))
+        each.audit.start_run(each.name, "bronze")
+    for name in ("config.file_sources", "audit.pipeline_runs"):
+        assert clone(env.table(name), dev.table(name)).total_rows == 1
+        assert values_of(dev.read(name), "source_id") == ["prod"]
+
+
+@pytest.mark.parametrize("earlier", [{"version": 1}, {"timestamp": NOW + timedelta(1)}])
+def test_a_restore_of_the_control_table_undoes_later_changes(spark, tmp_path, landing, earlier):
+    env = Environment(spark, str(tmp_path)).at(NOW).set_up()
+    env.control.register(**landing.config("a"))
+    if "version" in earlier:
+        env.consolidate()
+    env = env.at(NOW + timedelta(2))
+    env.control.deactivate("a")
+    restored = restore(env.table("config.file_sources"), **earlier)
+    assert env.control.source("a").is_active
+    assert values_of(env.control.read(restored.version - 1), "is_active") == [False]

@@ -9,15 +9,16 @@ from tests.support import assert_matches_sql, data_folder
 from tierhouse.plans.catalog import all_jobs, expected_sql
 from tierhouse.plans.feeds import FEEDS
 from tierhouse.session import started
-from tierhouse.settings import MIN_SLICE_ROWS, SMALL_TABLE_BATCHES, SMALL_TABLE_BYTES
+from tierhouse.settings import FILES_PER_STEP, FOLDER_SCALE_BYTES, MIN_SLICE_ROWS
 
 STATED = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
-# What only large data would reach: sliced windows, merges file by file, and joins without broadcasts.
+# What only large data would reach: sliced windows, tables of many folders, streams in steps, and
+# joins without broadcasts.
 AS_IF_LARGE = {
     MIN_SLICE_ROWS.key: 4,
-    SMALL_TABLE_BYTES.key: 0,
-    SMALL_TABLE_BATCHES.key: 0,
+    FOLDER_SCALE_BYTES.key: 2000,
+    FILES_PER_STEP.key: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
@@ -36,6 +37,15 @@ HOT_VALUES = {
 }
 NEVER_NULL = {"record_id", "file_name", "landed_at", "call_type", "called_at", "run_id", "layer"}
 
+# Made-up files whose values a careless load would change, by name and month of arrival.
+AWKWARD_FILES = {
+    ("bank_statements/odd.csv", 2): "line_id;narrative;amount\n9007199254740993;00123;1.10\n7;TRUE;n/a\n",
+    ("payroll_postings/odd.csv", 2): "9007199254740993|0100|2025-02-01|1.10|5.50\n",
+    ("card_charges/odd-1.csv", 1): "charge_id,batch_ref,fee,terminal\n1,9007199254740993,1.50,007\n",
+    ("card_charges/odd-2.csv", 12): "fee,charge_id,contactless\nn/a,2,TRUE\n",
+    ("purchase_orders/0.json", 1): '{"ORDER_ID": 1, "note": "a", "Note": 2.5}\n{"order_id": 9007199254740993}\n',
+}
+
 
 @pytest.fixture(scope="module")
 def hostile_feeds(tmp_path_factory) -> str:
@@ -55,6 +65,10 @@ def hostile_feeds(tmp_path_factory) -> str:
             copies = 1 if feed in ("ar_receipts", "control_calls") else f"1 + (hash({identity}) % 5 = 0)::INT"
             spoilt = f"(SELECT {', '.join(columns)} FROM {rows})"
             rows = f"(SELECT t.* FROM {spoilt} t, range({copies}) ORDER BY hash(t, range))"
+        if feed == "landing_files":
+            files = AWKWARD_FILES.items()
+            added = (f"('landing/{name}', TIMESTAMP '2025-{month}-15', '{text}')" for (name, month), text in files)
+            rows = f"(FROM {rows} UNION ALL VALUES {', '.join(added)})"
         connection.execute(f"COPY (FROM {rows}) TO '{folder}/{feed}.parquet'")
     return str(folder)
 

@@ -9,11 +9,11 @@ from random import Random
 import pytest
 
 from tests.support import assert_rows, frame, settings, values_of
-from tierhouse import BronzeLoader, SilverTable, Workflow, optimize, restore, vacuum
-from tierhouse.errors import LoadStopped, QualityFailure
+from tierhouse import BronzeLoader, SilverTable, Workflow, optimize, refine_all, restore, vacuum
+from tierhouse.errors import LoadStopped, QualityFailure, RuleError
 from tierhouse.layers.gold import RunningTotals
 from tierhouse.layers.silver import merge_or_roll_back, refine, refine_new_rows
-from tierhouse.settings import SMALL_TABLE_BATCHES, SMALL_TABLE_BYTES
+from tierhouse.settings import FOLDER_SCALE_BYTES
 
 SCHEMA = "record_id int, id int, amount int"
 RULES = '{"min_rows": 1, "value_ranges": {"amount": {"min": 0}}}'
@@ -32,7 +32,7 @@ def test_a_quarantined_correction_leaves_the_older_row_and_a_repeated_run_change
         assert_rows(env.read(SALES.name), [(1, 1, 10), (4, 2, None)])
         reasons = [(3, "range_check:amount"), (5, "null_check:id,range_check:amount")]
         assert_rows(env.read(SALES.quarantine).select("record_id", "failed_checks"), reasons)
-    assert [check["observed"] for check in verdict.checks] == [1, 4, 2]
+    assert [check["observed"] for check in verdict.checks] == [1, 3, 2]
     assert env.checks.read().count() == 9
 
 
@@ -80,7 +80,7 @@ def test_a_harmful_merge_is_rolled_back_and_stays_readable(spark, env):
     assert values_of(env.audit.read(), "status") == ["failed", "success"]
 
 
-@pytest.mark.parametrize("method", [{}, {SMALL_TABLE_BYTES.key: 0, SMALL_TABLE_BATCHES.key: 0}])
+@pytest.mark.parametrize("method", [{}, {FOLDER_SCALE_BYTES.key: 200}])
 def test_running_totals_equal_a_rebuild(spark, env, method):
     chance, schema = Random(3), "record_id int, id int, account string, amount decimal(18,2)"
     amounts = [None, Decimal("0.10"), Decimal(-7)]
@@ -123,3 +123,55 @@ def test_a_column_that_had_no_values_yet_takes_the_type_of_its_first_ones(env, l
     assert env.read("bronze.sales").dtypes[:3] == [("record_id", "int"), ("id", "int"), ("amount", "int")]
     refine_new_rows(env, SALES, "bronze.sales")
     assert values_of(env.read(SALES.name), "record_id") == [10, 11]
+
+
+def test_repeats_do_not_make_up_a_minimum(spark, env):
+    with pytest.raises(QualityFailure):
+        refine(env, SilverTable("sales", ["id"], '{"min_rows": 2}'), frame(spark, SCHEMA, [(1, 1, 10)] * 2))
+
+
+def test_a_merge_under_a_referential_rule_passes_or_is_undone(spark, env):
+    table, rules = env.table(SALES.name), '{"referential": {"id": "shops.id"}}'
+    table.append(frame(spark, SCHEMA, [(1, 1, 10)]))
+    with pytest.raises(RuleError):
+        merge_or_roll_back(env, "sales", frame(spark, SCHEMA, [(2, 2, 20)]), ["id"], rules)
+    assert table.version().version == 0
+    env.table("bronze.shops").append(frame(spark, "id int", [(1,), (2,)]))
+    merge_or_roll_back(env, "sales", frame(spark, SCHEMA, [(2, 2, 20)]), ["id"], rules)
+    with pytest.raises(QualityFailure):
+        merge_or_roll_back(env, "sales", frame(spark, SCHEMA, [(3, 3, 30)]), ["id"], rules)
+    assert values_of(table.read(), "id") == [1, 2]
+
+
+def test_a_source_without_a_sequence_reaches_silver_by_configuration_and_loses_no_bad_row(env, landing):
+    env.control.register(**landing.config("sales", dq_rules='{"value_ranges": {"AMOUNT": {"min": 0}}}'))
+    env.refinements.configure("sales", ["sale_id"])
+    for lines in (["1,30", "2,-1", "2,-1", "3,-2", ",5"], ["1,10", "2,-1"]):
+        landing.put("sales/today.csv", "Sale_ID,Amount", *lines)
+        Workflow().run(BronzeLoader(env))
+    silver = env.read("silver.sales")
+    assert silver.columns[:2] == ["Sale_ID", "Amount"] and [row[:2] for row in silver.collect()] == [(1, 10)]
+    reasons = [(2, "range_check:Amount"), (3, "range_check:Amount"), (None, "null_check:Sale_ID")]
+    assert_rows(env.read("quarantine.sales").select("sale_id", "failed_checks"), reasons)
+
+
+def test_a_history_takes_late_records_and_quarantines_rivals(spark, env, landing):
+    env.control.register(**landing.config("terms"))
+    env.refinements.configure("terms", ["id"], history_by="at")
+    for rows in ([(1, 10, 30), (1, 10, 30), (1, 30, 30), (2, 10, 5), (1, None, 1)], [(1, 20, None), (2, 10, 6)]):
+        env.table("bronze.terms").append(frame(spark, "id int, at int, days int", rows))
+        refine_all(env)
+    versions = env.read("silver.terms").select("id", "valid_from", "days", "valid_to")
+    assert_rows(versions, [(1, 10, 30, 20), (1, 20, None, 30), (1, 30, 30, None)])
+    reasons = [(1, "null_check:at"), (5, "conflict"), (6, "conflict")]
+    assert_rows(env.read("quarantine.terms").select("days", "failed_checks"), reasons)
+
+
+def test_a_released_record_leaves_the_quarantine_and_undoes_no_newer_one(spark, env, landing):
+    env.control.register(**landing.config("sales", dq_rules='{"min_rows": 1, "referential": {"amount": "prices.id"}}'))
+    env.refinements.configure("sales", ["id"], recheck=True)
+    env.table("bronze.sales").append(frame(spark, SCHEMA, [(1, 1, 20), (2, 1, 10), (3, 2, 20), (4, 3, 30)]))
+    for price, kept, waiting in ((10, [2], [1, 3, 4]), (20, [2, 3], [4])):
+        env.table("bronze.prices").append(frame(spark, "id int", [(price,)]))
+        refine_all(env)
+        assert [values_of(env.read(name), "record_id") for name in (SALES.name, SALES.quarantine)] == [kept, waiting]

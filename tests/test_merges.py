@@ -1,4 +1,4 @@
-"""Changing stored rows by key, in each of the ways in which the files to rewrite are chosen."""
+"""Changing stored rows by key, in tables of one folder and of many."""
 
 from __future__ import annotations
 
@@ -8,19 +8,14 @@ from datetime import datetime
 import pytest
 
 from tests.support import assert_rows, frame, settings
-from tierhouse import merge_into
+from tierhouse import load_by_key, merge_into
 from tierhouse.errors import MergeConflict, UnknownVersion
 from tierhouse.operators.history import Dimension, build_history
-from tierhouse.settings import MAX_NAMED_FILES, MIN_SLICE_ROWS, SMALL_TABLE_BATCHES, SMALL_TABLE_BYTES
+from tierhouse.settings import FOLDER_SCALE_BYTES, MIN_SLICE_ROWS
 from tierhouse.tables.writes import add_to_totals, last_merge_outcomes, merge_snapshot, missing_from, upsert_newest
 
-FILE_BY_FILE = {SMALL_TABLE_BYTES.key: 0, SMALL_TABLE_BATCHES.key: 0}
-METHODS = {
-    "whole table": {},
-    "by file": FILE_BY_FILE,
-    "hot key": {**FILE_BY_FILE, MIN_SLICE_ROWS.key: 1},
-    "too many files": {**FILE_BY_FILE, MAX_NAMED_FILES.key: 0},
-}
+MANY_FOLDERS = {FOLDER_SCALE_BYTES.key: 200}
+METHODS = {"one folder": {}, "many folders": MANY_FOLDERS, "hot key": {**MANY_FOLDERS, MIN_SLICE_ROWS.key: 1}}
 SCHEMA = "id int, name string, score int"
 
 
@@ -82,13 +77,27 @@ def test_a_batch_may_add_widen_and_leave_out_columns(spark, table):
     assert_rows(table.read(), [(1, "a", 0.5, 7), (2, "b", 2.0, None), (2**40, None, 1.5, 8)])
 
 
-def test_a_small_batch_rewrites_only_the_files_that_hold_its_keys(spark, table):
-    table.append(spark.range(1000, numPartitions=10).selectExpr("id", "0 AS value"))
-    with settings(spark, {SMALL_TABLE_BYTES.key: 0}):
-        merged = merge_into(table, frame(spark, "id bigint, value int", [(5, 1), (950, 1), (5000, 1)]), ["id"])
-        only_new = merge_into(table, frame(spark, "id bigint, value int", [(6000, 1)]), ["id"])
-    assert (merged.details["rows_rewritten"], only_new.details["rows_rewritten"]) == (200, 0)
-    assert_rows(table.read().groupBy("value").count(), [(0, 998), (1, 4)])
+@pytest.mark.parametrize("newest_wins", [False, True])
+def test_neighbouring_keys_rewrite_only_their_folders_after_a_first_load_and_a_large_batch(spark, table, newest_wins):
+    def upsert(first: int, beyond: int, value: int) -> int:
+        batch = spark.range(first, beyond).selectExpr("id", f"{value} AS value").repartition(2)
+        if newest_wins:
+            return upsert_newest(table, batch, ["ID"], "value").details["rows_rewritten"]
+        return (merge_into if table.exists() else load_by_key)(table, batch, ["ID"]).details["rows_rewritten"]
+
+    with settings(spark, {FOLDER_SCALE_BYTES.key: 500}):
+        rewritten = [upsert(*batch) for batch in [(0, 20_000, 0), (900, 1000, 1), (0, 15_000, 2), (900, 1000, 3)]]
+        assert upsert(30_000, 30_001, 4) == 0
+    assert 100 <= rewritten[1] < 5000 and rewritten[2] >= 15_000 and 100 <= rewritten[3] < 5000
+    assert_rows(table.read().groupBy("value").count(), [(0, 5000), (2, 14_900), (3, 100), (4, 1)])
+    assert table.read().columns == ["id", "value"] and table.version().total_rows == 20_001
+
+
+@pytest.mark.parametrize("key", ["NULL", "7"])
+def test_a_hot_or_null_key_is_spread_over_folders(spark, table, key):
+    with settings(spark, {FOLDER_SCALE_BYTES.key: 1000}):
+        loaded = load_by_key(table, spark.range(12_000).selectExpr(f"if(id % 2 = 0, {key}, id) AS key", "id"), ["key"])
+    assert max(part.row_count for part in loaded.parts) < 3000
 
 
 @pytest.mark.usefixtures("each_method")

@@ -17,7 +17,7 @@ from tierhouse.operators.layout import in_ranges
 from tierhouse.operators.merge import merge_in_ranges, merge_rows
 from tierhouse.operators.ordered import OrderedGroups, sum_before
 from tierhouse.plans.quality.checks import validate_ledger
-from tierhouse.settings import MIN_SLICE_ROWS, SMALL_TABLE_BYTES
+from tierhouse.settings import MIN_SLICE_ROWS
 from tierhouse.tables.writes import missing_from
 
 ROWS = 24_000
@@ -58,7 +58,7 @@ def test_the_watermark_reaches_the_parquet_scan(spark, landing):
 
 def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_its_ids(spark, table):
     table.append(spark.range(ROWS))
-    with settings(spark, {SMALL_TABLE_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": 2000}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 2000}):
         plan = executed_plan(missing_from(table, spark.range(5, 2 * ROWS, ROWS), "id"))
     assert re.search("BroadcastHashJoin.*LeftSemi", plan)
 
@@ -93,4 +93,4 @@ def test_an_ordered_window_shares_a_hot_key_among_tasks(skewed):
 
 
 def test_range_layout_shares_a_hot_value_among_tasks(skewed):
-    assert largest_share(in_ranges(skewed, "key")) < 0.3
+    assert largest_share(in_ranges(skewed, ["key"], 8)) < 0.3

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql.types import StructType
@@ -43,13 +44,13 @@ def test_csv_columns_get_the_narrowest_type_that_fits(read_files):
         "-2,3000000000,1e2,2025-12-31,2025-01-01 10:00:00,false,2025-02-30,"
     )
     types = ["int", "bigint", "double", "date", "timestamp_ntz", "boolean", "string", "void"]
-    assert [data_type for _, data_type in rows.dtypes] == types
+    assert [data_type for _, data_type in rows.drop("_as_written").dtypes] == types
 
 
 def test_times_and_nan_as_programs_write_them_keep_their_values(spark, read_files):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         rows = read_files("at,rate\n2025-01-02T10:00:00.000Z,NaN\n2025-01-02 10:00:00.5,1")
-        assert_rows(rows, [(MARK, float("nan")), (MARK.replace(microsecond=500_000), 1.0)])
+        assert_rows(rows.select("at", "rate"), [(MARK, float("nan")), (MARK.replace(microsecond=500_000), 1.0)])
 
 
 def test_long_numbers_keep_their_digits_and_a_tab_may_be_spelt_out(read_files):
@@ -89,8 +90,9 @@ def test_a_null_header_flag_means_true_and_odd_names_lose_no_column(read_files):
     assert read_files("a.b,,x y,x y\n1,2,3,4", header=None, delimiter="").columns == ["a.b", "_c1", "x y", "x y3"]
 
 
-def test_a_column_stored_as_text_keeps_its_leading_zeros(read_files):
-    assert_rows(read_files("code,n\n007,007\n1.50,1", known="code string"), [("007", 7), ("1.50", 1)])
+def test_leading_zeros_are_kept_in_stored_and_new_columns(read_files):
+    rows = read_files("code,n,new\n007,007,007\n1.50,1,1", known="code string, n int")
+    assert_rows(rows, [("007", 7, "007", '{"n":"007"}'), ("1.50", 1, "1", None)])
 
 
 def test_a_few_stray_values_in_a_stored_column_are_rescued(read_files):
@@ -98,10 +100,55 @@ def test_a_few_stray_values_in_a_stored_column_are_rescued(read_files):
     assert_rows(rows, [(1, 5.0, None), (2, None, '{"n":"n/a"}'), (3, 2.5, None)])
 
 
+def test_stray_values_are_rescued_however_many_they_are(read_files):
+    assert_rows(read_files("n\nn/a\nx", known="n int"), [(None, '{"n":"n/a"}'), (None, '{"n":"x"}')])
+
+
+def test_declared_columns_come_from_the_original_text(read_files):
+    texts = [
+        ("00123", "1.10", "TRUE", "2025-01-01 00:00:00", "12345678", "NaN"),
+        ("7", "+2", "false", "2025-01-02", "0.5", "1e3"),
+    ]
+    rows = read_files(*(f"a,b,c,d,e,f,id\n{','.join(row)},{n}" for row, n in zip(texts, (2**53 + 1, 2.5))))
+    declared = as_declared(rows, "a string, b string, c string, d string, e string, f string, id bigint")
+    assert_rows(declared, [(*texts[0], 2**53 + 1), (*texts[1], None)])
+
+
+def test_any_number_of_different_headers_is_read(spark, landing):
+    headers = map(",".join, permutations("abcdefg"))
+    files = [(f"f/{header}", MARK, f"{header}\n{header.upper()}") for header in headers]
+    archive = frame(spark, "file_path string, landed_at timestamp_ntz, file_text string", files)
+    rows = SourceReader(spark, archive).read(Source(**landing.config("feed", source_path="archive:f/")))
+    assert_rows(rows.groupBy(*"abcdefg").count(), [(*"ABCDEFG", 5040)])
+
+
+@pytest.mark.parametrize(
+    ("file_format", "old", "new"),
+    [
+        ("csv", "day,id\n2025-01-01,x", "day,id\n2025-01-03,2"),
+        ("csv", "day,id\n2025-01-01,x", "id,day\n2,2025-01-03"),
+        ("json", '{"day": "2025-01-01", "id": "x"}', '{"day": "2025-01-03", "id": 2}'),
+    ],
+)
+def test_rows_behind_the_mark_have_no_say_in_the_types(spark, landing, file_format, old, new):
+    landing.put("feed/old.txt", old)
+    landing.put("feed/new.txt", new)
+    rows = SourceReader(spark).read(Source(**landing.config("feed", file_format, "DAY")), after=MARK)
+    assert values_of(rows, "id") == [2]
+    assert not any(str(landing.folder) in file for file in rows.inputFiles())
+
+
+def test_xml_keeps_digits_spaces_and_markup(spark, landing):
+    schema, source = "id bigint, text string, amount decimal(18,2)", Source(**landing.config("feed", "xml"))
+    rows = [(2**53 + 1, " <é> & ]]> ", Decimal("9999999999999999.99")), (None, "007", Decimal("1.10")), (2, None, None)]
+    deliver(frame(spark, schema, rows), source)
+    assert_rows(as_declared(SourceReader(spark).read(source), schema), rows)
+
+
 def test_inferring_once_keeps_stored_types_and_still_admits_new_columns(read_files):
     rows = read_files("id,n,new\n3000000000,x,true\n2,2.5,", known="id int, n int", infer_once=True)
     assert rows.dtypes[:3] == [("id", "bigint"), ("n", "bigint"), ("new", "boolean")]
-    assert_rows(rows, [(3_000_000_000, None, True, '{"n":"x"}'), (2, None, None, '{"n":"2.5"}')])
+    assert_rows(rows.drop("_as_written"), [(3_000_000_000, None, True, '{"n":"x"}'), (2, None, None, '{"n":"2.5"}')])
 
 
 def test_a_large_csv_file_is_split_and_keeps_one_header(spark, landing):
@@ -125,16 +172,21 @@ def test_a_json_key_of_mixed_types_keeps_each_value_in_its_own(read_files):
     assert_rows(typed, [(1, None, None), (None, "2", None), (None, None, 3)])
 
 
-@pytest.mark.parametrize(
-    "line",
-    [
-        '{"ID": 2, "other": 3}',
-        pytest.param('{"ID": 2}', marks=pytest.mark.xfail(strict=True, reason="Spark's inference hides one spelling")),
-    ],
-)
-def test_json_keys_that_differ_only_in_case_are_refused_and_not_lost(read_files, line):
-    with pytest.raises(UnreadableSource, match="differ only in case"):
-        read_files('{"id": 1}', line, file_format="json")
+@pytest.mark.parametrize("line", ['{"ID": 2, "other": 3}', '{"ID": 2}', r'{"\u0049D": 2}'])
+def test_json_keys_that_differ_only_in_case_each_keep_their_values(read_files, line):
+    rows = read_files(f'{line}\n{{"id": 1}}', file_format="json")
+    assert_rows(rows.select(json_field(rows, "id", "bigint"), json_field(rows, "ID", "bigint")), [(1, None), (None, 2)])
+
+
+def test_one_json_object_may_hold_both_spellings_of_a_key(read_files):
+    rows = read_files('{"to": [{"note": "a", "Note": 1E2}], "by": {"note": null, "Note": "b"}}', file_format="json")
+    assert_rows(rows.select("to.note", "to.`Note~1`", json_field(rows, "by.Note", "string")), [(["a"], [100.0], "b")])
+
+
+@pytest.mark.parametrize("other", ["2.5", "25e-1"])
+def test_a_json_fraction_does_not_round_long_ids(read_files, other):
+    rows = read_files(f'{{"id": {2**53 + 1}}}\n{{"id": {other}}}', file_format="json")
+    assert_rows(rows.select(json_field(rows, "id", "bigint")), [(2**53 + 1,), (None,)])
 
 
 def test_declared_types_null_only_the_values_that_do_not_fit(read_files):
@@ -148,8 +200,9 @@ def test_delivered_rows_come_back_exactly(spark, landing, file_format):
     texts = [None, "", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#é漢", "x" * 9000]
     rows = [(n, text, Decimal("9999999999999999.99"), MARK.replace(microsecond=n)) for n, text in enumerate(texts)]
     source = Source(**landing.config("feed", file_format))
-    deliver(frame(spark, schema, rows), source)
-    reader = SourceReader(spark, schemas={"feed": schema}, csv_options=EXACT_CSV_WITH_EMPTY_TEXT)
+    assert deliver(frame(spark, schema, rows[:5]), source) == {}
+    options = {"feed": deliver(frame(spark, schema, rows[5:]), source)}
+    reader = SourceReader(spark, schemas={"feed": schema}, csv_options=EXACT_CSV_WITH_EMPTY_TEXT, options=options)
     assert_rows(reader.read(source).select("id", "text", "amount", "at"), rows)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from tierhouse import SourceReader
 from tierhouse.control.sources import Source
 from tierhouse.operators.history import Dimension
 from tierhouse.quality.rules import MinRows, NotNull
-from tierhouse.settings import MAX_NAMED_FILES
+from tierhouse.settings import FILES_PER_STEP
 from tierhouse.streaming import followers
-from tierhouse.streaming.intake import Follower, Intake, arriving_files
-from tierhouse.streaming.volumes import closed_days
+from tierhouse.streaming.intake import Follower, Intake
+from tierhouse.streaming.volumes import daily_arrivals, keep_daily_counts
 from tierhouse.streaming.watcher import watch_source
 
 
@@ -31,8 +32,8 @@ def arrive(spark, tmp_path):
     def deliver(schema: str, rows: list[tuple], transform=lambda rows: rows) -> Intake:
         if rows:
             frame(spark, schema, rows).write.parquet(str(tmp_path / "arrivals"), "append")
-        arrivals = arriving_files(spark, str(tmp_path / "arrivals"), schema).drop("_source_file")
-        return Intake(transform(arrivals), str(tmp_path / "intake"))
+        folders = str(tmp_path / "arrivals"), str(tmp_path / "intake")
+        return Intake(spark, *folders, lambda files: transform(spark.read.schema(schema).parquet(*files)))
 
     return deliver
 
@@ -57,16 +58,25 @@ def test_a_watched_source_can_drop_records_that_it_already_has(env, landing):
     assert_rows(env.read("bronze.orders").select("id", "day"), [(1, 0), (2, 0), (3, 1), (4, 2)])
 
 
-@pytest.mark.parametrize("named_files", [100, 0])
-def test_watched_files_may_reorder_add_and_widen_columns(spark, env, landing, named_files):
+def test_watched_files_may_reorder_add_and_widen_columns(env, landing):
     source = Source(**landing.config("orders"))
     for number, lines in enumerate((["id,name", "1,a"], ["name,extra,id", "b,true,3000000000"])):
         landing.put(f"orders/{number} [new] 100%+é.csv", *lines)
-        with settings(spark, {MAX_NAMED_FILES.key: named_files}):
-            watch_source(env, source)
+        watch_source(env, source)
     assert_rows(env.read("bronze.orders").select("id", "name", "extra"), [(1, "a", None), (3_000_000_000, "b", True)])
 
 
+@pytest.mark.parametrize(("files_per_step", "versions"), [(100, 1), (2, 2), (3, 1)])
+def test_a_backlog_is_taken_in_steps_and_its_rows_are_stored_only_once(spark, env, landing, files_per_step, versions):
+    for number in range(3):
+        landing.put(f"orders/{number}.csv", "id", str(number))
+    with settings(spark, {FILES_PER_STEP.key: files_per_step}):
+        assert [watch_source(env, Source(**landing.config("orders"))).row_count for _ in range(2)] == [3, 0]
+    table = env.table("bronze.orders")
+    assert values_of(table.read(), "id") == [0, 1, 2] and len(table.readable_versions()) == versions
+    assert not list(Path(table.path, "intake").rglob("*.parquet"))
+
+
 def test_a_stop_between_two_tables_neither_skips_nor_repeats_a_batch(env, arrive):
     def stop(*_) -> None:
         raise KeyboardInterrupt
@@ -105,10 +115,12 @@ def test_a_later_log_entry_revises_or_withdraws_an_alert(env, arrive):
         assert_rows(standing.read().select("run_id", "alert"), expected)
 
 
-def test_a_day_is_counted_across_restarts_and_reported_once_it_has_closed(arrive):
-    closed = [(date(2025, 1, 1), None, 2, at(1), at(1, 23))]
-    for times, expected in (([at(1), at(2, 5)], []), ([at(1, 23), at(2, 6)], closed), ([at(2, 7)], closed)):
-        rows = [(None, time) for time in times]
-        intake = arrive("company string, landed_at timestamp_ntz", rows, lambda rows: closed_days(rows, ["company"]))
-        intake.run()
-        assert_rows(intake.read(), expected)
+def test_daily_counts_take_late_rows_and_show_empty_and_open_days(env, arrive):
+    counts = env.table("audit.arrivals")
+    for rows in ([(None, at(1)), ("b", at(3, 5))], [(None, at(1, 23))]):
+        arrive("company string, landed_at timestamp_ntz", rows).run([keep_daily_counts(counts, ["company"])])
+    expected = {None: [(2, True), (0, False), (0, False)], "b": [(0, True), (0, False), (1, False)]}
+    assert_rows(
+        daily_arrivals(counts.read(), ["company"]).select("company", "landed_on", "row_count", "is_final"),
+        [(company, date(2025, 1, n), *day) for company, days in expected.items() for n, day in enumerate(days, 1)],
+    )

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tests.support import assert_rows, frame, settings, values_of
-from tierhouse import VersionedTable, clone, merge_into, optimize, restore, vacuum
+from tierhouse import VersionedTable, clone, load_by_key, merge_into, optimize, restore, vacuum
 from tierhouse.errors import ConcurrentWrite, SchemaConflict, UnknownVersion
-from tierhouse.settings import MAX_NAMED_FILES, SMALL_TABLE_BYTES
+from tierhouse.settings import FOLDER_SCALE_BYTES
 from tierhouse.tables.reports import changed_rows, skipping_report
 from tierhouse.tables.schema import widen
-from tierhouse.tables.versioned import FILE_NAME, FILE_SIZE
 
 START = datetime(2025, 1, 1)
 
@@ -30,7 +29,7 @@ def ids(spark, *numbers):
 
 
 def file_names(table: VersionedTable, version: int | None = None) -> set[str]:
-    return set(values_of(table.read_located(version).select(FILE_NAME).distinct(), FILE_NAME))
+    return set(table.read(version).inputFiles())
 
 
 @pytest.fixture
@@ -82,6 +81,12 @@ def test_types_widen(spark, stored, incoming, widened):
     assert widen(DataType.fromDDL(stored), DataType.fromDDL(incoming)).simpleString() == widened
 
 
+@pytest.mark.parametrize(("stored", "incoming"), [("bigint", "double"), ("double", "decimal(18,2)")])
+def test_numbers_never_widen_to_a_type_that_loses_digits(spark, stored, incoming):
+    with pytest.raises(SchemaConflict):
+        widen(DataType.fromDDL(stored), DataType.fromDDL(incoming))
+
+
 def test_old_rows_are_read_in_the_grown_schema(spark, table):
     table.append(frame(spark, "id int, day date, `a.b` struct<x:int>", [(1, date(2025, 1, 1), {"x": 5})]))
     later = ({"y": "é"}, Decimal("2.5"), START + timedelta(hours=1), True)
@@ -110,37 +115,18 @@ def test_a_restore_is_a_new_version_that_loses_none(spark, three_days):
             restore(three_days, **wrong)
 
 
-@pytest.mark.parametrize("shallow", [False, True])
-def test_a_clone_replaces_its_target_and_then_changes_alone(spark, env, table, shallow):
+def test_a_clone_replaces_its_target_and_then_changes_alone(spark, env, table):
     table.append(ids(spark, 1, 1, None), properties={"progress": 7})
     copy = env.table("bronze.copy")
     copy.append(frame(spark, "other string", [("gone",)]))
-    assert clone(table, copy, shallow).properties == {}
-    assert all(("/bronze/copy/" in file) != shallow for file in copy.read().inputFiles())
+    assert clone(table, copy).properties == {}
+    assert all("/bronze/copy/" in file for file in copy.read().inputFiles())
     table.append(ids(spark, 2))
     copy.append(ids(spark, 3))
     assert values_of(table.read(), "id") == [None, 1, 1, 2]
     assert_rows(copy.read(), [(None,), (1,), (1,), (3,)])
 
 
-def test_cleaning_up_a_shallow_clone_spares_the_files_of_its_source(spark, env, table):
-    table.append(ids(spark, 1))
-    copy = env.table("bronze.copy")
-    clone(table, copy, shallow=True)
-    copy.replace(ids(spark, 2))
-    assert vacuum(copy, retain_hours=0).released == []
-    assert values_of(table.read(), "id") == [1]
-
-
-def test_a_table_cloned_back_from_its_shallow_clone_keeps_its_own_files(spark, env, table):
-    table.append(ids(spark, 1))
-    copy = env.table("bronze.copy")
-    clone(table, copy, shallow=True)
-    clone(copy, table, shallow=True)
-    assert vacuum(table, retain_hours=0).released == []
-    assert values_of(table.read(), "id") == [1]
-
-
 def test_compaction_joins_small_files_and_leaves_large_ones(spark, table):
     table.append(spark.range(20_000, numPartitions=1))
     large = file_names(table)
@@ -153,13 +139,6 @@ def test_compaction_joins_small_files_and_leaves_large_ones(spark, table):
     assert table.only_grew(0, 3) and values_of(table.read_appended(0, 3), "id") == list(range(-12, 0))
 
 
-def test_compaction_takes_all_files_if_the_small_ones_are_too_many_to_name(spark, table):
-    table.append(spark.range(12, numPartitions=6))
-    with settings(spark, {MAX_NAMED_FILES.key: 3}):
-        assert optimize(table).file_count == 1
-    assert values_of(table.read(), "id") == list(range(12))
-
-
 @pytest.mark.parametrize("layout", ["clustered", "merged by key"])
 def test_compaction_keeps_the_layout_of_a_table(spark, table, layout):
     rows = spark.range(8000, numPartitions=16).selectExpr("xxhash64(id) AS id", "xxhash64(id, 1) AS other")
@@ -167,7 +146,7 @@ def test_compaction_keeps_the_layout_of_a_table(spark, table, layout):
     if layout == "clustered":
         optimize(table, ["id", "other"], min_files=16)
     else:
-        with settings(spark, {SMALL_TABLE_BYTES.key: 0}):
+        with settings(spark, {FOLDER_SCALE_BYTES.key: 500}):
             merge_into(table, rows.limit(1), ["id"])
     assert optimize(table, file_bytes=table.version().size // 4 + 1).file_count == 4
     assert skipping_report(table, ["id"]).first().mean_files_read < {"clustered": 3, "merged by key": 1.01}[layout]
@@ -194,14 +173,12 @@ def test_cleaning_up_keeps_what_a_restore_brought_back(three_days):
     assert values_of(three_days.read(), "id") == [0]
 
 
-def test_cleaning_up_releases_single_replaced_files_once(spark, table):
-    table.append(spark.range(40, numPartitions=4))
+def test_cleaning_up_releases_single_replaced_folders_once(spark, table):
+    with settings(spark, {FOLDER_SCALE_BYTES.key: 100}):
+        load_by_key(table, spark.range(40, numPartitions=4), ["id"])
     for key in (3, 33):
-        before = file_names(table)
-        with settings(spark, {SMALL_TABLE_BYTES.key: 0}):
-            merge_into(table, ids(spark, key), ["id"])
-        (replaced,) = before - file_names(table)
-        assert vacuum(table, retain_hours=0).deleted == [table.data_path(replaced)]
+        (replaced,) = set(table.version().parts) - set(merge_into(table, ids(spark, key), ["id"]).parts)
+        assert vacuum(table, retain_hours=0).deleted == [table.data_path(replaced.folder)]
     assert values_of(table.read(), "id") == list(range(40))
 
 
@@ -214,7 +191,7 @@ def test_files_of_another_run_are_released_but_never_deleted(spark, table):
 
 def test_rows_that_were_never_published_are_released_after_the_retention(spark, table):
     table.append(ids(spark, 1))
-    left_behind = table.data_path(table.stage(ids(spark, 2)).part.folder)
+    left_behind = table.data_path(table.stage(ids(spark, 2)).parts[0].folder)
     assert vacuum(table).released == []
     assert vacuum(table, now=table.clock() + timedelta(8)).released == [left_behind]
     assert values_of(table.read(), "id") == [1]
@@ -250,6 +227,12 @@ def test_a_table_of_next_to_no_rows_can_be_clustered(spark, table, numbers):
     assert values_of(table.read(), "id") == list(numbers)
 
 
+def test_clustering_on_one_column_sorts_by_it(spark, table):
+    table.append(spark.range(4000).selectExpr("xxhash64(id) AS Code"))
+    assert optimize(table, ["code"], min_files=20).file_count == 20
+    assert skipping_report(table, ["code"]).first().max_files_read == 1
+
+
 def test_clustering_refuses_an_unknown_column(spark, table):
     table.append(ids(spark, 1))
     with pytest.raises(ValueError, match="no column day"):
@@ -258,13 +241,13 @@ def test_clustering_refuses_an_unknown_column(spark, table):
 
 def test_the_skipping_report_equals_a_lookup_of_every_row(spark, table):
     table.append(spark.range(90, numPartitions=5).selectExpr("id DIV 7 AS day", "nullif(string(id % 23), '4') AS code"))
-    rows = table.read_located().collect()
+    rows = table.read(file=F.col("_metadata.file_path"), size=F.col("_metadata.file_size")).collect()
     expected = []
     for name in ("day", "code"):
         present = [row for row in rows if row[name] is not None]
         files = {}
         for row in present:
-            files.setdefault((row[FILE_NAME], row[FILE_SIZE]), []).append(row[name])
+            files.setdefault((row.file, row.size), []).append(row[name])
         read = [[size for (_, size), held in files.items() if min(held) <= row[name] <= max(held)] for row in present]
         expected.append((name, sum(map(len, read)) / len(read), max(map(len, read)), sum(map(sum, read)) / len(read)))
     report = skipping_report(table, ["day", "code"])

@@ -18,15 +18,16 @@ from tierhouse.control import monitoring
 from tierhouse.control.sources import OPTIONAL_FIELDS, REQUIRED_FIELDS, Source
 from tierhouse.environment import Environment
 from tierhouse.errors import LoadStopped, TierhouseError
-from tierhouse.finance.sources import register_standard_sources
+from tierhouse.finance.sources import STANDARD_SOURCES, register_standard_sources
 from tierhouse.finance.workflow import PAYABLES_WORKFLOW
 from tierhouse.functions.times import as_utc
 from tierhouse.layers.bronze import BronzeLoader, LoadResult
 from tierhouse.layers.gold import publish
-from tierhouse.layers.silver import SilverTable, bronze_lookups, refine_new_rows, validate_source
+from tierhouse.layers.silver import SilverTable, bronze_lookups, refine_all, refine_new_rows, validate_source
+from tierhouse.layers.workflow import Workflow
 from tierhouse.plans.catalog import all_jobs
 from tierhouse.scratch import clear_scratch
-from tierhouse.session import build_session, in_parallel
+from tierhouse.session import build_session, in_parallel, is_local
 from tierhouse.sources.reader import SourceReader
 from tierhouse.streaming.watcher import watch_source
 from tierhouse.tables import upkeep
@@ -69,6 +70,7 @@ _READING = (
     _option("--schemas", type=Path, metavar="FILE", help='JSON of declared schemas: {"source_id": "id bigint, ..."}'),
     _option("--infer-once", action="store_true", help="let CSV columns keep the type of their first load"),
     _option("--csv-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for Spark's reader"),
+    _option("--option", nargs=3, action="append", default=[], metavar=("SOURCE", "NAME", "VALUE"), help="for a source"),
     _option("--archive", help="Parquet table that holds the files of archive: paths"),
 )
 _LOADING = (
@@ -155,18 +157,35 @@ def validate(env: Environment, args: Arguments) -> bool:
     return all(check["passed"] for checks in results for check in checks)
 
 
-@_command(_SOURCE, _option("keys", nargs="+"), _option("--sequence", default="record_id"))
+@_command(
+    _SOURCE,
+    _option("keys", nargs="+"),
+    _option("--sequence", help="the column that is greater in newer records (default: record_id, or the load time)"),
+    _option("--history-by", metavar="COLUMN", help="keep a type 2 history by the time in this column"),
+    _option("--recheck", action="store_true", help="check quarantined records again in each run"),
+)
 def refine(env: Environment, args: Arguments) -> None:
-    """Merge a source's new bronze rows into silver, quarantining those that break its registered rules."""
+    """Store how a source becomes a silver table, and merge in its new bronze rows that pass its registered rules."""
     source = env.control.source(args.source_id)
-    spec = SilverTable(source.source_id, args.keys, source.dq_rules, bronze_lookups(env), args.sequence)
-    refine_new_rows(env, spec, source.target_table)
+    choices = {name: getattr(args, name) for name in ("source_id", "keys", "sequence", "history_by", "recheck")}
+    env.refinements.configure(**choices)
+    if env.has_table(source.target_table):
+        spec = SilverTable(**choices, rules=source.dq_rules, lookups=bronze_lookups(env))
+        refine_new_rows(env, spec, source.target_table)
+
+
+@_command()
+def silver(env: Environment, args: Arguments) -> None:
+    """Refine the new bronze rows of every active source that has a stored silver configuration."""
+    for source_id, verdict in refine_all(env).items():
+        print(source_id, "nothing new" if verdict is None else verdict.complaint or "passed", sep="\t")
 
 
 @_command(*_LOADING)
 def workflow(env: Environment, args: Arguments) -> None:
-    """Run bronze, silver and gold for the standard finance sources."""
-    PAYABLES_WORKFLOW.run(_loader(env, args), args.job_id)
+    """Run bronze and silver for all active sources, and the payables report if the finance sources are among them."""
+    has_finance = STANDARD_SOURCES.keys() <= {source.source_id for source in env.control.active_sources()}
+    (PAYABLES_WORKFLOW if has_finance else Workflow()).run(_loader(env, args), args.job_id)
 
 
 @_command(_option("name", choices=_REPORTS))
@@ -186,8 +205,7 @@ def housekeeping(env: Environment, args: Arguments) -> None:
 @_command(_TABLE, _option("--version", type=int), _option("--timestamp"))
 def show(env: Environment, args: Arguments) -> None:
     """Show a table, now or as it was."""
-    earlier = args.version is not None or args.timestamp
-    _show(env.table(args.table).read(args.version, args.timestamp) if earlier else env.read(args.table), args)
+    _show(env.table(args.table).read(args.version, args.timestamp), args)
 
 
 @_command(_option("query", help="such as 'SELECT count(*) FROM {bronze.ap_invoices}'"), _option("--publish-as"))
@@ -237,11 +255,11 @@ def restore(env: Environment, args: Arguments) -> None:
     _published(upkeep.restore(env.table(args.table), args.version, args.timestamp))
 
 
-@_command(_TABLE, _option("target"), _option("--to-env"), _option("--shallow", action="store_true"))
+@_command(_TABLE, _option("target"), _option("--to-env"))
 def clone(env: Environment, args: Arguments) -> None:
     """Copy a table, also into another environment."""
     target = replace(env, name=args.to_env or env.name).table(args.target)
-    _published(upkeep.clone(env.table(args.table), target, args.shallow))
+    _published(upkeep.clone(env.table(args.table), target))
 
 
 @_command(_option("name", help="one of those that the command jobs lists"), _option("data_dir"), _option("--into"))
@@ -265,7 +283,7 @@ def jobs(env: Environment, args: Arguments) -> None:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tierhouse", description="Bronze, silver and gold data loading on Spark.")
-    parser.add_argument("--root", default="lake", help="folder that holds all environments (default: %(default)s)")
+    parser.add_argument("--root", help="folder that holds all environments (default on a single machine: lake)")
     parser.add_argument("--env", default="prod", help="environment (default: %(default)s)")
     parser.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -279,8 +297,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
     spark = spark or build_session()
+    if not args.root and not is_local(spark):
+        parser.error("on a cluster, --root must name a folder that all executors share")
     try:
-        return int(args.run(Environment(spark, args.root, args.env), args) is False)
+        return int(args.run(Environment(spark, args.root or "lake", args.env), args) is False)
     except (TierhouseError, AnalysisException, ValueError) as error:
         if isinstance(error, LoadStopped):
             _report(error.results)
@@ -297,7 +317,10 @@ def _loader(env: Environment, args: Arguments) -> BronzeLoader:
 def _reader(env: Environment, args: Arguments) -> SourceReader:
     archive = env.spark.read.parquet(args.archive) if args.archive else None
     schemas = json.loads(args.schemas.read_text("utf-8")) if args.schemas else {}
-    return SourceReader(env.spark, archive, schemas, dict(args.csv_option), infer_once=args.infer_once)
+    options: dict[str, dict[str, str]] = {}
+    for source_id, name, value in args.option:
+        options.setdefault(source_id, {})[name] = value
+    return SourceReader(env.spark, archive, schemas, dict(args.csv_option), options, infer_once=args.infer_once)
 
 
 def _report(results: Sequence[LoadResult]) -> bool:

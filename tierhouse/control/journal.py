@@ -10,22 +10,27 @@ import json
 import threading
 from collections.abc import Mapping
 from contextlib import suppress
+from dataclasses import replace
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.errors import ConcurrentWrite, UnknownVersion
+from tierhouse.functions.times import as_utc, moment
 from tierhouse.storage import NumberedFiles
 from tierhouse.tables.markers import Version
 from tierhouse.tables.versioned import VersionedTable
 
 NOTE_NUMBER = "_note"
 
+_NOTED_AT = "_noted_at"
 _STORED_NOTES = "stored_notes"
 
 
-class JournaledTable:
+class JournaledTable(VersionedTable):
     """By default, notes are further rows. Subclasses give them another meaning through `apply`.
 
     Each version records how many notes it holds, so a note that is written during a consolidation is not lost.
@@ -34,46 +39,67 @@ class JournaledTable:
     schema: str
     note_schema: str
 
-    def __init__(self, table: VersionedTable):
-        self.table = table
-        self._journal = NumberedFiles(table.spark, f"{table.path}/journal")
+    def __init__(self, *location):
+        super().__init__(*location)
+        self._journal = NumberedFiles(self.spark, f"{self.path}/journal")
         self._noting = threading.Lock()
 
-    def create(self) -> None:
+    def set_up(self) -> None:
         """Create the empty table, unless it exists."""
-        self.table.create(StructType.fromDDL(self.schema))
+        self.create(StructType.fromDDL(self.schema))
 
     def apply(self, stored: DataFrame, notes: DataFrame | None) -> DataFrame:
         """What readers see of the stored rows and of the notes, if any, that are not stored yet."""
         return stored if notes is None else stored.unionByName(notes.drop(NOTE_NUMBER))
 
-    def read(self) -> DataFrame:
-        version = self.table.version()
-        return self._with_notes(version, self._pending(version))
-
-    def consolidate(self, min_notes: int = 1) -> None:
-        """Store the pending notes in the table, if there are at least `min_notes`."""
-        version = self.table.version()
-        pending = self._pending(version)
-        if len(pending) >= min_notes:
-            base = version.without_rows()
-            staged = self.table.stage(self._with_notes(version, pending), base)
-            self.table.publish(staged, "consolidate", base, {_STORED_NOTES: pending.stop}, keeps_rows=False)
+    def read(self, version: int | None = None, timestamp: datetime | str | None = None, **extra: Column) -> DataFrame:
+        """The rows with all notes so far, or with those up to `timestamp`. A numbered version is read as stored."""
+        if version is not None or extra:
+            return super().read(version, timestamp, **extra)
+        chosen = self.version(timestamp=timestamp)
+        return self._with_notes(chosen, self._pending(chosen), timestamp)
+
+    def stored(self) -> DataFrame:
+        """The current rows, once all notes so far have been stored."""
+        self.consolidate()
+        return super().read()
+
+    def consolidate(self) -> Mapping[str, Any]:
+        head = self.head()
+        pending = self._pending(head)
+        if pending:
+            base = head.without_rows()
+            staged = self.stage(self._with_notes(head, pending), base)
+            self.publish(staged, "consolidate", base, {_STORED_NOTES: pending.stop}, keeps_rows=False)
+        return {_STORED_NOTES: pending.stop}
+
+    def snapshot(self, version: int | None, timestamp: datetime | str | None) -> Version:
+        chosen = self.version(version, timestamp)
+        if timestamp is None:
+            return chosen
+        staged = self.stage(self.read(timestamp=timestamp), chosen)
+        return replace(chosen, parts=staged.filled_parts, total_rows=staged.row_count)
 
     def note(self, *records: Mapping[str, Any]) -> None:
         """Add records to the journal, all or none."""
-        if not self.table.exists():
-            raise UnknownVersion(f"There is no table at {self.table.path}; set up the environment first")
+        if not self.exists():
+            raise UnknownVersion(f"There is no table at {self.path}; set up the environment first")
         with self._noting:
             while True:
-                number = self._journal.count()
-                lines = (json.dumps({NOTE_NUMBER: number, **record}, default=str) for record in records)
+                mark = {NOTE_NUMBER: self._journal.count(), _NOTED_AT: self.clock()}
+                lines = (json.dumps({**mark, **record}, default=str) for record in records)
                 with suppress(ConcurrentWrite):
-                    return self._journal.write(number, "\n".join(lines))
+                    self._journal.write(mark[NOTE_NUMBER], "\n".join(lines))
+                    break
+        self.on_change(self)
 
     def _pending(self, version: Version) -> range:
         return range(version.properties.get(_STORED_NOTES, 0), self._journal.count())
 
-    def _with_notes(self, version: Version, numbers: range) -> DataFrame:
-        notes = self._journal.read_all(numbers, f"{NOTE_NUMBER} bigint, {self.note_schema}") if numbers else None
-        return self.apply(self.table.read(version.version), notes)
+    def _with_notes(self, version: Version, numbers: range, until: datetime | str | None = None) -> DataFrame:
+        stored = self.read_parts(version.parts, version.columns)
+        if not numbers:
+            return self.apply(stored, None)
+        notes = self._journal.read_all(numbers, f"{NOTE_NUMBER} bigint, {_NOTED_AT} timestamp_ntz, {self.note_schema}")
+        notes = notes.where(F.col(_NOTED_AT) <= moment(as_utc(until))) if until else notes
+        return self.apply(stored, notes.drop(_NOTED_AT))

@@ -23,7 +23,7 @@ class CheckResults(JournaledTable):
     """
 
     def record(self, run: Run, results: Iterable[Mapping[str, Any]]) -> None:
-        shared = {"run_id": run.run_id, "source_id": run.source_id, "checked_at": self.table.clock()}
+        shared = {"run_id": run.run_id, "source_id": run.source_id, "checked_at": self.clock()}
         records = [{**shared, **result} for result in results]
         if records:
             self.note(*records)

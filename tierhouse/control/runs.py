@@ -75,16 +75,17 @@ class AuditTable(JournaledTable):
         if layer not in LAYERS:
             raise ValueError(f"The layer must be one of {', '.join(LAYERS)}")
         run = Run(f"{job_id}/{uuid.uuid4().hex}" if job_id else uuid.uuid4().hex, source_id, layer)
-        place = {"cluster_id": self.table.spark.conf.get("spark.app.id"), "notebook_path": sys.argv[0]}
-        self._log(run, "running", start_time=self.table.clock(), **place)
+        place = {"cluster_id": self.spark.conf.get("spark.app.id"), "notebook_path": sys.argv[0]}
+        self._log(run, "running", start_time=self.clock(), **place)
         return run
 
     def complete_run(self, run: Run, rows_processed: int | None, started_at: datetime | None = None) -> None:
         """Record a success. `started_at` moves the start back, for work that began before the run was recorded."""
-        self._log(run, "success", start_time=started_at, end_time=self.table.clock(), rows_processed=rows_processed)
+        self._log(run, "success", start_time=started_at, end_time=self.clock(), rows_processed=rows_processed)
 
-    def fail_run(self, run: Run, error_message: str) -> None:
-        self._log(run, "failed", end_time=self.table.clock(), error_message=error_message)
+    def fail_run(self, run: Run, error_message: str, rows_processed: int | None = None) -> None:
+        """Record a failure. `rows_processed` counts the rows that the run had published all the same."""
+        self._log(run, "failed", end_time=self.clock(), error_message=error_message, rows_processed=rows_processed)
 
     @contextmanager
     def failing(self, run: Run) -> Iterator[None]:
@@ -108,19 +109,17 @@ class AuditTable(JournaledTable):
 
     def add_log(self, log: DataFrame) -> None:
         """Take in a whole run log, such as that of another system, and store the result as one version."""
-        self.consolidate()
-        self.table.replace(self._with_entries(self.table.read(), log), "add_log")
+        self.replace(self._with_entries(self.stored(), log), "add_log")
 
     def close_stale_runs(self, after: timedelta = timedelta(hours=24)) -> DataFrame:
         """Fail the runs that have been running for longer than `after`, as crashes leave them, and return them."""
-        self.consolidate()
-        now = self.table.clock()
-        stale = self.table.read().where((F.col("status") == "running") & (F.col("start_time") < moment(now - after)))
+        now = self.clock()
+        stale = self.stored().where((F.col("status") == "running") & (F.col("start_time") < moment(now - after)))
         closed = save(
             stale.withColumns({"status": F.lit("failed"), "end_time": moment(now), "error_message": F.lit(ABANDONED)})
         )
         if closed.row_count:
-            replace_keys(self.table, closed.rows, ["run_id"], closed.rows)
+            replace_keys(self, closed.rows, ["run_id"], closed.rows)
         return closed.rows
 
     @staticmethod

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tierhouse.control.journal import NOTE_NUMBER, JournaledTable
 from tierhouse.errors import IncompleteRegistration, UnknownSource
 from tierhouse.operators.joins import union_all
-from tierhouse.session import collect_bounded
 
 REQUIRED_FIELDS = ("source_id", "source_path", "file_format", "target_table", "load_type")
 OPTIONAL_FIELDS = ("delimiter", "header", "watermark_column", "dq_rules", "is_active")
@@ -149,7 +148,7 @@ class ControlTable(JournaledTable):
         return self.read().where("is_active")
 
     def active_sources(self) -> list[Source]:
-        found = collect_bounded(self.active(), "active sources")
+        found = self.active().collect()
         return sorted((Source(**row.asDict()) for row in found), key=lambda source: source.source_id)
 
     def source(self, source_id: str) -> Source:
@@ -170,17 +169,17 @@ class ControlTable(JournaledTable):
 
     def update_watermark(self, source_id: str) -> None:
         """Record that the source has been loaded up to now."""
-        now = self.table.clock()
+        now = self.clock()
         self.set_watermark(source_id, now, now)
 
     def set_watermark(self, source_id: str, mark: datetime | None, at: datetime | None = None) -> None:
         """Set last_loaded_at to `mark`, which may also rewind or clear it, and updated_at to `at`."""
-        self._call("update_watermark", source_id=source_id, mark=mark, called_at=at or self.table.clock())
+        self._call("update_watermark", source_id=source_id, mark=mark, called_at=at or self.clock())
 
     def add_rows(self, registrations: DataFrame) -> None:
         """Append ready control rows, such as those of another system. The newest row of each source counts."""
         self.consolidate()
-        self.table.append(registrations.select(*COLUMNS))
+        self.append(registrations.select(*COLUMNS))
 
     def register_all(self, calls: DataFrame) -> DataFrame:
         """Append the complete register calls, and return all of them as `review_registrations` does."""
@@ -190,11 +189,10 @@ class ControlTable(JournaledTable):
 
     def apply_all(self, calls: DataFrame) -> None:
         """Apply any number of calls, and store the result as one version."""
-        self.consolidate()
-        self.table.replace(apply_calls(self.table.read(), calls), "apply_calls")
+        self.replace(apply_calls(self.stored(), calls), "apply_calls")
 
     def _call(self, call_type: str, **values: Any) -> None:
-        self.note({"call_type": call_type, "called_at": self.table.clock(), **values})
+        self.note({"call_type": call_type, "called_at": self.clock(), **values})
 
 
 def _check_registration(config: Mapping[str, Any]) -> None:

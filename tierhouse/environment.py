@@ -3,26 +3,42 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.control.journal import JournaledTable
 from tierhouse.control.records import CheckResults, SchemaLog
+from tierhouse.control.refinements import Refinements
 from tierhouse.control.runs import AuditTable
 from tierhouse.control.sources import ControlTable
 from tierhouse.errors import ConcurrentWrite
+from tierhouse.functions.columns import quoted
 from tierhouse.functions.times import utc_now
+from tierhouse.session import in_parallel
 from tierhouse.storage import storage_of
 from tierhouse.tables.versioned import VersionedTable
 
 _NAME = re.compile(r"[^\W_][\w-]*")
 _TABLE_OR_BRACE = re.compile(rf"\{{({_NAME.pattern}(?:\.{_NAME.pattern})+)\}}|[{{}}]")
 
+_BOOKKEEPING = {
+    "config.file_sources": ControlTable,
+    "config.refinements": Refinements,
+    "config.schema_changes": SchemaLog,
+    "audit.pipeline_runs": AuditTable,
+    "audit.check_results": CheckResults,
+}
+
+# For each session and environment name, the root whose tables that session's views show.
+_VIEWED_ROOTS: dict[tuple[SparkSession, str], str] = {}
+_VIEWING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Environment:
@@ -37,7 +53,8 @@ class Environment:
         steps = [self.name, *name.split(".")]
         if not all(map(_NAME.fullmatch, steps)):
             raise ValueError(f"'{'.'.join(steps)}' is not a valid table name")
-        return VersionedTable(self.spark, "/".join([self.root.rstrip("/"), *steps]), self.clock)
+        kind, path = _BOOKKEEPING.get(name, VersionedTable), "/".join([self.root.rstrip("/"), *steps])
+        return kind(self.spark, path, self.clock, partial(self._refresh_view, name))
 
     def has_table(self, name: str) -> bool:
         return all(map(_NAME.fullmatch, name.split("."))) and self.table(name).exists()
@@ -55,8 +72,17 @@ class Environment:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any table; those of a bookkeeping table come with their latest changes."""
-        table = self.table(name)
-        return next((kept for kept in self.bookkeeping if kept.table.path == table.path), table).read()
+        return self.table(name).read()
+
+    def register_views(self) -> None:
+        """Let `spark.table` and plain SQL read every table as `<environment>_<schema>_<name>`, without copying rows.
+
+        The views follow whatever this session commits from now on, new tables included. Call this again to see what
+        other sessions have committed.
+        """
+        _VIEWED_ROOTS[self.spark, self.name] = self.root
+        for name in self.table_names():
+            self._refresh_view(name, self.table(name))
 
     def sql(self, query: str) -> DataFrame:
         """Spark SQL in which `{schema.name}` stands for the current rows of that table."""
@@ -70,36 +96,44 @@ class Environment:
 
     @cached_property
     def control(self) -> ControlTable:
-        return ControlTable(self.table("config.file_sources"))
+        return self.table("config.file_sources")
+
+    @cached_property
+    def refinements(self) -> Refinements:
+        return self.table("config.refinements")
 
     @cached_property
     def schemas(self) -> SchemaLog:
-        return SchemaLog(self.table("config.schema_changes"))
+        return self.table("config.schema_changes")
 
     @cached_property
     def audit(self) -> AuditTable:
-        return AuditTable(self.table("audit.pipeline_runs"))
+        return self.table("audit.pipeline_runs")
 
     @cached_property
     def checks(self) -> CheckResults:
-        return CheckResults(self.table("audit.check_results"))
+        return self.table("audit.check_results")
 
     @property
     def bookkeeping(self) -> tuple[JournaledTable, ...]:
-        return self.control, self.schemas, self.audit, self.checks
+        return self.control, self.refinements, self.schemas, self.audit, self.checks
 
     def set_up(self) -> Environment:
         """Create the control and audit tables that do not exist yet. Repeating this changes nothing."""
         for table in self.bookkeeping:
-            table.create()
+            table.set_up()
         return self
 
-    def consolidate(self, min_notes: int = 1) -> None:
-        """Store the journals that have at least `min_notes`, unless another job is just doing so."""
-        for table in self.bookkeeping:
-            with suppress(ConcurrentWrite):
-                table.consolidate(min_notes)
+    def consolidate(self) -> None:
+        """Store each journal as a version of its table, unless another job is just doing so."""
+        with suppress(ConcurrentWrite):
+            in_parallel(self.spark, JournaledTable.consolidate, self.bookkeeping)
 
     def at(self, time: datetime) -> Environment:
         """The same tables with the clock stopped at `time`, to run a job as of its scheduled time."""
         return replace(self, clock=lambda: time)
+
+    def _refresh_view(self, name: str, table: VersionedTable) -> None:
+        if _VIEWED_ROOTS.get((self.spark, self.name)) == self.root:
+            with _VIEWING:
+                table.read().createOrReplaceTempView(quoted("_".join([self.name, *name.split(".")])))

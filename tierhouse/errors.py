@@ -47,7 +47,3 @@ class UnknownVersion(TierhouseError, ValueError):
 
 class ConcurrentWrite(TierhouseError):
     """Another writer published first."""
-
-
-class TooManyRows(TierhouseError):
-    """A result that is collected as metadata exceeds its bound."""

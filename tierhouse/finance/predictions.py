@@ -12,26 +12,25 @@ from pyspark.sql import functions as F
 from tierhouse.finance.ledger import LINE_KEY, not_void
 from tierhouse.functions.text import tidy_code
 from tierhouse.operators.joins import lookup
+from tierhouse.operators.layout import spread
 from tierhouse.scratch import save
-from tierhouse.session import collect_bounded
 
 _LINE_FEATURES = ("description", "cost_center", "amount", "invoice_id")
 
-# The account model has one weight per account and hashed token, so these two bound its size whatever the ledger's.
+# The account model has one weight per account and hashed token.
 _TOKEN_SLOTS = 2048
-_MOST_ACCOUNTS = 20_000
 
 # A group's own late rate and the rate expected of it weigh the same once it has this many invoices.
 _CHANNEL_EVIDENCE = 20
 _CUSTOMER_EVIDENCE = 4
 
 
-def suggest_accounts(lines: DataFrame, accounts: DataFrame, learn_from: Column) -> DataFrame:
+def suggest_accounts(lines: DataFrame, accounts: DataFrame, learn_from: Column, max_lines: int = 100_000) -> DataFrame:
     """Learn from the validly coded lines that meet `learn_from`, and suggest an account for each other line.
 
     The model is naive Bayes over the description's words and pairs of words, the cost center, the sign and size of
     the amount, and whether an invoice is posted. It never sees a line's own code. needs_repair tells that the code is
-    not valid.
+    not valid. The model learns from a sample of at most `max_lines` lines, the same in every run.
     """
     valid = accounts.select("account_code", F.lit(True).alias("valid"))
     described = lookup(lines, valid, ["account_code"]).select(
@@ -42,11 +41,13 @@ def suggest_accounts(lines: DataFrame, accounts: DataFrame, learn_from: Column)
         *_LINE_FEATURES,
     )
     hashing = HashingTF(numFeatures=_TOKEN_SLOTS, binary=True, inputCol="tokens", outputCol="features")
-    featured = hashing.transform(save(described).rows.withColumn("tokens", _line_tokens()))
-    training, others = featured.where("trains"), featured.where("NOT trains")
-
-    found = collect_bounded(training.select("account_code").distinct(), "accounts to learn", _MOST_ACCOUNTS)
-    codes = sorted(code for (code,) in found)
+    described = save(described).rows
+    sample = save(described.where("trains").orderBy(F.xxhash64(*LINE_KEY), *LINE_KEY).limit(max_lines)).rows
+    training, others = (
+        hashing.transform(rows.withColumn("tokens", _line_tokens()))
+        for rows in (spread(sample), described.where("NOT trains"))
+    )
+    codes = sorted(code for (code,) in sample.select("account_code").distinct().collect())
     if len(codes) > 1:
         labelled = StringIndexerModel.from_labels(codes, "account_code", "label").transform(training)
         model = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="").fit(labelled)

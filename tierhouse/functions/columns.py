@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,12 @@ def column(value: str | Column) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def spelled_as(columns: Sequence[str], names: Iterable[str]) -> list[str]:
+    """Each name as `columns` spell it, since Spark matches names in any case. An unknown name stays as it is."""
+    spellings = {known.lower(): known for known in columns}
+    return [spellings.get(name.lower(), name) for name in names]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 

@@ -1,18 +1,23 @@
-"""Which types a text value fits, as a bit mask that aggregates with `bit_and`."""
+"""Which types a text value fits, as a bit mask that aggregates with `bit_and`, and the way back to its text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, TimestampNTZType
 
 from tierhouse.functions.text import matches
 
+# Columns of JSON with the texts that typed columns do not give back: those that did not fit, and other spellings.
+RESCUED, AS_WRITTEN = "_rescued", "_as_written"
+
 # Inferable types, narrowest first, each with the Spark type that holds it.
 SPARK_TYPES = {
     "int": "int",
     "bigint": "bigint",
     "decimal": "decimal(38,0)",
     "double": "double",
+    "fraction": "decimal(38,18)",
     "date": "date",
     "timestamp": "timestamp_ntz",
     "boolean": "boolean",
@@ -20,13 +25,20 @@ SPARK_TYPES = {
 }
 BITS = {name: 1 << place for place, name in enumerate(SPARK_TYPES)}
 
-_NUMBERS = ("int", "bigint", "decimal", "double")
+_NUMBERS = ("int", "bigint", "decimal", "double", "fraction")
 
 _WHOLE = "[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PLAIN_TIME = f"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 _ISO_TIME = rf"{_DATE}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?Z?"
+_BEYOND_DOUBLE = r"[+-]?[0-9]{16,}(?:\.[0-9]*)?"
+
+# The one spelling of each value that `plain_text` gives, whichever of the types above holds it.
+_PLAIN = (
+    r"0|-?[1-9][0-9]*+|(?!.{17})-?(?:0|[1-9][0-9]*+)\.[0-9]*[1-9]|NaN|true|false"
+    rf"|{_DATE}(?: (?!00:00:00\z)[0-9:]{{8}}(?:\.[0-9]*[1-9])?)?"
+)
 
 # How the values of each type are written.
 _SPELLINGS = {
@@ -34,6 +46,7 @@ _SPELLINGS = {
     "bigint": _WHOLE,
     "decimal": _WHOLE,
     "double": f"{_DECIMAL}|NaN",
+    "fraction": r"[+-]?[0-9]{0,20}(?:\.[0-9]{0,18})?",
     "date": _DATE,
     "timestamp": f"{_DATE}|{_ISO_TIME}",
     "boolean": "(?i)true|false",
@@ -48,8 +61,8 @@ def _mask(*names: str) -> int:
 def fitting_types(text: Column, plain_only: bool = False) -> Column:
     """The mask of the types that can hold `text`; null for null or empty text, which fits any.
 
-    Unless `plain_only`, NaN is a double, a time may have fractions and the ISO form in UTC, and a whole number beyond
-    64 bits is a decimal, so that it keeps its digits.
+    Unless `plain_only`, NaN is a double, a time may have fractions and the ISO form in UTC, and a number of over
+    15 whole digits is no double, so that it keeps them.
 
     This runs on every cell of a load, so the first character and the length rule out what they can before any
     pattern or cast is tried.
@@ -61,16 +74,20 @@ def fitting_types(text: Column, plain_only: bool = False) -> Column:
     is_date = matches(text, _DATE) & text.try_cast("date").isNotNull()
     is_time = matches(text, _PLAIN_TIME if plain_only else _ISO_TIME) & text.try_cast("timestamp_ntz").isNotNull()
     time = F.when(length == 10, F.when(is_date, _mask("date", "timestamp"))).when(is_time, _mask("timestamp"))
+    as_double = F.when(F.lit(plain_only) | ~matches(text, _BEYOND_DOUBLE), BITS["double"]).otherwise(0)
+    long = as_double + F.when(matches(text, _SPELLINGS["fraction"]), BITS["fraction"]).otherwise(0)
     whole = (
         F.when((length < 10) | text.try_cast("bigint").between(-(2**31), 2**31 - 1), _mask(*_NUMBERS))
-        .when((length < 19) | text.try_cast("bigint").isNotNull(), _mask(*_NUMBERS[1:]))
-        .otherwise(_mask("double") if plain_only else F.when(length <= 38, _mask(*_NUMBERS[2:])))
+        .when(length < 16, _mask(*_NUMBERS[1:]))
+        .when(text.try_cast("bigint").isNotNull(), long + _mask("bigint", "decimal"))
+        .otherwise(_mask("double") if plain_only else F.when(length <= 38, long + _mask("decimal")))
     )
     typed = (
         F.when(F.ascii(text) > ord("9"), word)
         .when((F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-"), time)
         .when(matches(text, _WHOLE), whole)
-        .when(matches(text, _DECIMAL), _mask("double"))
+        .when(matches(text, r"-?[0-9]{1,15}\.[0-9]{1,18}"), _mask("double", "fraction"))
+        .when(matches(text, _DECIMAL), long + _mask())
     )
     return F.when(length > 0, F.coalesce(typed, F.lit(_mask())))
 
@@ -83,3 +100,22 @@ def narrowest_type(mask: Column) -> Column:
 def read_as(text: Column, type_name: str) -> Column:
     """`text` as that type, or null if it does not fit. Stricter than a cast, which reads 2025-1 as a date."""
     return F.when(matches(text, _SPELLINGS[type_name]), text.try_cast(SPARK_TYPES[type_name]))
+
+
+def read_exactly(text: Column, type_name: str) -> Column:
+    """Like `read_as`, but null also for a number whose whole digits a double would round."""
+    read = read_as(text, type_name)
+    return F.when(~matches(text, _BEYOND_DOUBLE), read) if type_name == "double" else read
+
+
+def is_plain(text: Column) -> Column:
+    """Whether `plain_text` gives this text back from its value."""
+    return matches(text, _PLAIN)
+
+
+def plain_text(value: Column, data_type: DataType) -> Column:
+    """A value as text that does not change when its column is widened: without trailing zeros, or a midnight."""
+    if isinstance(data_type, FractionalType):
+        return F.call_function("format_number", value, F.lit("0." + "#" * 18))
+    text = value.cast("string")
+    return F.regexp_replace(text, r" 00:00:00\z", "") if isinstance(data_type, TimestampNTZType) else text

@@ -17,18 +17,26 @@ _NUMBER = "BIGINT|DECIMAL|DOUBLE"
 _ACCEPTED = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT", "array": "ARRAY"}
 
 
-def parse_object(text: str | Column, schema: StructType) -> Column:
+def parse_object(text: str | Column, schema: StructType, renamed: StructType | None = None) -> Column:
     """`text` as a struct of `schema`; null unless it is exactly one valid JSON object that fits.
 
     Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the first of
-    two list elements, and is whole only if the parser then arrives at the second.
+    two list elements, and is whole only if the parser then arrives at the second. `renamed` is the same schema
+    with the names that the result should have.
     """
     listed = F.concat(F.lit("["), column(text), F.lit(f',{{"{_END}":true}}]'))
     parsed = F.from_json(listed, ArrayType(StructType([*schema]).add(_END, "boolean")), STRICT)
+    if renamed not in (None, schema):
+        parsed = parsed.cast(ArrayType(StructType([*renamed]).add(_END, "boolean")))
     whole = F.filter(F.array(parsed), lambda pair: (F.array_size(pair) == 2) & F.get(pair, 1)[_END])
     return F.get(F.get(whole, 0), 0)
 
 
+def case_marked(key: str) -> str:
+    """The column of a key whose name is taken in another case: Note is Note~1, by the places of its capitals."""
+    return f"{key}~{sum(1 << place for place, letter in enumerate(key) if letter != letter.lower()):x}"
+
+
 def is_json_object(text: str | Column) -> Column:
     """Whether `text` is exactly one valid JSON object; false for null."""
     return parse_object(text, StructType()).isNotNull()

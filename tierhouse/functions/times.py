@@ -35,7 +35,7 @@ def without_zone(instant: Column) -> Column:
 
 
 def as_instant(time: str | Column) -> Column:
-    """The reverse of `without_zone`, for streaming watermarks, which need a timestamp."""
+    """The reverse of `without_zone`."""
     return F.timestamp_seconds(seconds_between(moment(_EPOCH), time))
 
 

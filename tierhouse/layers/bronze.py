@@ -7,23 +7,25 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import chain
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.control.sources import Source
 from tierhouse.environment import Environment
 from tierhouse.errors import LoadStopped
+from tierhouse.functions.inference import RESCUED
 from tierhouse.functions.times import moment
 from tierhouse.layers.receipts import Receipt
-from tierhouse.session import collect_bounded, in_parallel, started
+from tierhouse.operators.joins import with_key_not_in
+from tierhouse.session import in_parallel, started
+from tierhouse.sources.files import SOURCE_FILE
 from tierhouse.sources.reader import SourceReader
-from tierhouse.sources.watermark import event_time
-from tierhouse.tables.markers import Staged
+from tierhouse.sources.watermark import event_time, later_than
 from tierhouse.tables.writes import missing_from
 
 logger = logging.getLogger(__name__)
@@ -31,9 +33,6 @@ logger = logging.getLogger(__name__)
 STAMPS = ("_source_file", "_ingested_at", "_source_id", "_load_type")
 INTERRUPTED = "interrupted after its rows were written"
 
-# Below this many, reading a journal costs less than storing it.
-_NOTES_WORTH_STORING = 500
-
 
 def stamp(rows: DataFrame, source: Source, loaded_at: datetime) -> DataFrame:
     """Complete the provenance of rows that carry their _source_file."""
@@ -53,9 +52,12 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class _Batch:
-    staged: Staged
+    """The stamped rows that a load is about to write, and the mark and open folder that it starts from."""
+
+    rows: DataFrame
     loaded_at: datetime
     mark: datetime | None
+    open_folder: datetime | None
 
 
 class BronzeLoader:
@@ -63,6 +65,7 @@ class BronzeLoader:
 
     An incremental load takes the rows whose watermark column is strictly later than the source's last_loaded_at.
     With `watermark="load_time"` that is then set to the time of the load; with "data", to the latest value loaded.
+    If the column comes from folder names, the folder at the mark is opened again for the files that are new in it.
 
     A load's rows and its next mark are published in the same table version. If the job dies before it has updated
     the control table, the next run finds the mark there, so that no row is lost or doubled.
@@ -93,12 +96,12 @@ class BronzeLoader:
         later sources untouched. Without it, a failure is only reported. Given the `job_id` of a job that stopped,
         sources that already succeeded in it are skipped. `stop_after` ends the job after so many loads.
         """
-        self.env.consolidate(_NOTES_WORTH_STORING)
+        self.env.consolidate()
         sources = self.env.control.active_sources()
         results = {source.source_id: LoadResult(source.source_id, "not_run") for source in sources}
         if job_id:
             succeeded = self.env.audit.runs_of(job_id).where("status = 'success' AND layer = 'bronze'")
-            for source_id, rows in collect_bounded(succeeded.groupBy("source_id").max("rows_processed"), "sources"):
+            for source_id, rows in succeeded.groupBy("source_id").max("rows_processed").collect():
                 if source_id in results:
                     results[source_id] = LoadResult(source_id, "skipped", rows)
         job_id = job_id or uuid.uuid4().hex
@@ -117,7 +120,7 @@ class BronzeLoader:
 
     def write(self, source: Source, job_id: str | None = None) -> Receipt:
         """The first half of a load: start its run and publish its rows."""
-        return self._publish(source, job_id, lambda: self._stage(source))
+        return self._publish(source, job_id, partial(self._plan, source))
 
     def complete(self, load: Receipt) -> LoadResult:
         """The second half: advance the watermark and audit the success."""
@@ -137,16 +140,15 @@ class BronzeLoader:
         return LoadResult(source_id, "success", run.rows_processed)
 
     def _load_in_order(self, sources: list[Source], job_id: str, workers: int) -> list[LoadResult]:
-        """Up to the first failure. Later sources are staged ahead of their turn, which no reader can see."""
-        results = []
-        with started(self.env.spark, self._stage, sources, workers) as batches:
-            for source, batch in zip(sources, batches):
-                results.append(self._attempt(source, job_id, batch.result))
+        """Up to the first failure. The first source of each table is inspected ahead of its turn, but not written."""
+        results, firsts = [], list({source.target_table: source for source in reversed(sources)}.values())[::-1]
+        with started(self.env.spark, self._plan, firsts, workers) as batches:
+            planned = {source.source_id: batch.result for source, batch in zip(firsts, batches)}
+            for source in sources:
+                plan = planned.get(source.source_id, partial(self._plan, source))
+                results.append(self._attempt(source, job_id, plan))
                 if results[-1].error:
                     break
-        for source, batch in zip(sources[len(results) :], batches[len(results) :]):
-            if not batch.cancelled() and not batch.exception():
-                self.env.table(source.target_table).abandon(batch.result().staged)
         return results
 
     def _load_apart(self, sources: list[Source], job_id: str, workers: int) -> list[LoadResult]:
@@ -156,52 +158,71 @@ class BronzeLoader:
             queues[source.target_table].append(source)
 
         def in_turn(queue: list[Source]) -> list[LoadResult]:
-            return [self._attempt(source, job_id, partial(self._stage, source)) for source in queue]
+            return [self._attempt(source, job_id, partial(self._plan, source)) for source in queue]
 
         return list(chain(*in_parallel(self.env.spark, in_turn, queues.values(), workers)))
 
-    def _attempt(self, source: Source, job_id: str, stage: Callable[[], _Batch]) -> LoadResult:
+    def _attempt(self, source: Source, job_id: str, plan: Callable[[], _Batch]) -> LoadResult:
         try:
-            return self.complete(self._publish(source, job_id, stage))
+            return self.complete(self._publish(source, job_id, plan))
         except Exception as error:
             logger.error("Source %s failed: %s", source.source_id, error)
             return LoadResult(source.source_id, "failed", error=error)
 
-    def _stage(self, source: Source) -> _Batch:
-        """Read, stamp, filter and write a source's rows, counting them and finding the next mark in the same pass."""
+    def _plan(self, source: Source) -> _Batch:
+        """Find the source's new records and their schema. This changes no table."""
         table = self.env.table(source.target_table)
         head, loaded_at = table.head(), self.env.clock()
         last = Receipt.last_of(source, head)
         mark = last.mark if last and last.is_unfinished(source) else source.last_loaded_at
+        open_folder = last.open_folder if last and last.mark == mark and source.is_incremental else None
 
-        rows = self.reader.read(source, head.columns, after=mark if source.is_incremental else None)
-        from_data = source.is_incremental and self.watermark == "data"
-        measures = {"mark": F.max(event_time(rows, source))} if from_data else {}
-        staged = table.stage(stamp(rows, source, loaded_at), head, measures)
-        return _Batch(staged, loaded_at, (staged.measured["mark"] or mark) if from_data else loaded_at)
+        after = open_folder - timedelta.resolution if open_folder else mark
+        rows = self.reader.read(source, head.columns, after if source.is_incremental else None)
+        if open_folder:
+            loaded = later_than(table.read(head.version), source, after).where(F.col("_source_id") == source.source_id)
+            rows = with_key_not_in(rows, loaded, [SOURCE_FILE])
+        return _Batch(stamp(rows, source, loaded_at), loaded_at, mark, open_folder)
 
-    def _publish(self, source: Source, job_id: str | None, stage: Callable[[], _Batch]) -> Receipt:
+    def _publish(self, source: Source, job_id: str | None, plan: Callable[[], _Batch]) -> Receipt:
+        """Audit the start, then write the rows, counting them and finding the next mark in the same pass."""
         run = self.env.audit.start_run(source.source_id, "bronze", job_id)
         with self.env.audit.failing(run):
             table = self.env.table(source.target_table)
             head = table.head()
             last = Receipt.last_of(source, head)
+            resumes = bool(last and job_id and last.job_id == job_id)  # This job wrote the rows before it stopped.
             if last and last.is_unfinished(source):
-                self.env.audit.fail_run(last.run, INTERRUPTED)
-            if last and job_id and last.job_id == job_id:
-                return replace(last, run_id=run.run_id)  # This job wrote the rows before it stopped.
+                self.env.audit.fail_run(last.run, INTERRUPTED, None if resumes else last.row_count)
+            if resumes:
+                return replace(last, run_id=run.run_id)
 
-            batch = stage()
+            batch = plan()
+            staged = table.stage(batch.rows, head, self._measures(source, batch))
+            measured = staged.measured
             receipt = Receipt(
                 source_id=source.source_id,
                 run_id=run.run_id,
                 job_id=job_id,
-                row_count=batch.staged.row_count,
+                row_count=staged.row_count,
                 loaded_at=batch.loaded_at,
-                mark=batch.mark,
+                mark=measured.get("mark", batch.loaded_at) or batch.mark,
                 found_mark=source.last_loaded_at,
                 found_updated_at=source.updated_at,
+                open_folder=measured.get("open_folder") or batch.open_folder,
             )
-            version = table.publish(batch.staged, "append", head, receipt.as_properties())
+            version = table.publish(staged, "append", head, receipt.as_properties())
             self.env.schemas.record(source, version.version, head.columns, version.columns)
+            if rescued := measured.get("rescued"):
+                detail = f"{rescued} rows with values that do not fit their column, kept in {RESCUED}"
+                self.env.checks.record(run, [dict(check_name="rescued", observed=rescued, passed=False, detail=detail)])
             return receipt
+
+    def _measures(self, source: Source, batch: _Batch) -> dict[str, Column]:
+        measures = {"rescued": F.count(RESCUED)} if RESCUED in batch.rows.columns else {}
+        if source.is_incremental and self.watermark == "data":
+            measures["mark"] = F.max(event_time(batch.rows, source))
+        if self.reader.has_watermark_folders(source):
+            period = event_time(batch.rows, source)
+            measures["open_folder"] = measures.get("mark", F.max(F.when(period <= moment(batch.loaded_at), period)))
+        return measures

@@ -39,8 +39,8 @@ class RunningTotals:
     """line_count and net per group, over the current lines of a feed whose lines get corrected.
 
     `lines` stores the newest record of each key, with the group that it counts in. After a batch has been merged
-    into it, `totals` takes back the lines of the data files that the merge replaced and adds those of the new files.
-    So a correction leaves its old group, and a refresh needs no join and never reads the files that stayed.
+    into it, `totals` takes back the lines of the folders that the merge replaced and adds those of the new ones.
+    So a correction leaves its old group, and a refresh needs no join and never reads the folders that stayed.
     """
 
     lines: VersionedTable

@@ -10,7 +10,7 @@ from tierhouse.control.sources import Source
 from tierhouse.functions.times import as_utc
 from tierhouse.tables.markers import Version
 
-_TIMES = ("loaded_at", "mark", "found_mark", "found_updated_at")
+_TIMES = ("loaded_at", "mark", "found_mark", "found_updated_at", "open_folder")
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,8 @@ class Receipt:
     """A load whose rows are in bronze.
 
     Completing it sets the control row's last_loaded_at to `mark` and its updated_at to `loaded_at`. `found_mark` and
-    `found_updated_at` are what those two were when the load began.
+    `found_updated_at` are what those two were when the load began. For a source with one folder per period,
+    `open_folder` is the newest period up to the mark that has had files, and so may get more.
     """
 
     source_id: str
@@ -29,11 +30,12 @@ class Receipt:
     mark: datetime | None
     found_mark: datetime | None
     found_updated_at: datetime | None
+    open_folder: datetime | None = None
 
     @classmethod
     def last_of(cls, source: Source, bronze: Version) -> Receipt | None:
         stored = bronze.properties.get(_property(source.source_id))
-        return stored and cls(**stored | {name: as_utc(stored[name]) for name in _TIMES if stored[name]})
+        return stored and cls(**stored | {name: as_utc(stored[name]) for name in _TIMES if stored.get(name)})
 
     @property
     def run(self) -> Run:

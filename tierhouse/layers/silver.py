@@ -1,44 +1,61 @@
-"""The silver layer: cleanse records, set aside those that break a rule, and keep the newest of each key."""
+"""The silver layer: cleanse records, set aside those that break a rule, and keep each key's newest row or history."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.control.sources import Source
 from tierhouse.environment import Environment
 from tierhouse.errors import QualityFailure
-from tierhouse.functions.columns import quoted
+from tierhouse.functions.columns import column, quoted, spelled_as
+from tierhouse.functions.inference import AS_WRITTEN
+from tierhouse.functions.times import MICROSECOND_FORMAT
+from tierhouse.layers.bronze import STAMPS
 from tierhouse.operators.cleanse import rejection_count
-from tierhouse.operators.dedup import without_repeats
+from tierhouse.operators.dedup import once_each
+from tierhouse.operators.history import Dimension, build_history
+from tierhouse.operators.joins import lookup, union_all, with_key_in, with_key_not_in
+from tierhouse.operators.layout import content_hash
 from tierhouse.quality.rules import Check, MinRows, NotNull, Rules, checks_of
 from tierhouse.quality.validation import FAILED_CHECKS, Lookups, Verdict, failure_count, with_failed_checks
 from tierhouse.scratch import saved_for_now
 from tierhouse.session import in_parallel
 from tierhouse.tables.upkeep import OPTIMIZE, restore
-from tierhouse.tables.writes import merge_into, missing_from, upsert_newest
+from tierhouse.tables.versioned import VersionedTable
+from tierhouse.tables.writes import merge_into, replace_keys, upsert_newest
 
 Step = Callable[[DataFrame], DataFrame]
 
+# A digest of a record's own values. Rows that share it are copies, whichever loads brought them.
+RECORD_HASH = "_record_hash"
+# The reason of records that pass the rules but disagree about one key at one time.
+CONFLICT = "conflict"
+
 
 @dataclass(frozen=True)
 class SilverTable:
     """How a source's records become the table `silver.<source_id>`, with `quarantine.<source_id>` beside it.
 
-    `sequence` identifies a record, and is greater in the newer of two records for the same `keys`. `cleanse` runs
-    before the `rules` are checked, and `enrich` on the records that pass. A null key always breaks the rules.
+    Of two records for the same `keys`, the newer has the greater `sequence`, which is record_id by default if there
+    is such a column, and otherwise came in the later load. With `history_by`, the column of the time at which a
+    record takes effect, the table is a type 2 history of all other columns. `cleanse` runs before the `rules` are
+    checked, and `enrich` on the records that pass. A null key or time always breaks the rules. With `recheck`, each
+    run checks the quarantined records again, and releases those that now pass. Column names match in any case.
     """
 
     source_id: str
     keys: Sequence[str]
     rules: Rules = None
     lookups: Lookups = None
-    sequence: str = "record_id"
+    sequence: str | None = None
     cleanse: Step | None = None
     enrich: Step | None = None
+    history_by: str | None = None
+    recheck: bool = False
 
     @property
     def name(self) -> str:
@@ -48,9 +65,26 @@ class SilverTable:
     def quarantine(self) -> str:
         return f"quarantine.{self.source_id}"
 
-    @property
-    def checks(self) -> list[Check]:
-        return checks_of([*map(NotNull, self.keys), *checks_of(self.rules)])
+    def checks_on(self, columns: Sequence[str]) -> list[Check]:
+        """The distinct checks, with their columns spelt as the records spell them."""
+
+        def respelt(check: Check) -> Check:
+            if isinstance(check, MinRows):
+                return check
+            return replace(check, column=spelled_as(columns, [check.column])[0])
+
+        required = map(NotNull, filter(None, [*self.keys, self.history_by]))
+        return checks_of([respelt(check) for check in (*required, *checks_of(self.rules))])
+
+    def sequence_in(self, columns: Sequence[str]) -> str | None:
+        (name,) = spelled_as(columns, [self.sequence or "record_id"])
+        return name if self.sequence or name in columns else None
+
+
+def configured_tables(env: Environment) -> list[SilverTable]:
+    """The silver table of each active source that has a stored configuration, under its registered rules."""
+    rows = env.refinements.read().join(env.control.active().selectExpr("source_id", "dq_rules AS rules"), "source_id")
+    return [SilverTable(**row.asDict(), lookups=bronze_lookups(env)) for row in sorted(rows.collect())]
 
 
 def bronze_lookups(env: Environment) -> Lookups:
@@ -82,33 +116,46 @@ def validate_source(env: Environment, source: Source) -> Verdict:
 
 
 def refine(env: Environment, spec: SilverTable, records: DataFrame, properties: Mapping | None = None) -> Verdict:
-    """One audited silver run over a batch of records. Repeating it changes neither table.
+    """One audited silver run over a batch of records, which is read and judged once. Repeating it changes no table.
 
     A quarantined correction leaves the older row in place. A batch below min_rows fails before anything is stored.
-    The run's row count is that of the batch, and its check results are recorded in the environment.
+    The run's row count is that of the batch. Its check results count each record once, and are recorded.
     """
+    quarantine = env.table(spec.quarantine)
     with env.audit.run(spec.source_id, "silver") as run:
-        judged = with_failed_checks(spec.cleanse(records) if spec.cleanse else records, spec.checks, spec.lookups)
-        broken = without_repeats(judged.where(F.col(FAILED_CHECKS) != ""), spec.sequence)
-        counts = {check.name: failure_count(check) for check in spec.checks if not isinstance(check, MinRows)}
-        run.rows_processed = records.count()
-        with saved_for_now(broken, counts) as rejected:
-            verdict = Verdict.from_counts(
-                {check: rejected.measured.get(check.name, run.rows_processed) for check in spec.checks}
-            )
+        batch = (spec.cleanse(records) if spec.cleanse else records).withColumn("_new", F.lit(True))
+        rechecks = spec.recheck and quarantine.head().total_rows > 0
+        if rechecks:
+            waiting = quarantine.read().where(F.col(FAILED_CHECKS) != CONFLICT)
+            batch = union_all([batch, waiting.drop(FAILED_CHECKS, RECORD_HASH)])
+        checks = spec.checks_on(batch.columns)
+        counts = {check.name: failure_count(check) for check in checks if not isinstance(check, MinRows)}
+        marked = with_failed_checks(batch, checks, spec.lookups).withColumn("_valid", F.col(FAILED_CHECKS) == "")
+        with (
+            saved_for_now(marked, {"new": F.count("_new")}, split_by="_valid") as judged,
+            saved_for_now(_once_each(judged.rows.where("NOT _valid").drop("_new", "_valid")), counts) as rejected,
+        ):
+            run.rows_processed = judged.measured["new"]
+            new = judged.rows.where("_new").drop("_new", "_valid")
+            observed = {check: rejected.measured.get(check.name) for check in checks}
+            observed |= {c: new.select(_record_hash(new)).distinct().count() for c in checks if isinstance(c, MinRows)}
+            verdict = Verdict.from_counts(observed)
             env.checks.record(run, verdict.checks)
             Verdict([check for check in verdict.checks if check["check_name"] == MinRows.name]).require()
 
-            valid = judged.where(F.col(FAILED_CHECKS) == "").drop(FAILED_CHECKS)
-            valid = spec.enrich(valid) if spec.enrich else valid
-            quarantine = env.table(spec.quarantine)
-            quarantine.append(missing_from(quarantine, rejected.rows, spec.sequence))
-            upsert_newest(env.table(spec.name), valid, spec.keys, spec.sequence, properties)
+            # Records enter the quarantine before silver records the run, and leave it after, so a crash loses none.
+            _append_unseen(quarantine, rejected.rows)
+            valid = judged.rows.where("_valid").drop("_new", "_valid", FAILED_CHECKS)
+            merge = _merge_history if spec.history_by else _merge_newest
+            merge(env, spec, spec.enrich(valid) if spec.enrich else valid, properties)
+            if rechecks:
+                conflicts = quarantine.read().where(F.col(FAILED_CHECKS) == CONFLICT)
+                quarantine.replace(union_all([rejected.rows, conflicts]), "recheck")
     return verdict
 
 
 def refine_new_rows(env: Environment, spec: SilverTable, bronze_table: str) -> Verdict | None:
-    """`refine` what was appended to a bronze table since the last such run; None if there was no load.
+    """`refine` what was appended to a bronze table since the last such run; None if there is nothing to check.
 
     How far bronze has been read is published with the silver rows, so a run that dies is simply run again. If
     bronze was restored or replaced meanwhile, or the versions in between have expired, all its rows are taken.
@@ -117,11 +164,69 @@ def refine_new_rows(env: Environment, spec: SilverTable, bronze_table: str) -> V
     done, available = env.table(spec.name).head().properties.get(progress, -1), bronze.version().version
     only_grew = done >= 0 and bronze.only_grew(done, available)
     if only_grew and all(bronze.version(number).operation == OPTIMIZE for number in range(done + 1, available + 1)):
-        return None
+        if not (spec.recheck and env.table(spec.quarantine).head().total_rows):
+            return None
+        spec = replace(spec, rules=[check for check in checks_of(spec.rules) if not isinstance(check, MinRows)])
     records = bronze.read_appended(done, available) if only_grew else bronze.read(available)
     return refine(env, spec, records, {progress: available})
 
 
+def refine_all(env: Environment, tables: Sequence[SilverTable] = ()) -> dict[str, Verdict | None]:
+    """`refine_new_rows` for these tables and for all other configured ones that bronze has rows for, side by side."""
+    given = {spec.source_id: spec for spec in tables}
+    specs = {spec.source_id: spec for spec in configured_tables(env)} | given
+    registered = env.control.read().where(F.col("source_id").isin(list(specs)))
+    bronze = dict(registered.select("source_id", "target_table").collect())
+    due = [name for name in specs if name in given or env.has_table(bronze[name])]
+
+    def run(name: str) -> Verdict | None:
+        return refine_new_rows(env, specs[name], bronze.get(name) or env.control.source(name).target_table)
+
+    return dict(zip(due, in_parallel(env.spark, run, due)))
+
+
+def _merge_newest(env: Environment, spec: SilverTable, valid: DataFrame, properties: Mapping | None) -> None:
+    order = [spec.sequence_in(valid.columns), "_ingested_at" if "_ingested_at" in valid.columns else None]
+    newness = F.struct(*map(column, filter(None, order)), content_hash(valid))
+    upsert_newest(env.table(spec.name), valid, spec.keys, newness, properties)
+
+
+def _merge_history(env: Environment, spec: SilverTable, valid: DataFrame, properties: Mapping | None) -> None:
+    """Build the versions of the batch's keys anew from all their valid records, in whatever order those came."""
+    records, sequence = env.table(f"records.{spec.source_id}"), spec.sequence_in(valid.columns)
+    *keys, effective = moment = spelled_as(valid.columns, [*spec.keys, spec.history_by])
+    _append_unseen(records, _once_each(valid))
+    scope = with_key_in(records.read(), valid, keys)
+    tracked = [name for name in _own_columns(scope) if name not in (*moment, sequence)]
+    rivals = scope.groupBy(*map(quoted, moment)).agg((F.count("*") > 1).alias("_disputed"))
+    marked = scope.withColumn("_disputed", F.lit(False)) if sequence else lookup(scope, rivals, moment)
+    with saved_for_now(marked) as saved:
+        disputed = saved.rows.where("_disputed").drop("_disputed").withColumn(FAILED_CHECKS, F.lit(CONFLICT))
+        _append_unseen(env.table(spec.quarantine), disputed)
+        dimension = Dimension(keys, effective, tracked, sequence or RECORD_HASH)
+        versions = build_history(saved.rows.where("NOT _disputed"), dimension)
+        replace_keys(env.table(spec.name), valid, keys, versions, properties)
+
+
+def _own_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in (*STAMPS, AS_WRITTEN, FAILED_CHECKS, RECORD_HASH)]
+
+
+def _record_hash(rows: DataFrame) -> Column:
+    """Nulls are left out and names sorted, so that a record keeps its digest when its table gains columns."""
+    values = F.struct(*map(quoted, sorted(_own_columns(rows))))
+    formats = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), MICROSECOND_FORMAT)
+    return F.md5(F.to_json(values, {"ignoreNullFields": "true", "timeZone": "UTC", **formats}))
+
+
+def _once_each(rows: DataFrame) -> DataFrame:
+    return once_each(rows.withColumn(RECORD_HASH, _record_hash(rows)), RECORD_HASH)
+
+
+def _append_unseen(table: VersionedTable, rows: DataFrame) -> None:
+    table.append(with_key_not_in(rows, table.read(), [RECORD_HASH]) if table.head().total_rows else rows)
+
+
 def store_cleansed(env: Environment, source_id: str, rows: DataFrame, typed: Iterable[str]) -> DataFrame:
     """Make cleansed rows the contents of `silver.<source_id>`, and return them from there.
 
@@ -161,27 +266,37 @@ def split_by_rules(
 
 
 def merge_or_roll_back(
-    env: Environment, source_id: str, batch: DataFrame, keys: Sequence[str], rules: Rules, tolerance: float = 0.0
+    env: Environment,
+    source_id: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    rules: Rules,
+    tolerance: float = 0.0,
+    lookups: Lookups = None,
 ) -> Verdict:
     """One audited upsert into the existing `silver.<source_id>` that is undone if it harms the table.
 
-    The rules are checked before and after. If a check's violations grew by more than the share `tolerance` of the
-    merged rows, the version before is restored, the run fails, and `QualityFailure` is raised. The faulty version
-    stays readable for inspection.
+    The rules are checked before and after, by default against the environment's tables as `lookups`. If a check's
+    violations grew by more than the share `tolerance` of the merged rows, `QualityFailure` is raised. On that or any
+    other error after the merge, the version before is restored. The faulty one stays readable for inspection.
     """
-    table = env.table(f"silver.{source_id}")
+    table, lookups = env.table(f"silver.{source_id}"), lookups or bronze_lookups(env)
     with env.audit.run(source_id, "silver") as run:
         good = table.version().version
+        before = Verdict.of(table.read(good), rules, lookups)
         merged = merge_into(table, batch, keys)
-        run.rows_processed = merged.details["updated"] + merged.details["inserted"]
-        before, after = in_parallel(env.spark, lambda n: Verdict.of(table.read(n), rules), [good, merged.version])
-        env.checks.record(run, after.checks)
-        harmed = [
-            new["detail"]
-            for old, new in zip(before.checks, after.checks)
-            if new["check_name"] != MinRows.name and new["observed"] - old["observed"] > tolerance * run.rows_processed
-        ]
-        if harmed:
+        try:
+            run.rows_processed = merged.details["updated"] + merged.details["inserted"]
+            after, allowed = Verdict.of(table.read(merged.version), rules, lookups), tolerance * run.rows_processed
+            env.checks.record(run, after.checks)
+            harmed = [
+                new["detail"]
+                for old, new in zip(before.checks, after.checks)
+                if new["check_name"] != MinRows.name and new["observed"] - old["observed"] > allowed
+            ]
+            if harmed:
+                raise QualityFailure(f"Version {merged.version} was rolled back: {'; '.join(harmed)}")
+        except BaseException:
             restore(table, good)
-            raise QualityFailure(f"Version {merged.version} was rolled back: {'; '.join(harmed)}")
+            raise
     return after

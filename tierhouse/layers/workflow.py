@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -11,16 +11,18 @@ from tierhouse.environment import Environment
 from tierhouse.errors import LoadStopped
 from tierhouse.layers.bronze import BronzeLoader
 from tierhouse.layers.gold import publish_all
-from tierhouse.layers.silver import SilverTable, refine_new_rows
-from tierhouse.session import in_parallel
+from tierhouse.layers.silver import SilverTable, refine_all
 
 
 @dataclass(frozen=True)
 class Workflow:
-    """`silver` describes the refined tables. `gold` builds each report from them: by a function, or by SQL text."""
+    """`gold` builds each report from the silver tables, by a function or by SQL text.
 
-    silver: Sequence[SilverTable]
-    gold: Mapping[str, Callable[[Environment], DataFrame] | str]
+    Those are the tables of the stored configuration, and any in `silver` that need code of their own.
+    """
+
+    silver: Sequence[SilverTable] = ()
+    gold: Mapping[str, Callable[[Environment], DataFrame] | str] = field(default_factory=dict)
 
     def run(self, loader: BronzeLoader, job_id: str | None = None) -> dict[str, DataFrame]:
         """Load all active sources, refine what is new, and publish the reports, which are returned.
@@ -34,9 +36,6 @@ class Workflow:
             names = ", ".join(result.source_id for result in failed)
             raise LoadStopped(f"The bronze layer failed for {names}", results) from failed[0].error
 
-        def refine(spec: SilverTable) -> None:
-            refine_new_rows(env, spec, env.control.source(spec.source_id).target_table)
-
-        in_parallel(env.spark, refine, self.silver)
+        refine_all(env, self.silver)
         reports = {name: env.sql(build) if isinstance(build, str) else build(env) for name, build in self.gold.items()}
         return publish_all(env, reports)

@@ -17,9 +17,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from tierhouse.functions.columns import column, names_where
-from tierhouse.functions.inference import SPARK_TYPES, read_as
-from tierhouse.functions.jsontext import json_value
+from tierhouse.functions.columns import column, computed_once, names_where
+from tierhouse.functions.inference import AS_WRITTEN, RESCUED, SPARK_TYPES, plain_text, read_as
+from tierhouse.functions.jsontext import case_marked, json_value
 from tierhouse.functions.text import tidy
 
 REJECTED = "rejected_columns"
@@ -45,26 +45,26 @@ def rejection_count(name: str) -> Column:
 
 
 def as_declared(rows: DataFrame, schema: str) -> DataFrame:
-    """Columns that were inferred from delimited text, in the declared `schema`.
+    """Columns that were inferred from text, in the declared `schema`, as if each were read from its original text.
 
-    One stray value is enough to make inference choose a wider type or text. Here that value becomes null and the
-    others keep theirs. A column that no file had is null.
+    So the type that inference chose does not matter. A value that does not fit is null, as is an absent column.
     """
-    found = {field.name: field.dataType for field in rows.schema}
+    found, declared = {field.name: field.dataType for field in rows.schema}, StructType.fromDDL(schema)
+    kept = [name for name in (RESCUED, AS_WRITTEN) if name in found]
+    for name in kept:
+        texts = F.from_json(name, "map<string,string>")
+        rows = computed_once(rows, name, F.transform_keys(texts, lambda key, _: F.lower(key)))
 
-    def declared(name: str, wanted: DataType) -> Column:
+    def read(name: str, wanted: DataType) -> Column:
         if name not in found:
             return F.lit(None).cast(wanted)
-        if found[name] == wanted or isinstance(wanted, StringType):
-            return column(name).cast(wanted)
-        if isinstance(found[name], NumericType) and isinstance(wanted, NumericType):
-            return _as_number(column(name), found[name], wanted)
-        text, type_name = column(name).cast("string"), _INFERABLE.get(wanted.simpleString())
-        if type_name == "date" and not isinstance(found[name], StringType):
-            text = F.replace(text, F.lit(" 00:00:00"))
-        return read_as(text, type_name) if type_name else text.try_cast(wanted)
+        is_same, type_name = found[name] == wanted, _INFERABLE.get(wanted.simpleString())
+        stored = F.lit(None).cast("string") if is_same else plain_text(column(name), found[name])
+        text = F.coalesce(*(F.try_element_at(texts, F.lit(name.lower())) for texts in kept), stored)
+        value = read_as(text, type_name) if type_name else text.try_cast(wanted)
+        return F.coalesce(column(name), value) if is_same else value
 
-    return rows.select(*(declared(f.name, f.dataType).alias(f.name) for f in StructType.fromDDL(schema)))
+    return rows.select(*(read(field.name, field.dataType).alias(field.name) for field in declared))
 
 
 def json_field(rows: DataFrame, path: str, data_type: str) -> Column:
@@ -74,8 +74,8 @@ def json_field(rows: DataFrame, path: str, data_type: str) -> Column:
     """
     wanted = DataType.fromDDL("array<variant>" if data_type == "array" else data_type)
     value, found, steps = None, rows.schema, path.split(".")
-    while steps and isinstance(found, StructType) and steps[0] in found.names:
-        step = steps.pop(0)
+    while steps and isinstance(found, StructType) and (names := {steps[0], case_marked(steps[0])} & {*found.names}):
+        step, steps = min(names), steps[1:]
         value, found = column(step) if value is None else value[step], found[step].dataType
     if isinstance(found, VariantType):
         return json_value(value, wanted.simpleString(), ".".join(["$", *steps]))

@@ -26,12 +26,6 @@ def once_each(rows: DataFrame, id_column: str) -> DataFrame:
     return latest(rows, [id_column], id_column)
 
 
-def without_repeats(rows: DataFrame, id_column: str) -> DataFrame:
-    """`once_each` where the id may be null, as in a corrupt line. Such rows cannot be told to repeat, and all stay."""
-    unidentified = column(id_column).isNull()
-    return once_each(rows.where(~unidentified), id_column).unionByName(rows.where(unidentified))
-
-
 def newest_records(records: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Like `latest`, but a record with a null in its key shares that key with no other, and is kept once."""
     return latest(records, [*keys, _alone(keys, sequence)], sequence)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
-from tierhouse.functions.columns import column, none_null, quoted
-from tierhouse.session import collect_bounded
+from tierhouse.functions.columns import aliased, column, none_null, quoted
 
 
 def lookup(
@@ -44,26 +43,32 @@ def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], mat
     return lookup(rows, distinct_keys(others, keys), keys, "left_anti", match_nulls)
 
 
-def in_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Before a join on `key`, drop the rows whose key lies outside the range of `others`.
+def bounds_of(key: str) -> dict[str, Column]:
+    """Aggregates for `in_range_of`, which a write can measure on its way."""
+    return {"low": F.min(column(key)).cast("string"), "high": F.max(column(key)).cast("string")}
+
+
+def in_range_of(rows: DataFrame, others: DataFrame, key: str, bounds: Mapping | None = None) -> DataFrame:
+    """Before a join on `key`, drop the rows whose key lies outside the range of `others`, or its known `bounds`.
 
     The bounds are put in as literals, so that a Parquet scan skips the row groups and pages beyond them.
     """
-    data_type = others.schema[key].dataType
+    data_type = others.select(column(key)).schema[0].dataType
     if not isinstance(data_type, (IntegralType, DecimalType, StringType, DateType, TimestampNTZType)):
         return rows
-    bounds = others.select(*(end(column(key)).cast("string") for end in (F.min, F.max))).first()
-    return rows.where(column(key).isNull() | column(key).between(*(F.lit(end).cast(data_type) for end in bounds)))
+    bounds = bounds or others.select(*aliased(bounds_of(key))).first()
+    low, high = (F.lit(bounds[end]).cast(data_type) for end in ("low", "high"))
+    return rows.where(column(key).isNull() | column(key).between(low, high))
 
 
 def prefix_join(rows: DataFrame, text: str, prefixes: DataFrame, prefix: str) -> DataFrame:
-    """Pair each row, streamed or not, with every row of `prefixes` whose `prefix` its `text` starts with.
+    """Pair each row with every row of `prefixes` whose `prefix` its `text` starts with.
 
     Testing each pair would be a cross join. Instead the text is cut at each length that some prefix has, of which
     there are no more than the longest prefix has characters, and the cuts are joined by equality.
     """
     lengths = prefixes.select(F.length(column(prefix))).dropna().distinct()
-    cuts = F.lit([length for (length,) in collect_bounded(lengths, "prefix lengths")]).cast("array<int>")
+    cuts = F.lit([length for (length,) in lengths.collect()]).cast("array<int>")
     candidates = rows.withColumn("_cut", F.explode(cuts)).where(F.col("_cut") <= F.length(column(text)))
     return candidates.join(prefixes, F.left(column(text), F.col("_cut")) == column(prefix)).drop("_cut")
 

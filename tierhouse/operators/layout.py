@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
@@ -17,7 +17,6 @@ from tierhouse.session import in_parallel, shuffle_partitions
 from tierhouse.storage import input_file_count, storage_of
 
 _EXTRA_BITS = 2
-_MOST_BITS = 14
 _PLAIN_TYPES = (NumericType, StringType, DateType, TimestampType, TimestampNTZType)
 
 # Compressed bytes that are worth a task of their own, and those from which Spark gives them one itself.
@@ -32,10 +31,13 @@ def zorder(
     The curve interleaves the bits of each value's rank, not of the value, so it suits any ordered type and any
     distribution. `row_id` names a well-spread number that differs between copies of a row. It breaks ties, so that a
     hot value fills as many of the `partitions` as it needs. One sample of these columns gives all cut points, so the
-    other columns are read only once.
+    other columns are read only once. The curve of a single column is that column's own order.
     """
+    if len(columns) == 1:
+        (name,) = map(quoted, columns)
+        return rows.repartitionByRange(partitions, name, quoted(row_id)).sortWithinPartitions(name)
     needed = -(-pieces.bit_length() // len(columns))
-    bits = max(min(needed + _EXTRA_BITS, _MOST_BITS, 62 // len(columns)), 1)
+    bits = max(min(needed + _EXTRA_BITS, 62 // len(columns)), 1)
     positions = {
         f"_rank_{place}": F.struct(quoted(name), F.xxhash64(quoted(row_id), F.lit(name)).alias("_tie"))
         for place, name in enumerate(columns)
@@ -61,14 +63,19 @@ def zorder(
     return placed.repartitionById(partitions, "_partition").sortWithinPartitions("_curve").drop("_curve", "_partition")
 
 
-def in_ranges(rows: DataFrame, *names: str) -> DataFrame:
+def content_hash(rows: DataFrame) -> Column:
+    """A number that tells most different rows apart, and is the same in every run."""
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES))
+    return F.xxhash64(F.lit(0), *map(quoted, plain))
+
+
+def in_ranges(rows: DataFrame, names: Sequence[str], partitions: int) -> DataFrame:
     """Arrange rows so that each partition holds a range of values. A hot value gets as many as it needs.
 
     Its rows are told apart by their input partition and their contents, which a repeated task finds unchanged.
     """
-    plain = (field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES))
-    tied = rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), *map(quoted, plain)))
-    return tied.repartitionByRange(*map(quoted, names), "_tie").drop("_tie")
+    tied = rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), content_hash(rows)))
+    return tied.repartitionByRange(partitions, *map(quoted, names), "_tie").drop("_tie")
 
 
 def for_folders(rows: DataFrame, name: str) -> DataFrame:
@@ -88,7 +95,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming or (files := input_file_count(rows)) >= cores:
+    if (files := input_file_count(rows)) >= cores:
         return rows
     size = sum(storage_of(spark).usage(unquote(file))[1] for file in rows.inputFiles())
     shares = min(size // _SMALLEST_SHARE, cores)

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import none_null, quoted
+from tierhouse.functions.columns import none_null, quoted, spelled_as
 from tierhouse.operators.joins import distinct_keys, lookup, union_all, with_key_not_in
 from tierhouse.operators.layout import in_ranges
 from tierhouse.operators.skew import hot_keys
+from tierhouse.session import shuffle_partitions
 
 OUTCOME = "_outcome"
 
@@ -19,8 +20,8 @@ def check_merge(batch: DataFrame, keys: Sequence[str], update_columns: Sequence[
     """Refuse a merge without keys, or one that names columns which the batch lacks."""
     if not keys:
         raise ValueError("A merge needs at least one key column")
-    unknown = [name for name in (*keys, *(update_columns or ())) if name not in batch.columns]
-    if unknown:
+    named = spelled_as(batch.columns, [*keys, *(update_columns or ())])
+    if unknown := [name for name in named if name not in batch.columns]:
         raise ValueError(f"The batch has no column {', '.join(unknown)}")
 
 
@@ -52,17 +53,22 @@ def merge_rows(
 
 
 def merge_in_ranges(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str] | None = None
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    update_columns: Sequence[str] | None = None,
+    partitions: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The rows of `merge_rows`, arranged so that each partition holds a range of keys.
 
     The shuffle that arranges both sides also brings each key's rows together, so no join is needed. Only if a key
-    is hot do the joins run first, to split it.
+    is hot do the joins run first, to split it. Giving the `row_count` of both sides saves counting them.
     """
-    updated = _updated(batch, keys, update_columns)
+    updated, partitions = _updated(batch, keys, update_columns), partitions or shuffle_partitions(batch.sparkSession)
     both = union_all([target.withColumn("_new", F.lit(False)), batch.withColumn("_new", F.lit(True))])
-    if hot_keys(both.where(none_null(keys)), keys) is not None:
-        return in_ranges(merge_rows(target, batch, keys, update_columns), *keys)
+    if hot_keys(both.where(none_null(keys)), keys, row_count) is not None:
+        return in_ranges(merge_rows(target, batch, keys, update_columns), keys, partitions)
 
     # Rows with a null key meet only those of their own side and input partition, so they neither match nor pile up.
     apart = F.when(~none_null(keys), F.struct("_new", F.spark_partition_id()))
@@ -76,7 +82,7 @@ def merge_in_ranges(
     outcome = F.expr("if(_new, 'inserted', CASE _offers WHEN 0 THEN 'kept' WHEN 1 THEN 'updated' ELSE 'conflict' END)")
     return (
         both.withColumn("_apart", apart)
-        .repartitionByRange(*group)
+        .repartitionByRange(partitions, *group)
         .withColumns({name: value.over(Window.partitionBy(*group)) for name, value in of_key.items()})
         .where("NOT _new OR _unmatched")
         .withColumns({**values, OUTCOME: outcome})
@@ -103,4 +109,5 @@ def merge_hazards(target: DataFrame, batch: DataFrame, keys: Sequence[str], sequ
 
 def _updated(batch: DataFrame, keys: Sequence[str], update_columns: Sequence[str] | None) -> list[str]:
     check_merge(batch, keys, update_columns)
-    return [name for name in update_columns or batch.columns if name not in keys]
+    keys = spelled_as(batch.columns, keys)
+    return [name for name in spelled_as(batch.columns, update_columns or batch.columns) if name not in keys]

@@ -15,13 +15,13 @@ from tierhouse.settings import MIN_SLICE_ROWS
 _SAMPLES_AT_LIMIT = 50
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Column | None:
     """Whether a row's key would fill about half a shuffle partition or more; None if no key would.
 
     There can be only about twice as many such keys as partitions. They are found in a sample, which decides the way
     that rows take and never the result. This reads the key columns, so `rows` should be cheap to compute.
     """
-    spark, row_count = rows.sparkSession, rows.count()
+    spark, row_count = rows.sparkSession, rows.count() if row_count is None else row_count
     limit = max(row_count // (2 * shuffle_partitions(spark)), MIN_SLICE_ROWS.of(spark))
     if row_count <= limit:
         return None

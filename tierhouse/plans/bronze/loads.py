@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.control.sources import Source
-from tierhouse.errors import LoadStopped
+from tierhouse.errors import LoadStopped, UnreadableSource
 from tierhouse.finance.sources import register_standard_sources
 from tierhouse.functions.money import total
 from tierhouse.functions.times import as_instant, month_start
 from tierhouse.layers.bronze import STAMPS, BronzeLoader
 from tierhouse.layers.silver import validate_source
+from tierhouse.operators.cleanse import as_declared
 from tierhouse.operators.joins import lookup, union_all
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import APRIL, DATA_FEEDS, DECEMBER, JULY, NEW_YEAR, OCTOBER, read_feed, split_at
-from tierhouse.plans.replay import declared_reader, landing_folder, new_environment, register_feed
+from tierhouse.plans.replay import (
+    declared_reader,
+    deliver_for,
+    landed_by,
+    landing_folder,
+    new_environment,
+    register_feed,
+)
 from tierhouse.session import in_parallel, small_frame
 from tierhouse.sources.delivery import DELIVERY, EXACT_CSV, EXACT_CSV_WITH_EMPTY_TEXT, deliver
-from tierhouse.sources.reader import ARCHIVE_SCHEME, FORMATS, SourceReader
+from tierhouse.sources.reader import ARCHIVE_SCHEME, SourceReader
 from tierhouse.storage import storage_of
 from tierhouse.tables.upkeep import optimize
 from tierhouse.tables.versioned import VersionedTable
@@ -75,8 +85,12 @@ def _with_recorded_sources(spark: SparkSession, data_dir: str) -> tuple[BronzeLo
 
     reader = SourceReader(spark, read_feed(spark, data_dir, "landing_files"), csv_options=EXACT_CSV, locate=locate)
     sources = env.control.active_sources()
-    feeds = [source for source in sources if source.source_id in DATA_FEEDS and source.file_format.lower() in FORMATS]
-    in_parallel(spark, lambda feed: deliver(read_feed(spark, data_dir, feed.source_id), reader.located(feed)), feeds)
+
+    def send(feed: Source) -> None:
+        with suppress(UnreadableSource):  # Nothing can be delivered in an unknown format, and its load will say so.
+            deliver_for(reader, read_feed(spark, data_dir, feed.source_id), feed)
+
+    in_parallel(spark, send, [source for source in sources if source.source_id in DATA_FEEDS])
     return BronzeLoader(env, reader), sources
 
 
@@ -87,7 +101,7 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     env.control.add_rows(read_feed(spark, data_dir, "file_sources"))
     reader = replace(declared_reader(spark), locate=lambda source: landing_folder(env, source.source_id))
     source, records = env.control.source("gl_transactions"), read_feed(spark, data_dir, "gl_transactions")
-    deliver(records, reader.located(source), named_by="file_name")
+    deliver_for(reader, records, source, named_by="file_name")
     BronzeLoader(env, reader).load(source)
     return env.table(source.target_table).read().select(*records.drop("file_name", "landed_at").columns, *STAMPS)
 
@@ -99,11 +113,11 @@ def incremental_invoice_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows what a load-time watermark does: late rows never load, and future-dated ones load again and again.
     """
     env = new_environment(spark).set_up()
-    source = register_feed(env, "ap_invoices", "csv", "invoice_date")
+    source, reader = register_feed(env, "ap_invoices", "csv", "invoice_date"), declared_reader(spark)
     run_times = [day + timedelta(hours=10) for day in (APRIL, JULY, OCTOBER, NEW_YEAR)]
-    for run_at, arrived in zip(run_times, _landed_by(read_feed(spark, data_dir, "ap_invoices"), run_times)):
-        deliver(arrived, source)
-        BronzeLoader(env.at(run_at), declared_reader(spark)).run_source(source.source_id)
+    for run_at, arrived in zip(run_times, landed_by(read_feed(spark, data_dir, "ap_invoices"), run_times)):
+        deliver_for(reader, arrived, source)
+        BronzeLoader(env.at(run_at), reader).run_source(source.source_id)
     bronze = env.table(source.target_table).read()
     return bronze.selectExpr("_ingested_at AS run_at", "record_id", "invoice_id", "vendor_id", "invoice_date", "amount")
 
@@ -115,7 +129,7 @@ def data_watermark_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     source = register_feed(env, "customer_feed", "json", "changed_at")
     run_times = [APRIL, JULY, OCTOBER, NEW_YEAR, NEW_YEAR + timedelta(days=1)]
     runs, before = [], env.control.source(source.source_id)
-    for run_at, arrived in zip(run_times, _landed_by(read_feed(spark, data_dir, "customer_feed"), run_times)):
+    for run_at, arrived in zip(run_times, landed_by(read_feed(spark, data_dir, "customer_feed"), run_times)):
         deliver(arrived, source)
         result = BronzeLoader(env.at(run_at), declared_reader(spark), watermark="data").load(before)
         after = env.control.source(source.source_id)
@@ -128,13 +142,14 @@ def data_watermark_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def monthly_folder_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load expense claims twice from one folder per month, opening only new folders; per month, when it was loaded."""
+    """Load claims from one folder per month, in mid-July and at year end, skipping closed months; counts per load."""
     env = new_environment(spark).set_up()
     source = register_feed(env, "expense_claims", "csv", DELIVERY)
     reader = SourceReader(spark, csv_options=EXACT_CSV, infer_once=True)
-    for run_at, arrived in zip((JULY, NEW_YEAR), split_at(read_feed(spark, data_dir, "expense_claims"), JULY)):
+    mid_july = JULY + timedelta(days=14)
+    for run_at, arrived in zip((mid_july, NEW_YEAR), split_at(read_feed(spark, data_dir, "expense_claims"), mid_july)):
         if not arrived.isEmpty():
-            deliver(arrived, source, named_by=month_start("landed_at"))
+            deliver_for(reader, arrived, source, named_by=month_start("landed_at"))
             BronzeLoader(env.at(run_at), reader, watermark="data").run_source(source.source_id)
     return (
         env.read(source.target_table)
@@ -143,11 +158,6 @@ def monthly_folder_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _landed_by(rows: DataFrame, run_times: list[datetime]) -> list[DataFrame]:
-    """The rows that each run is the first to see: those landed at or before its time."""
-    return split_at(rows, *(run_at + timedelta.resolution for run_at in run_times))
-
-
 @job
 def full_vendor_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each full snapshot of the supplier list in turn; bronze keeps them all, numbered by load_no."""
@@ -238,6 +248,24 @@ def load_versioned_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return env.table(source.target_table).read().select(*receipts.drop("landed_at").columns, "_source_id", "_load_type")
 
 
+@job
+def load_other_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load customer invoices from XML and ORC by their control rows alone; a source of unknown format fails."""
+    env, invoices = new_environment(spark).set_up(), read_feed(spark, data_dir, "ar_invoices")
+    edi, other = register_feed(env, "ar_edi", "xml"), register_feed(env, "ar_other", "orc")
+    sheet = register_feed(env, "ar_sheet", "xlsx", source_path=other.source_path)
+    deliver(invoices.where("channel <=> 'edi'"), edi)
+    deliver(invoices.where("NOT channel <=> 'edi'"), other)
+
+    def loaded(source: Source) -> list[DataFrame]:
+        with suppress(UnreadableSource):
+            BronzeLoader(env).run_source(source.source_id)
+        return [env.read(source.target_table)] if env.has_table(source.target_table) else []
+
+    columns = f"{invoices.drop('landed_at').schema.toDDL()}, _source_id string, _load_type string"
+    return union_all(as_declared(rows, columns) for rows in chain(*in_parallel(spark, loaded, [edi, other, sheet])))
+
+
 @job
 def onboard_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a dev environment, onboard customer invoices by one registration, and run their first load."""
@@ -264,8 +292,8 @@ def standard_sources_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the three standard finance sources, load them, and check each against its rules; the recorded results."""
     env = new_environment(spark).set_up()
     register_standard_sources(env.control, landing_folder(env, ""))
-    sources = env.control.active_sources()
-    in_parallel(spark, lambda source: deliver(read_feed(spark, data_dir, source.source_id), source), sources)
-    BronzeLoader(env, declared_reader(spark, EXACT_CSV_WITH_EMPTY_TEXT)).run_all()
+    sources, reader = env.control.active_sources(), declared_reader(spark, EXACT_CSV_WITH_EMPTY_TEXT)
+    in_parallel(spark, lambda feed: deliver_for(reader, read_feed(spark, data_dir, feed.source_id), feed), sources)
+    BronzeLoader(env, reader).run_all()
     in_parallel(spark, lambda source: validate_source(env, source), sources)
     return env.checks.read().select("source_id", "check_name", "observed", "passed")

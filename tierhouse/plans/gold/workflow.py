@@ -13,7 +13,7 @@ from tierhouse.layers.bronze import BronzeLoader
 from tierhouse.layers.workflow import Workflow
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import JULY, read_feed, split_at
-from tierhouse.plans.replay import declared_reader, new_environment, register_feed
+from tierhouse.plans.replay import declared_reader, deliver_for, new_environment, register_feed
 from tierhouse.session import in_parallel
 from tierhouse.sources.delivery import EXACT_CSV_WITH_EMPTY_TEXT, deliver
 
@@ -47,5 +47,5 @@ def _run(env: Environment, job_id: str, deliveries: dict[Source, DataFrame]) ->
     """Each run's files land in a folder of their own, all of which the run takes."""
     reader = declared_reader(env.spark, EXACT_CSV_WITH_EMPTY_TEXT)
     reader = replace(reader, locate=lambda source: f"{source.source_path}/{job_id}")
-    in_parallel(env.spark, lambda source: deliver(deliveries[source], reader.located(source)), deliveries)
+    in_parallel(env.spark, lambda source: deliver_for(reader, deliveries[source], source), deliveries)
     return PAYABLES_WORKFLOW.run(BronzeLoader(env, reader), job_id)

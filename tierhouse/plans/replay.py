@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -11,8 +11,7 @@ from tierhouse.control.sources import Source
 from tierhouse.environment import Environment
 from tierhouse.plans.feeds import DATA_FEEDS, split_at
 from tierhouse.scratch import scratch_folder
-from tierhouse.session import collect_bounded
-from tierhouse.sources.delivery import EXACT_CSV
+from tierhouse.sources.delivery import EXACT_CSV, deliver
 from tierhouse.sources.reader import SourceReader
 
 
@@ -45,8 +44,18 @@ def declared_reader(spark: SparkSession, csv_options: Mapping[str, str] = EXACT_
     return SourceReader(spark, schemas=DATA_FEEDS, csv_options=csv_options)
 
 
+def deliver_for(reader: SourceReader, rows: DataFrame, source: Source, named_by: str | Column | None = None) -> None:
+    """Deliver rows where `reader` looks for them, and give it the options that those files need."""
+    reader.options.setdefault(source.source_id, {}).update(deliver(rows, reader.located(source), named_by))
+
+
+def landed_by(rows: DataFrame, run_times: list[datetime]) -> list[DataFrame]:
+    """The rows that each run is the first to see: those landed at or before its time."""
+    return split_at(rows, *(run_at + timedelta.resolution for run_at in run_times))[:-1]
+
+
 def by_period(rows: DataFrame, period_start: Column) -> list[DataFrame]:
     """The rows of each period of landed_at that has any, oldest first."""
-    found = collect_bounded(rows.select(period_start).distinct(), "periods")
+    found = rows.select(period_start).distinct().collect()
     starts = sorted(datetime.combine(start, time()) if type(start) is date else start for (start,) in found)
     return split_at(rows, *starts)[1:]

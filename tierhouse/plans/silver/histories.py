@@ -10,7 +10,7 @@ from tierhouse.operators.history import Dimension, as_of_lookup, build_history,
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import OCTOBER, read_feed, split_at
 from tierhouse.plans.replay import by_period, new_environment
-from tierhouse.tables.writes import merge_snapshot
+from tierhouse.tables.writes import load_by_key, merge_snapshot
 
 
 @job
@@ -29,7 +29,7 @@ def vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     vendors = Dimension(["vendor_id"], "landed_at", ["vendor_name", "bank_ref", "country", "category", "terms_days"])
     earlier, later = split_at(read_feed(spark, data_dir, "vendor_master"), OCTOBER)
     table = new_environment(spark).table("silver.vendor_history")
-    table.append(build_history(earlier, vendors).drop("version_no"))
+    load_by_key(table, build_history(earlier, vendors).drop("version_no"), vendors.keys)
     for snapshot in by_period(later, F.col("landed_at")):
         merge_snapshot(table, snapshot, vendors)
     return table.read().select("vendor_id", "valid_from", *vendors.tracked, "valid_to", "is_current")

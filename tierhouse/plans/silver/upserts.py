@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tierhouse.finance.ledger import LINE_KEY
 from tierhouse.finance.payables import current_vendors
 from tierhouse.operators.dedup import newest_records
-from tierhouse.operators.layout import in_ranges
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import DECEMBER, JULY, NOVEMBER, OCTOBER, read_feed, split_at
 from tierhouse.plans.replay import new_environment
-from tierhouse.tables.writes import last_merge_outcomes, merge_into
+from tierhouse.tables.writes import last_merge_outcomes, load_by_key, merge_into
 
 
 @job
@@ -21,7 +20,7 @@ def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_feed(spark, data_dir, "ap_invoices")
     stored, batch = (newest_records(half, ["invoice_id"], "record_id") for half in split_at(records, JULY))
     table = new_environment(spark).table("silver.ap_invoices")
-    table.append(stored)
+    load_by_key(table, stored, ["invoice_id"])
     merge_into(table, batch, ["invoice_id"], track=True)
     return last_merge_outcomes(table).drop("tax_rate", "file_name", "landed_at")
 
@@ -31,7 +30,7 @@ def upsert_vendor_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert suppliers so that known ones change only in bank details and terms, while new ones are inserted whole."""
     stored, batch = map(current_vendors, split_at(read_feed(spark, data_dir, "vendor_master"), JULY))
     table = new_environment(spark).table("silver.vendor_master")
-    table.append(stored)
+    load_by_key(table, stored, ["vendor_id"])
     merge_into(table, batch, ["vendor_id"], ["bank_ref", "terms_days"], track=True)
     return last_merge_outcomes(table).drop("record_id", "file_name", "landed_at")
 
@@ -45,7 +44,7 @@ def upsert_ledger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         for number, records in enumerate(months)
     )
     table = new_environment(spark).table("silver.gl_transactions")
-    table.append(in_ranges(stored, *LINE_KEY))
+    load_by_key(table, stored, LINE_KEY)
     for batch in batches:
         merge_into(table, batch, LINE_KEY)
     return table.read().drop("file_name", "landed_at")

@@ -18,14 +18,14 @@ from tierhouse.layers.gold import RunningTotals
 from tierhouse.operators.history import Dimension
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import NEW_YEAR, YEAR, read_feed, split_at
-from tierhouse.plans.replay import declared_reader, landing_folder, new_environment, register_feed
+from tierhouse.plans.replay import declared_reader, deliver_for, landing_folder, new_environment, register_feed
 from tierhouse.quality.rules import checks_of
 from tierhouse.scratch import save
 from tierhouse.sources.delivery import deliver
-from tierhouse.sources.files import SOURCE_FILE
+from tierhouse.sources.files import as_pattern
 from tierhouse.streaming import followers
-from tierhouse.streaming.intake import Follower, Intake, arriving_files
-from tierhouse.streaming.volumes import closed_days
+from tierhouse.streaming.intake import Follower, Intake
+from tierhouse.streaming.volumes import daily_arrivals, keep_daily_counts
 from tierhouse.streaming.watcher import raw_records, watch_source
 
 _BATCH_ENDS = (datetime(YEAR, 5, 1), datetime(YEAR, 9, 1))
@@ -37,9 +37,10 @@ def watched_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     env = new_environment(spark)
     sources = save(newest_registrations(read_feed(spark, data_dir, "file_sources")).where("is_active")).rows
     batches = split_at(read_feed(spark, data_dir, "landing_files"), *_BATCH_ENDS)
-    bronze = _stream(env, "landing_files", batches, [], lambda files: raw_records(files, sources, env.clock()))
-    bronze.run()  # No file is new, so this adds nothing.
-    return bronze.read().drop("_ingested_at")
+    bronze = followers.append_all(env.table("bronze.landing_records"))
+    intake = _stream(env, "landing_files", batches, [bronze], lambda files: raw_records(files, sources, env.clock()))
+    intake.run([bronze])  # No file is new, so this adds nothing.
+    return bronze.table.read().drop("_ingested_at")
 
 
 @job
@@ -57,10 +58,10 @@ def ledger_records_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load supplier invoice CSV files by which files are new: unlike a date watermark, this takes every row once."""
     env, records = new_environment(spark).set_up(), read_feed(spark, data_dir, "ap_invoices")
-    source = register_feed(env, "ap_invoices", "csv", load_type="incremental")
+    source, reader = register_feed(env, "ap_invoices", "csv", load_type="incremental"), declared_reader(spark)
     for batch in split_at(records, *_BATCH_ENDS):
-        deliver(batch, source)
-        watch_source(env, source, declared_reader(spark))
+        deliver_for(reader, batch, source)
+        watch_source(env, source, reader)
     bronze = env.table(source.target_table).read()
     return bronze.select("record_id", "invoice_id", "vendor_id", "invoice_date", "amount", "landed_at", "_source_id")
 
@@ -120,10 +121,11 @@ def daily_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def daily_invoice_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the supplier invoice records that arrive each day for each company; one final row per closed day."""
-    records = read_feed(spark, data_dir, "ap_invoices").select("entity_code", "landed_at")
-    env, batches = new_environment(spark), split_at(records, *_BATCH_ENDS)
-    return _stream(env, "ap_invoices", batches, [], lambda rows: closed_days(rows, ["entity_code"])).read()
+    """Count the supplier invoice records that arrive each day for each company, empty and open days included."""
+    env, records = new_environment(spark), read_feed(spark, data_dir, "ap_invoices").select("entity_code", "landed_at")
+    counts = env.table("audit.daily_arrivals")
+    _stream(env, "ap_invoices", split_at(records, *_BATCH_ENDS), [keep_daily_counts(counts, ["entity_code"])])
+    return daily_arrivals(counts.read(), ["entity_code"])
 
 
 @job
@@ -142,12 +144,16 @@ def _stream(
     feed: str,
     batches: Sequence[DataFrame],
     keepers: Sequence[Follower],
-    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop(SOURCE_FILE),
+    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Intake:
     """Let each batch arrive as files, and then run a new query that knows only what the last one stored."""
     folder = landing_folder(env, feed)
+
+    def read(files: list[str]) -> DataFrame:
+        return transform(env.spark.read.schema(batches[0].schema).parquet(*map(as_pattern, files)))
+
     for batch in batches:
         batch.write.parquet(folder, "append")
-        intake = Intake(transform(arriving_files(env.spark, folder, batch.schema)), env.table(f"bronze.{feed}").path)
+        intake = Intake(env.spark, folder, f"{env.root}/intake/{feed}", read)
         intake.run(keepers)
     return intake

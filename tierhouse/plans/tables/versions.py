@@ -14,12 +14,13 @@ from tierhouse.functions.money import total
 from tierhouse.functions.text import tidy_code
 from tierhouse.functions.times import moment, month_start, quarter_start
 from tierhouse.operators.joins import union_all
+from tierhouse.operators.merge import merge_rows
 from tierhouse.plans.catalog import job
 from tierhouse.plans.feeds import APRIL, DECEMBER, JULY, NEW_YEAR, NOVEMBER, OCTOBER, YEAR, read_feed, split_at
 from tierhouse.plans.replay import by_period, new_environment
 from tierhouse.tables.reports import changed_rows
 from tierhouse.tables.upkeep import clone, optimize, restore
-from tierhouse.tables.writes import merge_into, upsert_newest
+from tierhouse.tables.writes import load_by_key, merge_into, upsert_newest
 
 
 @job
@@ -70,7 +71,7 @@ def vendor_rows_changed_by_merge(spark: SparkSession, data_dir: str) -> DataFram
         current_vendors(records).drop("record_id", "file_name", "landed_at")
         for records in split_at(read_feed(spark, data_dir, "vendor_master"), OCTOBER)
     )
-    before = table.append(stored)
+    before = load_by_key(table, stored, ["vendor_id"])
     return changed_rows(table, before.version, merge_into(table, batch, ["vendor_id"]).version)
 
 
@@ -118,15 +119,13 @@ def deep_cloned_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def merge_tried_on_shallow_clone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try December's invoice merge on a dev clone that copies no data; per status, prod as it is and dev as merged."""
-    prod = new_environment(spark)
-    tables = {env.name: env.table("silver.ap_invoices") for env in (prod, replace(prod, name="dev"))}
+def merge_tried_without_copying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try December's invoice merge on a view of prod that stores nothing; per status, prod as it is and as merged."""
+    table = new_environment(spark).table("silver.ap_invoices")
     stored, batch = map(current_invoices, split_at(read_feed(spark, data_dir, "ap_invoices"), DECEMBER))
-    tables["prod"].append(stored)
-    clone(tables["prod"], tables["dev"], shallow=True)
-    merge_into(tables["dev"], batch, ["invoice_id"])
-    rows = union_all(table.read().withColumn("environment", F.lit(name)) for name, table in tables.items())
+    table.append(stored)
+    states = {"prod": table.read(), "dev": merge_rows(table.read(), batch, ["invoice_id"])}
+    rows = union_all(state.withColumn("environment", F.lit(name)) for name, state in states.items())
     return rows.groupBy("environment", "status").agg(
         F.count("*").alias("invoice_count"), total("amount").alias("amount_total")
     )

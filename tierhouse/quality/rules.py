@@ -4,7 +4,7 @@
      "referential": {"vendor_id": "vendor_master.vendor_id"}}
 
 Every key is optional, a missing bound is open, and unknown keys are ignored. A name with dots, such as
-address.country, may be that of a nested field.
+address.country, may be that of a nested field. Names match columns in any case.
 """
 
 from __future__ import annotations

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from tierhouse.errors import QualityFailure, RuleError
-from tierhouse.functions.columns import aliased, all_of, column, names_where, quoted
+from tierhouse.functions.columns import aliased, all_of, column, names_where, quoted, spelled_as
 from tierhouse.operators.joins import lookup, union_all
 from tierhouse.quality.rules import Check, InRange, MinRows, NotNull, RefersTo, Rules, checks_of
-from tierhouse.session import collect_bounded, small_frame
+from tierhouse.session import small_frame
 
 FAILED_CHECKS = "failed_checks"
 
@@ -117,7 +117,7 @@ def validate_sources(sources: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     """
     results, unchecked = [], []
     registered = sources.where(F.col("source_id").isin(list(tables))).select("source_id", "dq_rules")
-    for source_id, rules in collect_bounded(registered, "sources"):
+    for source_id, rules in registered.collect():
         try:
             if checks_of(rules):
                 checked = validate(tables[source_id], rules, tables).withColumnRenamed("suite_passed", "source_passed")
@@ -170,7 +170,7 @@ def failure_count(check: Check) -> Column:
 def out_of_range(rows: DataFrame, check: InRange) -> DataFrame:
     """The rows that fail a range check, with column_name, violation and checked_value (null for NaN)."""
     rows = _with_checked_columns(rows, [check])
-    data_type = rows.schema[check.column].dataType
+    data_type = _type_at(rows.schema, check.column)
     return rows.withColumns(
         {
             "column_name": F.lit(check.column),
@@ -182,37 +182,40 @@ def out_of_range(rows: DataFrame, check: InRange) -> DataFrame:
 
 def _with_checked_columns(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add a column for each nested field that a check names, such as address.country, and refuse unknown names."""
-    present = set(rows.columns)
     named = (check.column for check in checks if not isinstance(check, MinRows))
-    paths = {name: name.split(".") for name in named if name not in present}
-    unknown = [name for name, steps in paths.items() if not _has_field(rows.schema, steps)]
+    nested = {name.lower(): name for name in named if _type_at(rows.schema, name) is None}
+    paths = {name: name.split(".") for name in nested.values()}
+    unknown = [name for name, steps in paths.items() if _type_at(rows.schema, *steps) is None]
     if unknown:
         raise RuleError(f"The rules name unknown columns: {', '.join(unknown)}")
     fields = {name: F.col(".".join(map(quoted, steps))) for name, steps in paths.items()}
     return rows.withColumns(fields) if fields else rows
 
 
-def _has_field(data_type: DataType, steps: list[str]) -> bool:
+def _type_at(data_type: DataType, *steps: str) -> DataType | None:
+    """The type of a column or nested field, whose names match in any case; None if there is none."""
     for step in steps:
-        if not isinstance(data_type, StructType) or step not in data_type.names:
-            return False
+        names = data_type.names if isinstance(data_type, StructType) else []
+        (step,) = spelled_as(names, [step])
+        if step not in names:
+            return None
         data_type = data_type[step].dataType
-    return True
+    return data_type
 
 
 def _breaks(check: NotNull | InRange, rows: DataFrame) -> Column:
     if isinstance(check, NotNull):
         return column(check.column).isNull()
-    return check.violation(rows.schema[check.column].dataType).isNotNull()
+    return check.violation(_type_at(rows.schema, check.column)).isNotNull()
 
 
 def _comparable(rows: DataFrame, check: RefersTo, lookups: Lookups) -> tuple[Column, DataFrame]:
     """The checked value, and the lookup's distinct keys as `_value`. Unlike types are compared as text."""
     table = lookups(check.table) if callable(lookups) else (lookups or {}).get(check.table)
-    if table is None or check.key not in table.columns:
+    if table is None or _type_at(table.schema, check.key) is None:
         raise RuleError(f"The rules name an unknown lookup: {check.table}.{check.key}")
     value, key = column(check.column), column(check.key)
-    types = {rows.schema[check.column].dataType, table.schema[check.key].dataType}
+    types = {_type_at(rows.schema, check.column), _type_at(table.schema, check.key)}
     if len(types) > 1 and not all(isinstance(data_type, (IntegralType, DecimalType)) for data_type in types):
         value, key = value.cast("string"), key.cast("string")
     return value, table.select(key.alias("_value")).distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.errors import TierhouseError
 from tierhouse.functions.columns import aliased
+from tierhouse.session import is_local
 from tierhouse.storage import storage_of
 
 _HANDED_OUT: dict[SparkSession, list[str]] = defaultdict(list)
@@ -26,7 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor reaches. Only a local session may leave `spark.checkpoint.dir` unset."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise TierhouseError("Set spark.checkpoint.dir to a folder that all executors share")
         shared = _single_machine_folder()
     folder = storage_of(spark).new_folder(shared, label)
@@ -85,21 +86,24 @@ class Saved:
         storage_of(self.rows.sparkSession).discard(self.folder)
 
 
-def save(rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Saved:
+def save(rows: DataFrame, measures: Mapping[str, Column] | None = None, split_by: str | None = None) -> Saved:
     """Compute `rows` once and cut their lineage.
 
     Unlike a cache, the copy survives the loss of executors, and Spark plans later joins by its true size.
+    A filter on the column `split_by`, which must be the last, reads only the rows that pass it.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    measured = write_measured(rows, folder, measures)
+    measured = write_measured(rows, folder, measures, partition_by=split_by)
     return Saved(spark.read.schema(rows.schema).parquet(folder), folder, measured)
 
 
 @contextmanager
-def saved_for_now(rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Iterator[Saved]:
+def saved_for_now(
+    rows: DataFrame, measures: Mapping[str, Column] | None = None, split_by: str | None = None
+) -> Iterator[Saved]:
     """Like `save`, for a copy that nothing reads after the block."""
-    saved = save(rows, measures)
+    saved = save(rows, measures, split_by)
     try:
         yield saved
     finally:

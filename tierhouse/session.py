@@ -9,16 +9,12 @@ from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.errors import TooManyRows
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-METADATA_ROWS = 100_000
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC with adaptive execution; without `master`, spark-submit decides where it runs."""
@@ -35,26 +31,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process, so that they see its folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before adaptive execution joins small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def collect_if_few(rows: DataFrame, bound: int) -> list[Row] | None:
-    """All the rows if there are at most `bound`, and otherwise None, so that the caller takes another way."""
-    found = rows.limit(bound + 1).collect()
-    return found if len(found) <= bound else None
-
-
-def collect_bounded(rows: DataFrame, what: str, bound: int = METADATA_ROWS) -> list[Row]:
-    """Collect metadata, such as one row per source or header. More than `bound` rows is an error, never a cut."""
-    found = collect_if_few(rows, bound)
-    if found is None:
-        raise TooManyRows(f"More than {bound} {what}")
-    return found
-
-
 def small_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few bookkeeping records, built without Python workers."""
     text = F.lit(json.dumps(list(records), default=str))

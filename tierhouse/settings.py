@@ -1,4 +1,4 @@
-"""Session settings that say from which size on a job changes its method. None of them changes a result."""
+"""Session settings that say how finely work is shared out."""
 
 from __future__ import annotations
 
@@ -19,9 +19,8 @@ class Setting:
 # No key with fewer rows than this counts as hot, and an ordered window cuts no slices of fewer.
 MIN_SLICE_ROWS = Setting("spark.tierhouse.minSliceRows", 20_000)
 
-# Rewriting a whole table costs less than searching it if it has at most these bytes, or the rows of so many batches.
-SMALL_TABLE_BYTES = Setting("spark.tierhouse.smallTableBytes", 32 << 20)
-SMALL_TABLE_BATCHES = Setting("spark.tierhouse.smallTableBatches", 4)
+# A keyed table of n² times these bytes has n folders: 64 at a gigabyte, and 20,000 at a hundred terabytes.
+FOLDER_SCALE_BYTES = Setting("spark.tierhouse.folderScaleBytes", 256 << 10)
 
-# No more files than this are handled by name. Beyond it, a job rewrites the whole table or scans the whole folder.
-MAX_NAMED_FILES = Setting("spark.tierhouse.maxNamedFiles", 100_000)
+# A stream works through its new files so many at a time, and publishes each step.
+FILES_PER_STEP = Setting("spark.tierhouse.filesPerStep", 10_000)

@@ -1,4 +1,4 @@
-"""CSV without a declared schema.
+"""CSV without a declared schema, as text columns.
 
 Spark's own inference takes the column names from one file and applies them by position to all, which silently
 mixes up columns when a supplier reorders them. Here each field goes to the column that its own file's header names.
@@ -6,163 +6,123 @@ mixes up columns when a supplier reorders them. Here each field goes to the colu
 
 from __future__ import annotations
 
-import operator
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierhouse.functions.columns import column, quoted
+from tierhouse.errors import UnreadableSource
+from tierhouse.functions.columns import computed_once, quoted
 from tierhouse.functions.delimited import field_count, first_line, split_fields
-from tierhouse.functions.inference import BITS, SPARK_TYPES, fitting_types, read_as
 from tierhouse.operators.joins import lookup
 from tierhouse.scratch import save
-from tierhouse.session import collect_bounded
 from tierhouse.sources.archive import numbered_lines
 from tierhouse.sources.files import OPENS_FILE, SOURCE_FILE, file_path, folder_columns
 
-RESCUED = "_rescued"
-
-_MOST_HEADERS = 1_000
 # Names that mean something else in the schema of a scan.
-_SPARK_COLUMNS = ("_metadata", "_corrupt_record")
-
-# For each stored type, the widest inferable type that the column can still grow to.
-_WIDEST = {
-    "int": "double",
-    "bigint": "double",
-    "decimal(38,0)": "double",
-    "double": "double",
-    "date": "timestamp",
-    "timestamp_ntz": "timestamp",
-    "boolean": "boolean",
-}
-# The type that it is read as when it is not inferred again. Whole numbers stay whole, with room to grow.
-_SETTLED = {**_WIDEST, "int": "bigint", "bigint": "bigint", "decimal(38,0)": "decimal"}
+_RESERVED = {"_metadata", "_corrupt_record", SOURCE_FILE}
+
+# The column names that a header's `_fields` give. An empty or repeated name is made up from its position.
+_IS_FREE = f"lower({{0}}) != '{SOURCE_FILE}' AND NOT exists(names, taken -> lower(taken) = lower({{0}}))"
+_NAMES = f"""aggregate(
+    transform(_fields, (field, place) -> if(field = '', '_c' || place, field)),
+    CAST(array() AS array<string>),
+    (names, name) -> array_append(names, if({_IS_FREE.format("name")}, name, filter(
+        transform(sequence(1, size(names) + 1), times -> name || repeat(string(size(names)), times)),
+        other -> {_IS_FREE.format("other")})[0])))"""
 
 
 def archived_fields(files: DataFrame, separator: str, has_header: bool) -> DataFrame:
     """The records of archived files as text columns, plus `SOURCE_FILE`."""
     files = files.select(F.col("file_path").alias(SOURCE_FILE), first_line("file_text").alias("_header"), "file_text")
-    lines = numbered_lines(files, has_header)
-    layouts = _layouts(files, separator) if has_header else _positions(lines, separator)
-    records = lines.withColumn("_fields", split_fields(F.col("raw_line"), F.lit(separator)))
-    return _by_name(records, layouts, "nullif(get(_fields, {}), '')")
+    if has_header:
+        files = _with_names(files, separator)
+        layout = _Layout.of_headers(files)
+        files = files.withColumn("_places", layout.places())
+    else:
+        layout = _Layout.of_positions(numbered_lines(files), separator)
+    schema = ", ".join(f"{name} string" for name in layout.fields)
+    record = F.from_csv("raw_line", schema, {"sep": separator})
+    records = computed_once(numbered_lines(files, has_header), "_record", record)
+    return layout.by_name(records.select("*", "_record.*"))
 
 
 def stored_fields(lines: DataFrame, paths: list[str], options: Mapping[str, str]) -> DataFrame:
     """The same for the files at `paths`, whose `lines` are given. Spark parses them, splitting large ones."""
-    headers = None
     if options["header"] == "true":
         opening = lines.where(f"{OPENS_FILE} AND trim(raw_line) != ''")
         opening = opening.withColumn("_order", F.monotonically_increasing_id())
         headers = opening.groupBy(SOURCE_FILE).agg(F.min_by("raw_line", "_order").alias("_header"))
-        layouts = _layouts(headers, options["sep"])
+        headers = _with_names(headers, options["sep"])
+        layout = _Layout.of_headers(headers)
     else:
-        layouts = _positions(lines, options["sep"])
+        headers, layout = None, _Layout.of_positions(lines, options["sep"])
 
     def scan(names: Iterable[str]) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in names])
         return lines.sparkSession.read.load(paths, "csv", schema, **options).withColumn(SOURCE_FILE, file_path())
 
-    widest, folders = max(layouts.values(), key=len, default=[]), folder_columns(lines)
-    if len(layouts) == 1 and widest and not {*map(str.lower, widest)} & {*map(str.lower, folders), *_SPARK_COLUMNS}:
-        return scan(widest)
-    records = scan(f"_field_{place}" for place in range(len(widest) or 1))
-    if len(layouts) > 1:
-        records = lookup(records, save(headers).rows, [SOURCE_FILE])
-    return _by_name(records, layouts, "_field_{}", folders)
-
-
-def with_inferred_types(text: DataFrame, known: StructType, infer_once: bool = False) -> DataFrame:
-    """Give each text column the narrowest type that fits all its values, in one pass over them; void if it has none.
-
-    A column that is `known` from earlier loads as text stays text. One known as a number, time or flag stays one as
-    long as at least half its values fit; the others become null and are kept as text in `RESCUED`. If fewer fit, the
-    column takes the type that it now has, which the table will refuse. With `infer_once`, known columns are not
-    examined: all values that do not fit are rescued.
-    """
-    types = {field.name.lower(): field.dataType.simpleString() for field in known}
-    stored = {name: types.get(name.lower()) for name, kind in text.dtypes if kind == "string" and name != SOURCE_FILE}
-    settled = {name: _SETTLED[kind] for name, kind in stored.items() if infer_once and kind in _SETTLED}
-    masks = _count_masks(text, [name for name, kind in stored.items() if kind != "string" and name not in settled])
-
-    typed = {}
-    for name, found in masks.items():
-        widest = BITS[_WIDEST.get(stored[name], "string")]
-        fitting = Counter({mask: count for mask, count in found.items() if mask & widest})
-        if not found:
-            typed[name] = F.lit(None).cast(stored[name] or "void")
-        elif found.total() / 2 <= fitting.total() < found.total():
-            settled[name] = _narrowest(fitting)
-        else:
-            typed[name] = column(name).try_cast(SPARK_TYPES[_narrowest(found)])
-    rows = text.withColumns(typed)
-    return _with_rescue(rows, settled) if settled else rows
-
-
-def _with_rescue(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Read text columns as these types, and keep the values that do not fit as JSON in `RESCUED`."""
-    read = {name: read_as(column(name), kind) for name, kind in types.items()}
-    misfits = (F.when(value.isNull() & (column(name) != ""), column(name)).alias(name) for name, value in read.items())
-    rescued = F.nullif(F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"}), F.lit("{}"))
-    return rows.withColumns({**read, RESCUED: rescued})
-
-
-def _count_masks(text: DataFrame, names: list[str]) -> dict[str, Counter]:
-    """Per column, how many values have each mask of fitting types."""
-    masks = {name: Counter() for name in names}
-    if names:
-        values = text.select(F.posexplode(F.array(*map(quoted, names))).alias("place", "value")).where("value != ''")
-        counts = values.groupBy("place", fitting_types(F.col("value"))).count()
-        for place, mask, count in counts.collect():  # At most one row per column and type.
-            masks[names[place]][mask] = count
-    return masks
-
-
-def _narrowest(masks: Counter) -> str:
-    common = reduce(operator.and_, masks)
-    return next(name for name, bit in BITS.items() if common & bit)
-
-
-def _layouts(files: DataFrame, separator: str) -> dict[str, list[str]]:
-    """The column names of each distinct header line. An empty or repeated name is made up from its position."""
-    headers = files.select("_header").dropna().distinct()
-    named = headers.select("_header", split_fields(F.col("_header"), F.lit(separator)))
-    layouts = {}
-    for header, fields in sorted(collect_bounded(named, "different headers in one load", _MOST_HEADERS)):
-        names = {}
-        for place, name in enumerate(fields):
-            name = name or f"_c{place}"
-            while name.lower() in names or name.lower() == SOURCE_FILE:
-                name += str(place)
-            names[name.lower()] = name
-        layouts[header] = list(names.values())
-    return layouts
-
-
-def _positions(lines: DataFrame, separator: str) -> dict[str, list[str]]:
-    """The one layout of files without a header: as many columns as the longest line has fields."""
-    (width,) = lines.select(F.max(field_count(F.col("raw_line"), F.lit(separator)))).first()
-    return {"": [f"_c{place}" for place in range(width or 0)]}
-
-
-def _by_name(
-    records: DataFrame, layouts: Mapping[str, list[str]], field_at: str, folders: Sequence[str] = ()
-) -> DataFrame:
-    """A column for each name of any layout. As in Spark, one that the `folders` give too takes their value."""
-    spelling, places = {}, defaultdict(lambda: defaultdict(list))
-    for header, names in layouts.items():
-        for place, name in enumerate(names):
-            places[spelling.setdefault(name.lower(), name)][place].append(header)
-
-    def field(place: int, headers: list[str]) -> Column:
-        value = F.expr(field_at.format(place))
-        return value if len(headers) == len(layouts) else F.when(F.col("_header").isin(headers), value)
-
-    own = {name: at for name, at in places.items() if name.lower() not in map(str.lower, folders)}
-    columns = (F.coalesce(*(field(*found) for found in at.items())).alias(name) for name, at in own.items())
-    return records.select(*columns, *map(quoted, folders), SOURCE_FILE)
+    folders = folder_columns(lines)
+    if layout.uniform and layout.names and not {*map(str.lower, layout.names)} & {*map(str.lower, folders), *_RESERVED}:
+        return scan(layout.names)
+    records = scan(layout.fields)
+    if not layout.uniform:
+        records = lookup(records, save(headers.select(SOURCE_FILE, layout.places())).rows, [SOURCE_FILE])
+    return layout.by_name(records, folders)
+
+
+def fields_under_one_header(spark: SparkSession, paths: list[str], options: Mapping[str, str]) -> DataFrame:
+    """`stored_fields` without its pass over the headers. Reading these rows fails unless all files have the same."""
+    rows = spark.read.load(paths, "csv", **{**options, "enforceSchema": "false", "columnPruning": "false"})
+    if not _RESERVED.isdisjoint(map(str.lower, rows.columns)):
+        raise UnreadableSource("The header holds a reserved name")
+    return rows.withColumn(SOURCE_FILE, file_path())
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The `names` of all files' columns, the most fields of any file, and whether all have all names in this order."""
+
+    names: Sequence[str]
+    width: int
+    uniform: bool
+
+    @classmethod
+    def of_headers(cls, files: DataFrame) -> _Layout:
+        """Only one row per column name is collected, however many different headers there are."""
+        named = files.select("_header", F.posexplode("_names").alias("place", "name"))
+        summary = F.min(F.struct("_header", "place", "name")), F.min("place"), F.max("place"), F.count("*")
+        found = sorted(row[1:] for row in named.groupBy(F.lower("name")).agg(*summary).collect())
+        uniform = all(first == last and files == found[0][3] for _, first, last, files in found)
+        return cls([seen.name for seen, *_ in found], max((last + 1 for _, _, last, _ in found), default=0), uniform)
+
+    @classmethod
+    def of_positions(cls, lines: DataFrame, separator: str) -> _Layout:
+        """Files without a header have as many columns as the longest line has fields."""
+        (width,) = lines.select(F.zeroifnull(F.max(field_count(F.col("raw_line"), F.lit(separator))))).first()
+        return cls([f"_c{place}" for place in range(width)], width, True)
+
+    @property
+    def fields(self) -> list[str]:
+        return [f"_field_{place}" for place in range(self.width or 1)]
+
+    def places(self) -> Column:
+        """For a file with its `_names`: where it has each column, or -1."""
+        own = F.transform("_names", F.lower)
+        wanted = F.lit(list(self.names)).cast("array<string>")
+        return F.transform(wanted, lambda name: F.array_position(own, F.lower(name)).cast("int") - 1).alias("_places")
+
+    def by_name(self, records: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+        """A column for each name. As in Spark, one that the `folders` give too takes their value."""
+        records = records if self.uniform else computed_once(records, "_values", F.array(*self.fields))
+        value = "_field_{}" if self.uniform else "get(_values, _places[{}])"
+        own = ((place, name) for place, name in enumerate(self.names) if name.lower() not in map(str.lower, folders))
+        columns = (f"{value.format(place)} AS {quoted(name)}" for place, name in own)
+        return records.selectExpr(*columns, *map(quoted, folders), SOURCE_FILE)
+
+
+def _with_names(files: DataFrame, separator: str) -> DataFrame:
+    split = files.withColumn("_fields", split_fields(F.col("_header"), F.lit(separator)))
+    return computed_once(split, "_names", F.expr(_NAMES)).drop("_fields")

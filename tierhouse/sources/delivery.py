@@ -5,30 +5,33 @@ This re-sends recorded data, for instance to fill the landing zone of a new envi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, TimestampNTZType
 
 from tierhouse.control.sources import Source
-from tierhouse.functions.columns import column
+from tierhouse.functions.columns import column, quoted
 from tierhouse.operators.layout import for_folders, spread
-from tierhouse.sources.reader import TEXT_FORMATS
+from tierhouse.sources.reader import TEXT_FORMATS, XML_ROWS, readable
 from tierhouse.tables.versioned import VersionedTable
 
 DELIVERY = "delivery"
 
-# Reader options under which delivered CSV comes back exactly, line breaks within values included.
-EXACT_CSV = {"multiLine": "true", "lineSep": "\n"}
+# Reader options under which delivered CSV comes back exactly, together with those that `deliver` returns.
+EXACT_CSV = {"lineSep": "\n"}
 # The same, also telling empty text (delivered as "") from null (delivered as nothing).
 EXACT_CSV_WITH_EMPTY_TEXT = {**EXACT_CSV, "nullValue": "\x00null"}
 
 
-def deliver(rows: DataFrame, source: Source, named_by: str | Column | None = None) -> None:
-    """Add `rows` to the files at the source's path; with `named_by`, in a folder `delivery=<that column's value>`."""
+def deliver(rows: DataFrame, source: Source, named_by: str | Column | None = None) -> dict[str, str]:
+    """Add `rows` to the files at the source's path; with `named_by`, in a folder `delivery=<that column's value>`.
+
+    Returns the reader options that these files need: multiLine if they are CSV and a value holds a line break.
+    """
     file_format = source.file_format.lower()
     if file_format == "delta":
         VersionedTable(rows.sparkSession, source.source_path).append(rows)
-        return
+        return {}
     if named_by is not None:
         rows = for_folders(rows.withColumn(DELIVERY, column(named_by)), DELIVERY)
     elif file_format in TEXT_FORMATS:
@@ -36,10 +39,21 @@ def deliver(rows: DataFrame, source: Source, named_by: str | Column | None = Non
     if file_format in TEXT_FORMATS:
         times = (field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType))
         rows = rows.withColumns({name: column(name).cast("string") for name in times})
-    options = {"ignoreNullFields": False}
+    options, seen = {"ignoreNullFields": False}, None
+    if file_format == "xml":
+        blank_as_null = {name: F.when(column(name).rlike(r"(?U)\S"), column(name)) for name in _text_columns(rows)}
+        rows, options = rows.withColumns(blank_as_null), XML_ROWS
     if file_format == "csv":
         nested = (field.name for field in rows.schema if not isinstance(field.dataType, AtomicType))
-        rows = rows.withColumns({name: F.to_json(column(name)) for name in nested})
+        rows, seen = rows.withColumns({name: F.to_json(column(name)) for name in nested}), Observation()
+        texts = F.concat_ws("", *map(quoted, _text_columns(rows)))
+        rows = rows.observe(seen, F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("line_breaks"))
         spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         options = {"sep": source.separator, "header": source.has_header, **spaces}
-    rows.write.save(source.source_path, file_format, "append", None if named_by is None else DELIVERY, **options)
+    with readable(source):
+        rows.write.save(source.source_path, file_format, "append", None if named_by is None else DELIVERY, **options)
+    return {"multiLine": "true"} if seen and seen.get["line_breaks"] else {}
+
+
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, data_type in rows.dtypes if data_type == "string"]

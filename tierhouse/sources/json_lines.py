@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,55 +12,92 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     DoubleType,
+    LongType,
     NullType,
     StructField,
     StructType,
     VariantType,
 )
 
-from tierhouse.errors import UnreadableSource
 from tierhouse.functions.columns import computed_once, quoted
-from tierhouse.functions.jsontext import parse_object
+from tierhouse.functions.jsontext import case_marked, parse_object
 from tierhouse.sources.files import SOURCE_FILE, folder_columns
 
 CORRUPT_RECORD = "_corrupt_record"
 
+# The start of a number that a double may not hold to its last digit or cent.
+_LONG_NUMBER = r"[:,\[]\s*-?[0-9]{14}"
+
+# A capital letter that is neither in an escape nor the E of a number, and a code point that no text may hold.
+_CAPITAL = r"\p{Lu}(?<!\\u\p{XDigit}{1,4})(?!(?<=[0-9]E)[-+0-9])"
+_MARK = "\ufdd0"
+
 
 def parse_json_lines(lines: DataFrame, known: StructType) -> DataFrame:
     """Parse each `raw_line` with one schema, inferred from all lines, keeping nested values nested.
 
-    A key whose values differ in type becomes a variant column, so each value keeps its own. A line that is not one
-    valid object has nulls there and its text in `CORRUPT_RECORD`. `known` types stand in where there are no values.
+    A key whose values differ in type becomes a variant column, so each value keeps its own. Fractions are doubles,
+    unless they meet long numbers, which makes them exact. Keys that differ only in case each get a column; see
+    `case_marked`. A line that is not one valid object has nulls and its text in `CORRUPT_RECORD`. `known` types stand
+    in where there are no values.
     """
-    objects = lines.where(F.col("raw_line").rlike(r"\A\s*\{"))
-    (found,) = objects.select(F.schema_of_variant_agg(F.try_parse_json("raw_line"))).first()
-    as_ddl = re.sub(r"`(?:[^`]|``)*`|(OBJECT<)", lambda match: "STRUCT<" if match[1] else match[0], found)
-    inferred = DataType.fromDDL(as_ddl)
-    schema = StructType() if inferred in (NullType(), StructType()) else _storable(inferred, known)
+    inferred, has_long_numbers = _infer(lines.where(F.col("raw_line").rlike(r"\A\s*\{")).select("raw_line"))
+    stored = _storable(inferred, known, has_long_numbers) if inferred.fields else inferred
+    keyed = _by_key(stored)
 
-    parsed = computed_once(lines, "_record", parse_object("raw_line", schema))
+    parsed = computed_once(lines, "_record", parse_object("raw_line", keyed, stored))
     carried = [*folder_columns(lines), SOURCE_FILE]
-    values = (F.col("_record")[name].alias(name) for name in schema.names if name not in (CORRUPT_RECORD, *carried))
+    values = (F.col("_record")[name].alias(name) for name in stored.names if name not in (CORRUPT_RECORD, *carried))
     corrupt = F.when(F.isnull("_record"), F.col("raw_line")).alias(CORRUPT_RECORD)
     return parsed.select(*values, corrupt, *map(quoted, carried))
 
 
-def _storable(inferred: DataType, known: DataType | None) -> DataType:
-    """The type to parse with, in which what is `known` stands in for nulls and empty objects."""
+def _infer(objects: DataFrame) -> tuple[StructType, bool]:
+    """Spark would merge keys that differ only in case, so it gets to see them with their capitals marked."""
+    line = F.col("raw_line")
+    unescaped = F.when(line.contains(r"\u"), F.to_json(F.try_parse_json(line))).otherwise(line)
+    marked = F.try_parse_json(F.regexp_replace(unescaped, _CAPITAL, f"{_MARK}$0"))
+    found, long_numbers = objects.select(F.schema_of_variant_agg(marked), F.bool_or(line.rlike(_LONG_NUMBER))).first()
+    as_ddl = re.sub(r"`(?:[^`]|``)*`|(OBJECT<)", lambda part: "STRUCT<" if part[1] else part[0], found)
+    inferred = DataType.fromDDL(as_ddl.replace(_MARK, ""))
+    return inferred if isinstance(inferred, StructType) else StructType(), bool(long_numbers)
+
+
+def _storable(inferred: DataType, known: DataType | None, long_numbers: bool) -> DataType:
+    """The type to store, in which what is `known` stands in for nulls and empty objects."""
     match inferred:
         case _ if isinstance(known, VariantType):
             return known
-        case StructType() if len({name.lower() for name in inferred.names}) < len(inferred):
-            raise UnreadableSource(f"No table can hold keys that differ only in case: {', '.join(inferred.names)}")
         case StructType() if inferred.fields:
-            types = {f.name.lower(): f.dataType for f in known} if isinstance(known, StructType) else {}
-            return StructType([StructField(f.name, _storable(f.dataType, types.get(f.name.lower()))) for f in inferred])
+            types = {field.name: field.dataType for field in known} if isinstance(known, StructType) else {}
+            named = zip(_column_names(inferred.names, list(types)), inferred)
+            return StructType([StructField(n, _storable(f.dataType, types.get(n), long_numbers)) for n, f in named])
         case StructType():
             return known if isinstance(known, StructType) else VariantType()
         case NullType():
             return known or inferred
         case ArrayType():
-            return ArrayType(_storable(inferred.elementType, getattr(known, "elementType", None)))
-        case DecimalType() if inferred.scale or inferred.precision <= 20:
+            return ArrayType(_storable(inferred.elementType, getattr(known, "elementType", None), long_numbers))
+        case DoubleType() if long_numbers and known in (None, NullType()):
+            return VariantType()
+        case DecimalType() if not long_numbers and not isinstance(known, (LongType, DecimalType)):
             return DoubleType()
+        case LongType() if not long_numbers and isinstance(known, DoubleType):
+            return known
     return inferred
+
+
+def _column_names(keys: Sequence[str], stored: Sequence[str]) -> list[str]:
+    """Of keys that differ only in case, the stored one keeps its name, or else the one most in lower case."""
+    owners = {name.lower(): name for name in [*sorted(keys), *stored]}
+    return [key if owners[key.lower()] == key else case_marked(key) for key in keys]
+
+
+def _by_key(data_type: DataType) -> DataType:
+    """A stored type with its columns named by their keys again."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_by_key(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    keys = (key if case_marked(key := name.rpartition("~")[0]) == name else name for name in data_type.names)
+    return StructType([StructField(key, _by_key(field.dataType)) for key, field in zip(keys, data_type)])

@@ -2,42 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.control.sources import Source
 from tierhouse.errors import UnreadableSource
+from tierhouse.functions.columns import computed_once
+from tierhouse.scratch import save
 from tierhouse.sources.archive import files_under, numbered_lines
-from tierhouse.sources.delimited import archived_fields, stored_fields, with_inferred_types
-from tierhouse.sources.files import SOURCE_FILE, as_pattern, file_path, folder_columns, stored_lines
+from tierhouse.sources.delimited import archived_fields, fields_under_one_header, stored_fields
+from tierhouse.sources.files import SOURCE_FILE, as_pattern, file_path, stored_lines
 from tierhouse.sources.json_lines import CORRUPT_RECORD, parse_json_lines
-from tierhouse.sources.watermark import later_than
+from tierhouse.sources.text_types import with_inferred_types
+from tierhouse.sources.watermark import lacks_watermark, later_than
 from tierhouse.storage import input_file_count, storage_of
 from tierhouse.tables.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 ARCHIVE_SCHEME = "archive:"
-TEXT_FORMATS = ("csv", "json")
-FORMATS = (*TEXT_FORMATS, "parquet", "orc", "delta")
+LINE_FORMATS = ("csv", "json")
+TEXT_FORMATS = (*LINE_FORMATS, "xml")
+
+XML_ROWS = {"rowTag": "ROW", "ignoreSurroundingSpaces": "false"}
 
 
 @dataclass(frozen=True)
 class SourceReader:
     """Reads sources by their configured format, path, delimiter and header, adding the column `SOURCE_FILE`.
 
-    The format delta means a `VersionedTable`, of which only the current committed rows are read. A source_path that
-    starts with `archive:` names files in the table `archive`; any other is a path that Spark can read. `locate`
-    may give other paths than the registered ones, so that one control table can serve several storage accounts.
+    The format is any that Spark reads; delta means a `VersionedTable`, of which only the current committed rows are
+    read. A source_path that starts with `archive:` names files in the table `archive`; any other is a path that Spark
+    can read. `locate` may give other paths than the registered ones, so that one control table can serve several
+    storage accounts.
 
     Text sources have their schema inferred on each load, unless `schemas` declares one for their id. That saves all
     passes but one and keeps types such as decimals; a CSV file whose header differs from it then fails the load.
-    With `infer_once`, CSV columns keep the type that their first load gave them, which saves the inference pass of
-    later loads. `csv_options` are further options of Spark's CSV reader, such as multiLine.
+    With `infer_once`, CSV and XML columns keep the type that their first load gave them, which saves the inference
+    pass of later loads. `csv_options` go to Spark's reader for every CSV source, and `options` for the source of
+    that id, such as rowTag for XML. Give multiLine only to sources that need it: it keeps files from being split.
 
     Folders named like `day=2025-01-31` give a column. If it is the watermark column, older folders are not opened.
     `only_files`, values of `SOURCE_FILE`, narrows a folder down to those files.
@@ -47,6 +59,7 @@ class SourceReader:
     archive: DataFrame | None = None
     schemas: Mapping[str, str] = field(default_factory=dict)
     csv_options: Mapping[str, str] = field(default_factory=dict)
+    options: dict[str, dict[str, str]] = field(default_factory=dict)
     locate: Callable[[Source], str] | None = None
     infer_once: bool = False
     only_files: Sequence[str] = ()
@@ -57,60 +70,64 @@ class SourceReader:
     def read(self, source: Source, known: StructType | None = None, after: datetime | None = None) -> DataFrame:
         """The source's records; with `after`, those whose watermark column is strictly later.
 
-        `known` is the schema of the table being loaded, which guides inference.
+        `known` is the schema of the table being loaded, which guides inference. Older records have no say in that:
+        one pass sets the later ones aside, and all further passes read only those.
         """
+        by_folder = bool(after) and self.has_watermark_folders(source)
         source, file_format, known = self.located(source), source.file_format.lower(), known or StructType()
-        if file_format not in FORMATS:
-            raise UnreadableSource(f"Unknown file format '{source.file_format}'")
-        try:
+        with readable(source):
             if source.source_path.startswith(ARCHIVE_SCHEME):
-                rows = self._archived(source, file_format, known)
-            elif file_format == "delta":
-                rows = self._versioned(source)
-            elif file_format in TEXT_FORMATS and not self.declared_schema(source):
-                rows = self._inferred(source, file_format, known, after)
-            else:
-                rows = self._typed(source, file_format)
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise _no_files(source) from error
-            raise
+                return self._archived(source, file_format, known, after)
+            if file_format in TEXT_FORMATS and not self.declared_schema(source):
+                return self._inferred(source, file_format, known, after, by_folder)
+            rows = self._versioned(source) if file_format == "delta" else self._scanned(source, file_format)
         return later_than(rows, source, after) if after else rows
 
+    def has_watermark_folders(self, source: Source) -> bool:
+        """Whether the source's watermark column comes from the names of its folders."""
+        folder = self.located(source).source_path.rstrip("/")
+        while source.is_incremental and not folder.startswith(ARCHIVE_SCHEME) and self._is_partitioned(folder):
+            child = next((name for name in storage_of(self.spark).folders_in(folder) if "=" in name), "=")
+            if child.partition("=")[0].lower() == source.watermark_column.lower():
+                return True
+            folder += f"/{child}"
+        return False
+
     def declared_schema(self, source: Source) -> str | None:
         """The source's schema, if it has one. That of a text source has a column for the lines that do not fit it."""
         declared = self.schemas.get(source.source_id)
         is_text = source.file_format.lower() in TEXT_FORMATS
         return f"{declared}, {CORRUPT_RECORD} string" if declared and is_text else declared
 
-    def options_of(self, source: Source) -> dict[str, str]:
-        """The options of Spark's reader for a source that is already `located`."""
-        if source.file_format.lower() != "csv":
-            return {**self._listing(source), "mergeSchema": "true"}
-        dialect = {"sep": source.separator, "header": str(source.has_header).lower()}
-        return {**self._listing(source), **dialect, **self.csv_options}
+    def _options_of(self, source: Source, file_format: str) -> dict[str, str]:
+        dialect = {"sep": source.separator, "header": str(source.has_header).lower(), **self.csv_options}
+        usual = {"csv": dialect, "xml": {**XML_ROWS, "inferSchema": "false"}}.get(file_format, {"mergeSchema": "true"})
+        return {**self._listing(source), **usual, **self.options.get(source.source_id, {})}
 
     def _paths(self, source: Source) -> list[str]:
         return list(map(as_pattern, self.only_files)) or [source.source_path]
 
-    def _listing(self, source: Source) -> dict[str, str]:
+    def _is_partitioned(self, folder: str) -> bool:
         """Folders are read as partitions only if all are named like one, since Spark would skip any other file."""
-        storage, folder = storage_of(self.spark), source.source_path.rstrip("/")
-        partitions = storage.count_matching(f"{folder}/[^._]*=*")
-        if not partitions or partitions < storage.count_matching(f"{folder}/[^._]*"):
+        partitions = storage_of(self.spark).count_matching(f"{folder}/[^._]*=*")
+        return partitions > 0 and partitions == storage_of(self.spark).count_matching(f"{folder}/[^._]*")
+
+    def _listing(self, source: Source) -> dict[str, str]:
+        if not self._is_partitioned(folder := source.source_path.rstrip("/")):
             return {"recursiveFileLookup": "true"}
         return {"basePath": folder} if self.only_files else {}
 
-    def _archived(self, source: Source, file_format: str, known: StructType) -> DataFrame:
+    def _archived(self, source: Source, file_format: str, known: StructType, after: datetime | None) -> DataFrame:
         if self.archive is None:
             raise UnreadableSource(f"{source.source_path} needs an archive table, and none was given")
         files = files_under(self.archive, source.source_path.removeprefix(ARCHIVE_SCHEME))
-        if file_format not in TEXT_FORMATS or files.isEmpty():
+        if file_format not in LINE_FORMATS or files.isEmpty():
             raise _no_files(source)
         if file_format == "csv":
             text = archived_fields(files, source.separator, source.has_header)
-            return with_inferred_types(text, known, self.infer_once)
-        return parse_json_lines(numbered_lines(files).select("raw_line", F.col("file_path").alias(SOURCE_FILE)), known)
+            return with_inferred_types(_later_text(text, source, after), known, self.infer_once)
+        lines = numbered_lines(files).select("raw_line", F.col("file_path").alias(SOURCE_FILE))
+        return _later_json(lines, source, known, after)
 
     def _versioned(self, source: Source) -> DataFrame:
         table = VersionedTable(self.spark, source.source_path)
@@ -121,22 +138,65 @@ class SourceReader:
             return self.spark.read.format("delta").load(table.path).withColumn(SOURCE_FILE, file_path())
         raise _no_files(source)
 
-    def _typed(self, source: Source, file_format: str) -> DataFrame:
-        options = {**self.options_of(source), "enforceSchema": "false"}
-        rows = self.spark.read.load(self._paths(source), file_format, self.declared_schema(source), **options)
+    def _scanned(self, source: Source, file_format: str) -> DataFrame:
+        options = {"enforceSchema": "false", **self._options_of(source, file_format)}
+        rows = self.spark.read.load(self._paths(source), source.file_format, self.declared_schema(source), **options)
         return _with_files(rows, source).withColumn(SOURCE_FILE, file_path())
 
-    def _inferred(self, source: Source, file_format: str, known: StructType, after: datetime | None) -> DataFrame:
-        lines = _with_files(stored_lines(self.spark, self._paths(source), self._listing(source)), source)
-        prunes = after and source.watermark_column.lower() in map(str.lower, folder_columns(lines))
-
+    def _inferred(
+        self, source: Source, file_format: str, known: StructType, after: datetime | None, by_folder: bool
+    ) -> DataFrame:
         def in_new_folders(rows: DataFrame) -> DataFrame:
-            return later_than(rows, source, after) if prunes else rows
+            return later_than(rows, source, after) if by_folder else rows
+
+        def typed(text: DataFrame) -> DataFrame:
+            return with_inferred_types(_later_text(in_new_folders(text), source, by_row), known, self.infer_once)
 
+        paths, options = self._paths(source), self._options_of(source, file_format)
+        by_row = None if by_folder else after
+        if file_format == "xml":
+            return typed(self._scanned(source, file_format))
+        lines = in_new_folders(_with_files(stored_lines(self.spark, paths, self._listing(source)), source))
         if file_format == "json":
-            return parse_json_lines(in_new_folders(lines), known)
-        text = stored_fields(in_new_folders(lines), self._paths(source), self.options_of(source))
-        return with_inferred_types(in_new_folders(text), known, self.infer_once)
+            return _later_json(lines, source, known, by_row)
+        if by_row and source.has_header:
+            try:
+                return typed(fields_under_one_header(self.spark, paths, options))
+            except (UnreadableSource, PySparkException, Py4JJavaError):
+                logger.info("The files of %s have no common header, so each is read by its own", source.source_id)
+        return typed(stored_fields(lines, paths, options))
+
+
+@contextmanager
+def readable(source: Source) -> Iterator[None]:
+    """Raise `UnreadableSource` where Spark finds no files, or no such format."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        condition = error.getCondition() if isinstance(error, AnalysisException) else None
+        if condition in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise _no_files(source) from error
+        if "[DATA_SOURCE_NOT_FOUND]" in str(error) or "Failed to find data source" in str(error):
+            raise UnreadableSource(f"Unknown file format '{source.file_format}'") from error
+        raise
+
+
+def _later_text(text: DataFrame, source: Source, after: datetime | None) -> DataFrame:
+    return save(later_than(text, source, after)).rows if after else text
+
+
+def _later_json(lines: DataFrame, source: Source, known: StructType, after: datetime | None) -> DataFrame:
+    if not after:
+        return parse_json_lines(lines, known)
+    wanted, seen = source.watermark_column.lower(), Observation()
+    entries = F.map_entries(F.from_json("raw_line", "map<string,string>"))
+    dated = computed_once(lines, "_times", F.filter(entries, lambda entry: F.lower(entry["key"]) == wanted)["value"])
+    dated = dated.observe(seen, F.expr("bool_or(size(_times) > 0) AS any")).withColumn("_time", F.array_max("_times"))
+    later = save(later_than(dated, replace(source, watermark_column="_time"), after).drop("_times", "_time"))
+    if not seen.get["any"]:
+        raise lacks_watermark(source)
+    rows = parse_json_lines(later.rows, known).where(F.isnull(CORRUPT_RECORD))
+    return rows if wanted in map(str.lower, rows.columns) else rows.withColumn(source.watermark_column, F.lit(None))
 
 
 def _with_files(rows: DataFrame, source: Source) -> DataFrame:

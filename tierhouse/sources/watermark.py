@@ -39,8 +39,12 @@ def later_than(rows: DataFrame, source: Source, mark: datetime) -> DataFrame:
     return rows.where(event_time(rows, source) > moment(mark))
 
 
+def lacks_watermark(source: Source) -> UnreadableSource:
+    return UnreadableSource(f"Source {source.source_id} lacks its watermark column {source.watermark_column}")
+
+
 def _watermark_field(rows: DataFrame, source: Source) -> StructField:
     for field in rows.schema:
         if field.name.lower() == source.watermark_column.lower():
             return field
-    raise UnreadableSource(f"Source {source.source_id} lacks its watermark column {source.watermark_column}")
+    raise lacks_watermark(source)

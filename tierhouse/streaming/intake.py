@@ -1,36 +1,26 @@
-"""Landing a stream in numbered batches, and applying each batch to tables exactly once.
+"""Discovering new files with a stream, and applying their rows to tables exactly once.
 
-A run takes what has arrived and ends, so it can be scheduled like a batch job or repeated in a loop. Spark's file
-source and file sink make the landing exactly-once. The state that later batches need lives in the tables that they
-update and not in a state store, so no watermark has to drop late rows to bound it.
+A run takes what has arrived and ends, so it can be scheduled like a batch job or repeated in a loop. Only the names of
+the files are streamed and stored; their rows are read where they lie. The state that later batches need lives in the
+tables that they update and not in a state store, so no watermark has to drop late rows to bound it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tierhouse.sources.files import SOURCE_FILE, file_path
-from tierhouse.storage import storage_of
+from tierhouse.settings import FILES_PER_STEP
+from tierhouse.sources.files import file_path
+from tierhouse.storage import NumberedFiles, storage_of
 from tierhouse.tables.versioned import VersionedTable
 
-_BATCH = "_batch"
-
-
-def arriving_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The rows of files that appear under `path`, with `SOURCE_FILE`. No file is ignored for having an old date."""
-    rows = spark.readStream.load(path, file_format, schema, maxFileAge="36500d", **(options or {}))
-    return rows.withColumn(SOURCE_FILE, file_path())
+# The schema of Spark's binaryFile source, which opens no file unless its content is selected.
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -42,39 +32,53 @@ class Follower:
 
 
 class Intake:
-    """The landed rows of the streaming DataFrame `arrivals`, kept with the stream's progress under `folder`."""
+    """The files that appear under `watched`, of which `read` gives the rows. Progress is kept under `folder`."""
 
-    def __init__(self, arrivals: DataFrame, folder: str):
-        self.arrivals = arrivals
-        self.folder = folder.rstrip("/")
-        self._rows = f"{self.folder}/rows"
+    def __init__(self, spark: SparkSession, watched: str, folder: str, read: Callable[[list[str]], DataFrame]):
+        self.spark, self.watched, self.folder, self.read = spark, watched, folder.rstrip("/"), read
+        self._finished = NumberedFiles(spark, f"{self.folder}/landings")
 
-    def run(self, followers: Sequence[Follower] = ()) -> None:
-        """Land what has arrived, then give each follower, in order, every batch that it has not had.
+    def run(self, followers: Sequence[Follower]) -> None:
+        """Land the names of new files, then give each follower, in order, the rows of all files that it has not had.
 
-        A table records the batch's number in the same version as its effect, so after a stop at any point the next
-        run neither skips a batch nor applies one twice.
+        A backlog is worked through in steps of `FILES_PER_STEP`, oldest first. A table records how far it is in the
+        same version as the step's effect, so after a stop at any point no file is skipped or applied twice.
         """
         self.land()
         progress = f"intake:{self.folder}"
-        applied = [follower.table.head().properties.get(progress, -1) for follower in followers]
-        for number in self.batches():
-            for follower, done in zip(followers, applied):
-                if number > done:
-                    follower.apply(self.read(number), {progress: number})
+        reached = [tuple(follower.table.head().properties.get(progress, (0, 0))) for follower in followers]
+        for landing in range(min(reached)[0], self._finished.count()):
+            for step, end in self._steps(landing):
+                for follower, done in zip(followers, reached):
+                    if files := [file for place, file in step if (landing, place) >= done]:
+                        follower.apply(self.read(files), {progress: end})
 
     def land(self) -> None:
-        """Run the stream until nothing new is left. What it brings, if anything, is the next batch."""
-        numbered = self.arrivals.withColumn(_BATCH, F.lit(max(self.batches(), default=-1) + 1))
-        writer = numbered.writeStream.trigger(availableNow=True).partitionBy(_BATCH)
-        writer.start(self._rows, "parquet", checkpointLocation=f"{self.folder}/progress").awaitTermination()
-
-    def batches(self) -> list[int]:
-        folders = storage_of(self.arrivals.sparkSession).folders_in(self._rows)
-        return sorted(int(name.partition("=")[2]) for name in folders if name.startswith(f"{_BATCH}="))
-
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of one batch, or of all. Files of a batch that the stream did not commit are not read."""
-        reader = self.arrivals.sparkSession.read.schema(StructType([*self.arrivals.schema]).add(_BATCH, "integer"))
-        rows = reader.parquet(self._rows) if self.batches() else reader.parquet()
-        return (rows if number is None else rows.where(F.col(_BATCH) == number)).drop(_BATCH)
+        """Run the stream until no new file is left, however old its date. Those found, if any, are the next landing."""
+        landing = self._finished.count()
+        options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+        files = self.spark.readStream.load(self.watched, "binaryFile", _LISTING, **options)
+        changed = F.unix_micros("modificationTime").alias("changed")
+        names = files.select(changed, file_path().alias("file"), F.lit(landing).alias("landing"))
+        writer = names.writeStream.trigger(availableNow=True).partitionBy("landing")
+        writer.start(f"{self.folder}/names", "json", checkpointLocation=f"{self.folder}/progress").awaitTermination()
+        if storage_of(self.spark).exists(self._names_of(landing)):
+            self._finished.write(landing, "{}")
+
+    def _steps(self, landing: int) -> Iterator[tuple[list[tuple[int, str]], tuple[int, int]]]:
+        """The numbered files of each step, and the place after it. A task that died may have left names twice."""
+        names = self.spark.read.json(self._names_of(landing), "changed bigint, file string").dropna()
+        files = names.groupBy("file").agg(F.min("changed").alias("changed"))
+        size, unseen = FILES_PER_STEP.of(self.spark), F.lit(True)
+        for start in count(0, size):
+            rows = files.where(unseen).orderBy("changed", "file").limit(size).collect()
+            step = list(enumerate((row.file for row in rows), start))
+            if len(rows) < size:
+                yield step, (landing + 1, 0)
+                return
+            yield step, (landing, start + size)
+            changed, last = F.col("changed"), rows[-1]
+            unseen = (changed > last.changed) | (changed == last.changed) & (F.col("file") > last.file)
+
+    def _names_of(self, landing: int) -> str:
+        return f"{self.folder}/names/landing={landing}"

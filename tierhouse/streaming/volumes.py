@@ -1,34 +1,46 @@
-"""How much arrives per day, from a windowed aggregation whose state Spark keeps between runs."""
+"""How much arrives per day, from stored counts to which every row adds, however late it comes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import quoted
-from tierhouse.functions.times import as_instant, without_zone
+from tierhouse.functions.columns import column, quoted
+from tierhouse.functions.times import moment
+from tierhouse.operators.joins import distinct_keys, lookup
+from tierhouse.streaming.intake import Follower
+from tierhouse.tables.versioned import VersionedTable
+from tierhouse.tables.writes import fold_into
 
 
-def closed_days(
-    arrivals: DataFrame, by: Sequence[str], landed_at: str = "landed_at", patience: str = "6 hours"
-) -> DataFrame:
-    """A stream with one row per UTC day of arrival and group: its row_count, and its first and last arrival.
+def keep_daily_counts(table: VersionedTable, by: Sequence[str], landed_at: str = "landed_at") -> Follower:
+    """Hold, per UTC day of arrival and group: its row_count, and its first and last arrival."""
+    keys, time = ["landed_on", *by], column(landed_at)
+    folds = {"row_count": F.sum, "first_landed_at": F.min, "last_landed_at": F.max}
 
-    Each row comes once and is final, so it can set off an alert on a short delivery. A day closes when something has
-    arrived `patience` after its end, and its state is then dropped. That suits the time of arrival, which runs forward;
-    a row stamped with a closed day is not counted. For dates that come late, see `followers.keep_verdicts`.
+    def summed_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*map(quoted, keys)).agg(*(fold(name).alias(name) for name, fold in folds.items()))
+
+    def add(rows: DataFrame, progress: Mapping) -> None:
+        singles = rows.select(time.cast("date"), *map(quoted, by), F.lit(1).cast("bigint"), time, time)
+        fold_into(table, singles.toDF(*keys, *folds), keys, summed_up, progress)
+
+    return Follower(table, add)
+
+
+def daily_arrivals(counts: DataFrame, by: Sequence[str], patience: timedelta = timedelta(hours=6)) -> DataFrame:
+    """The stored counts for every group and every day from the first to the last, with 0 where nothing came.
+
+    A day `is_final` once something has arrived `patience` after its end. A low count then means a short delivery.
     """
-    return (
-        arrivals.withColumn("_arrived", as_instant(landed_at))
-        .withWatermark("_arrived", patience)
-        .groupBy(F.window("_arrived", "1 day"), *map(quoted, by))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(quoted(landed_at)).alias("first_landed_at"),
-            F.max(quoted(landed_at)).alias("last_landed_at"),
-        )
-        .select(without_zone(F.col("window.start")).cast("date").alias("landed_on"), "*")
-        .drop("window")
-    )
+    first_day, newest = counts.select(F.min("landed_on"), F.max("last_landed_at")).first()
+    if newest is None:
+        return counts.withColumn("is_final", F.lit(False))
+    days = F.explode(F.sequence(F.lit(first_day), F.lit(newest.date()))).alias("landed_on")
+    calendar = distinct_keys(counts, by).select(days, *map(quoted, by))
+    every_day = lookup(calendar, counts, ["landed_on", *by], match_nulls=True).fillna({"row_count": 0})
+    is_final = F.coalesce(F.col("landed_on") < moment(newest - patience).cast("date"), F.lit(False))
+    return every_day.unionByName(counts.where("landed_on IS NULL")).withColumn("is_final", is_final)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
@@ -14,18 +13,11 @@ from tierhouse.environment import Environment
 from tierhouse.errors import UnreadableSource
 from tierhouse.functions.times import moment
 from tierhouse.layers.bronze import LoadResult, stamp
-from tierhouse.operators.joins import with_key_in
-from tierhouse.session import collect_if_few
-from tierhouse.settings import MAX_NAMED_FILES
 from tierhouse.sources.archive import claimed_files, numbered_lines
 from tierhouse.sources.files import SOURCE_FILE
-from tierhouse.sources.reader import ARCHIVE_SCHEME, TEXT_FORMATS, SourceReader
+from tierhouse.sources.reader import ARCHIVE_SCHEME, LINE_FORMATS, SourceReader
 from tierhouse.streaming.followers import append_all, append_new
-from tierhouse.streaming.intake import Follower, Intake, arriving_files
-from tierhouse.tables.markers import Staged
-
-# The schema of Spark's binaryFile source, which opens no file unless its content is selected.
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+from tierhouse.streaming.intake import Intake
 
 
 def watch_source(
@@ -33,26 +25,22 @@ def watch_source(
 ) -> LoadResult:
     """One audited run that appends a source's new files to its target table.
 
-    If `reader` declares a schema, the rows are streamed in it. If not, only the names of the files are, and the new
-    files are read as a load would read them, so that their columns may change. With `id_column`, records whose id
-    the table already has are dropped.
+    The new files are read as a load would read them, so their columns may change unless `reader` declares a schema.
+    With `id_column`, records whose id the table already has are dropped.
     """
     reader = reader or SourceReader(env.spark)
     with env.audit.run(source.source_id, "bronze") as run:
         located, file_format = reader.located(source), source.file_format.lower()
         if file_format == "delta" or located.source_path.startswith(ARCHIVE_SCHEME):
             raise UnreadableSource(f"Source {source.source_id} is a table, and only folders of files can be watched")
-        table, options = env.table(source.target_table), reader.options_of(located)
+        table = env.table(source.target_table)
         before, follower = table.head(), append_new(table, id_column) if id_column else append_all(table)
 
-        if schema := reader.declared_schema(source):
-            options["enforceSchema"] = "false"
-            rows = arriving_files(env.spark, located.source_path, schema, file_format, options)
-            arrivals = stamp(rows, source, env.clock())
-        else:
-            files = arriving_files(env.spark, located.source_path, _LISTING, "binaryFile", options)
-            arrivals, follower = files.select(SOURCE_FILE), _opening_files(follower, source, reader)
-        Intake(arrivals, f"{table.path}/intake/{source.source_id.encode().hex()}").run([follower])
+        def records(files: list[str]) -> DataFrame:
+            return stamp(replace(reader, only_files=files).read(source, table.head().columns), source, env.clock())
+
+        progress = f"{table.path}/intake/{source.source_id.encode().hex()}"
+        Intake(env.spark, located.source_path, progress, records).run([follower])
 
         after = table.head()
         env.schemas.record(source, after.version, before.columns, after.columns)
@@ -60,27 +48,9 @@ def watch_source(
     return LoadResult(source.source_id, "success", run.rows_processed)
 
 
-def _opening_files(follower: Follower, source: Source, reader: SourceReader) -> Follower:
-    """Take batches of file names, and give `follower` the stamped records of those files."""
-    table = follower.table
-
-    def apply(files: DataFrame, progress: Mapping) -> None:
-        named, known = collect_if_few(files, MAX_NAMED_FILES.of(table.spark)), table.head().columns
-        if named == []:
-            table.publish(Staged(), "append", properties=progress)
-            return
-        if named is None:
-            rows = with_key_in(reader.read(source, known), files, [SOURCE_FILE])
-        else:
-            rows = replace(reader, only_files=[name for (name,) in named]).read(source, known)
-        follower.apply(stamp(rows, source, table.clock()), progress)
-
-    return Follower(table, apply)
-
-
 def raw_records(files: DataFrame, sources: DataFrame, loaded_at: datetime) -> DataFrame:
-    """One stamped row per record line of archived files, streamed or not, for each CSV or JSON source of them."""
-    text_sources = sources.where(F.col("file_format").isin(*TEXT_FORMATS))
+    """One stamped row per record line of archived files, for each CSV or JSON source of them."""
+    text_sources = sources.where(F.col("file_format").isin(*LINE_FORMATS))
     claimed = claimed_files(files.select("file_path", "file_text"), text_sources)
     return numbered_lines(claimed, F.col("has_header")).select(
         F.col("source_id").alias("_source_id"),

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from pathlib import PurePosixPath
 from typing import Any, NamedTuple
 
 from pyspark.sql.types import StructType
@@ -15,57 +13,46 @@ from pyspark.sql.types import StructType
 from tierhouse.functions.times import as_utc
 
 
-class DataFile(NamedTuple):
-    """A Parquet file, named by its path below the table's data folder."""
+class KeyRanges(NamedTuple):
+    """How rows are written that come in `tasks` partitions by range of `keys`: neighbours share one of `folders`."""
 
-    name: str
-    size: int
-    row_count: int
+    keys: Sequence[str]
+    tasks: int
+    folders: int
 
 
 @dataclass(frozen=True)
 class Part:
-    """A folder that one job wrote, less the `replaced` files that later versions wrote anew.
-
-    It lies in the table's data folder or, in a shallow clone, in that of the table `borrowed_from`. `schema` is the
-    JSON of the schema that it was written in. The counts and the `size` in bytes leave out the replaced files.
-    """
+    """A folder below the table's data folder, with the JSON of the `schema` that it was written in and its bytes."""
 
     folder: str
     schema: str
     row_count: int
     file_count: int
     size: int
-    replaced: tuple[str, ...] = ()
-    borrowed_from: str | None = None
-
-    def without(self, files: list[DataFile]) -> Part:
-        return replace(
-            self,
-            row_count=self.row_count - sum(file.row_count for file in files),
-            file_count=self.file_count - len(files),
-            size=self.size - sum(file.size for file in files),
-            replaced=(*self.replaced, *(file.name for file in files)),
-        )
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet part of any version."""
+    """Rows that one job wrote, and that are not yet part of any version."""
 
-    part: Part | None = None
+    parts: tuple[Part, ...] = ()
     measured: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def row_count(self) -> int:
-        return self.part.row_count if self.part else 0
+        return sum(part.row_count for part in self.parts)
+
+    @property
+    def filled_parts(self) -> tuple[Part, ...]:
+        return tuple(part for part in self.parts if part.row_count)
 
 
 @dataclass(frozen=True)
 class Version:
     """`properties`, such as how far an input has been read, pass on to later versions; `details` do not.
 
-    `keeps_rows` says that all rows of the version before are still there. Any `rows_added` are then the last part.
+    `keeps_rows` says that all rows of the version before are still there. Any `rows_added` are then the last write.
     """
 
     version: int = -1
@@ -82,10 +69,7 @@ class Version:
     @classmethod
     def from_json(cls, text: str) -> Version:
         values = json.loads(text)
-        parts = tuple(
-            Part(**{**part, "schema": part["schema"] or values["schema"], "replaced": tuple(part["replaced"])})
-            for part in values["parts"]
-        )
+        parts = tuple(Part(**{**part, "schema": part["schema"] or values["schema"]}) for part in values["parts"])
         return cls(**{**values, "committed_at": as_utc(values["committed_at"]), "parts": parts})
 
     def to_json(self) -> str:
@@ -105,6 +89,12 @@ class Version:
     def file_count(self) -> int:
         return sum(part.file_count for part in self.parts)
 
+    @property
+    def last_write(self) -> list[Part]:
+        """The parts that were written together with the newest one."""
+        job = self.parts[-1].folder.partition("/")[0]
+        return [part for part in self.parts if part.folder.startswith(job)]
+
     def without_rows(self) -> Version:
         """The base of a version that rewrites all rows."""
         return replace(self, total_rows=0, parts=())
@@ -113,14 +103,10 @@ class Version:
         """The base of a version that replaces rows and columns alike."""
         return replace(self.without_rows(), schema=Version.schema)
 
-    def without(self, files: Iterable[DataFile]) -> Version:
-        """The base of a version that rewrites some files."""
-        below = defaultdict(list)
-        for file in files:
-            for folder in PurePosixPath(file.name).parents:
-                below[str(folder)].append(file)
-        thinned = (part.without(below[part.folder]) for part in self.parts)
-        parts = tuple(part for part in thinned if part.row_count)
+    def without(self, rewritten: Iterable[Part]) -> Version:
+        """The base of a version that rewrites some folders."""
+        folders = {part.folder for part in rewritten}
+        parts = tuple(part for part in self.parts if part.folder not in folders)
         return replace(self, total_rows=sum(part.row_count for part in parts), parts=parts)
 
 

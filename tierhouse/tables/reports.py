@@ -18,7 +18,7 @@ from tierhouse.tables.versioned import VersionedTable
 def changed_rows(table: VersionedTable, since: int, until: int) -> DataFrame:
     """The rows by which two versions differ, with `change` (added or removed) and in how many `copies`.
 
-    An update is the old row removed and the new one added. The files that both versions share are not read.
+    An update is the old row removed and the new one added. The folders that both versions share are not read.
     Maps and variants, which Spark cannot compare, are compared and given as JSON text.
     """
     new, old = table.read_unshared(until, since), table.read_unshared(since, until)

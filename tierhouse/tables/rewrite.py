@@ -1,105 +1,92 @@
-"""Choosing the data files that a change to a table has to write again."""
+"""Keyed tables lie in folders that each hold a range of keys. A change writes anew only the folders that it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import in_range_of, with_key_in
+from tierhouse.operators.joins import bounds_of, in_range_of, with_key_in
 from tierhouse.operators.layout import in_ranges
-from tierhouse.session import collect_if_few
-from tierhouse.settings import MAX_NAMED_FILES, SMALL_TABLE_BATCHES, SMALL_TABLE_BYTES
-from tierhouse.tables.markers import DataFile, Staged, Version
-from tierhouse.tables.versioned import FILE_NAME, FILE_SIZE, LOCATION, VersionedTable, in_files
+from tierhouse.scratch import Saved, saved_for_now
+from tierhouse.settings import FOLDER_SCALE_BYTES
+from tierhouse.tables.markers import KeyRanges, Part, Staged, Version
+from tierhouse.tables.versioned import VersionedTable
 
-# The table property that names the keys by whose ranges merges arrange its files.
+# The table property that names the keys by whose ranges its folders are cut.
 RANGED_BY = "ranged_by"
 
+LARGEST_FILE = 128 << 20
 
-def worth_searching(table: VersionedTable, batch: DataFrame) -> bool:
-    """Whether the table is so much larger than the batch that most of its files may stay as they are."""
-    head, spark = table.head(), table.spark
-    return head.size > SMALL_TABLE_BYTES.of(spark) and head.total_rows > SMALL_TABLE_BATCHES.of(spark) * batch.count()
+_FOLDER_OF_ROW = "regexp_replace(substring_index(_file, '/data/', -1), '/[^/]*$', '')"
+
+
+def folder_bytes(spark: SparkSession, table_bytes: int) -> int:
+    """Folders grow with the root of the table's size, so that neither a rewrite nor the list of folders gets long."""
+    return max(math.isqrt(table_bytes * FOLDER_SCALE_BYTES.of(spark)), 1)
 
 
 @dataclass(frozen=True)
 class Rewrite:
-    """Of the version `head`, the `located` rows that a change writes again, and the `rest`, which stays as it is.
-
-    With an `order`, the new files each hold a range of those columns.
-    """
+    """A change to the version `head`: its `batch`, the `parts` that it replaces, and the `ranges` that it writes."""
 
     table: VersionedTable
     head: Version
-    located: DataFrame
-    rest: Version
-    order: Sequence[str] = ()
-
-    @classmethod
-    def of_all(cls, table: VersionedTable) -> Rewrite:
-        head = table.version()
-        return cls(table, head, table.read_located(head.version), head.without_rows())
-
-    @classmethod
-    def of_files(cls, table: VersionedTable, head: Version, located: DataFrame) -> Rewrite:
-        """The whole files whose rows, from `read_located`, are given; all files if they are too many to name."""
-        files = collect_if_few(located.groupBy(FILE_NAME, FILE_SIZE).count(), _names_left(table, head))
-        if files is None:
-            return cls.of_all(table)
-        return cls(table, head, located, head.without(map(DataFile._make, files)))
-
-    @classmethod
-    def of_keys(
-        cls, table: VersionedTable, batch: DataFrame, keys: Sequence[str], match_nulls: bool = False
-    ) -> Rewrite:
-        """The files that hold a key of the batch, found by reading only key columns and only in the batch's range."""
-        head = table.version()
-        located = table.read_located(head.version)
-        hits = with_key_in(in_range_of(located, batch, keys[0]), batch, keys, match_nulls)
-        touched = collect_if_few(hits.select(FILE_NAME).distinct(), _names_left(table, head))
-        if touched is None:
-            return replace(cls.of_all(table), order=keys)
-        return replace(cls.of_files(table, head, located.where(in_files(name for (name,) in touched))), order=keys)
-
-    @classmethod
-    def for_batch(cls, table: VersionedTable, batch: DataFrame, keys: Sequence[str]) -> Rewrite:
-        """The cheaper of `of_keys` and `of_all`."""
-        return cls.of_keys(table, batch, keys) if worth_searching(table, batch) else cls.of_all(table)
+    batch: Saved
+    parts: Sequence[Part]
+    ranges: KeyRanges
 
     @property
     def rows(self) -> DataFrame:
-        return self.located.drop(*LOCATION)
+        return self.table.read_parts(self.parts, self.head.columns) if self.parts else self.batch.rows.limit(0)
 
     @property
     def row_count(self) -> int:
-        return self.head.total_rows - self.rest.total_rows
-
-    @property
-    def file_count(self) -> int:
-        return self.head.file_count - self.rest.file_count
-
-    @property
-    def size(self) -> int:
-        return self.head.size - self.rest.size
+        return sum(part.row_count for part in self.parts)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
-        return in_ranges(rows, *self.order) if self.order else rows
+        return in_ranges(rows, self.ranges.keys, self.ranges.tasks)
 
-    def store(self, rows: DataFrame, properties: Mapping | None) -> Version:
-        """Publish a merge in which `rows` take the place of the rewritten ones."""
-        return self.publish(self.table.stage(rows, self.rest), properties)
+    def stage(self, arranged: DataFrame, **options) -> Staged:
+        return self.table.stage(arranged, self.head, ranges=self.ranges, **options)
 
-    def publish(self, staged: Staged, properties: Mapping | None, details: Mapping | None = None) -> Version:
-        added = max(staged.row_count - self.row_count, 0)
-        details = {"rows_rewritten": self.row_count, **(details or {})}
-        if self.order:
-            properties = {RANGED_BY: list(self.order), **(properties or {})}
+    def publish(self, staged: Staged, properties: Mapping | None, operation: str = "merge", **details: int) -> Version:
+        """Let the staged rows take the place of the rewritten ones."""
         return self.table.publish(
-            staged, "merge", self.rest, properties, keeps_rows=False, rows_added=added, details=details
+            staged,
+            operation,
+            self.head.without(self.parts),
+            {RANGED_BY: list(self.ranges.keys), **(properties or {})},
+            keeps_rows=not self.parts,
+            rows_added=max(staged.row_count - self.row_count, 0),
+            details={"rows_rewritten": self.row_count, **details},
         )
 
 
-def _names_left(table: VersionedTable, head: Version) -> int:
-    return max(MAX_NAMED_FILES.of(table.spark) - sum(len(part.replaced) for part in head.parts), 0)
+@contextmanager
+def rewriting(
+    table: VersionedTable, batch: DataFrame, keys: Sequence[str], match_nulls: bool = False
+) -> Iterator[Rewrite]:
+    """Compute `batch` once, and find the folders that hold its keys, by reading only key columns in its range.
+
+    A table of one folder is not searched. So rows that were appended in one piece are cut by key at the first change.
+    """
+    head = table.head()
+    with saved_for_now(batch, bounds_of(keys[0])) as saved:
+        parts = head.parts if saved.row_count else ()
+        if len(parts) > 1:
+            stored = table.read_parts(parts, head.columns, _file=F.col("_metadata.file_path"))
+            hits = with_key_in(in_range_of(stored, saved.rows, keys[0], saved.measured), saved.rows, keys, match_nulls)
+            folders = hits.selectExpr(_FOLDER_OF_ROW).distinct()
+            touched = {name for (folder,) in folders.collect() for name in (folder, folder.partition("/")[0])}
+            parts = [part for part in parts if part.folder in touched]
+
+        batch_bytes = table.storage.usage(saved.folder)[1]
+        size = batch_bytes + sum(part.size for part in parts)
+        folder_count = max(round(size / folder_bytes(table.spark, head.size + batch_bytes)), 1)
+        tasks = folder_count * max(math.ceil(size / folder_count / LARGEST_FILE), 1)
+        yield Rewrite(table, head, saved, parts, KeyRanges(keys, tasks, folder_count))

@@ -33,7 +33,8 @@ def widen(stored: DataType, incoming: DataType, path: str = "") -> DataType:
     """Add new columns, also nested ones, and widen numbers and dates; text columns take any scalar.
 
     A column that has had no value yet is void, and takes the first type that arrives. Names match regardless of case,
-    as they do in Spark. Any other difference is a `SchemaConflict`.
+    as they do in Spark. Any other difference is a `SchemaConflict`, and so are numbers that no type holds both of
+    exactly, such as bigint and double.
     """
     match stored, incoming:
         case StructType(), StructType():
@@ -56,7 +57,7 @@ def widen(stored: DataType, incoming: DataType, path: str = "") -> DataType:
             whole, scale = map(max, _digits(stored), _digits(incoming))
             if whole + scale <= 38:
                 return DecimalType(whole + scale, scale)
-        case NumericType(), NumericType():
+        case NumericType(), NumericType() if _fits_double(stored) and _fits_double(incoming):
             return DoubleType()
         case DateType(), (TimestampNTZType() | TimestampType()):
             return incoming
@@ -77,6 +78,10 @@ def in_types(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows if rows.schema.simpleString() == schema.simpleString() else rows.to(schema)
 
 
+def _fits_double(number: NumericType) -> bool:
+    return not isinstance(number, (IntegralType, DecimalType)) or sum(_digits(number)) <= 15
+
+
 def _digits(number: IntegralType | DecimalType) -> tuple[int, int]:
     """Digits before and after the point."""
     if isinstance(number, DecimalType):

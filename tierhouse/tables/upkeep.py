@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import quoted
+from tierhouse.functions.columns import quoted, spelled_as
 from tierhouse.operators.layout import zorder
 from tierhouse.session import shuffle_partitions
-from tierhouse.tables.markers import Staged, Version
-from tierhouse.tables.rewrite import RANGED_BY, Rewrite
-from tierhouse.tables.versioned import FILE_ROW, FILE_SIZE, LOCATION, VersionedTable
+from tierhouse.tables.markers import KeyRanges, Staged, Version
+from tierhouse.tables.rewrite import LARGEST_FILE, RANGED_BY, folder_bytes
+from tierhouse.tables.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +24,8 @@ RETAIN_HOURS = 168
 
 _CLUSTERED_BY = "clustered_by"
 
-# By default, files grow with their table: a sixteenth of it, within these sizes. Small tables stay parallel to read.
-_SMALLEST_FILE, _LARGEST_FILE = 4 << 20, 128 << 20
+# By default, files grow with their table: a sixteenth of it, from this size on. Small tables stay parallel to read.
+_SMALLEST_FILE = 4 << 20
 # Clustering has at most this many tasks per shuffle partition of the session. Beyond that, each writes several files.
 _TASKS_PER_PARTITION = 4
 
@@ -36,40 +35,40 @@ def optimize(
 ) -> Version:
     """Publish the same rows in a better layout, as one version.
 
-    With `zorder_by`, all rows are clustered on those columns, into at least `min_files` files. Without it, the files
-    below half of `file_bytes` are joined and the others are not read. That takes no shuffle, unless the table has
-    been clustered or arranged by key before: the joined rows are then arranged in the same way.
+    With `zorder_by`, all rows are clustered on those columns, into at least `min_files` files. Without it, the folders
+    whose files average below half of `file_bytes` are joined and the others are not read. That takes no shuffle, unless
+    the table has been clustered or arranged by key before: the joined rows are then arranged in the same way.
     """
     head = table.version()
-    file_bytes = file_bytes or min(max(head.size // 16, _SMALLEST_FILE), _LARGEST_FILE)
-    if unknown := [name for name in zorder_by or () if name not in head.columns.names]:
+    columns, per_folder = head.columns.names, folder_bytes(table.spark, head.size)
+    if unknown := [name for name in spelled_as(columns, zorder_by or ()) if name not in columns]:
         raise ValueError(f"The table has no column {', '.join(unknown)}")
-    if zorder_by:
-        chosen, layout = Rewrite.of_all(table), {_CLUSTERED_BY: list(zorder_by)}
-    else:
-        small = table.read_located(head.version).where(F.col(FILE_SIZE) < file_bytes // 2)
-        chosen, layout = Rewrite.of_files(table, head, small), head.properties
-        if chosen.file_count < 2:
-            return table.publish(Staged(), OPTIMIZE, head, details={"rows_rewritten": 0})
-    staged = _stage_in_layout(chosen, layout, max(math.ceil(chosen.size / file_bytes), min_files))
-    details = {"rows_rewritten": staged.row_count, "zorder_by": ",".join(layout.get(_CLUSTERED_BY, ()))}
-    return table.publish(staged, OPTIMIZE, chosen.rest, layout, rows_added=0, details=details)
-
-
-def _stage_in_layout(chosen: Rewrite, layout: Mapping, files: int) -> Staged:
-    stage = partial(chosen.table.stage, base=chosen.head)
+    layout = {_CLUSTERED_BY: list(zorder_by)} if zorder_by else head.properties
     clustered_by, ranged_by = (
-        [name for name in layout.get(kind, ()) if name in chosen.head.columns.names]
+        [name for name in spelled_as(columns, layout.get(kind, ())) if name in columns]
         for kind in (_CLUSTERED_BY, RANGED_BY)
     )
-    rows = chosen.located.withColumn("_row", F.xxhash64(FILE_SIZE, FILE_ROW)).drop(*LOCATION)
+    file_bytes = file_bytes or min(per_folder if ranged_by else max(head.size // 16, _SMALLEST_FILE), LARGEST_FILE)
+    parts = [part for part in head.parts if zorder_by or 2 * part.size < file_bytes * part.file_count]
+    rest = head.without(parts)
+    if not zorder_by and head.file_count - rest.file_count < 2:
+        return table.publish(Staged(), OPTIMIZE, head, details={"rows_rewritten": 0})
+
+    size, row_count = head.size - rest.size, head.total_rows - rest.total_rows
+    files, options = max(math.ceil(size / file_bytes), min_files), {}
+    rows = table.read_parts(parts, head.columns, _row=F.xxhash64("_metadata.file_size", "_metadata.row_index"))
     if clustered_by:
-        tasks = min(files, _TASKS_PER_PARTITION * shuffle_partitions(chosen.table.spark))
-        clustered = zorder(rows, clustered_by, files, tasks, chosen.row_count, "_row").drop("_row")
-        return stage(clustered, rows_per_file=math.ceil(chosen.row_count / files) if tasks < files else None)
-    if ranged_by:
-        return stage(rows.repartitionByRange(files, *map(quoted, ranged_by), "_row").drop("_row"))
-    return stage(chosen.rows.coalesce(files))
+        tasks = min(files, _TASKS_PER_PARTITION * shuffle_partitions(table.spark))
+        rows = zorder(rows, clustered_by, files, tasks, row_count, "_row")
+        options = {"rows_per_file": math.ceil(row_count / files) if tasks < files else None}
+    elif ranged_by:
+        rows = rows.repartitionByRange(files, *map(quoted, ranged_by), "_row")
+        options = {"ranges": KeyRanges(ranged_by, files, min(math.ceil(size / per_folder), files))}
+    else:
+        rows = rows.coalesce(files)
+    staged = table.stage(rows.drop("_row"), head, **options)
+    details = {"rows_rewritten": row_count, "zorder_by": ",".join(clustered_by)}
+    return table.publish(staged, OPTIMIZE, rest, layout, rows_added=0, details=details)
 
 
 @dataclass(frozen=True)
@@ -95,9 +94,8 @@ def vacuum(table: VersionedTable, retain_hours: float = RETAIN_HOURS, now: datet
     oldest_kept = max(table.number_at(cutoff - timedelta.resolution), readable.start)
     expired = range(readable.start, oldest_kept)
 
-    old, kept = _unread_files(table, expired), _unread_files(table, range(oldest_kept, readable.stop))
-    names = (kept[folder] - old[folder] if folder in kept else {folder} for folder in old)
-    released = sorted(map(table.data_path, _stray_folders(table, {*old, *kept}, cutoff).union(*names)))
+    old, kept = _folders_of(table, expired), _folders_of(table, range(oldest_kept, readable.stop))
+    released = sorted(map(table.data_path, (old - kept) | _stray_folders(table, old | kept, cutoff)))
     if expired or released:
         table.expire_before(oldest_kept, released)
     return Vacuumed(expired, released, [path for path in released if table.storage.discard(path)])
@@ -109,14 +107,8 @@ def _stray_folders(table: VersionedTable, known: set[str], before: datetime) ->
     return {folder for folder in others if table.storage.changed_at(table.data_path(folder)) < before}
 
 
-def _unread_files(table: VersionedTable, versions: range) -> dict[str, set[str]]:
-    """Each of the table's own folders that these versions read, with the files in it that none of them reads."""
-    unread = {}
-    for number in versions:
-        for part in table.version(number).parts:
-            if part.borrowed_from in (None, table.path):
-                unread[part.folder] = unread.get(part.folder, set(part.replaced)).intersection(part.replaced)
-    return unread
+def _folders_of(table: VersionedTable, versions: range) -> set[str]:
+    return {part.folder for number in versions for part in table.version(number).parts}
 
 
 def maintain(table: VersionedTable, retain_hours: float = RETAIN_HOURS) -> Version:
@@ -127,34 +119,27 @@ def maintain(table: VersionedTable, retain_hours: float = RETAIN_HOURS) -> Versi
 
 
 def restore(table: VersionedTable, version: int | None = None, timestamp: datetime | str | None = None) -> Version:
-    """Publish an earlier version again, by number or by time. No data is copied and no version is lost."""
+    """Publish the table as it was, by version number or by time. No version is lost, and no stored row is copied.
+
+    A control or audit table first stores its latest changes as a version, so that they too are undone and kept.
+    """
     if (version is None) == (timestamp is None):
         raise ValueError("A restore needs either a version or a timestamp")
-    head, earlier = table.version(), table.version(version, timestamp)
+    earlier = table.snapshot(version, timestamp)
     logger.warning("Restoring %s to version %d", table.path, earlier.version)
-    return _succeed(table, head, earlier, Staged(), "restore", {"restored_version": earlier.version})
+    return _succeed(table, earlier, Staged(), "restore", {"restored_version": earlier.version})
 
 
-def clone(source: VersionedTable, target: VersionedTable, shallow: bool = False) -> Version:
-    """Create or replace `target` with the schema and current rows of `source`; afterwards each changes alone.
-
-    A shallow clone copies nothing and reads the source's files, so it lasts only until the source releases them.
-    """
+def clone(source: VersionedTable, target: VersionedTable) -> Version:
+    """Create or replace `target` with the schema and current rows of `source`; afterwards each changes alone."""
     if source.path == target.path:
         raise ValueError("A table cannot be cloned onto itself")
-    # How far the source has read its inputs says nothing about the inputs of the clone.
-    original = replace(source.version(), properties={})
-    details = {"source": source.path, "source_version": original.version, "shallow": shallow}
-    if shallow:
-        parts = tuple(replace(part, borrowed_from=part.borrowed_from or source.path) for part in original.parts)
-        return _succeed(target, target.head(), replace(original, parts=parts), Staged(), "clone", details)
-    head, empty = target.head(), original.emptied()
-    return _succeed(target, head, empty, target.stage(source.read(original.version), empty), "clone", details)
-
-
-def _succeed(
-    table: VersionedTable, head: Version, contents: Version, staged: Staged, operation: str, details: dict
-) -> Version:
-    """Follow `head` with other contents."""
+    details = {"source": source.path, "source_version": source.version().version}
+    return _succeed(target, Version(), target.stage(source.read(), Version()), "clone", details)
+
+
+def _succeed(table: VersionedTable, contents: Version, staged: Staged, operation: str, details: dict) -> Version:
+    """Follow all that has happened to the table with other contents."""
+    settled, head = table.consolidate(), table.head()
     base = replace(contents, version=head.version, committed_at=head.committed_at)
-    return table.publish(staged, operation, base, keeps_rows=False, details=details)
+    return table.publish(staged, operation, base, settled, keeps_rows=False, details=details)

@@ -15,44 +15,44 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.errors import UnknownVersion
-from tierhouse.functions.columns import aliased
+from tierhouse.functions.columns import aliased, quoted
 from tierhouse.functions.times import as_utc, utc_now
 from tierhouse.operators.joins import union_all
 from tierhouse.operators.layout import for_folders
 from tierhouse.scratch import write_measured
-from tierhouse.session import collect_bounded
 from tierhouse.storage import NumberedFiles, storage_of
-from tierhouse.tables.markers import Part, Staged, Version, parse_schema
+from tierhouse.tables.markers import KeyRanges, Part, Staged, Version, parse_schema
 from tierhouse.tables.schema import in_types, storable, widen
 
 HISTORY_SCHEMA = (
     "version bigint, committed_at timestamp_ntz, operation string, rows_added bigint, total_rows bigint,"
     " details map<string,string>"
 )
-FILE_NAME, FILE_SIZE, FILE_ROW = LOCATION = ("_file_name", "_file_size", "_file_row")
 
-_NAME_OF_FILE = "substring_index(_metadata.file_path, '/data/', -1)"
 _SPLIT = "tierhouse_split"
 
 
-def in_files(names: Iterable[str], name_of_file: str = FILE_NAME) -> Column:
-    """Whether a row of `read_located` lies in one of these files. Spark then opens no others."""
-    return F.expr(f"{name_of_file} IN ({', '.join(map(repr, ['', *names]))})")
-
-
 class VersionedTable:
     """Every change adds a version, and earlier ones stay readable until `upkeep.vacuum` expires them."""
 
-    def __init__(self, spark: SparkSession, path: str, clock: Callable[[], datetime] = utc_now):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        clock: Callable[[], datetime] = utc_now,
+        on_change: Callable[[VersionedTable], None] = lambda table: None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.clock = clock
+        self.on_change = on_change
         self.storage = storage_of(spark)
         self._versions = NumberedFiles(spark, f"{self.path}/versions")
         self._expiries = NumberedFiles(spark, f"{self.path}/expiries")
@@ -100,12 +100,22 @@ class VersionedTable:
     def read(self, version: int | None = None, timestamp: datetime | str | None = None, **extra: Column) -> DataFrame:
         """The rows of a version. `extra` columns may use Spark's `_metadata` about the file that holds each row."""
         chosen = self.version(version, timestamp)
-        return self._scan(chosen.parts, chosen.columns, **extra)
+        return self.read_parts(chosen.parts, chosen.columns, **extra)
 
-    def read_located(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, each with its `LOCATION`: the name and size of its data file, and its place there."""
-        values = (_NAME_OF_FILE, "_metadata.file_size", "_metadata.row_index")
-        return self.read(version, **dict(zip(LOCATION, map(F.expr, values))))
+    def read_parts(self, parts: Iterable[Part], schema: StructType, /, **extra: Column) -> DataFrame:
+        """One scan for each schema that the parts were written in, converted to `schema`."""
+        alike = defaultdict(list)
+        for part in parts:
+            alike[part.schema].append(self.data_path(part.folder))
+        scans = []
+        for written, folders in (alike or {schema.json(): []}).items():
+            scan = self.spark.read.schema(parse_schema(written)).parquet(*folders, recursiveFileLookup=True)
+            scan = scan.withColumns(extra) if extra else scan
+            if written != schema.json():
+                fields = {field.name: field for field in schema} | {name: scan.schema[name] for name in extra}
+                scan = in_types(scan, StructType(list(fields.values())))
+            scans.append(scan)
+        return union_all(scans)
 
     def only_grew(self, after: int, upto: int) -> bool:
         """Whether `read_appended` gives all that happened in between: nothing was changed, removed or expired."""
@@ -115,24 +125,24 @@ class VersionedTable:
     def read_appended(self, after: int, upto: int) -> DataFrame:
         """The rows that appends added after one version and up to another; compactions add none."""
         markers = (self.version(number) for number in range(after + 1, upto + 1))
-        parts = [marker.parts[-1] for marker in markers if marker.keeps_rows and marker.rows_added]
-        return self._scan(parts, self.version(upto).columns)
+        parts = [part for marker in markers if marker.keeps_rows and marker.rows_added for part in marker.last_write]
+        return self.read_parts(parts, self.version(upto).columns)
 
     def read_unshared(self, version: int, other: int) -> DataFrame:
-        """The rows of the data files that `version` has and the version `other` lacks."""
+        """The rows of the folders that `version` has and the version `other` lacks."""
         chosen = self.version(version)
-        replaced_there = {part.folder: set(part.replaced) for part in self.version(other).parts}
-        rows = self._scan([part for part in chosen.parts if part.folder not in replaced_there], chosen.columns)
-        lacking = {part: replaced_there.get(part.folder, set()) - set(part.replaced) for part in chosen.parts}
-        if names := sorted(set().union(*lacking.values())):
-            thinned = [part for part in chosen.parts if lacking[part]]
-            marked = self._scan(thinned, chosen.columns, _unshared=in_files(names, _NAME_OF_FILE))
-            rows = rows.unionByName(marked.where("_unshared").drop("_unshared"))
-        return rows
-
-    def data_path(self, name: str, owner: str | None = None) -> str:
-        """The path of a part's folder or of a data file, in this table or in the table at `owner`."""
-        return f"{owner or self.path}/data/{name}"
+        return self.read_parts(chosen.without(self.version(other).parts).parts, chosen.columns)
+
+    def snapshot(self, version: int | None, timestamp: datetime | str | None) -> Version:
+        """A version that holds just what `read` gives for the same arguments."""
+        return self.version(version, timestamp)
+
+    def consolidate(self) -> Mapping[str, Any]:
+        """Store the changes that wait in a journal, if the table has one. Returns the properties that say so."""
+        return {}
+
+    def data_path(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
     def create(self, schema: StructType) -> None:
         """Publish an empty first version, unless the table exists."""
@@ -157,6 +167,7 @@ class VersionedTable:
         omit: Sequence[str] = (),
         files_by: Column | None = None,
         rows_per_file: int | None = None,
+        ranges: KeyRanges | None = None,
     ) -> Staged:
         """Write rows for a later `publish` on top of `base`, measuring them in the same pass.
 
@@ -168,8 +179,15 @@ class VersionedTable:
         folder, partition_by = self._new_folder(), None
         if files_by is not None:
             rows, partition_by = for_folders(rows.withColumn(_SPLIT, _folder_key(files_by)), _SPLIT), _SPLIT
+        if is_split := ranges is not None and ranges.folders > 1:
+            numbered = rows.withColumn(_SPLIT, F.expr(f"spark_partition_id() * {ranges.folders}L DIV {ranges.tasks}"))
+            rows, partition_by = numbered.sortWithinPartitions(_SPLIT, *map(quoted, ranges.keys)), _SPLIT
         measured = write_measured(rows, folder, measures, omit, partition_by, rows_per_file)
-        return self._staged(folder, stored, measured)
+        counts = {folder: measured["row_count"]}
+        if is_split and measured["row_count"]:
+            footers = self.spark.read.schema(f"{_SPLIT} bigint").parquet(folder).groupBy(_SPLIT).count()
+            counts = {f"{folder}/{_SPLIT}={number}": count for number, count in sorted(footers.collect())}
+        return self._staged(counts, stored, measured)
 
     def stage_each(self, rows: DataFrame, period: Column, **measures: Column) -> list[Staged]:
         """Stage the rows of each `period` separately, oldest first, with one write for all of them.
@@ -178,11 +196,11 @@ class VersionedTable:
         """
         widen(self.head().columns, rows.schema)
         periods = rows.groupBy(period.alias("period")).agg(F.count("*").alias("row_count"), *aliased(measures))
-        found = collect_bounded(periods.withColumn(_SPLIT, _folder_key(F.col("period"))), "periods")
+        found = periods.withColumn(_SPLIT, _folder_key(F.col("period"))).collect()
         folder = self._new_folder()
         rows.withColumn(_SPLIT, _folder_key(period)).write.parquet(folder, partitionBy=_SPLIT)
         return [
-            self._staged(f"{folder}/{_SPLIT}={each[_SPLIT]}", rows.schema, each.asDict())
+            self._staged({f"{folder}/{_SPLIT}={each[_SPLIT]}": each.row_count}, rows.schema, each.asDict())
             for each in sorted(found, key=lambda each: (each.period is not None, each.period))
         ]
 
@@ -210,18 +228,20 @@ class VersionedTable:
             operation=operation,
             rows_added=staged.row_count if rows_added is None else rows_added,
             total_rows=base.total_rows + staged.row_count,
-            schema=widen(base.columns, parse_schema(staged.part.schema)).json() if staged.part else base.schema,
-            parts=(*base.parts, staged.part) if staged.row_count else base.parts,
+            schema=widen(base.columns, parse_schema(staged.parts[0].schema)).json() if staged.parts else base.schema,
+            parts=(*base.parts, *staged.filled_parts),
             keeps_rows=keeps_rows,
             properties={**base.properties, **(properties or {})},
             details=details or {},
         )
         self._versions.write(marker.version, marker.to_json())
+        self.on_change(self)
         return marker
 
     def abandon(self, staged: Staged) -> None:
         """Remove staged rows that will not be published."""
-        self.storage.discard(self.data_path(staged.part.folder))
+        for part in staged.parts:
+            self.storage.discard(self.data_path(part.folder))
 
     def expire_before(self, oldest_kept: int, released: Sequence[str]) -> None:
         """Record that older versions can no longer be read, and which paths no version needs any more."""
@@ -234,27 +254,10 @@ class VersionedTable:
     def _new_folder(self) -> str:
         return self.storage.new_folder(self.data_path(""), "rows")
 
-    def _staged(self, folder: str, schema: StructType, measured: Mapping) -> Staged:
-        name = folder.removeprefix(self.data_path(""))
-        return Staged(Part(name, storable(schema).json(), measured["row_count"], *self.storage.usage(folder)), measured)
-
-    def _scan(self, parts: Iterable[Part], schema: StructType, /, **extra: Column) -> DataFrame:
-        """One scan for each schema that the parts were written in, converted to `schema`."""
-        alike = defaultdict(list)
-        for part in parts:
-            alike[part.schema, bool(part.replaced)].append(part)
-        scans = []
-        for (written, thinned), group in (alike or {(schema.json(), False): []}).items():
-            folders = [self.data_path(part.folder, part.borrowed_from) for part in group]
-            scan = self.spark.read.schema(parse_schema(written)).parquet(*folders, recursiveFileLookup=True)
-            if thinned:
-                scan = scan.where(~in_files((name for part in group for name in part.replaced), _NAME_OF_FILE))
-            scan = scan.withColumns(extra) if extra else scan
-            if written != schema.json():
-                fields = {field.name: field for field in schema} | {name: scan.schema[name] for name in extra}
-                scan = in_types(scan, StructType(list(fields.values())))
-            scans.append(scan)
-        return union_all(scans)
+    def _staged(self, row_counts: Mapping[str, int], schema: StructType, measured: Mapping) -> Staged:
+        written, top = storable(schema).json(), self.data_path("")
+        parts = (Part(path.removeprefix(top), written, n, *self.storage.usage(path)) for path, n in row_counts.items())
+        return Staged(tuple(parts), measured)
 
 
 def _folder_key(value: Column) -> Column:

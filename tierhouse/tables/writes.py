@@ -1,26 +1,25 @@
 """Changing stored rows by key. Each call publishes one version.
 
-A small batch rewrites only the files of a large table that hold its keys, and writes their rows back by key range.
-So old keys settle in files that later batches leave alone, and a merge does not get dearer as history grows.
+Whatever its size, a batch rewrites only the folders that hold its keys, and writes their rows back by key range.
+So old keys settle in folders that later batches leave alone. Key names match in any case.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tierhouse.errors import MergeConflict
+from tierhouse.errors import ConcurrentWrite, MergeConflict
 from tierhouse.functions.columns import all_of, column, none_null, quoted
 from tierhouse.operators.dedup import latest, once_each
 from tierhouse.operators.history import Dimension, build_history, open_versions, versions_opened_by
-from tierhouse.operators.joins import in_range_of, union_all, with_key_in, with_key_not_in
-from tierhouse.operators.merge import OUTCOME, check_merge, merge_in_ranges, merge_rows
-from tierhouse.scratch import saved_for_now
+from tierhouse.operators.joins import distinct_keys, in_range_of, union_all, with_key_in, with_key_not_in
+from tierhouse.operators.merge import OUTCOME, check_merge, merge_in_ranges
 from tierhouse.tables.markers import Version
-from tierhouse.tables.rewrite import Rewrite, worth_searching
+from tierhouse.tables.rewrite import rewriting
 from tierhouse.tables.schema import in_types, widen
 from tierhouse.tables.versioned import VersionedTable
 
@@ -28,6 +27,14 @@ MERGED_IN = "_merged_in"
 MERGED_AS = "_merged_as"
 
 
+def load_by_key(table: VersionedTable, rows: DataFrame, keys: Sequence[str], operation: str = "load") -> Version:
+    """Start a table with `rows` in ranges of `keys`, so that even its first merge leaves most of them alone."""
+    if table.exists():
+        raise ConcurrentWrite(f"{table.path} has been started already")
+    with rewriting(table, rows, keys) as rewrite:
+        return rewrite.publish(rewrite.stage(rewrite.arranged(rewrite.batch.rows)), None, operation)
+
+
 def merge_into(
     table: VersionedTable,
     batch: DataFrame,
@@ -43,18 +50,18 @@ def merge_into(
     `track`, changed rows record the version in `MERGED_IN` and updated or inserted in `MERGED_AS`.
     """
     check_merge(batch, keys, update_columns)
-    with saved_for_now(_in_types_of(table, batch)) as saved:
-        rewrite = Rewrite.for_batch(table, saved.rows, keys)
-        merge = merge_in_ranges if rewrite.order else merge_rows
-        merged = merge(_in_types_of(table, rewrite.rows, batch), saved.rows, keys, update_columns)
+    next_version = table.version().version + 1
+    with rewriting(table, _in_types_of(table, batch), keys) as rewrite:
+        stored, row_count = _in_types_of(table, rewrite.rows, batch), rewrite.row_count + rewrite.batch.row_count
+        merged = merge_in_ranges(stored, rewrite.batch.rows, keys, update_columns, rewrite.ranges.tasks, row_count)
         if track:
-            merged = _with_merge_marks(merged, rewrite.rest.version + 1)
+            merged = _with_merge_marks(merged, next_version)
         counts = {name: F.count_if(F.col(OUTCOME) == name) for name in ("updated", "inserted", "conflict")}
-        staged = table.stage(merged, rewrite.rest, counts, omit=[OUTCOME])
+        staged = rewrite.stage(merged, measures=counts, omit=[OUTCOME])
     if staged.measured["conflict"]:
         table.abandon(staged)
         raise MergeConflict(f"{staged.measured['conflict']} rows of {table.path} are matched by several batch rows")
-    return rewrite.publish(staged, properties, {name: staged.measured[name] for name in ("updated", "inserted")})
+    return rewrite.publish(staged, properties, updated=staged.measured["updated"], inserted=staged.measured["inserted"])
 
 
 def last_merge_outcomes(table: VersionedTable) -> DataFrame:
@@ -75,21 +82,19 @@ def fold_into(
 
     `fold` reduces rows to at most one per key. Folding some of the rows beforehand must not change its result.
     """
-    if not table.exists():
-        return table.append(fold(batch), "merge", properties)
-    batch = _in_types_of(table, batch)
-    if not worth_searching(table, batch):
-        rewrite = Rewrite.of_all(table)
-        return rewrite.store(fold(union_all([_in_types_of(table, rewrite.rows, batch), batch])), properties)
-    with saved_for_now(fold(batch)) as folded:
-        rewrite = Rewrite.of_keys(table, folded.rows, keys, match_nulls=True)
+    with rewriting(table, fold(_in_types_of(table, batch)), keys, match_nulls=True) as rewrite:
         # No key has more than two rows by now, so the one shuffle by range can also serve the fold.
-        both = union_all([_in_types_of(table, rewrite.rows, batch), folded.rows])
-        return rewrite.store(fold(both.repartitionByRange(*map(quoted, keys))), properties)
+        both = union_all([_in_types_of(table, rewrite.rows, rewrite.batch.rows), rewrite.batch.rows])
+        arranged = both.repartitionByRange(rewrite.ranges.tasks, *map(quoted, keys))
+        return rewrite.publish(rewrite.stage(fold(arranged) if rewrite.parts else arranged), properties)
 
 
 def upsert_newest(
-    table: VersionedTable, records: DataFrame, keys: Sequence[str], sequence: str, properties: Mapping | None = None
+    table: VersionedTable,
+    records: DataFrame,
+    keys: Sequence[str],
+    sequence: str | Column,
+    properties: Mapping | None = None,
 ) -> Version:
     """Keep, per non-null key, the record with the greatest `sequence`. Repeats and late records change nothing."""
     keyed = records.where(none_null(keys))
@@ -113,24 +118,23 @@ def replace_keys(
     table: VersionedTable, scope: DataFrame, keys: Sequence[str], rows: DataFrame, properties: Mapping | None = None
 ) -> Version:
     """Remove the stored rows whose key occurs in `scope` and add `rows`, in one version."""
-    if not table.exists():
-        return table.append(rows, "merge", properties)
-    rewrite = Rewrite.for_batch(table, scope, keys)
-    return rewrite.store(rewrite.arranged(union_all([with_key_not_in(rewrite.rows, scope, keys), rows])), properties)
+    changes = union_all([rows, distinct_keys(scope, keys).withColumn("_in_scope", F.lit(True))])
+    with rewriting(table, changes, keys) as rewrite:
+        kept = with_key_not_in(rewrite.rows, rewrite.batch.rows.where("_in_scope"), keys)
+        result = union_all([kept, rewrite.batch.rows.where("_in_scope IS NULL")]).drop("_in_scope")
+        return rewrite.publish(rewrite.stage(rewrite.arranged(result)), properties)
 
 
 def missing_from(table: VersionedTable, records: DataFrame, id_column: str, without_id: bool = True) -> DataFrame:
     """Each record whose id the table lacks, once, and unless `without_id` is false all that have no id.
 
-    Of the table only ids are read. If it is much larger than the records, only those in their range are, and only
-    the ids that the records have go on to be shuffled.
+    Of the table only the ids in the records' range are read, and only those that the records have are shuffled.
     """
     records, unidentified = _in_types_of(table, records), column(id_column).isNull()
     missing = once_each(records.where(~unidentified), id_column)
     if table.head().total_rows:
-        stored = table.read().select(quoted(id_column))
-        if worth_searching(table, records):
-            stored = with_key_in(in_range_of(stored, records, id_column), records, [id_column])
+        stored = in_range_of(table.read().select(quoted(id_column)), records, id_column)
+        stored = with_key_in(stored, records, [id_column])
         missing = missing.join(stored.distinct(), id_column, "left_anti").select(*map(quoted, records.columns))
     return missing.union(records.where(unidentified)) if without_id else missing
 
@@ -139,11 +143,14 @@ def merge_snapshot(
     table: VersionedTable, snapshot: DataFrame, dimension: Dimension, properties: Mapping | None = None
 ) -> Version:
     """Apply one full snapshot to a stored type 2 history. Closed and new rows appear together; absent keys stay."""
-    if not table.exists():
-        return table.append(build_history(snapshot, dimension).drop("version_no"), "merge", properties)
-    with saved_for_now(versions_opened_by(snapshot, table.read(), dimension)) as opened:
-        rewrite = Rewrite.for_batch(table, opened.rows, dimension.keys)
-        return rewrite.store(rewrite.arranged(open_versions(rewrite.rows, opened.rows, dimension.keys)), properties)
+    if table.exists():
+        opened = versions_opened_by(snapshot, table.read(), dimension)
+    else:
+        opened = build_history(snapshot, dimension).drop("version_no")
+    with rewriting(table, opened, dimension.keys) as rewrite:
+        opened = rewrite.batch.rows
+        versions = open_versions(rewrite.rows, opened, dimension.keys) if rewrite.parts else opened
+        return rewrite.publish(rewrite.stage(rewrite.arranged(versions)), properties)
 
 
 def _with_merge_marks(merged: DataFrame, version: int) -> DataFrame:
