@@ -62,13 +62,11 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
         titles = "", f"{license_id} License", f"The {license_id} License", f"The {license_id} License ({license_id})"
         wordings += [(license_id, f"{title}\n{body}") for title in titles]
 
-    wordings, names = (
-        small_frame(spark, ({"license_id": key, "text": value} for key, value in pairs), "license_id string, text string")
-        for pairs in (wordings, sorted(set(names)))
-    )
+    notices = _frame(spark, sorted(set(names)))
     for choices in reversed(_NOTICE_PARTS):
-        names = names.select("*", F.explode(F.lit(choices))).selectExpr("license_id", "concat(col, ' ', text) AS text")
-    return wordings.union(names)
+        longer = notices.withColumn("part", F.explode(F.lit(choices)))
+        notices = longer.selectExpr("license_id", "concat(part, ' ', text) AS text")
+    return _frame(spark, wordings).union(notices)
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +74,8 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     license_id = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
     return files.select(license_id.alias("license_id"), F.col("value").alias("text"))
+
+
+def _frame(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
+    records = ({"license_id": license_id, "text": text} for license_id, text in texts)
+    return small_frame(spark, records, "license_id string, text string")

@@ -51,7 +51,9 @@ class Page(NamedTuple):
 def parse(html: str) -> Page:
     """Character references are decoded, and each run of white space in a block is one space. `<br>` ends a block."""
     builder = _TreeBuilder()
-    builder.feed(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html.removeprefix("\N{BYTE ORDER MARK}")))
+    # Python refuses to read a number of thousands of digits, and eight already lie beyond Unicode.
+    html = _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html)
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     builder.end_block()
     return Page(" ".join("".join(builder.title).split()), builder.nodes)

@@ -92,7 +92,8 @@ def node_states(page: Page, main_text: str) -> list[int]:
     for place in range(len(held) - 1, 0, -1):
         held[page.nodes[place].parent] += held[place]
     holding_all = [place for place, count in enumerate(held) if count == held[0] and page.nodes[place].tag != TEXT]
-    return [BOILERPLATE if not count else FRAME if place < holding_all[-1] else CONTENT for place, count in enumerate(held)]
+    article = holding_all[-1]
+    return [BOILERPLATE if not count else FRAME if place < article else CONTENT for place, count in enumerate(held)]
 
 
 def _labelled_nodes(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:

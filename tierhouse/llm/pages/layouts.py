@@ -65,13 +65,15 @@ class _Writer:
 
     def page(self) -> dict[str, str]:
         headline, site = self._words(2, 12) + self._pick(["", "", "."]), self._words(1, 3)
-        core = self._maybe(0.2, self._menu) + self._maybe(0.3, self._advert) + self._maybe(0.96, self._article, headline)
+        core = self._some(0.25, self._menu, self._advert) + self._maybe(0.96, self._article, headline)
         core += self._some(0.3, self._side, self._advert, self._appeal) + self._maybe(0.45, self._comments)
         columns = [self._framed(core), self._maybe(0.6, self._side)]
         self._random.shuffle(columns)
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.1) else self._framed("".join(columns))
+        table = f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        middle = table if self._chance(0.1) else self._framed("".join(columns))
         top = self._maybe(0.3, self._notice) + self._maybe(0.7, self._header, site) + self._maybe(0.6, self._menu)
-        body = top + self._maybe(0.15, self._notice) + middle + self._maybe(0.9, self._footer) + self._maybe(0.2, self._notice)
+        bottom = self._maybe(0.9, self._footer) + self._maybe(0.2, self._notice)
+        body = top + self._maybe(0.15, self._notice) + middle + bottom
         body = f"<form><input>{body}</form>" if self._chance(0.04) else self._framed(body)
         title = self._pick([headline, headline, f"{headline} | {site}", site, self._words(2, 8)])
         return {"html": f"<title>{title}</title>{body}", "main_text": "\n".join(self._lines)}
@@ -94,7 +96,8 @@ class _Writer:
         html = f"<{tag}>{self._kept(self._words(1, 7))}</{tag}>" if number and self._chance(0.7) else ""
         for _ in range(self._pick([1, 1, 2, 3, 4, 6, 10])):
             html += self._paragraph.format(self._kept(self._prose()))
-            html += self._maybe(0.12, self._inset) + self._some(0.025, self._advert, self._advert, self._side, self._appeal)
+            html += self._maybe(0.12, self._inset) + self._maybe(0.05, self._advert)
+            html += self._some(0.025, self._side, self._appeal, self._notice)
         return html
 
     def _inset(self) -> str:
@@ -130,7 +133,8 @@ class _Writer:
 
     def _header(self, site: str) -> str:
         logo = self._pick(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<a>{}</a>", "<div>{}</div>"]).format(site)
-        return self._part("header", logo + self._maybe(0.4, self._blurb, "header") + self._some(0.4, self._menu, self._appeal))
+        motto = self._maybe(0.4, self._blurb, "header")
+        return self._part("header", logo + motto + self._some(0.4, self._menu, self._appeal))
 
     def _menu(self) -> str:
         return self._part("menu", self._links(2))
@@ -143,12 +147,14 @@ class _Writer:
 
     def _appeal(self) -> str:
         controls = f"<label>{self._words(1, 3)}</label><input><button>{self._words(1, 2)}</button>"
-        return self._part("appeal", self._maybe(0.7, self._blurb, "appeal") + self._pick([controls, controls, self._links(1)]))
+        action = self._pick([controls, controls, self._links(1)])
+        return self._part("appeal", self._maybe(0.7, self._blurb, "appeal") + action)
 
     def _side(self) -> str:
         teaser = self._pick(["<article><h2><a>{}</a></h2><p>{}</p></article>", "<div><a>{}</a><p>{}</p></div>"])
         teasers = "".join(teaser.format(self._words(3, 9), self._prose(30)) for _ in range(self._between(1, 4)))
-        inner = self._pick([teasers, self._links(9), self._links(9), self._blurb("side") + self._maybe(0.7, self._links, 3)])
+        about = self._blurb("side") + self._maybe(0.7, self._links, 3)
+        inner = self._pick([teasers, self._links(9), self._links(9), about])
         return self._part("side", self._maybe(0.7, self._caption, "side") + inner)
 
     def _comments(self) -> str:
@@ -157,10 +163,12 @@ class _Writer:
         entry = author + self._pick(["<p>{text}</p>", "<div>{text}</div>"]) + self._pick(["", "<a>Reply</a>"])
         entries = (entry.format(self._words(1, 4), text=self._prose()) for _ in range(self._between(1, 6)))
         listed = self._pick(["{}", "{}", "<ol>{}</ol>"]).format("".join(map(frame.format, entries)))
-        return self._part("comments", self._maybe(0.7, self._caption, "comments") + listed + self._maybe(0.3, self._appeal))
+        caption = self._maybe(0.7, self._caption, "comments")
+        return self._part("comments", caption + listed + self._maybe(0.3, self._appeal))
 
     def _footer(self) -> str:
-        return self._part("footer", self._maybe(0.5, self._links, 3) + self._blurb("footer") + self._maybe(0.3, self._blurb, ""))
+        small_print = self._blurb("footer") + self._maybe(0.3, self._blurb, "")
+        return self._part("footer", self._maybe(0.5, self._links, 3) + small_print)
 
     def _caption(self, part: str) -> str:
         tag = self._pick(["h2", "h3", "h3", "h4", "div"])
@@ -172,7 +180,9 @@ class _Writer:
 
     def _links(self, most_words: int) -> str:
         links = [f"<a>{self._words(1, most_words)}</a>" for _ in range(self._between(2, 5))]
-        return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.6) else self._pick([" ", " | ", "<br>"]).join(links)
+        if self._chance(0.6):
+            return f"<ul><li>{'<li>'.join(links)}</ul>"
+        return self._pick([" ", " | ", "<br>"]).join(links)
 
     def _framed(self, html: str) -> str:
         for _ in range(self._pick([0, 0, 1, 1, 2])):

@@ -59,7 +59,8 @@ class TreeModel:
     def infer(self, forest: Forest) -> tuple[float, np.ndarray, np.ndarray]:
         """The log partition function, the marginals by state and node, and the edges' marginals added up."""
         size = len(forest.parents)
-        below = np.array([np.bincount(forest.owners, weights[forest.features], size) for weights in self.weights], float)
+        own = [np.bincount(forest.owners, weights[forest.features], size) for weights in self.weights]
+        below = np.array(own, float)
         given_parent = []
         for level in reversed(forest.levels):
             joint = self.ties.T[:, :, None] + below[:, None, level]

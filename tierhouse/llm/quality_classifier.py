@@ -66,7 +66,8 @@ class ByteConvNet:
         for offset, at_offset in enumerate(at_filters):
             symbols = np.take_along_axis(flat, strongest + offset, axis=1)
             np.add.at(at_offset, (symbols, np.arange(_FILTERS)), at_pooled.astype(at_offset.dtype))
-        return [at_filters, pooled.T @ at_units, at_units.sum(axis=0), units.T @ at_logits, at_logits.sum(keepdims=True)]
+        at_hidden, at_output = pooled.T @ at_units, units.T @ at_logits
+        return [at_filters, at_hidden, at_units.sum(axis=0), at_output, at_logits.sum(keepdims=True)]
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """By position, chunk and filter. On one-hot bytes, a convolution is one table lookup per window position."""

@@ -59,7 +59,8 @@ def starter_samples(docs: DataFrame, rows: int = 20_000, corpus_words: int = 20_
 
     vocabulary = constant_array(native + _CODE_WORDS * (len(native) // len(_CODE_WORDS) + 1), "string")
     parts = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda salt: draw(vocabulary, salt))
-    phrases = numbers.select("id", F.concat_ws(" ", parts, F.expr("if(id % 5 = 0, string(id % 2030), NULL)")).alias("name"))
+    suffix = F.expr("if(id % 5 = 0, string(id % 2030), NULL)")
+    phrases = numbers.select("id", F.concat_ws(" ", parts, suffix).alias("name"))
     styles = F.expr(
         """array(replace(name, ' ', '_'), replace(name, ' ', '-'), replace(name, ' ', '/'), replace(name, ' ', ''),
                  upper(replace(name, ' ', '_')), upper(replace(name, ' ', '')), replace(initcap(name), ' ', ''),

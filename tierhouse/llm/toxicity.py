@@ -97,8 +97,8 @@ class ClassifierChain:
         by_word, (bias, *by_link) = (part.tolist() for part in np.split(link, [len(self.vocabulary)]))
         table = constant_array(by_word, "double")
         from_words = F.aggregate("numbers", F.lit(0.0), lambda total, number: total + F.get(table, number))
-        logit = F.zeroifnull(from_words) + bias + sum(weight * F.col(f"p{place}") for place, weight in enumerate(by_link))
-        return 1 / (1 + F.exp(-logit))
+        from_links = sum(weight * F.col(f"p{place}") for place, weight in enumerate(by_link))
+        return 1 / (1 + F.exp(-(F.zeroifnull(from_words) + bias + from_links)))
 
 
 def fit_links(
