@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import column
 from tierhouse.operators.joins import lookup, with_key_in
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"  # To Java, white space is U+0009 to U+000D and U+0020.
 TERM = r"[\p{L}\p{N}\p{M}]+"
 
 # What tells a document from the others, also where ids are missing or given twice.
@@ -52,6 +54,12 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), f"array<{element_type}>")
 
 
+def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut consecutive items into stretches whose sizes add up to about `limit`, to bound what a task holds at once."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+    return pairwise([*firsts.tolist(), len(sizes)])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """`doc_id`, `text` and the label columns of at most `max_rows` documents, the same ones in every run.
 

@@ -8,17 +8,27 @@ need not fit in memory and the corpus is never shuffled.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import computed_once
-from tierhouse.llm.corpus import IDENTITY, identity, rows_by_identity, terms, text
+from tierhouse.llm.corpus import IDENTITY, identity, rows_by_identity, stretches, text
 from tierhouse.operators.joins import lookup
 from tierhouse.scratch import save
 
+_BYTES_AT_ONCE = 4 << 20
+# Where a seed has the numbers of the three bits that it sets in its word of the filter.
+_FILTER_SHIFTS = (40, 46, 52)
+
 
 @dataclass(frozen=True)
 class Decontamination:
@@ -52,17 +62,18 @@ class Decontamination:
         that agree in a window. Where several items hold the same passage, the least of them is named.
         """
         needed = F.least(F.col("n_tokens"), F.lit(self.window - self.substitutions)).alias("needed")
-        items = self._seeds(benchmark.select("item_id", text())).groupBy("seed", self._context("wanted"), needed)
-        items = save(items.agg(F.min("item_id").alias("item_id"))).rows
+        items = self._seeds(benchmark.select("item_id", text())).withColumnRenamed("around", "wanted")
+        items = save(items.groupBy("seed", "wanted", needed).agg(F.min("item_id").alias("item_id"))).rows
 
-        word, bits = F.pmod("seed", F.lit(self.filter_words)), _filter_bits(F.col("seed"))
-        bloom = items.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-        passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-        likely = self._seeds(docs.select(*identity(), text())).join(F.broadcast(bloom), passes, "left_semi")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+        filled = items.groupBy(F.pmod("seed", F.lit(self.filter_words))).agg(F.expr(f"bit_or({bits})")).toArrow()
+        bloom = np.zeros(self.filter_words, np.int64)
+        bloom[filled[0].to_numpy()] = filled[1].to_numpy()
 
-        hits = likely.select(*IDENTITY, "position", "seed", self._context("found")).join(items, "seed")
+        likely = self._seeds(docs.select(*identity(), text()), docs.sparkSession.sparkContext.broadcast(bloom))
+        hits = likely.join(items, "seed")
         confirmed = hits.withColumn("matched", self._most_in_a_window()).where("matched >= needed")
-        extent = F.min("position").cast("long").alias("first_token"), F.max("matched").alias("matched_tokens")
+        extent = F.min("position").alias("first_token"), F.max("matched").alias("matched_tokens")
         return confirmed.groupBy(*IDENTITY, "item_id").agg(*extent)
 
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -81,42 +92,55 @@ class Decontamination:
         contaminated = self.overlaps(docs, benchmark).select(*IDENTITY).distinct()
         return rows_by_identity(docs, save(contaminated).rows, "left_anti")
 
-    @property
-    def _margin(self) -> int:
-        """How far before a hit a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
-
-    def _seeds(self, texts: DataFrame) -> DataFrame:
-        """One row per position and mask. Tokens are hashed, and padded with nulls, which agree with nothing."""
-        padding = F.array_repeat(F.lit(None).cast("int"), self._margin)
-        hashed = F.transform(terms(F.col("text")), lambda token: F.hash(token))
-        rows = computed_once(texts, "tokens", F.concat(padding, hashed, padding)).drop("text")
-        rows = rows.withColumn("n_tokens", F.size("tokens") - 2 * self._margin)
-        last = F.col("n_tokens") - min(map(len, self.masks))
-        rows = rows.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        seeds = [
-            F.xxhash64(F.lit(number), *(F.get("tokens", F.col("position") + (self._margin + at)) for at in _ones(mask)))
-            for number, mask in enumerate(self.masks)
-        ]
-        return rows.withColumn("seed", F.explode(F.array(*seeds)))
-
-    def _context(self, name: str) -> Column:
-        """The tokens of all the windows that hold the seed."""
-        return F.slice("tokens", F.col("position") + 1, self._margin + self.window).alias(name)
+    def _seeds(self, texts: DataFrame, bloom: Broadcast | None = None) -> DataFrame:
+        """For each seed that passes: its `position`, its text's `n_tokens`, and the hashed tokens `around` it."""
+        schema = f"{texts.drop('text').schema.toDDL()}, seed long, position long, n_tokens long, around array<int>"
+        return texts.mapInArrow(partial(_seed_batches, masks=self.masks, window=self.window, bloom=bloom), schema)
 
     def _most_in_a_window(self) -> Column:
-        agrees = [f"if(found[{place}] = wanted[{place}], 1, 0)" for place in range(self._margin + self.window)]
-        sums = (F.expr(" + ".join(agrees[start : start + self.window])) for start in range(self._margin + 1))
+        margin = self.window - min(map(len, self.masks))
+        agrees = [f"if(around[{at}] = wanted[{at}] AND wanted[{at}] != 0, 1, 0)" for at in range(margin + self.window)]
+        sums = (F.expr(" + ".join(agrees[start : start + self.window])) for start in range(margin + 1))
         return F.greatest(F.lit(0), *sums)
 
 
-def _ones(mask: str) -> list[int]:
-    return [place for place, digit in enumerate(mask) if digit == "1"]
+def _seed_batches(
+    batches: Iterator[pa.RecordBatch], masks: Sequence[str], window: int, bloom: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
+    reach = np.arange(min(map(len, masks)) - window, window)  # The tokens of all the windows that can hold a seed.
+    for batch in batches:
+        for first, beyond in stretches(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+            tokens, starts, counts = _hashed_tokens(batch["text"][first:beyond], gap=window)
+            wide, length = tokens.astype(np.int64), len(tokens) - window
+            for number, mask in enumerate(masks):
+                seeds = np.full(length, number)
+                for at in _ones(mask):
+                    seeds = (seeds + wide[at : at + length]) * 0x2545F4914F6CDD1D
+                seeds ^= seeds >> 32
+                wanted = (tokens[:length] != 0) & (tokens[_ones(mask)[-1] :][:length] != 0)
+                if bloom:
+                    words = bloom.value[seeds % len(bloom.value)]
+                    for shift in _FILTER_SHIFTS:
+                        wanted &= words >> (seeds >> shift & 63) & 1 == 1
+                places = np.flatnonzero(wanted)
+                owners = np.searchsorted(starts, places, "right") - 1
+                around = pa.FixedSizeListArray.from_arrays(tokens[places[:, None] + reach].ravel(), len(reach))
+                found = seeds[places], places - starts[owners], counts[owners], around.cast(pa.list_(pa.int32()))
+                keys = batch.drop_columns("text").take(first + owners)
+                names = [*keys.column_names, "seed", "position", "n_tokens", "around"]
+                yield pa.record_batch([*keys.columns, *found], names)
+
+
+def _hashed_tokens(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The odd hashes of all texts' tokens, with `gap` zeros around each text; and each text's start and count."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " ")
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
+    counts, distinct = split.value_lengths().to_numpy().astype(np.int64), split.flatten().dictionary_encode()
+    spellings = distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = (np.fromiter(map(zlib.crc32, spellings), np.uint32) | 1).view(np.int32)[distinct.indices.to_numpy()]
+    edges = np.concatenate([[0], np.cumsum(counts)])
+    return np.insert(hashes, edges.repeat(gap), 0), edges[:-1] + gap * np.arange(1, len(edges)), counts
 
 
-def _filter_bits(seed: Column) -> Column:
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(seed, shift).bitwiseAND(63).cast("int"))
-        for shift in (40, 46, 52)
-    )
-    return first.bitwiseOR(second).bitwiseOR(third)
+def _ones(mask: str) -> list[int]:
+    return [place for place, digit in enumerate(mask) if digit == "1"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierhouse.llm.corpus import text
+from tierhouse.llm.corpus import stretches, text
 from tierhouse.llm.encoding import Encoder
 from tierhouse.llm.token_shards import Shard, ShardWriter, bits_for
 from tierhouse.operators.ordered import OrderedGroups, sum_before
@@ -84,7 +83,7 @@ def _write_shards(
     lots = (
         (batch["doc_id"][first:beyond], *shared.value["encoder"].encode(batch["text"][first:beyond]))
         for batch in batches
-        for first, beyond in _stretches(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE)
+        for first, beyond in stretches(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE)
     )
     for sequence, lot in enumerate(lots):
         file = f"shards/{partition:06d}-{sequence:04d}-{attempt}.tokens"
@@ -100,15 +99,9 @@ def _read_shards(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
     for listed in (row for batch in batches for row in batch.to_pylist()):
         with Shard(f"{uri}/{listed['file']}") as shard:
             doc_ids, counts = shard.doc_ids, np.diff(shard.starts)
-            for first, beyond in _stretches(counts, _IDS_AT_ONCE):
+            for first, beyond in stretches(counts, _IDS_AT_ONCE):
                 starts = shard.starts[first : beyond + 1]
                 buffers = (4 * (starts - starts[0])).astype(np.int32), shard.ids(starts[0], starts[-1])
                 ids = pa.Array.from_buffers(pa.binary(), beyond - first, [None, *map(pa.py_buffer, buffers)])
                 values = doc_ids[first:beyond], listed["start"] + starts[:-1], counts[first:beyond], ids
                 yield pa.record_batch(list(values), ["doc_id", "start", "n_tokens", "ids"])
-
-
-def _stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut consecutive items into stretches whose sizes add up to about `limit`."""
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
-    return pairwise([*firsts.tolist(), len(sizes)])
