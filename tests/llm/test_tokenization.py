@@ -21,7 +21,7 @@ from tierhouse.llm.jobs import stored_tokens
 from tierhouse.llm.token_shards import Shard, ShardWriter, bits_for, pack, unpack
 from tierhouse.llm.tokenization import read_manifest, read_tokens, write_tokens
 
-FRAGMENTS = ["Word", "'s", "<|endoftext|>", *"a'7éà😀   \n\t\xa0\x85\u2003\u3000"]
+FRAGMENTS = ["Word", "'s", "<|endoftext|>", *"a',.7éàí×😀   \n\t\xa0\x85\u2003\u3000"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k") -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 
 import numpy as np
@@ -16,11 +17,15 @@ _MEMO_PIECE_BYTES = 32
 # Unicode's white space beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+# A piece that a byte-level tokenizer would not split, and the characters by which it writes the unprintable bytes.
+_PLAIN_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_BYTE_CHARACTERS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, and then `end_id`.
 
-    A byte-level BPE never merges a word with the space after it. Its texts are therefore cut before such spaces, and
+    A byte-level BPE never merges a word with the space, comma or full stop after it. Its texts are cut there, and
     each distinct piece is encoded once and remembered, up to a bounded number. That is several times as fast, since
     most words recur. Any other tokenizer gets whole texts. Truncation and padding are always off.
     """
@@ -30,7 +35,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._model = self._tokenizer.model
+        self._by_word = _splits_after_words(json.loads(definition))
         self._end_id = end_id
         self._memo: dict[bytes, bytes] = {}
 
@@ -43,7 +49,7 @@ class Encoder:
         _, offsets, data = pa.concat_arrays([texts]).cast(pa.large_binary()).buffers()
         cuts = edges = np.frombuffer(offsets, np.int64, len(texts) + 1)
         if self._by_word:
-            is_cut = _spaces_after_words(np.frombuffer(data, np.uint8, edges[-1]))
+            is_cut = _word_ends(np.frombuffer(data, np.uint8, edges[-1]))
             is_cut[edges] = True
             cuts = np.flatnonzero(is_cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
@@ -59,31 +65,37 @@ class Encoder:
         """The ids of each piece, as the bytes of 32-bit numbers."""
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         known = list(map(self._memo.get, pieces))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        for start in range(0, len(missing), 1024):
-            places = missing[start : start + 1024]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            for place, found in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                known[place] = array("I", found.ids).tobytes()
-                if len(self._memo) < _MEMO_ENTRIES and len(pieces[place]) <= _MEMO_PIECE_BYTES:
-                    self._memo[pieces[place]] = known[place]
+        for place in [place for place, ids in enumerate(known) if ids is None]:
+            piece = pieces[place]
+            known[place] = array("I", self._ids_of(piece)).tobytes()
+            if len(self._memo) < _MEMO_ENTRIES and len(piece) <= _MEMO_PIECE_BYTES:
+                self._memo[piece] = known[place]
         return pa.array(known, pa.large_binary())
 
+    def _ids_of(self, piece: bytes) -> list[int]:
+        """A plain word goes straight to the tokenizer's model, since the steps before that cost twice as much."""
+        text = piece.decode(errors="replace")
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._model.tokenize(piece.decode("latin-1").translate(_BYTE_CHARACTERS))]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _splits_after_words(definition: dict) -> bool:
+    splitter, added_tokens = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", ())
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or definition.get("normalizer") or definition["model"].get("dropout"))
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", ()))
+        and not any(re.search(r"[\s,.]", added["content"]) or added["content"].isalpha() for added in added_tokens)
+        and not any(added["rstrip"] for added in added_tokens)
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """For each byte of UTF-8 and for the end: whether it is a space that surely follows no white space."""
-    found = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data[2:] == 0x20) & (data[1:-1] > 0x20)) + 2
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 and the end: whether white space surely begins there, or a comma or stop ends a word."""
+    found, byte, previous = np.zeros(len(data) + 1, bool), data[2:], data[1:-1]
+    found[2:-1] = ((byte == ord(",")) | (byte == ord("."))) & (previous >= ord("a")) & (previous <= ord("z"))
+    spaces = np.flatnonzero(((byte == ord(" ")) | (byte == ord("\n"))) & (previous > ord(" "))) + 2
     before = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
     found[spaces] = ~np.isin(before, [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES])
     return found
