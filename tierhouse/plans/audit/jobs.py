@@ -79,6 +79,6 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _audit_table(spark: SparkSession, data_dir: str) -> AuditTable:
     audit = new_environment(spark).at(NEW_YEAR).audit
-    audit.create()
+    audit.set_up()
     audit.add_log(read_feed(spark, data_dir, "audit_log"))
     return audit

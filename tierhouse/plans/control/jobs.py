@@ -49,7 +49,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_control_table(spark: SparkSession) -> ControlTable:
     control = new_environment(spark).control
-    control.create()
+    control.set_up()
     return control
 
 
