@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 import re
-import struct
 from collections import Counter
 
-import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, corpus, prose, with_clashing, words_of
-from tests.support import assert_rows, executed_plan
+from tests.support import assert_rows, executed_plan, frame
 from tierhouse.llm.quality_rules import LikelihoodRatio, QualityRules
 
 NEUTRAL = QualityRules(LikelihoodRatio([0.0]))
@@ -25,13 +24,16 @@ def counts_of(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
-def buckets_of(text: str, buckets: int) -> list[int]:
-    tokens, found = re.findall(r"[a-z]+|[^\sa-z]+", text), []
-    for token, following in zip(tokens, [*tokens[1:], None]):
-        single = xxhash.xxh64_intdigest(token.encode(), 42)
-        pair = xxhash.xxh64_intdigest(struct.pack("<i", 0), single)
-        found += [single, xxhash.xxh64_intdigest(following.encode(), pair) if following else pair]
-    return [digest % buckets for digest in found]
+def ngrams_of(text: str) -> list[tuple]:
+    tokens = text.split() + re.findall("%+", text)
+    return [(token, None, False) for token in tokens] + [(*pair, True) for pair in zip(tokens, [*tokens[1:], None])]
+
+
+def buckets_of(spark, texts: list[str], buckets: int) -> dict[str, list[int]]:
+    ngrams = frame(spark, "first string, second string, is_pair boolean", {n for t in texts for n in ngrams_of(t)})
+    digest = "if(is_pair, hash(hash(first), nvl2(second, hash(second), NULL)), hash(first))"
+    bucket = {row[:3]: row[3] % buckets for row in ngrams.selectExpr("*", digest).collect()}
+    return {text: [bucket[ngram] for ngram in ngrams_of(text)] for text in texts}
 
 
 def test_counts_equal_a_loop_over_the_words(spark):
@@ -43,14 +45,23 @@ def test_counts_equal_a_loop_over_the_words(spark):
     assert_rows(NEUTRAL.apply(corpus(spark, rows)), with_clashing(row for row in rows if not counts_of(row[1])[-1]))
 
 
+def test_words_with_equal_hashes_are_not_taken_for_repeats(spark):
+    candidates = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = candidates.groupBy(F.hash("word")).agg(F.min("word").alias("one"), F.max("word").alias("other"))
+    _, one, other = alike.where("one != other").first()
+    rows = [(0, f"{one} a b {other} a b"), (6, f"{one} a b x {other} a b y {one} a b")]
+    assert_rows(NEUTRAL.judge(corpus(spark, rows)).select("doc_id", "n_repeat_words"), [(0, 0), (6, 6)])
+
+
 def test_scores_equal_the_formula_and_reject_only_text_unlike_the_trusted(spark):
     texts = [prose(n) if n % 5 else prose(n).replace(" ", "%%% ") for n in range(100)]
     trusted = [text for text in texts[:40] if "%" not in text]
     ratio = LikelihoodRatio.fit(corpus(spark, enumerate(texts)), corpus(spark, enumerate(trusted)), 4096, smoothing=10)
-    raw, good = (Counter(bucket for text in side for bucket in buckets_of(text, 4096)) for side in (texts, trusted))
+    buckets = buckets_of(spark, texts, 4096)
+    raw, good = (Counter(bucket for text in side for bucket in buckets[text]) for side in (texts, trusted))
 
     def score(text: str) -> float:
-        ratios = [(good[b] + 10) / (raw[b] * good.total() / raw.total() + 10) for b in buckets_of(text, 4096)]
+        ratios = [(good[b] + 10) / (raw[b] * good.total() / raw.total() + 10) for b in buckets[text]]
         return sum(round(math.log(value), 3) for value in ratios) / len(ratios)
 
     judged = QualityRules(ratio).judge(corpus(spark, enumerate(texts))).select("doc_id", "kept", "score")

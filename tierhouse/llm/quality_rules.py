@@ -1,29 +1,28 @@
 """Quality rules: counts of words and repeats, and a likelihood ratio between trusted text and the raw corpus.
 
 The ratio is that of Xie et al., "Data Selection for Language Models via Importance Resampling" (2023): tokens and
-pairs of tokens are hashed into buckets, and each corpus is a multinomial over them. Here it is divided by a document's
-length and compared with a threshold, so nothing is sampled. All of it is built-in functions. Fitting shuffles only
-bucket counts, and judging shuffles nothing.
+pairs of tokens are hashed into buckets, and each corpus is a multinomial over them. A text's tokens are its words, and
+then its runs of signs. The ratio is divided by their number and compared with a threshold, so nothing is sampled.
+All of it is built-in functions. Fitting shuffles only bucket counts, and judging shuffles nothing.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import aliased, computed_once
-from tierhouse.llm.corpus import TERM, WORD, constant_array, text, whole_row, words
+from tierhouse.functions.columns import aliased, all_of, computed_once
+from tierhouse.llm.corpus import WORD, constant_array, text, whole_row, words
 
 _SYMBOL = "[#*$%&|<>]"
+_SIGNS = r"\p{Punct}+"
 _WINDOW = 3
 
-# A run of letters and digits, or a run of signs.
-_TOKEN = TERM + r"|[^\s\p{L}\p{N}\p{M}]+"
-
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
@@ -38,30 +37,20 @@ class LikelihoodRatio:
         `smoothing` is added to each trusted count, and the same share of the whole to each raw count, so a bucket
         with little evidence has a ratio near 1. If either corpus has no words, all ratios are 1.
         """
-        both = raw.select(text(), F.lit(0).alias("trusted")).union(trusted.select(text(), F.lit(1)))
-        split = both.select(_tokens().alias("tokens"), "trusted")
-        pairs = split.select(F.inline(F.arrays_zip("tokens", _following())).alias("token", "following"), "trusted")
-        hashed = F.explode(F.array(*_buckets_of(F.col("token"), F.col("following"), buckets))).alias("bucket")
-        counts = pairs.select(hashed, "trusted").groupBy("bucket").agg(F.sum("trusted"), F.sum(1 - F.col("trusted")))
-        found = counts.collect()
-
-        trusted_total, raw_total = (sum(row[side] for row in found) for side in (1, 2))
-        log_ratios = [0.0] * buckets
-        for bucket, in_trusted, in_raw in found if raw_total else ():
-            expected = in_raw * trusted_total / raw_total
-            log_ratios[bucket] = round(math.log((in_trusted + smoothing) / (expected + smoothing)), 3)
-        return cls(log_ratios)
+        in_raw, in_trusted = (_bucket_counts(docs, buckets) for docs in (raw, trusted))
+        share = sum(in_trusted) / max(sum(in_raw), 1)
+        ratios = ((seen + smoothing) / (count * share + smoothing) for seen, count in zip(in_trusted, in_raw))
+        return cls([round(math.log(ratio), 3) for ratio in ratios] if any(in_raw) else [0.0] * buckets)
 
     def per_ngram(self) -> Column:
         """The mean log ratio over the n-grams of the column `tokens`; 0 if there are none."""
         table = constant_array(self.log_ratios, "double")
 
-        def evidence(token: Column, following: Column) -> Column:
-            single, pair = _buckets_of(token, following, len(self.log_ratios))
+        def evidence(token: Column, place: Column) -> Column:
+            single, pair = _buckets_of(token, place, len(self.log_ratios))
             return F.get(table, single) + F.get(table, pair)
 
-        by_token = F.zip_with("tokens", _following(), evidence)
-        total = F.aggregate(by_token, F.lit(0.0), lambda so_far, more: so_far + more)
+        total = F.aggregate(F.transform("tokens", evidence), F.lit(0.0), lambda so_far, more: so_far + more)
         return total / F.greatest(2 * F.size("tokens"), F.lit(1))
 
 
@@ -92,16 +81,16 @@ class QualityRules:
         return self._judged(docs, whole_row()).where("kept").select("row.*")
 
     def _judged(self, docs: DataFrame, carried: Column) -> DataFrame:
-        rows = computed_once(docs.select(carried, text()), "words", words(F.col("text")))
+        rows = _with_tokens(docs.select(carried, text()))
         rows = computed_once(rows, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
         counts = {
             "n_words": F.size("words"),
             "word_chars": F.length(F.concat_ws("", "words")),
-            "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
+            "n_symbols": F.regexp_count(F.concat_ws("", "signs"), F.lit(_SYMBOL)),
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
             "n_repeat_words": F.col("n_repeat_words"),
         }
-        measured = computed_once(_with_repeat_words(rows), "tokens", _tokens()).select(
+        measured = _with_repeat_words(rows).select(
             rows.columns[0],
             *aliased({name: count.cast("long") for name, count in counts.items()}),
             self.ratio.per_ngram().alias("score"),
@@ -112,50 +101,52 @@ class QualityRules:
         return measured.select(rows.columns[0], *counts, *aliased(verdicts), score)
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+def _with_tokens(rows: DataFrame) -> DataFrame:
+    """Add `words`, `signs`, and their hashes as `tokens`, on which further work is much cheaper than on strings."""
+    rows = computed_once(rows, "words", words(F.col("text")))
+    rows = computed_once(rows, "signs", F.regexp_extract_all("text", F.lit(_SIGNS), 0))
+    return computed_once(rows, "tokens", F.transform(F.concat("words", "signs"), lambda token: F.hash(token)))
 
 
-def _following() -> Column:
-    return F.slice("tokens", 2, F.size("tokens"))
+def _buckets_of(token: Column, place: Column, buckets: int) -> list[Column]:
+    """The buckets of a token and of the pair that it starts. The last token is paired with the end of the text."""
+    return [F.pmod(digest, F.lit(buckets)) for digest in (token, F.hash(token, F.get("tokens", place + 1)))]
 
 
-def _buckets_of(token: Column, following: Column, buckets: int) -> list[Column]:
-    """The buckets of a token and of the pair that it starts. The last token is paired with the end of the text."""
-    hashes = F.xxhash64(token), F.xxhash64(token, F.lit(0), following)
-    return [F.pmod(digest, F.lit(buckets)).cast("int") for digest in hashes]
+def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
+    tokens = _with_tokens(docs.select(text())).select("tokens", F.posexplode("tokens").alias("place", "token"))
+    hashed = tokens.select(F.stack(F.lit(2), *_buckets_of(F.col("token"), F.col("place"), buckets)).alias("bucket"))
+    counts = dict(hashed.groupBy("bucket").count().collect())
+    return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add `n_repeat_words`, in O(n log n) for n words.
 
     Each window becomes one number, its hash above its position, and sorting them puts equal hashes side by side.
-    Only those few windows are then sorted and compared by their words, so no collision can change the count.
+    Those few neighbours are then compared by their words. Should any differ, the text's windows are sorted by their
+    words instead, so no collision can change the count.
     """
-    all_words = F.col("words")
-
-    def after(position: Column) -> list[Column]:
-        return [F.get(all_words, position + step) for step in range(1, _WINDOW)]
-
-    def numbered(first: Column, position: Column) -> Column:
-        return F.shiftleft(F.hash(first, *after(position)).cast("long"), 32) + position
+    n_words, ordered = F.size("words"), F.col("ordered")
 
-    def spelled_out(number: Column) -> Column:
-        position = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        window = F.concat_ws(" ", F.get(all_words, position), *after(position))
-        return F.struct(window.alias("window"), position.alias("position"))
+    def window(start: Column, values: str = "words") -> list[Column]:
+        return [F.get(values, start + step if step else start) for step in range(_WINDOW)]
 
-    firsts = F.slice(all_words, 1, F.greatest(F.size(all_words) - (_WINDOW - 1), F.lit(0)))
-    rows = computed_once(rows, "hashed", F.sort_array(F.transform(firsts, numbered)))
-    suspects = _beside_an_equal(F.col("hashed"), lambda number: F.shiftright(number, 32))
-    rows = computed_once(rows, "suspects", F.sort_array(F.transform(suspects, spelled_out)))
-    starts = _beside_an_equal(F.col("suspects"), lambda suspect: suspect["window"])["position"]
-    covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + step for step in range(_WINDOW)))))
-    return computed_once(rows, "n_repeat_words", F.size(F.array_distinct(covered)))
+    def same_words(pair: Column) -> Column:
+        return all_of(map(operator.eq, window(pair[0]), window(pair[1])))
 
+    def neighbours(values: Column, start: Callable[[Column], Column], places: Column) -> Column:
+        return F.transform(places, lambda at: F.array(start(F.get(values, at)), start(F.get(values, at + 1))))
 
-def _beside_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    def repeated(value: Column, place: Column) -> Column:
-        return (key(value) == key(F.get(ordered, place - 1))) | (key(value) == key(F.get(ordered, place + 1)))
+    starts = F.slice(F.sequence(F.lit(0), n_words), 1, F.greatest(n_words - _WINDOW + 1, F.lit(0)))
+    rows = computed_once(rows, "starts", starts)
+    numbered = F.transform("starts", lambda at: F.shiftleft(F.hash(*window(at, "tokens")).cast("long"), 32) + at)
+    rows = computed_once(computed_once(rows, "numbered", numbered), "ordered", F.sort_array("numbered"))
+    alike = F.filter("starts", lambda at: F.shiftright(F.get(ordered, at).bitwiseXOR(F.get(ordered, at + 1)), 32) == 0)
+    rows = computed_once(rows, "pairs", neighbours(ordered, lambda n: n.bitwiseAND(0xFFFFFFFF).cast("int"), alike))
 
-    return F.filter(ordered, repeated)
+    spelt_out = F.sort_array(F.transform("starts", lambda at: F.struct(F.concat_ws(" ", *window(at)), at.alias("at"))))
+    by_words = F.transform(F.array(spelt_out), lambda exact: neighbours(exact, lambda entry: entry.at, F.col("starts")))
+    pairs = F.when(F.forall("pairs", same_words), F.col("pairs")).otherwise(F.filter(by_words[0], same_words))
+    covered = F.transform(F.array_distinct(F.flatten(pairs)), lambda at: F.array(*(at + n for n in range(_WINDOW))))
+    return computed_once(rows, "n_repeat_words", F.size(F.array_distinct(F.flatten(covered))))
