@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import computed_once
 from tierhouse.llm.corpus import IDENTITY, identity, rows_by_identity, stretches, text
 from tierhouse.operators.joins import lookup
 from tierhouse.scratch import save
@@ -61,20 +62,8 @@ class Decontamination:
         `first_token` is the position of the first confirmed hit in the document, and `matched_tokens` the most tokens
         that agree in a window. Where several items hold the same passage, the least of them is named.
         """
-        needed = F.least(F.col("n_tokens"), F.lit(self.window - self.substitutions)).alias("needed")
-        items = self._seeds(benchmark.select("item_id", text())).withColumnRenamed("around", "wanted")
-        items = save(items.groupBy("seed", "wanted", needed).agg(F.min("item_id").alias("item_id"))).rows
-
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-        filled = items.groupBy(F.pmod("seed", F.lit(self.filter_words))).agg(F.expr(f"bit_or({bits})")).toArrow()
-        bloom = np.zeros(self.filter_words, np.int64)
-        bloom[filled[0].to_numpy()] = filled[1].to_numpy()
-
-        likely = self._seeds(docs.select(*identity(), text()), docs.sparkSession.sparkContext.broadcast(bloom))
-        hits = likely.join(items, "seed")
-        confirmed = hits.withColumn("matched", self._most_in_a_window()).where("matched >= needed")
         extent = F.min("position").alias("first_token"), F.max("matched").alias("matched_tokens")
-        return confirmed.groupBy(*IDENTITY, "item_id").agg(*extent)
+        return self._confirmed_hits(docs, benchmark).groupBy(*IDENTITY, "item_id").agg(*extent)
 
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each row: whether it is `contaminated`, the least such `item_id`, and the most `matched_tokens`.
@@ -82,26 +71,40 @@ class Decontamination:
         Rows that share an id, null included, share their verdict. Null and empty texts are clean, as is everything
         if the benchmark is empty.
         """
-        summary = F.min("item_id").alias("item_id"), F.max("matched_tokens").alias("matched_tokens")
-        found = self.overlaps(docs, benchmark).groupBy("doc_id").agg(*summary)
+        summary = F.min("item_id").alias("item_id"), F.max("matched").alias("matched_tokens")
+        found = self._confirmed_hits(docs, benchmark).groupBy("doc_id").agg(*summary)
         flagged = lookup(docs.select("doc_id"), found, ["doc_id"], match_nulls=True)
         return flagged.selectExpr("doc_id", "matched_tokens IS NOT NULL AS contaminated", "item_id", "matched_tokens")
 
     def apply(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows whose own text overlaps no item."""
-        contaminated = self.overlaps(docs, benchmark).select(*IDENTITY).distinct()
+        contaminated = self._confirmed_hits(docs, benchmark).select(*IDENTITY).distinct()
         return rows_by_identity(docs, save(contaminated).rows, "left_anti")
 
+    def _confirmed_hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        needed = F.least(F.col("n_tokens"), F.lit(self.window - self.substitutions)).alias("needed")
+        items = self._seeds(benchmark.select("item_id", text())).withColumnRenamed("around", "wanted")
+        items = save(items.groupBy("seed", "wanted", needed).agg(F.min("item_id").alias("item_id"))).rows
+
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+        filled = items.groupBy(F.pmod("seed", F.lit(self.filter_words))).agg(F.expr(f"bit_or({bits})")).toArrow()
+        bloom = np.zeros(self.filter_words, np.int64)
+        bloom[filled[0].to_numpy()] = filled[1].to_numpy()
+
+        likely = self._seeds(docs.select(*identity(), text()), docs.sparkSession.sparkContext.broadcast(bloom))
+        return self._with_matched(likely.join(items, "seed")).where("matched >= needed")
+
     def _seeds(self, texts: DataFrame, bloom: Broadcast | None = None) -> DataFrame:
         """For each seed that passes: its `position`, its text's `n_tokens`, and the hashed tokens `around` it."""
         schema = f"{texts.drop('text').schema.toDDL()}, seed long, position long, n_tokens long, around array<int>"
         return texts.mapInArrow(partial(_seed_batches, masks=self.masks, window=self.window, bloom=bloom), schema)
 
-    def _most_in_a_window(self) -> Column:
-        margin = self.window - min(map(len, self.masks))
-        agrees = [f"if(around[{at}] = wanted[{at}] AND wanted[{at}] != 0, 1, 0)" for at in range(margin + self.window)]
-        sums = (F.expr(" + ".join(agrees[start : start + self.window])) for start in range(margin + 1))
-        return F.greatest(F.lit(0), *sums)
+    def _with_matched(self, hits: DataFrame) -> DataFrame:
+        """Add `matched`, the most tokens that agree in any window around the hit."""
+        agreement = F.expr("concat_ws('', zip_with(around, wanted, (a, b) -> if(a = b AND a != 0, '1', '0')))")
+        starts = range(1, self.window - min(map(len, self.masks)) + 2)
+        counts = (F.expr(f"length(replace(substr(agreement, {start}, {self.window}), '0'))") for start in starts)
+        return computed_once(hits, "agreement", agreement).withColumn("matched", F.greatest(F.lit(0), *counts))
 
 
 def _seed_batches(
