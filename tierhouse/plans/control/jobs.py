@@ -22,7 +22,7 @@ def register_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def sources_after_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all registrations, deactivations and watermark updates; each source's resulting configuration."""
-    return _after_calls(spark, data_dir).table.read()
+    return _after_calls(spark, data_dir).stored()
 
 
 @job
