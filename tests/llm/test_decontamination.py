@@ -50,6 +50,15 @@ def test_each_odd_row_is_judged_to_its_last_word(spark):
     assert_rows(Decontamination().flag(docs, benchmark), verdicts)
 
 
+def test_a_wide_window_counts_each_of_its_tokens(spark):
+    item = prose(1, 50).split()
+    replaced = [(), (0, 49), (24, 31), (10, 31, 45)]
+    texts = [" ".join("other" if n in places else word for n, word in enumerate(item)) for places in replaced]
+    scan = Decontamination(window=50, masks=("1" * 8 + "0" + "1" * 7,))
+    found = scan.flag(corpus(spark, enumerate(texts)), frame(spark, ITEMS, [(7, " ".join(item))]))
+    assert_rows(found.select("doc_id", "matched_tokens"), [(0, 50), (1, 48), (2, 48), (3, None)])
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     assert_rows(Decontamination().flag(corpus(spark, [(1, prose(1))]), frame(spark, ITEMS)), [(1, False, None, None)])
 

@@ -29,6 +29,7 @@ from tierhouse.scratch import save
 _BYTES_AT_ONCE = 4 << 20
 # Where a seed has the numbers of the three bits that it sets in its word of the filter.
 _FILTER_SHIFTS = (40, 46, 52)
+_WORD_BITS = 31  # Those of an int, less its sign.
 
 
 @dataclass(frozen=True)
@@ -100,11 +101,18 @@ class Decontamination:
         return texts.mapInArrow(partial(_seed_batches, masks=self.masks, window=self.window, bloom=bloom), schema)
 
     def _with_matched(self, hits: DataFrame) -> DataFrame:
-        """Add `matched`, the most tokens that agree in any window around the hit."""
-        agreement = F.expr("concat_ws('', zip_with(around, wanted, (a, b) -> if(a = b AND a != 0, '1', '0')))")
-        starts = range(1, self.window - min(map(len, self.masks)) + 2)
-        counts = (F.expr(f"length(replace(substr(agreement, {start}, {self.window}), '0'))") for start in starts)
-        return computed_once(hits, "agreement", agreement).withColumn("matched", F.greatest(F.lit(0), *counts))
+        """Add `matched`, the most tokens that agree in any window around the hit. Each token that agrees is a bit."""
+        reach, full = 2 * self.window - min(map(len, self.masks)), (1 << _WORD_BITS) - 1
+        bits = [f"if(around[{n}] = wanted[{n}] AND around[{n}] != 0, {1 << n % _WORD_BITS}, 0)" for n in range(reach)]
+        words = [F.expr(" | ".join(bits[first : first + _WORD_BITS])) for first in range(0, reach, _WORD_BITS)]
+
+        def agreeing(start: int) -> Column:
+            within = (1 << self.window) - 1 << start
+            parts = (f"bit_count(agreement[{n}] & {within >> n * _WORD_BITS & full})" for n in range(len(words)))
+            return F.expr(" + ".join(parts))
+
+        matched = F.greatest(F.lit(0), *map(agreeing, range(reach - self.window + 1)))
+        return computed_once(hits, "agreement", F.array(*words)).withColumn("matched", matched)
 
 
 def _seed_batches(
