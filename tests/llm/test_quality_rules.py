@@ -39,7 +39,8 @@ def buckets_of(spark, texts: list[str], buckets: int) -> dict[str, list[int]]:
 def test_counts_equal_a_loop_over_the_words(spark):
     half = " ".join(f"w{n}" for n in [*range(15), *range(15), *range(100, 130)])
     texts = ["a a a", "a a a a", "a b c x a b c", "x\n \nx\n \nx\r\nx", "#*$%&|<> é", "ab c d a bc d", half, half[:-5]]
-    rows = [*enumerate([*texts, prose(1, 49), prose(1, 50)]), *ODD_ROWS]
+    spaced = " a\tb\nc\vd\fe\rf  g\x1ch\x85i\xa0j\u2003k\x00l 😀#😀$ "
+    rows = [*enumerate([*texts, spaced, prose(1, 49), prose(1, 50)]), *ODD_ROWS]
     expected = [(doc_id, *counts_of(text), not counts_of(text)[-1], 0.0) for doc_id, text in rows]
     assert_rows(NEUTRAL.judge(corpus(spark, rows)), expected)
     assert_rows(NEUTRAL.apply(corpus(spark, rows)), with_clashing(row for row in rows if not counts_of(row[1])[-1]))

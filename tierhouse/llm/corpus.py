@@ -40,8 +40,10 @@ def rows_by_identity(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 
 
 def words(value: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(value, F.lit(WORD), 0)
+    """The runs of characters between ASCII white space. A split at one plain character needs no pattern matching."""
+    for space in "\t\n\v\f\r":
+        value = F.replace(value, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(value, " "), "")
 
 
 def terms(value: Column) -> Column:

@@ -20,7 +20,7 @@ from tierhouse.functions.columns import aliased, all_of, computed_once
 from tierhouse.llm.corpus import WORD, constant_array, text, whole_row, words
 
 _SYMBOL = "[#*$%&|<>]"
-_SIGNS = r"\p{Punct}+"
+_BETWEEN_SIGNS = r"\P{Punct}+"
 _WINDOW = 3
 
 
@@ -43,14 +43,10 @@ class LikelihoodRatio:
         return cls([round(math.log(ratio), 3) for ratio in ratios] if any(in_raw) else [0.0] * buckets)
 
     def per_ngram(self) -> Column:
-        """The mean log ratio over the n-grams of the column `tokens`; 0 if there are none."""
-        table = constant_array(self.log_ratios, "double")
-
-        def evidence(token: Column, place: Column) -> Column:
-            single, pair = _buckets_of(token, place, len(self.log_ratios))
-            return F.get(table, single) + F.get(table, pair)
-
-        total = F.aggregate(F.transform("tokens", evidence), F.lit(0.0), lambda so_far, more: so_far + more)
+        """The mean log ratio over the hashes in the columns `tokens` and `bigrams`; 0 if there are none."""
+        table, buckets = constant_array(self.log_ratios, "double"), F.lit(len(self.log_ratios))
+        ngrams = F.concat("tokens", "bigrams")
+        total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, ngram: so_far + F.get(table, F.pmod(ngram, buckets)))
         return total / F.greatest(2 * F.size("tokens"), F.lit(1))
 
 
@@ -81,7 +77,7 @@ class QualityRules:
         return self._judged(docs, whole_row()).where("kept").select("row.*")
 
     def _judged(self, docs: DataFrame, carried: Column) -> DataFrame:
-        rows = _with_tokens(docs.select(carried, text()))
+        rows = _with_ngrams(docs.select(carried, text()))
         rows = computed_once(rows, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
         counts = {
             "n_words": F.size("words"),
@@ -101,21 +97,26 @@ class QualityRules:
         return measured.select(rows.columns[0], *counts, *aliased(verdicts), score)
 
 
-def _with_tokens(rows: DataFrame) -> DataFrame:
-    """Add `words`, `signs`, and their hashes as `tokens`, on which further work is much cheaper than on strings."""
-    rows = computed_once(rows, "words", words(F.col("text")))
-    rows = computed_once(rows, "signs", F.regexp_extract_all("text", F.lit(_SIGNS), 0))
-    return computed_once(rows, "tokens", F.transform(F.concat("words", "signs"), lambda token: F.hash(token)))
+def _signs(value: Column) -> Column:
+    """The runs of ASCII punctuation. Skipping what lies between them is cheaper than trying a match at each place."""
+    return F.array_remove(F.split(value, _BETWEEN_SIGNS), "")
 
 
-def _buckets_of(token: Column, place: Column, buckets: int) -> list[Column]:
-    """The buckets of a token and of the pair that it starts. The last token is paired with the end of the text."""
-    return [F.pmod(digest, F.lit(buckets)) for digest in (token, F.hash(token, F.get("tokens", place + 1)))]
+def _with_ngrams(rows: DataFrame) -> DataFrame:
+    """Add `words`, `signs`, their hashes as `tokens`, and as `bigrams` the hash of each token with the next, if any."""
+    rows = computed_once(computed_once(rows, "words", words(F.col("text"))), "signs", _signs(F.col("text")))
+    rows = computed_once(rows, "tokens", F.concat(*(F.transform(of, lambda t: F.hash(t)) for of in ("words", "signs"))))
+    following = F.slice("tokens", 2, F.size("tokens"))
+    return computed_once(rows, "bigrams", F.zip_with("tokens", following, lambda first, second: F.hash(first, second)))
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    tokens = _with_tokens(docs.select(text())).select("tokens", F.posexplode("tokens").alias("place", "token"))
-    hashed = tokens.select(F.stack(F.lit(2), *_buckets_of(F.col("token"), F.col("place"), buckets)).alias("bucket"))
+    """Count the hashes that `_with_ngrams` gives. Here each token gets a row, as Spark cannot compile a lambda."""
+    spelt = computed_once(docs.select(text()), "spelt", F.concat(words(F.col("text")), _signs(F.col("text"))))
+    placed = spelt.select("spelt", F.posexplode("spelt").alias("place", "token"))
+    paired = placed.selectExpr("hash(token) AS first", "get(spelt, place + 1) AS second")
+    ngrams = paired.selectExpr("stack(2, first, hash(first, nvl2(second, hash(second), NULL))) AS ngram")
+    hashed = ngrams.select(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
     counts = dict(hashed.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
@@ -129,8 +130,11 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """
     n_words, ordered = F.size("words"), F.col("ordered")
 
-    def window(start: Column, values: str = "words") -> list[Column]:
-        return [F.get(values, start + step if step else start) for step in range(_WINDOW)]
+    def window(start: Column) -> list[Column]:
+        return [F.get("words", start + step) for step in range(_WINDOW)]
+
+    def number(bigram: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(bigram, F.get("bigrams", start + 1)), 32).bitwiseOR(start)
 
     def same_words(pair: Column) -> Column:
         return all_of(map(operator.eq, window(pair[0]), window(pair[1])))
@@ -138,9 +142,9 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     def neighbours(values: Column, start: Callable[[Column], Column], places: Column) -> Column:
         return F.transform(places, lambda at: F.array(start(F.get(values, at)), start(F.get(values, at + 1))))
 
-    starts = F.slice(F.sequence(F.lit(0), n_words), 1, F.greatest(n_words - _WINDOW + 1, F.lit(0)))
-    rows = computed_once(rows, "starts", starts)
-    numbered = F.transform("starts", lambda at: F.shiftleft(F.hash(*window(at, "tokens")).cast("long"), 32) + at)
+    n_windows = F.greatest(n_words - _WINDOW + 1, F.lit(0))
+    rows = computed_once(rows, "starts", F.slice(F.sequence(F.lit(0), n_words), 1, n_windows))
+    numbered = F.transform(F.slice("bigrams", 1, n_windows), number)
     rows = computed_once(computed_once(rows, "numbered", numbered), "ordered", F.sort_array("numbered"))
     alike = F.filter("starts", lambda at: F.shiftright(F.get(ordered, at).bitwiseXOR(F.get(ordered, at + 1)), 32) == 0)
     rows = computed_once(rows, "pairs", neighbours(ordered, lambda n: n.bitwiseAND(0xFFFFFFFF).cast("int"), alike))
