@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_rows, frame
@@ -24,6 +25,31 @@ def test_held_out_documents_get_their_categories_also_from_words_that_no_seed_na
     assert_rows([(n, *(value > 0.5 for value in values)) for n, *values in scores.collect()], expected + clean)
 
 
+@pytest.mark.parametrize("max_rows", [30_000, 201])
+def test_copies_of_one_long_toxic_text_crowd_out_neither_words_nor_texts(spark, max_rows):
+    insults = [f"rude{n}" for n in range(8)]
+    rows = [(n, f"{prose(n, 30)} {insults[n % 8] if n < 48 else ''}", int(n < 48)) for n in range(200)]
+    copies = [(n, " ".join(f"plain{k}" for k in range(1500)) + " rude0", 1) for n in range(200, 300)]
+
+    def fitted(rows: list[tuple]) -> ClassifierChain:
+        labelled = corpus(spark, rows, "doc_id bigint, text string, toxic int")
+        return ClassifierChain.fit(labelled, labelled.select("doc_id", "toxic"), max_rows)
+
+    chain, without_copies = fitted(rows + copies), fitted(rows + copies[:1])
+    unseen = corpus(spark, [(n, f"{prose(900 + n, 30)} {word}") for n, word in enumerate([*insults, "plain7", ""])])
+    assert_rows(chain.score(unseen).selectExpr("doc_id", "toxic > 0.5"), [(n, n < 8) for n in range(10)])
+    assert chain.vocabulary == without_copies.vocabulary and np.allclose(chain.links, without_copies.links)
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    groups = [" ".join(f"rude{group}x{n}" for n in range(100)) for group in range(15)]
+    rows = [(n, groups[n % 15] if n < 90 else "", int(n < 90)) for n in range(400)]
+    labelled = corpus(spark, [(n, f"{n} {text}", mark) for n, text, mark in rows], "doc_id int, text string, toxic int")
+    chain = ClassifierChain.fit(labelled, labelled.select("doc_id", "toxic"))
+    assert len(chain.vocabulary) == 1500
+    assert chain.score(corpus(spark, enumerate(groups))).where("toxic > 0.5").count() == len(groups)
+
+
 def test_each_link_sees_the_probabilities_before_it(spark):
     chain = ClassifierChain(["a", "b"], ["x", "y"], [np.array([2.0, 0, -1]), np.array([0, 0.5, -2, 3])])
     first = sigmoid(np.array([1.0, -1.0]))

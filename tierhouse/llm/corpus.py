@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import column
+from tierhouse.functions.columns import column, computed_once
 from tierhouse.operators.joins import lookup, with_key_in
 
 WORD = r"\S+"  # To Java, white space is U+0009 to U+000D and U+0020.
@@ -74,3 +74,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", text()).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id").agg(F.min("text").alias("text"), *greatest)
+
+
+def distinct_labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Like `labelled_sample`, but the copies of a text become one row before the sample is drawn.
+
+    That row has their least id and the greatest of each of their labels. An id with several texts stands for the one
+    with the least digest. Copies are found by digest, so only the chosen texts are shuffled.
+    """
+    greatest = [F.max(column(name)).alias(name) for name in labels.columns if name != "doc_id"]
+    digest, marks = F.sha2(text(), 256), labels.groupBy("doc_id").agg(*greatest)
+    digests = computed_once(docs, "_digest", digest).groupBy("doc_id").agg(F.min("_digest").alias("_digest"))
+    distinct = digests.join(marks, "doc_id").groupBy("_digest").agg(F.min("doc_id").alias("doc_id"), *greatest)
+    chosen = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    texts = docs.select("doc_id", text()).join(F.broadcast(chosen), "doc_id").where(digest == F.col("_digest"))
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"), *greatest)

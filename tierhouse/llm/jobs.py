@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm.corpus import labelled_sample
+from tierhouse.llm.corpus import distinct_labelled_sample, labelled_sample
 from tierhouse.llm.decontamination import Decontamination
 from tierhouse.llm.license_catalogue import standard_licenses
 from tierhouse.llm.licenses import scan_licenses
@@ -122,7 +122,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of each category and of being toxic at all, learnt without the held-out fifth."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~_held_out())
     known = labels.select("doc_id", F.col("toxic").alias("score")).dropna()
-    categories = save(with_seeded_categories(labelled_sample(docs, known, max_rows=30_000), "score")).rows
+    categories = save(with_seeded_categories(distinct_labelled_sample(docs, known, max_rows=30_000), "score")).rows
     scores = ClassifierChain.fit(docs, categories, max_rows=30_000).score(docs)
     return scores.select("doc_id", F.expr("score > 0.5 AS toxic"), "score", *categories.columns[1:-1], _held_out())
 

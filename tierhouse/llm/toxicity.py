@@ -9,9 +9,10 @@ a long text as in a short one. Scoring is built-in functions, and shuffles only
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow.compute as pc
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import aliased, column, computed_once
-from tierhouse.llm.corpus import constant_array, labelled_sample, terms, text
+from tierhouse.llm.corpus import constant_array, distinct_labelled_sample, stretches, terms, text
 from tierhouse.llm.optimizers import lbfgs, sigmoid
 from tierhouse.operators.joins import lookup
 from tierhouse.scratch import saved_for_now
@@ -32,6 +33,9 @@ SEED_WORDS = {
     "threat": ["die", "hurt", "kill", "murder", "shoot", "stab"],
 }
 
+_MIN_EVIDENCE = 10
+_PAIRS_AT_ONCE = 1 << 16
+
 
 def with_seeded_categories(sample: DataFrame, label: str, seeds: Mapping[str, Sequence[str]] = SEED_WORDS) -> DataFrame:
     """Derive category labels where only an overall `label` is known, in the order in which a chain should take them.
@@ -54,32 +58,34 @@ class ClassifierChain:
     links: Sequence[np.ndarray]
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_words: int = 1000, folds: int = 3
-    ) -> ClassifierChain:
-        """Learn each 0 or 1 column of `labels` beside `doc_id`, in their order, from at most `max_rows` documents.
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, folds: int = 3) -> ClassifierChain:
+        """Learn each 0 or 1 column of `labels` beside `doc_id`, in their order, from at most `max_rows` texts.
 
-        Rows with a null label are left out; with none, every probability is one half. The vocabulary is the `max_words`
-        words most clearly tied to a category, and only the numbers of those words are collected.
+        Rows with a null label are left out; with none, every probability is one half. Copies of a text count once.
+        The vocabulary is every word clearly tied to a category, and only the numbers of those words are collected.
         """
         categories = [name for name in labels.columns if name != "doc_id"]
         marks = F.array(*(column(name).cast("int") for name in categories)).alias("marks")
         known = labels.select("doc_id", marks).where("array_size(array_compact(marks)) = array_size(marks)")
-        sample = labelled_sample(docs, known, max_rows).select("doc_id", "marks", _distinct_terms().alias("terms"))
+        texts = distinct_labelled_sample(docs, known, max_rows)
+        sample = texts.select("doc_id", "marks", _distinct_terms().alias("terms"))
         sums = F.array(*(F.zeroifnull(F.sum(F.col("marks")[place])) for place in range(len(categories))))
         with saved_for_now(sample, {"positives": sums}) as saved:
             held = saved.rows.select("doc_id", "marks", F.explode("terms").alias("term"))
             counts = held.groupBy("term").agg(F.count("*").alias("holders"), sums.alias("positives"))
             evidence = _association(saved.measured["positives"], saved.row_count)
-            telling = counts.select("term", evidence.alias("evidence")).where("evidence > 10")
-            vocabulary = [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_words).collect()]
+            telling = counts.select("term", evidence.alias("evidence")).where(F.col("evidence") > _MIN_EVIDENCE)
+            evidence_of = dict(telling.collect())
+            vocabulary = sorted(evidence_of)
             features = _word_numbers(held, vocabulary)
             table = saved.rows.select("doc_id", "marks").join(features, "doc_id", "left").toArrow().sort_by("doc_id")
 
         numbers = table["numbers"].combine_chunks()
         presence = pc.list_parent_indices(numbers).to_numpy(), numbers.flatten().to_numpy()
         targets = pc.list_flatten(table["marks"]).to_numpy().reshape(-1, len(categories))
-        return cls(categories, vocabulary, fit_links(presence, len(vocabulary), targets, folds))
+        # Of many words, some pass the test by chance, so one that barely passes is given little leeway.
+        leeway = 1 - _MIN_EVIDENCE / np.array([evidence_of[term] for term in vocabulary])
+        return cls(categories, vocabulary, fit_links(presence, len(vocabulary), targets, folds, leeway=leeway))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and one probability per category, for each row.
@@ -102,39 +108,72 @@ class ClassifierChain:
 
 
 def fit_links(
-    presence: tuple[np.ndarray, np.ndarray], n_words: int, targets: np.ndarray, folds: int, penalty: float = 0.1
+    presence: tuple[np.ndarray, np.ndarray],
+    n_words: int,
+    targets: np.ndarray,
+    folds: int,
+    penalty: float = 0.1,
+    leeway: np.ndarray | float = 1.0,
 ) -> list[np.ndarray]:
-    """The weights of each link. `presence` pairs row numbers with word numbers, and `targets` has a column per link."""
+    """The weights of each link. `presence` pairs row numbers with word numbers, and `targets` has a column per link.
+
+    Each word's weight is penalised in units of its `leeway`.
+    """
     rows, words = presence
+    per_row, per_word = _summing(rows, words, len(targets)), _summing(words, rows, n_words)
     dense, fold_of, links = np.ones((len(targets), 1)), np.arange(len(targets)) % folds, []
 
     def logits(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, weights[words], len(dense)) + dense @ weights[n_words:]
+        return per_row(weights) + dense @ weights[n_words:]
 
     def fitted(target: np.ndarray, used: np.ndarray) -> np.ndarray:
+        units = np.concatenate([np.broadcast_to(leeway, n_words), np.ones(dense.shape[1])])
+
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            scores = logits(weights)
+            scores = logits(units * weights)
             errors = used * (sigmoid(scores) - target)
-            gradient = np.concatenate([np.bincount(words, errors[rows], n_words), errors @ dense])
+            gradient = units * np.concatenate([per_word(errors), errors @ dense])
             loss = used @ (np.logaddexp(0, scores) - target * scores)
             return loss + penalty / 2 * weights @ weights, gradient + penalty * weights
 
-        return lbfgs(objective, n_words + dense.shape[1], steps=80)
+        return units * lbfgs(objective, n_words + dense.shape[1], steps=80)
 
     for target in targets.T:
-        links.append(fitted(target, np.ones(len(targets))))
-        if len(links) < targets.shape[1]:
-            unseen = [(fold_of == fold) * logits(fitted(target, fold_of != fold)) for fold in range(folds)]
+        subsets = [fold_of != fold for fold in range(folds) if len(links) + 1 < targets.shape[1]]
+        with ThreadPoolExecutor(folds + 1) as pool:
+            link, *by_fold = pool.map(partial(fitted, target), [np.ones(len(targets)), *subsets])
+        links.append(link)
+        if by_fold:
+            unseen = [(fold_of == fold) * logits(weights) for fold, weights in enumerate(by_fold)]
             dense = np.column_stack([dense, sigmoid(sum(unseen))])
     return links
 
 
+def _summing(groups: np.ndarray, members: np.ndarray, n_groups: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that adds up the values of each group's members, in stretches that fit the processor's cache."""
+    ordered, sizes = members[np.argsort(groups, kind="stable")].astype(np.intp), np.bincount(groups)
+    filled = np.flatnonzero(sizes)
+    edges = np.concatenate([[0], np.cumsum(sizes[filled])])
+    parts = [
+        (filled[first:beyond], ordered[edges[first] : edges[beyond]], edges[first:beyond] - edges[first])
+        for first, beyond in stretches(sizes[filled], _PAIRS_AT_ONCE)
+    ]
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        result = np.zeros(n_groups)
+        for owners, places, starts in parts:
+            result[owners] = np.add.reduceat(values[places], starts)
+        return result
+
+    return sums
+
+
 def _distinct_terms() -> Column:
     return F.array_distinct(terms(text()))
 
 
 def _word_numbers(held: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """For each `doc_id` whose `term`s include any of the vocabulary, which is bounded: their sorted `numbers`."""
+    """For each `doc_id` whose `term`s include any of the vocabulary: their sorted `numbers`."""
     entries = ({"term": term, "number": number} for number, term in enumerate(vocabulary))
     numbered = held.join(F.broadcast(small_frame(held.sparkSession, entries, "term string, number int")), "term")
     return numbered.groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
