@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, corpus, prose, with_clashing, words_of
 from tests.support import assert_rows, executed_plan, frame
+from tierhouse.llm.jobs import trusted_rules
 from tierhouse.llm.quality_rules import LikelihoodRatio, QualityRules
 
 NEUTRAL = QualityRules(LikelihoodRatio([0.0]))
@@ -74,3 +75,11 @@ def test_without_trusted_or_raw_words_the_ratio_rejects_nothing(spark):
     for raw, trusted in ((ODD_ROWS[:5], []), ([], ODD_ROWS[:5])):
         assert LikelihoodRatio.fit(corpus(spark, raw), corpus(spark, trusted), buckets=4).log_ratios == [0.0] * 4
     assert NEUTRAL.judge(corpus(spark)).isEmpty()
+
+
+def test_every_document_labelled_as_good_is_counted_once(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'word' || id AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 25000) AS quality")
+    fitted = trusted_rules(docs, labels.union(labels.where("doc_id % 2 = 0"))).ratio
+    expected = LikelihoodRatio.fit(docs, docs.where("doc_id < 25000"))
+    assert sum(got != wanted for got, wanted in zip(fitted.log_ratios, expected.log_ratios, strict=True)) == 0

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm.corpus import distinct_labelled_sample, labelled_sample
+from tierhouse.llm.corpus import distinct_labelled_sample
 from tierhouse.llm.decontamination import Decontamination
 from tierhouse.llm.license_catalogue import standard_licenses
 from tierhouse.llm.licenses import scan_licenses
@@ -25,7 +25,7 @@ from tierhouse.llm.secret_scan import KINDS, CharacterModels, find_secrets
 from tierhouse.llm.simhash import NearDuplicates
 from tierhouse.llm.tokenization import read_tokens, write_tokens
 from tierhouse.llm.toxicity import ClassifierChain, with_seeded_categories
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import lookup, with_key_in
 from tierhouse.operators.layout import spread
 from tierhouse.scratch import save, scratch_folder
 
@@ -34,9 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
-def trusted_rules(docs: DataFrame, labels: DataFrame, max_trusted: int = 20_000) -> QualityRules:
-    """Quality rules that compare all of `docs` with at most `max_trusted` of those that are labelled as good."""
-    trusted = labelled_sample(docs, labels.select("doc_id", "quality").where("quality = 1"), max_trusted)
+def trusted_rules(docs: DataFrame, labels: DataFrame) -> QualityRules:
+    """Quality rules that compare all of `docs` with all of those that are labelled as good."""
+    trusted = with_key_in(docs.select("doc_id", "text"), labels.where("quality = 1"), ["doc_id"])
     return QualityRules(LikelihoodRatio.fit(docs, trusted))
 
 
