@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -20,7 +21,8 @@ def most_matched(text: str, item: str) -> int | None:
     for shift in range(-len(wanted), len(found)):
         agrees = [0 <= shift + n < len(found) and found[shift + n] == token for n, token in enumerate(wanted)]
         best = max(best, *(sum(agrees[start : start + 13]) for start in range(len(agrees))))
-    return best if len(wanted) >= 7 and best >= min(11, len(wanted)) else None
+    length = min(13, len(wanted))
+    return best if best >= length - 2 * length // 13 else None
 
 
 @pytest.mark.parametrize(("filter_words", "broadcast_bytes"), [(1 << 20, 1 << 20), (1, -1)])
@@ -34,13 +36,26 @@ def test_overlaps_equal_a_trial_of_every_alignment(spark, filter_words, broadcas
         texts.append(f"{around[0]} “{chance.choice([' ', ', ', chr(10)]).join(passage).title()}” {around[1]}")
     matches = ((n, k, most_matched(text, item)) for n, text in enumerate(texts) for k, item in enumerate(items))
     expected = [match for match in matches if match[2]]
-    assert {8, 11, 12, 13} == {matched for *_, matched in expected}
+    assert {5, 7, 8, 11, 12, 13} == {matched for *_, matched in expected}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         scan = Decontamination(filter_words=filter_words)
         found = scan.overlaps(corpus(spark, enumerate(texts)), frame(spark, ITEMS, enumerate(items)))
         assert_rows(found.select("doc_id", "item_id", "matched_tokens"), expected)
 
 
+def test_short_items_are_found_with_substitutions_in_proportion_to_their_length(spark):
+    items, texts, expected = {length: [f"w{length}x{n}" for n in range(length)] for length in range(1, 14)}, [], []
+    for length, item in items.items():
+        for places in (places for count in range(3) for places in combinations(range(length), count)):
+            if len(places) <= (length >= 7) + (length >= 13):
+                expected.append((len(texts), length, length - len(places)))
+            passage = " ".join("other" if n in places else word for n, word in enumerate(item))
+            texts.append(f"{prose(1, len(texts) % 3)} {passage} {prose(2, len(texts) % 2)}")
+    benchmark = frame(spark, ITEMS, [(0, "?"), *((length, " ".join(item)) for length, item in items.items())])
+    found = Decontamination().overlaps(corpus(spark, enumerate([*texts, "", "?"])), benchmark)
+    assert_rows(found.select("doc_id", "item_id", "matched_tokens"), expected)
+
+
 def test_each_odd_row_is_judged_to_its_last_word(spark):
     leaked = [ODD_ROWS[5], ODD_ROWS[8], ODD_ROWS[10]]
     items = [(7, " ".join(text.split()[-13:])) for _, text in leaked] * 2 + [(None, None), (8, "")]

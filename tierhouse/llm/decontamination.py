@@ -9,7 +9,7 @@ need not fit in memory and the corpus is never shuffled.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -36,8 +36,9 @@ _WORD_BITS = 31  # Those of an int, less its sign.
 class Decontamination:
     """A text overlaps an item if they agree in all but `substitutions` of `window` aligned tokens.
 
-    Tokens are runs of letters and digits, in any case. An item too short for that must occur whole and unchanged, and
-    one shorter than every mask is too short to be evidence. The `masks` must leave no overlap without a hit, which
+    Tokens are runs of letters and digits, in any case. An item shorter than the window must occur whole, with
+    substitutions in proportion to its length, rounded down. No item is too short: one of a single token overlaps every
+    text that holds that token. The `masks` must leave no overlap of a full window without a hit, which
     is checked. The filter that is broadcast has at most `filter_words` words of 64 bits; it works well up to about
     five benchmark seeds per word, and beyond that lets more seeds through to the join.
     """
@@ -83,8 +84,10 @@ class Decontamination:
         return rows_by_identity(docs, save(contaminated).rows, "left_anti")
 
     def _confirmed_hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        needed = F.least(F.col("n_tokens"), F.lit(self.window - self.substitutions)).alias("needed")
-        items = self._seeds(benchmark.select("item_id", text())).withColumnRenamed("around", "wanted")
+        by_length = F.lit([length - self._tolerated(length) for length in range(self.window + 1)])
+        needed = F.get(by_length, F.least(F.col("n_tokens"), F.lit(self.window)).cast("int")).alias("needed")
+        masks = self._masks_for(benchmark)
+        items = self._seeds(benchmark.select("item_id", text()), masks).withColumnRenamed("around", "wanted")
         items = save(items.groupBy("seed", "wanted", needed).agg(F.min("item_id").alias("item_id"))).rows
 
         bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
@@ -92,17 +95,32 @@ class Decontamination:
         bloom = np.zeros(self.filter_words, np.int64)
         bloom[filled[0].to_numpy()] = filled[1].to_numpy()
 
-        likely = self._seeds(docs.select(*identity(), text()), docs.sparkSession.sparkContext.broadcast(bloom))
-        return self._with_matched(likely.join(items, "seed")).where("matched >= needed")
+        likely = self._seeds(docs.select(*identity(), text()), masks, docs.sparkSession.sparkContext.broadcast(bloom))
+        return self._with_matched(likely.join(items, "seed"), min(map(len, masks))).where("matched >= needed")
 
-    def _seeds(self, texts: DataFrame, bloom: Broadcast | None = None) -> DataFrame:
+    def _tolerated(self, length: int) -> int:
+        return length * self.substitutions // self.window
+
+    def _masks_for(self, benchmark: DataFrame) -> dict[str, list[int]]:
+        """Each mask with the item lengths that it serves, in which `window` stands for all longer ones too.
+
+        Of k + 1 equal runs of a short item, k substitutions leave one whole, so such a run is its mask. Each mask
+        costs a pass over the corpus's tokens, so only the lengths that occur get one.
+        """
+        masks = {mask: [self.window] for mask in self.masks}
+        lengths = benchmark.select(text()).mapInArrow(_length_batches, "n_tokens long")
+        for (length,) in sorted(lengths.where(F.col("n_tokens").between(1, self.window - 1)).distinct().collect()):
+            masks.setdefault("1" * (length // (self._tolerated(length) + 1)), []).append(length)
+        return masks
+
+    def _seeds(self, texts: DataFrame, masks: Mapping[str, Sequence[int]], bloom: Broadcast | None = None) -> DataFrame:
         """For each seed that passes: its `position`, its text's `n_tokens`, and the hashed tokens `around` it."""
         schema = f"{texts.drop('text').schema.toDDL()}, seed long, position long, n_tokens long, around array<int>"
-        return texts.mapInArrow(partial(_seed_batches, masks=self.masks, window=self.window, bloom=bloom), schema)
+        return texts.mapInArrow(partial(_seed_batches, masks=masks, window=self.window, bloom=bloom), schema)
 
-    def _with_matched(self, hits: DataFrame) -> DataFrame:
+    def _with_matched(self, hits: DataFrame, shortest_mask: int) -> DataFrame:
         """Add `matched`, the most tokens that agree in any window around the hit. Each token that agrees is a bit."""
-        reach, full = 2 * self.window - min(map(len, self.masks)), (1 << _WORD_BITS) - 1
+        reach, full = 2 * self.window - shortest_mask, (1 << _WORD_BITS) - 1
         bits = [f"if(around[{n}] = wanted[{n}] AND around[{n}] != 0, {1 << n % _WORD_BITS}, 0)" for n in range(reach)]
         words = [F.expr(" | ".join(bits[first : first + _WORD_BITS])) for first in range(0, reach, _WORD_BITS)]
 
@@ -115,8 +133,15 @@ class Decontamination:
         return computed_once(hits, "agreement", F.array(*words)).withColumn("matched", matched)
 
 
+def _length_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, beyond in stretches(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+            *_, counts = _hashed_tokens(batch["text"][first:beyond], gap=0)
+            yield pa.record_batch([np.unique(counts)], ["n_tokens"])
+
+
 def _seed_batches(
-    batches: Iterator[pa.RecordBatch], masks: Sequence[str], window: int, bloom: Broadcast | None
+    batches: Iterator[pa.RecordBatch], masks: Mapping[str, Sequence[int]], window: int, bloom: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
     reach = np.arange(min(map(len, masks)) - window, window)  # The tokens of all the windows that can hold a seed.
     for batch in batches:
@@ -135,6 +160,9 @@ def _seed_batches(
                         wanted &= words >> (seeds >> shift & 63) & 1 == 1
                 places = np.flatnonzero(wanted)
                 owners = np.searchsorted(starts, places, "right") - 1
+                if not bloom:  # These are items, and each takes only the masks for its length.
+                    served = np.isin(np.minimum(counts[owners], window), masks[mask])
+                    places, owners = places[served], owners[served]
                 around = pa.FixedSizeListArray.from_arrays(tokens[places[:, None] + reach].ravel(), len(reach))
                 found = seeds[places], places - starts[owners], counts[owners], around.cast(pa.list_(pa.int32()))
                 keys = batch.drop_columns("text").take(first + owners)
@@ -145,8 +173,10 @@ def _seed_batches(
 def _hashed_tokens(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The odd hashes of all texts' tokens, with `gap` zeros around each text; and each text's start and count."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " ")
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
-    counts, distinct = split.value_lengths().to_numpy().astype(np.int64), split.flatten().dictionary_encode()
+    trimmed = pc.ascii_trim_whitespace(spaced)
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))  # "" would be one empty token.
+    counts = split.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    distinct = split.flatten().dictionary_encode()
     spellings = distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = (np.fromiter(map(zlib.crc32, spellings), np.uint32) | 1).view(np.int32)[distinct.indices.to_numpy()]
     edges = np.concatenate([[0], np.cumsum(counts)])
