@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 
@@ -63,6 +64,17 @@ def test_the_models_add_random_strings_and_leave_identifiers_alone(spark, corpus
     assert len(flagged := values_of(found, "doc_id")) >= 97 and max(flagged) < len(keys)
 
 
+def test_keys_of_letters_alone_and_in_base32_are_found(spark):
+    chance, models = random.Random(6), CharacterModels.fit(starter_samples(corpus(spark), rows=4000))
+    alphabets = string.ascii_lowercase, string.ascii_uppercase, string.ascii_uppercase + "234567"
+    kinds = [(alphabet, length) for alphabet in alphabets for length in (16, 32)]
+    # These keys are made up for the test.
+    keys = ["".join(chance.choices(alphabet, k=length)) for alphabet, length in kinds for _ in range(100)]
+    found = find_secrets(corpus(spark, enumerate(keys + IDENTIFIERS)), models).where("kind = 'random'")
+    per_kind = Counter(doc_id // 100 for doc_id in values_of(found, "doc_id"))
+    assert set(per_kind) == set(range(len(kinds))) and min(per_kind.values()) >= 90
+
+
 def test_models_without_samples_add_nothing(spark):
     samples = frame(spark, "text string, is_random boolean", [(None, True), ("", False), ("ab", None)])
     models = CharacterModels.fit(samples)

@@ -18,6 +18,11 @@ _KEY_ALPHABETS = [
     digits + ascii_letters,
     digits + ascii_letters + "+/",
     digits + ascii_letters + "-_",
+    ascii_lowercase,
+    ascii_uppercase,
+    ascii_letters,
+    ascii_lowercase + "234567",
+    ascii_uppercase + "234567",
 ]
 
 # Words that are frequent in the names of variables, settings and paths.

@@ -1,7 +1,7 @@
 """Finding credentials by their usual forms, and by how random their characters are.
 
 Two Markov models over characters are trained, one of random strings and one of ordinary identifiers. A long run of
-key characters is a finding if it is much likelier under the first. All of it is built-in functions. Findings are
+key characters is a finding if their ratio reaches a learnt threshold. All of it is built-in functions. Findings are
 scored where the text is read, so only their lengths and scores are shuffled, and never a secret itself.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.corpus import IDENTITY, constant_array, identity, text
+from tierhouse.scratch import saved_for_now
 
 # For each kind of finding: a pattern that ends with the secret as its one group, and the secret's least length.
 KINDS = {
@@ -30,24 +31,35 @@ _ALPHABET = "".join(_CLASSES)
 
 @dataclass(frozen=True)
 class CharacterModels:
-    """For each pair of characters: log P(second | first) among random strings, less that among identifiers."""
+    """For each pair of characters: log P(second | first) among random strings, less that among identifiers.
+
+    A string counts as random if its mean ratio is `threshold` or more; by default, if random is the likelier.
+    """
 
     log_ratios: list[float]
+    threshold: float = 0.01
 
     @classmethod
-    def fit(cls, samples: DataFrame, class_share: float = 0.3) -> CharacterModels:
+    def fit(cls, samples: DataFrame, class_share: float = 0.3, alarm_cost: float = 10) -> CharacterModels:
         """Count the pairs in all `samples` (`text`, boolean `is_random`). Rows with a null are left out.
 
         `class_share` of each probability comes from a coarser model, which knows only lower case, upper case, digits
         and signs. That keeps words of a language that the samples lack from looking random. Without samples of both
         kinds all ratios are 0, and the models find nothing.
+
+        The threshold is the one that errs least on a fifth of the samples, as scored by models of the others. In that,
+        the share of identifiers that are flagged weighs `alarm_cost` times the share of keys that are missed.
         """
-        pairs = samples.where("is_random IS NOT NULL").select("is_random", F.explode(_pairs(text())).alias("pair"))
-        counts = np.zeros((2, len(_ALPHABET), len(_ALPHABET)))
-        for is_random, pair, count in pairs.groupBy("is_random", "pair").count().collect():
-            counts[int(is_random)].flat[pair] = count
-        ordinary, random = (_transitions(side, class_share) for side in counts)
-        return cls((np.log(random / ordinary) * counts.any(axis=(1, 2)).all()).round(3).ravel().tolist())
+        held_out = (F.xxhash64("text") % 5 == 0).alias("held_out")
+        counts = np.zeros((2, 2, len(_ALPHABET), len(_ALPHABET)))
+        with saved_for_now(samples.select("text", "is_random", held_out).dropna()) as saved:
+            pairs = saved.rows.select("held_out", "is_random", F.explode(_pairs(text())).alias("pair"))
+            for held, is_random, pair, count in pairs.groupBy(*pairs.columns).count().collect():
+                counts[int(held), int(is_random)].flat[pair] = count
+            trial = cls(_log_ratios(counts[0], class_share))
+            enough = counts.any(axis=(2, 3)).all()
+            threshold = trial._best_threshold(saved.rows.where("held_out"), alarm_cost) if enough else trial.threshold
+        return cls(_log_ratios(counts.sum(0), class_share), threshold)
 
     def log_ratio(self, value: Column) -> Column:
         """The log-likelihood ratio of a string, per pair of characters. Above 0, random is the likelier."""
@@ -55,14 +67,24 @@ class CharacterModels:
         total = F.aggregate(_pairs(value), F.lit(0.0), lambda so_far, pair: so_far + F.get(table, pair))
         return total / F.greatest(F.length(value) - 1, F.lit(1))
 
+    def _best_threshold(self, unseen: DataFrame, alarm_cost: float) -> float:
+        """To a hundredth. Samples are cut to the least length of a finding, at which they are hardest to tell apart."""
+        step = F.floor(100 * self.log_ratio(F.left("text", F.lit(KINDS["random"][1])))).alias("step")
+        tally = unseen.groupBy(step).agg(F.count_if("is_random"), F.count_if(~F.col("is_random")))
+        steps, keys, identifiers = np.array(sorted(tally.collect())).T
+        cost = keys.cumsum() / keys.sum() + alarm_cost * (1 - identifiers.cumsum() / identifiers.sum())
+        below = cost.argmin()
+        return float(steps[below] + 1 + np.append(steps, steps[-1] + 1)[below + 1]) / 200
 
-def find_secrets(docs: DataFrame, models: CharacterModels, min_log_ratio: float = 0.5) -> DataFrame:
+
+def find_secrets(docs: DataFrame, models: CharacterModels, min_log_ratio: float | None = None) -> DataFrame:
     """`doc_id`, `kind`, `start`, `end` and `log_ratio` of each secret, in code points from 0 and without the end.
 
     The matches of one kind are leftmost and do not overlap; those of different kinds may. The kind "random" needs
-    `min_log_ratio`, and the others stay whatever their ratio. A null or empty text has no findings, and rows that
-    repeat both id and text have theirs once.
+    `min_log_ratio`, by default the models' threshold, and the others stay whatever their ratio. A null or empty text
+    has no findings, and rows that repeat both id and text have theirs once.
     """
+    min_log_ratio = models.threshold if min_log_ratio is None else min_log_ratio
     # Each piece runs from the end of one match to the end of the next, so their lengths add up to the offsets.
     pieces = [F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?){pattern}"), 0) for pattern, _ in KINDS.values()]
     by_kind = docs.select(*identity(), text()).select(*IDENTITY, F.posexplode(F.array(*pieces)).alias("kind", "pieces"))
@@ -95,6 +117,11 @@ def _pairs(value: Column) -> Column:
     return F.array_compact(F.zip_with(F.split(value, ""), F.split(F.substr(value, F.lit(2)), ""), number))
 
 
+def _log_ratios(counts: np.ndarray, class_share: float) -> list[float]:
+    ordinary, random = (_transitions(side, class_share) for side in counts)
+    return (np.log(random / ordinary) * counts.any(axis=(1, 2)).all()).round(3).ravel().tolist()
+
+
 def _transitions(counts: np.ndarray, class_share: float) -> np.ndarray:
     member = np.array([[character in group for group in _CLASSES] for character in _ALPHABET], float)
     class_counts = member.T @ counts @ member + 1
