@@ -32,6 +32,21 @@ def test_variants_of_a_text_match_and_changed_or_partial_ones_do_not(spark):
     assert_rows(scan_licenses(docs, standard_licenses(spark)), expected + [(n, "", 0, None) for n, _ in ODD_ROWS])
 
 
+def test_a_long_licence_is_known_by_its_whole_text_with_or_without_its_appendix(spark):
+    names = """Apache-2.0 BSL-1.0 CC-BY-3.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 EPL-1.0 EPL-2.0 GFDL-1.2 GFDL-1.3
+        GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 Unlicense""".split()
+    texts = {name: (TEXTS / "full" / f"{name}.txt").read_text("utf-8") for name in names}
+    cases = [
+        *texts.items(),
+        ("Apache-2.0", texts["Apache-2.0"].partition("APPENDIX:")[0]),
+        ("GPL-2.0", textwrap.indent(texts["GPL-2.0"].upper(), "# ")),
+        (None, texts["GPL-3.0"][:20_000]),
+        (None, texts["MPL-2.0"].replace("non-exclusive", "exclusive")),
+    ]
+    found = scan_licenses(corpus(spark, enumerate(text for _, text in cases)), standard_licenses(spark))
+    assert_rows(found.select("doc_id", "whole_text_license"), enumerate(name for name, _ in cases))
+
+
 def test_a_catalogue_may_come_from_files_and_hold_ties_and_nulls(spark, tmp_path):
     for name in ("Own-2.0", "Own-1.0"):
         (tmp_path / f"{name}.txt").write_text("Copyright <year> <owner>\nUse it as you like.")

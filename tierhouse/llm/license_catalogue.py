@@ -42,9 +42,12 @@ _NOTICE_PARTS = (
     ["", "a", "the", "the terms of the"],
 )
 
+# What follows this line is advice on applying the licence, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """The texts of the common short licences, the headers of the common long ones, and one-line notices of all."""
+    """The texts of the common licences, the headers of the common long ones, and one-line notices of all."""
     wordings, names = [("LicenseRef-All-Rights-Reserved", "All rights reserved.")], []
     for family, (aliases, versions) in _FAMILIES.items():
         for version in versions or [""]:
@@ -57,10 +60,14 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
                 for form in ("{} {}", "{} {} License", "{} License {}", "{} version {}", "{} License, version {}")
                 if version or "version" not in form
             ]
-    for file in (resources.files(__package__) / "license_texts").iterdir():
+    folder = resources.files(__package__) / "license_texts"
+    for file in (file for file in (*folder.iterdir(), *(folder / "full").iterdir()) if file.is_file()):
         license_id, body = file.name.removesuffix(".txt"), file.read_text("utf-8")
         titles = "", f"{license_id} License", f"The {license_id} License", f"The {license_id} License ({license_id})"
         wordings += [(license_id, f"{title}\n{body}") for title in titles]
+        terms, end, _ = body.partition(_END_OF_TERMS)
+        if end:
+            wordings += [(license_id, terms), (license_id, terms + end)]
 
     notices = _frame(spark, sorted(set(names)))
     for choices in reversed(_NOTICE_PARTS):
