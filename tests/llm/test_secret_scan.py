@@ -30,7 +30,7 @@ IDENTIFIERS = """
 
 def base_spans(text: str | None) -> list[str]:
     found = [
-        (*match.span(1), rank, kind)
+        (*match.span(), rank, kind)
         for rank, (kind, pattern, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -55,6 +55,28 @@ def test_pattern_findings_equal_those_of_a_loop(spark, tmp_path):
     assert_rows(kept, [(doc_id, *summary(base_spans(text))) for doc_id, text in rows])
 
 
+def test_an_assignment_is_listed_from_its_name_and_texts_that_share_an_id_stay_apart(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        (1, '😀 token = "0000000000000000"'): (1, 0, 1, "assign:2:27,hex:11:27"),
+        (2, "Password: correcthorse"): (1, 0, 0, "assign:0:22"),
+        (2, "password = short " + "0" * 16): (0, 0, 1, "hex:17:33"),
+        (None, "AKIA" + "A" * 14): (0, 1, 0, "access:0:18"),
+        (None, None): (0, 0, 0, ""),
+    }
+    corpus(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(
+        document_secrets(spark, str(tmp_path)).drop("spans"),
+        [(row[0], *counts, hashlib.sha256(spans.encode()).hexdigest()) for row, (*counts, spans) in expected.items()],
+    )
+
+
+def test_a_finding_tells_where_its_match_and_its_secret_start(spark):
+    # This password is made up for the test.
+    found = find_secrets(corpus(spark, [(1, "é passwd='correcthorse'")]), CharacterModels([0.0]))
+    assert_rows(found.select("kind", "match_start", "start", "end"), [("assign", 2, 10, 22)])
+
+
 @pytest.mark.parametrize("corpus_rows", [[], [(1, " loremipsumdolorsit, consecteturadipiscing.")]])
 def test_the_models_add_random_strings_and_leave_identifiers_alone(spark, corpus_rows):
     chance, models = random.Random(5), CharacterModels.fit(starter_samples(corpus(spark, corpus_rows), rows=4000))

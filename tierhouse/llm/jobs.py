@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm.corpus import distinct_labelled_sample
+from tierhouse.llm.corpus import IDENTITY, distinct_labelled_sample, identity
 from tierhouse.llm.decontamination import Decontamination
 from tierhouse.llm.license_catalogue import standard_licenses
 from tierhouse.llm.licenses import scan_licenses
@@ -85,11 +85,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings as kind:start:end, with counts and a digest of those that patterns alone give."""
+    """Each document's whole matches as kind:start:end, with counts and a digest of those that patterns alone give."""
     docs, kinds = read_table(spark, data_dir, "documents"), F.lit(list(KINDS))
     found = find_secrets(docs, CharacterModels.fit(starter_samples(docs)))
-    span = F.struct("start", F.array_position(kinds, F.col("kind")).alias("rank"), "end", "kind")
-    listed = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    span = F.struct(F.expr("match_start AS start"), F.array_position(kinds, F.col("kind")).alias("rank"), "end", "kind")
+    listed = found.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
     def count(kind: str) -> Column:
         of_kind = F.filter("spans", lambda span: span["kind"] == kind)
@@ -98,7 +98,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])))
 
-    return lookup(docs.select("doc_id"), listed, ["doc_id"], match_nulls=True).select(
+    return lookup(docs.select(*identity()), listed, IDENTITY, match_nulls=True).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(joined(F.filter("spans", lambda span: span["kind"] != "random")), 256).alias("base_sha256"),

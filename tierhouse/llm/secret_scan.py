@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import computed_once
 from tierhouse.llm.corpus import IDENTITY, constant_array, identity, text
 from tierhouse.scratch import saved_for_now
 
@@ -83,6 +84,9 @@ def find_secrets(docs: DataFrame, models: CharacterModels, min_log_ratio: float
     The matches of one kind are leftmost and do not overlap; those of different kinds may. The kind "random" needs
     `min_log_ratio`, by default the models' threshold, and the others stay whatever their ratio. A null or empty text
     has no findings, and rows that repeat both id and text have theirs once.
+
+    `match_start` follows, which in an assignment is where the name before the secret begins, and then `text_hash`,
+    which tells apart the texts that share an id.
     """
     min_log_ratio = models.threshold if min_log_ratio is None else min_log_ratio
     # Each piece runs from the end of one match to the end of the next, so their lengths add up to the offsets.
@@ -90,13 +94,17 @@ def find_secrets(docs: DataFrame, models: CharacterModels, min_log_ratio: float
     by_kind = docs.select(*identity(), text()).select(*IDENTITY, F.posexplode(F.array(*pieces)).alias("kind", "pieces"))
     matches = by_kind.select(*IDENTITY, "kind", F.posexplode("pieces").alias("place", "piece"))
 
-    groups = [F.regexp_extract("piece", pattern, 1) for pattern, _ in KINDS.values()]
-    secret = F.coalesce(*(F.when(F.col("kind") == kind, group) for kind, group in enumerate(groups)))
-    measured = matches.withColumn("secret", F.explode(F.array(secret))).select(
+    def extracted(name: str, group: int) -> Column:
+        parts = [F.regexp_extract(name, pattern, group) for pattern, _ in KINDS.values()]
+        return F.coalesce(*(F.when(F.col("kind") == kind, part) for kind, part in enumerate(parts)))
+
+    matches = computed_once(matches, "match", extracted("piece", 0))
+    measured = computed_once(matches, "secret", extracted("match", 1)).select(
         *IDENTITY,
         "kind",
         "place",
         F.length("piece").alias("advance"),
+        F.length("match").alias("match_length"),
         F.length("secret").alias("length"),
         models.log_ratio(F.col("secret")).alias("log_ratio"),
     )
@@ -104,7 +112,8 @@ def find_secrets(docs: DataFrame, models: CharacterModels, min_log_ratio: float
     kind, least = (F.get(F.lit(values), F.col("kind")) for values in (list(KINDS), [n for _, n in KINDS.values()]))
     is_secret = (F.col("length") >= least) & ((kind != "random") | (F.col("log_ratio") >= min_log_ratio))
     found = measured.distinct().withColumn("end", end).where(is_secret)
-    return found.select("doc_id", kind.alias("kind"), F.expr("`end` - length AS start"), "end", "log_ratio")
+    start, match_start = F.expr("`end` - length AS start"), F.expr("`end` - match_length AS match_start")
+    return found.select("doc_id", kind.alias("kind"), start, "end", "log_ratio", match_start, "text_hash")
 
 
 def _pairs(value: Column) -> Column:
