@@ -43,6 +43,12 @@ def corpus(spark: SparkSession, rows: Iterable[tuple] = (), schema: str = "doc_i
     return frame(spark, schema, rows).withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def bulky_corpus(spark: SparkSession, rows: int) -> DataFrame:
+    """Texts of 100 digests, about 6,500 bytes each, which a shuffle can hardly compress."""
+    digests = "transform(sequence(1, 100), n -> sha2(id || '-' || n, 256))"
+    return spark.range(rows, numPartitions=1).selectExpr("id AS doc_id", f"concat_ws(' ', {digests}) AS text")
+
+
 def with_clashing(rows: Iterable[tuple]) -> list[tuple]:
     return [(*row, *CLASHING) for row in rows]
 

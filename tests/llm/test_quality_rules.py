@@ -8,8 +8,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, corpus, prose, with_clashing, words_of
-from tests.support import assert_rows, executed_plan, frame
+from tests.llm.support import ODD_ROWS, bulky_corpus, corpus, prose, with_clashing, words_of
+from tests.support import assert_rows, executed_plan, frame, settings, shuffled_bytes
 from tierhouse.llm.jobs import trusted_rules
 from tierhouse.llm.quality_rules import LikelihoodRatio, QualityRules
 
@@ -83,3 +83,12 @@ def test_every_document_labelled_as_good_is_counted_once(spark):
     fitted = trusted_rules(docs, labels.union(labels.where("doc_id % 2 = 0"))).ratio
     expected = LikelihoodRatio.fit(docs, docs.where("doc_id < 25000"))
     assert sum(got != wanted for got, wanted in zip(fitted.log_ratios, expected.log_ratios, strict=True)) == 0
+
+
+def test_texts_are_not_shuffled_to_meet_labels_that_are_too_many_to_broadcast(spark):
+    docs = bulky_corpus(spark, 2000)
+    labels, before = docs.selectExpr("doc_id", "int(doc_id % 3 > 0) AS quality"), shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        fitted = trusted_rules(docs, labels).ratio
+    assert 0 < shuffled_bytes(spark) - before < 2000 * 6500 / 5
+    assert fitted == LikelihoodRatio.fit(docs, docs.where("doc_id % 3 > 0"))

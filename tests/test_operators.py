@@ -17,7 +17,7 @@ from tierhouse.operators.components import linked_groups
 from tierhouse.operators.dedup import first_deliveries, newest_records
 from tierhouse.operators.hierarchy import subtree_totals
 from tierhouse.operators.history import Dimension, as_of_lookup, snapshot_changes
-from tierhouse.operators.joins import lookup, prefix_join
+from tierhouse.operators.joins import lookup, prefix_join, wide_with_key_in
 from tierhouse.operators.ordered import OrderedGroups, first_after, last_before, sum_before, values_before
 from tierhouse.operators.skew import hot_keys
 from tierhouse.settings import MIN_SLICE_ROWS
@@ -162,6 +162,17 @@ def test_null_keys_match_in_a_lookup_only_on_request(spark):
     assert_rows(lookup(rows, names, ["id"], match_nulls=True), [(1, "a"), (None, "n")])
 
 
+@pytest.mark.parametrize("slots", [1, 16, 1 << 20])
+def test_wide_rows_are_chosen_exactly_however_full_the_filters_are(spark, slots):
+    records = [(key, f"row {n}") for n, key in enumerate([*range(-300, 300), 3, 3, 4, None])] * 2
+    rows, wanted = frame(spark, "`a.b` int, text string", records), [*range(-150, 600, 3), 3, None]
+    others = frame(spark, "`a.b` bigint", zip(wanted))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        chosen = wide_with_key_in(rows, others, ["a.b"], slots)
+        assert_rows(chosen, [(key, text) for key, text in records if key is not None and key in wanted])
+        assert wide_with_key_in(rows, others.limit(0), ["a.b"], slots).isEmpty()
+
+
 def test_prefix_join(spark):
     paths, prefixes = ["a/x", "a_old/x", "A/x", "é/y", ""], ["a", "a/", "a/x/longer", "é/", "%", ""]
     joined = prefix_join(frame(spark, "p string", zip(paths)), "p", frame(spark, "s string", zip(prefixes)), "s")

@@ -25,7 +25,7 @@ from tierhouse.llm.secret_scan import KINDS, CharacterModels, find_secrets
 from tierhouse.llm.simhash import NearDuplicates
 from tierhouse.llm.tokenization import read_tokens, write_tokens
 from tierhouse.llm.toxicity import ClassifierChain, with_seeded_categories
-from tierhouse.operators.joins import lookup, with_key_in
+from tierhouse.operators.joins import lookup, wide_with_key_in
 from tierhouse.operators.layout import spread
 from tierhouse.scratch import save, scratch_folder
 
@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def trusted_rules(docs: DataFrame, labels: DataFrame) -> QualityRules:
     """Quality rules that compare all of `docs` with all of those that are labelled as good."""
-    trusted = with_key_in(docs.select("doc_id", "text"), labels.where("quality = 1"), ["doc_id"])
+    trusted = wide_with_key_in(docs.select("doc_id", "text"), labels.where("quality = 1"), ["doc_id"])
     return QualityRules(LikelihoodRatio.fit(docs, trusted))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from tierhouse.functions.columns import aliased, column, none_null, quoted
+from tierhouse.scratch import save
 
 
 def lookup(
@@ -38,6 +39,32 @@ def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], match_n
     return lookup(rows, distinct_keys(others, keys), keys, "left_semi", match_nulls)
 
 
+def wide_with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], slots: int = 1 << 20) -> DataFrame:
+    """Exactly the rows of `with_key_in`, for rows that cost less to read again than to shuffle, such as texts.
+
+    Only the keys are joined. That gives two Bloom filters, of the keys of `rows` that occur in `others` and of those
+    that do not, which are broadcast as at most `slots` short rows however many keys there are. A row that passes only
+    one filter is decided where it is read. The rest are shuffled and joined: about 3% at 15 keys to a slot, and more
+    as the filters fill. `rows` must be the same each time that they are read.
+    """
+    digest = F.xxhash64(*map(quoted, keys))
+    slot = F.pmod(digest, F.lit(slots))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    mark = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    wanted = distinct_keys(others, keys)
+
+    own = lookup(rows.select(*map(quoted, keys)), wanted.withColumn("_found", F.lit(True)), keys)
+    sides = {"_present": F.isnotnull("_found"), "_absent": F.isnull("_found")}
+    bits = {name: F.bit_or(F.when(side, mark).otherwise(0)) for name, side in sides.items()}
+    filters = save(own.groupBy(slot.alias("_slot")).agg(*aliased(bits)).where("_present != 0")).rows
+
+    maybe_present, maybe_absent = (F.col(name).bitwiseAND(mark) == mark for name in sides)
+    candidates = rows.join(F.broadcast(filters), slot == F.col("_slot")).where(maybe_present)
+    # Spark would move a semi join ahead of the filters, and so shuffle every row.
+    confirmed = lookup(candidates.where(maybe_absent), wanted, keys, "inner")
+    return candidates.where(~maybe_absent).union(confirmed).drop(*filters.columns)
+
+
 def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """The rows whose key does not occur in `others`."""
     return lookup(rows, distinct_keys(others, keys), keys, "left_anti", match_nulls)
