@@ -9,8 +9,8 @@ import zlib
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS, corpus, prose
-from tests.support import assert_rows, data_folder, frame, values_of
+from tests.llm.support import ODD_ROWS, bulky_corpus, corpus, prose
+from tests.support import assert_rows, data_folder, frame, settings, shuffled_bytes, values_of
 from tierhouse.llm import jobs
 from tierhouse.scratch import save
 
@@ -46,6 +46,17 @@ def test_every_stage_takes_effect_and_hands_on_whole_rows(spark, data_dir):
     assert_rows(corpus_pipeline.run(spark, data_dir), docs)
 
 
+def test_texts_are_shuffled_only_to_order_them_however_many_labels_there_are(spark, tmp_path):
+    docs = bulky_corpus(spark, 2000)
+    docs.selectExpr("doc_id", "int(doc_id % 3 > 0) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for stage in (corpus_pipeline.filter_by_quality, corpus_pipeline.pack_tokens):
+            docs = save(stage(spark, docs, str(tmp_path))).rows
+    assert 0 < shuffled_bytes(spark) - before < 1.3 * 2000 * 6500
+    assert values_of(docs, "doc_id") == list(range(2000))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_rows_in_give_no_rows_out(spark, data_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, [], SCHEMA), data_dir).isEmpty()
